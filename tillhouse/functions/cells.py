@@ -4,8 +4,6 @@ Spark's casts are more lenient than the feeds allow (`yes` is a boolean, `2024`
 so each type states the form it accepts and anything else becomes null.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,33 +11,39 @@ from pyspark.sql import functions as F
 MISSING_TEXTS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 
 # Possessive quantifiers keep the match iterative, so a field of any length fits the JVM's stack.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf",({_QUOTED}|[^,]*+)"
+_QUOTED_NAME = rf'(?<![^,])(?:"([^",]*+)"(?![^,])|{_QUOTED})'
 _NUMBER = r"\A *[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))? *\z"
 _PLAIN_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _BOOLEAN = r"(?i)\A *(?:true|false) *\z"
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def split_fields(record: Column) -> Column:
-    """A record's fields as an array, each still in its quotes. Records without quotes skip the regex."""
+    """A record's or a header's fields, without their CSV quoting. Text with no quote skips the regex."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def plain_header(header: Column) -> Column:
+    """A header with commas only between its names: quotes are removed, and names that need them blanked."""
+    return F.when(header.contains('"'), F.regexp_replace(header, _QUOTED_NAME, "$1")).otherwise(header)
 
 
-def header_names(header: Column) -> Column:
-    """The column names in a header line, in order."""
-    return F.transform(split_fields(header), unquote)
+def has_value(text: Column) -> Column:
+    """True for a cell that is there and whose text does not mean missing; otherwise false or null."""
+    return F.find_in_set(text, F.lit(",".join(MISSING_TEXTS))) == 0
 
 
-def missing_to_null(text: Column, missing_texts: Sequence[str] = MISSING_TEXTS) -> Column:
-    """Null for a cell whose text means missing; any other text stays as it is, untrimmed."""
-    return F.when(~text.isin(*missing_texts), text)
+def read_string(text: Column) -> Column:
+    """Any text that does not mean missing, as it is and untrimmed."""
+    return F.when(has_value(text), text)
 
 
 def read_double(text: Column) -> Column:
@@ -71,7 +75,7 @@ def read_date(text: Column) -> Column:
 
 
 CELL_READERS = {
-    "string": lambda text: text,
+    "string": read_string,
     "bigint": read_bigint,
     "double": read_double,
     "boolean": read_boolean,

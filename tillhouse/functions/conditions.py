@@ -1,8 +1,6 @@
 """Conditional expressions."""
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +12,9 @@ def is_true(condition: Column) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True if any condition is; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """True if any condition is, and otherwise false; never null."""
+    conditions = list(conditions)
+    return F.greatest(F.lit(False), *conditions) if conditions else F.lit(False)
 
 
 def bin_label(

@@ -49,15 +49,13 @@ def money_sum(amount: Column) -> Column:
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """The quotient of two whole numbers, rounded half to even; null for a zero denominator.
 
-    Ties are decided by the remainder. Dividing first would round twice and misplace near-ties.
+    A plain division would round twice and could turn a near-tie into a tie. So this counts whole halves,
+    and lets any remainder count as a quarter: that lies on the same side of every tie as the true quotient.
     """
-    top = numerator.cast(WHOLE_NUMBER)
-    bottom = F.nullifzero(denominator.cast(WHOLE_NUMBER))
-    truncated = F.call_function("div", top, bottom)
-    past_half = F.abs(top % bottom) * 2 - F.abs(bottom)
-    moves_outward = (past_half > 0) | ((past_half == 0) & (truncated % 2 != 0))
-    outward = F.when((top < 0) == (bottom < 0), 1).otherwise(-1)
-    return truncated + F.when(moves_outward, outward).otherwise(0)
+    doubled, divisor = numerator.cast(WHOLE_NUMBER) * 2, F.nullifzero(denominator)
+    halves = F.call_function("div", doubled, divisor)
+    remainder_sign = F.signum(doubled % divisor) * F.signum(divisor)
+    return F.rint(halves / 2 + remainder_sign / 4).cast("bigint")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import CELL_READERS, MISSING_TEXTS, missing_to_null
+from tillhouse.functions.cells import CELL_READERS, has_value
+from tillhouse.functions.conditions import is_true
 from tillhouse.functions.masking import Mask, standard_masks
 from tillhouse.functions.numeric import nan_to_null
 from tillhouse.schema.table import ColumnSpec, TableSchema
@@ -31,28 +32,25 @@ def bind_columns(records: DataFrame, header: Sequence[str], schema: TableSchema)
     return records.select(*(cell(name).alias(name) for name in schema.column_names))
 
 
-def cell_value(column: ColumnSpec, missing_texts: Sequence[str] = MISSING_TEXTS) -> Column:
+def cell_value(column: ColumnSpec) -> Column:
     """A text cell as its declared type; null if it is missing or unreadable."""
-    text = F.col(column.name)
-    return F.when(F.isnotnull(missing_to_null(text, missing_texts)), CELL_READERS[column.dtype](text))
+    return CELL_READERS[column.dtype](F.col(column.name))
 
 
 def is_missing(column: ColumnSpec) -> Column:
     """Whether a text cell is absent or says that it has no value."""
-    return F.isnull(missing_to_null(F.col(column.name)))
+    return ~is_true(has_value(F.col(column.name)))
 
 
 def unreadable_text(column: ColumnSpec) -> Column:
     """A cell's text if it is neither missing nor in the form of its declared type; otherwise null."""
     text = F.col(column.name)
-    return F.when(F.isnull(CELL_READERS[column.dtype](text)), missing_to_null(text))
+    return F.when(has_value(text) & cell_value(column).isNull(), text)
 
 
-def type_cells(
-    cells: DataFrame, schema: TableSchema, missing_texts: Sequence[str] = MISSING_TEXTS
-) -> DataFrame:
+def type_cells(cells: DataFrame, schema: TableSchema) -> DataFrame:
     """Give each declared text column its type. A bad cell becomes null and affects no other cell or row."""
-    return cells.withColumns({column.name: cell_value(column, missing_texts) for column in schema.columns})
+    return cells.withColumns({column.name: cell_value(column) for column in schema.columns})
 
 
 def mask_columns(

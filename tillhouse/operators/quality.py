@@ -5,16 +5,17 @@ or orphaned any number of times is shuffled as one row per task.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import any_of, is_true
+from tillhouse.functions.conditions import any_of
 from tillhouse.functions.numeric import from_hundredths, rounded_quotient, rounded_ratio
 from tillhouse.functions.text import names_where
 from tillhouse.operators.conform import without_nan
-from tillhouse.operators.frames import side_by_side
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.schema.rules import ForeignKey, RowRule, Rule, UniqueKey
 
@@ -62,49 +63,36 @@ def _offending_keys(table: DataFrame, rule: Rule, parents: Mapping[str, DataFram
     return repeated_keys(table, rule.column)
 
 
-def _failure_column(position: int) -> str:
-    return f"fails_{position}"
-
-
 @dataclass(frozen=True)
 class CheckedRows:
-    """A table's rows, each once, with a never-null flag per rule beside the table's own `columns`."""
+    """A table's `rows`, each once, with its own `columns` and a flag per rule that is true where it `fails`."""
 
     rows: DataFrame
     columns: Sequence[str]
-    rules: Sequence[Rule]
+    fails: Mapping[Rule, Column]
 
-    def fails(self, rule: Rule) -> Column:
-        """Whether the row breaks `rule`."""
-        return F.col(_failure_column(self.rules.index(rule)))
-
-    @property
+    @cached_property
     def is_bad(self) -> Column:
-        """Whether the row breaks a rule that quarantines."""
-        return any_of(self.fails(rule) for rule in self.rules if rule.quarantines)
-
-    @property
-    def failed_checks(self) -> Column:
-        """The names of the quarantining rules that the row breaks, sorted and comma-joined."""
-        by_name = sorted(self.rules, key=lambda rule: rule.name)
-        return names_where({rule.name: self.fails(rule) for rule in by_name if rule.quarantines})
+        """Whether the row breaks a rule that quarantines. Never null."""
+        return any_of(fails for rule, fails in self.fails.items() if rule.quarantines)
 
     def tallies(self) -> list[Column]:
-        """Aggregates over `rows`: `total_rows`, `bad_rows`, and the failures that `check_results` reads."""
-        flags = map(_failure_column, range(len(self.rules)))
+        """Aggregates over `rows`: `total_rows`, `bad_rows`, and an array with each rule's `failures`."""
         return [
             F.count("*").alias("total_rows"),
             F.count_if(self.is_bad).alias("bad_rows"),
-            *(F.count_if(flag).alias(flag) for flag in flags),
+            F.array([F.count_if(fails) for fails in self.fails.values()]).alias("failures"),
         ]
 
-    def observed_by(self, observation: Observation) -> "CheckedRows":
-        """The same rows, set to hand their `tallies` to `observation` during the first action on them."""
-        return replace(self, rows=self.rows.observe(observation, *self.tallies()))
+    def bad_rows(self, observation: Observation | None = None) -> DataFrame:
+        """The rows for quarantine, identical ones included, with their sorted `failed_checks`.
 
-    def bad_rows(self) -> DataFrame:
-        """The rows for quarantine, with their `failed_checks`. Identical bad rows all stay."""
-        return self.rows.where(self.is_bad).select(*self.columns, self.failed_checks.alias("failed_checks"))
+        An `observation` receives the `tallies` of the whole table during the first action on the result.
+        """
+        rows = self.rows if observation is None else self.rows.observe(observation, *self.tallies())
+        by_name = sorted((rule for rule in self.fails if rule.quarantines), key=lambda rule: rule.name)
+        failed_checks = names_where({rule.name: self.fails[rule] for rule in by_name})
+        return rows.where(self.is_bad).select(*self.columns, failed_checks.alias("failed_checks"))
 
     def valid_rows(self) -> DataFrame:
         """All other rows."""
@@ -117,65 +105,68 @@ def check_rows(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, Da
     Only the offending keys are joined back. They are usually few, so the table itself is rarely shuffled.
     """
     table = without_nan(table)
-    rules = applicable(rules, table, parents)
-    marked, flags = table, []
-    for position, rule in enumerate(rules):
-        name = _failure_column(position)
+    marked, fails = table, {}
+    for position, rule in enumerate(applicable(rules, table, parents)):
         if isinstance(rule, RowRule):
-            flags.append(is_true(rule.fails()).alias(name))
+            fails[rule] = rule.fails()
             continue
-        keyed = table.where(F.isnotnull(rule.column))
-        offenders = _offending_keys(keyed, rule, parents).select(rule.column, F.lit(True).alias(name))
+        marker = f"_offends_{position}"
+        offenders = _offending_keys(table, rule, parents).select(rule.column, F.lit(True).alias(marker))
         marked = lookup(marked, measured(offenders), rule.column, keys_from=table)
-        fails = F.isnotnull(name)
         if isinstance(rule, UniqueKey):
             nulls_repeat = table.where(F.isnull(rule.column)).agg(F.count("*") > 1).scalar()
-            fails = fails | (F.isnull(rule.column) & nulls_repeat)
-        flags.append(is_true(fails).alias(name))
-    return CheckedRows(marked.select(*table.columns, *flags), table.columns, rules)
+            marked = marked.withColumn(marker, F.col(marker) | (F.isnull(rule.column) & nulls_repeat))
+        fails[rule] = F.col(marker)
+    # The conditions become columns here. Left inline, they would be repeated inside `is_bad`, and Spark's
+    # constraint propagation takes time and memory exponential in the number of such repeats.
+    names = {rule: f"_fails_{position}" for position, rule in enumerate(fails)}
+    flagged = marked.select(*table.columns, *(fails[rule].alias(name) for rule, name in names.items()))
+    return CheckedRows(flagged, table.columns, {rule: F.col(name) for rule, name in names.items()})
 
 
-def check_results(tallies: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Turn each row of tallies into one row per rule. Columns other than the failure counts are kept.
+def count_failures(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per rule: its `check_no` and `check_name`, `rows_failed` and `total_rows`.
 
-    A check has `passed` by its count and not by its `fail_rate`, which can round to zero.
+    This is cheaper than `check_rows`, since no key is joined back to the table.
     """
-    counts = [_failure_column(position) for position in range(len(rules))]
-    failures = F.array(*counts).cast("array<bigint>")
-    per_check = tallies.select("*", F.posexplode(failures).alias("check_no", "rows_failed")).drop(*counts)
-    rate = rounded_ratio(F.col("rows_failed"), F.col("total_rows"), RATE_PLACES)
-    return per_check.withColumns(
-        {
-            "check_name": F.get(F.lit([rule.name for rule in rules]).cast("array<string>"), "check_no"),
-            "detail": F.get(F.lit([rule.detail for rule in rules]).cast("array<string>"), "check_no"),
-            "passed": F.col("rows_failed") == 0,
-            "fail_rate": F.coalesce(rate, F.lit(0.0)),
-        }
+    table = without_nan(table)
+    rules = applicable(rules, table, parents)
+    failures = [F.count_if(rule.fails()) if isinstance(rule, RowRule) else F.lit(0) for rule in rules]
+    by_rows = per_check(table.agg(F.count("*").alias("total_rows"), F.array(failures).alias("failures")))
+    by_keys = (
+        _offending_keys(table, rule, parents).select(
+            F.lit(position).alias("check_no"), F.col("row_count").alias("rows_failed")
+        )
+        for position, rule in enumerate(rules)
+        if not isinstance(rule, RowRule)
+    )
+    return (
+        union_all([by_rows, *by_keys])
+        .groupBy("check_no")
+        .agg(F.sum("rows_failed").alias("rows_failed"), F.max("total_rows").alias("total_rows"))
+        .withColumn("check_name", F.get(F.lit([rule.name for rule in rules]).cast("array<string>"), "check_no"))
     )
 
 
-def run_checks(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The `check_results` of a table. Cheaper than `check_rows`, since nothing is joined back to it."""
-    table = without_nan(table)
-    rules = applicable(rules, table, parents)
-    row_counts, key_counts = [F.count("*").alias("total_rows")], []
-    for position, rule in enumerate(rules):
-        name = _failure_column(position)
-        if isinstance(rule, RowRule):
-            row_counts.append(F.count_if(rule.fails()).alias(name))
-        else:
-            failing_rows = F.coalesce(F.sum("row_count"), F.lit(0)).alias(name)
-            key_counts.append(_offending_keys(table, rule, parents).agg(failing_rows))
-    return check_results(side_by_side(table.agg(*row_counts), *key_counts), rules)
+def per_check(tallies: DataFrame) -> DataFrame:
+    """Turn each row's array of `failures` into one row per rule, with `check_no` and `rows_failed`."""
+    failures = F.col("failures").cast("array<bigint>")
+    return tallies.select("*", F.posexplode(failures).alias("check_no", "rows_failed")).drop("failures")
+
+
+def with_verdicts(counts: DataFrame) -> DataFrame:
+    """Add `passed` and `fail_rate`. A check passes by its count, not by its rate, which can round to zero."""
+    rate = rounded_ratio(F.col("rows_failed"), F.col("total_rows"), RATE_PLACES)
+    return counts.withColumns({"passed": F.col("rows_failed") == 0, "fail_rate": F.zeroifnull(rate)})
 
 
 def score_measures() -> list[Column]:
-    """Aggregates over `check_results`: `dq_score`, `total_checks` and `failed_checks`.
+    """Aggregates over checks `with_verdicts`: `dq_score`, `total_checks` and `failed_checks`.
 
     The score is 100 less the mean fail rate as a percentage, and 100 without checks. Rates have four
     places, so in whole units of that place they are hundredths of a point, and the score is exact.
     """
-    checks = F.count("*")
+    checks = F.count("passed")
     penalty = F.sum(F.rint(F.col("fail_rate") * _RATE_SCALE).cast("bigint"))
     score = from_hundredths(rounded_quotient(checks * _RATE_SCALE - penalty, checks))
     return [

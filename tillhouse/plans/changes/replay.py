@@ -36,8 +36,8 @@ class OrphanQuarantine:
     def hold(self, orders: DataFrame, customers: DataFrame, products: DataFrame) -> None:
         """Start the quarantine with the orphan orders, each with the id columns that it is `waiting_for`."""
         checked = check_rows(orders, ORDERS.foreign_keys, {CUSTOMERS.name: customers, PRODUCTS.name: products})
-        by_column = sorted(checked.rules, key=lambda rule: rule.column)
-        waiting_for = names_where({rule.column: checked.fails(rule) for rule in by_column})
+        by_column = sorted(checked.fails, key=lambda rule: rule.column)
+        waiting_for = names_where({rule.column: checked.fails[rule] for rule in by_column})
         orphans = checked.rows.where(checked.is_bad)
         no_arrival = F.lit(None).cast("timestamp_ntz").alias("last_arrival")
         self.held.publish(orphans.select(*orders.columns, waiting_for.alias("waiting_for"), no_arrival))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import header_names
+from tillhouse.functions.cells import split_fields
 from tillhouse.operators.conform import is_missing, unreadable_text
 from tillhouse.operators.frames import union_all
 from tillhouse.schema.feeds import FEEDS
@@ -25,7 +25,7 @@ def header_drift(lines: DataFrame, feeds: Sequence[TableSchema] = FEEDS) -> Data
         .groupBy("delivery_id", "source_file", "header_line")
         .agg(F.count("*").alias("records"))
     )
-    return files.withColumns({"declared": declared, "found": header_names(F.col("header_line"))}).select(
+    return files.withColumns({"declared": declared, "found": split_fields(F.col("header_line"))}).select(
         *files.columns,
         F.array_except("declared", "found").alias("missing"),
         F.array_except("found", "declared").alias("extra"),

@@ -13,7 +13,6 @@ from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.numeric import WHOLE_NUMBER, rounded_percent
 from tillhouse.functions.retail import CANCELLED, DELIVERED, RETURNED, has_status
 from tillhouse.operators.frames import side_by_side
-from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.ordering import rank_descending, top_rows
 from tillhouse.operators.weighted import count_rows, count_values, mean, sum_amounts, sum_whole, weighted
 
@@ -119,9 +118,9 @@ def product_performance(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         mean(score).alias("avg_review_score"), count_values(score).alias("review_count")
     )
     sales = product_sales(orders)
-    return lookup(rank_descending(sales, "total_revenue_inr"), measured(ratings), "product_id").select(
-        *sales.columns, "avg_review_score", "review_count", F.col("dense_rank").alias("revenue_rank")
-    )
+    rated = sales.join(ratings, "product_id", "left")
+    ranked = rank_descending(rated, "total_revenue_inr")
+    return ranked.select(*rated.columns, F.col("dense_rank").alias("revenue_rank"))
 
 
 def top_products(sales: DataFrame, count: int = 5) -> DataFrame:

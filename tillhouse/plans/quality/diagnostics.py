@@ -9,7 +9,7 @@ from tillhouse.functions.retail import DELIVERED, has_status
 from tillhouse.functions.text import digits_of, loose_form, names_where
 from tillhouse.operators.frames import has_several_values, union_all
 from tillhouse.operators.joins import lookup, measured
-from tillhouse.operators.quality import check_results, orphan_keys, repeated_keys, score_measures
+from tillhouse.operators.quality import orphan_keys, per_check, repeated_keys, score_measures, with_verdicts
 from tillhouse.operators.weighted import sum_whole, weighted_join
 from tillhouse.plans.quality.validation import check_feed, read_with_parents
 from tillhouse.schema.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
@@ -113,7 +113,7 @@ def quality_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of each month's orders. Repeated keys and parents are judged across all months."""
     checked = check_feed(read_with_parents(spark, data_dir, ORDERS), ORDERS)
     tallies = checked.rows.groupBy(month_start(F.col("order_date")).alias("month")).agg(*checked.tallies())
-    scores = check_results(tallies, checked.rules).groupBy("month", "total_rows", "bad_rows").agg(*score_measures())
+    scores = with_verdicts(per_check(tallies)).groupBy("month", "total_rows", "bad_rows").agg(*score_measures())
     month = F.coalesce(month_label(F.col("month")), F.lit("unknown")).alias("month")
     return scores.select(month, "total_rows", "failed_checks", "bad_rows", "dq_score")
 

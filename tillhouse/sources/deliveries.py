@@ -5,11 +5,12 @@ shuffle, and works on streams as it does on tables.
 """
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import header_names, split_fields, unquote
+from tillhouse.functions.cells import plain_header, split_fields
 from tillhouse.operators.conform import type_cells
 from tillhouse.schema.table import TableSchema
 
@@ -29,20 +30,20 @@ def records_of(lines: DataFrame, schema: TableSchema) -> DataFrame:
 
 def delivered_cells(lines: DataFrame, schema: TableSchema, keep: Sequence[str] = RECORD_ID) -> DataFrame:
     """The `keep` columns, then the unquoted text of each declared cell; null where there is no field."""
-    declared = F.lit(schema.column_names)
-    header = F.col("header_line")
-    is_declared_header = header == ",".join(schema.column_names)
-    split = records_of(lines, schema).select(
-        *keep,
-        split_fields(F.col("record_text")).alias("fields"),
-        F.when(~is_declared_header, header_names(header)).alias("drifted_names"),
+    header, drifted_header = F.col("header_line"), F.col("drifted_header")
+    records = records_of(lines, schema).withColumn(
+        "drifted_header", F.when(header != ",".join(schema.column_names), plain_header(header))
     )
-    rebound = F.transform(
-        declared, lambda name: F.get("fields", F.array_position("drifted_names", name).cast("int") - 1)
-    )
-    ordered = split.select(*keep, F.when(F.isnull("drifted_names"), F.col("fields")).otherwise(rebound).alias("fields"))
-    cells = (unquote(F.get("fields", place)).alias(name) for place, name in enumerate(schema.column_names))
-    return ordered.select(*keep, *cells)
+
+    def bind(fields: Column) -> Column:
+        def cell(declared_place: int, name: str) -> Column:
+            place = F.coalesce(F.find_in_set(F.lit(name), drifted_header) - 1, F.lit(declared_place))
+            return F.get(fields, place).alias(name)
+
+        return F.struct(*starmap(cell, enumerate(schema.column_names)))
+
+    # Going through a generator keeps Spark from copying the split into every later filter on a cell.
+    return records.select(*keep, F.inline(F.transform(F.array(split_fields(F.col("record_text"))), bind)))
 
 
 def delivered_rows(lines: DataFrame, schema: TableSchema, keep: Sequence[str] = RECORD_ID) -> DataFrame:
