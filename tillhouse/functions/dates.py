@@ -1,9 +1,16 @@
 """Calendar expressions."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def zoneless(moment: datetime) -> Column:
+    """A literal timestamp without a zone. `F.lit` would read the moment in this machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(day: Column) -> Column:
     """The first day of a date's month. Group by this and label afterwards: formatting is costly."""
     return F.trunc(day, "month")

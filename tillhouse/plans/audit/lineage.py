@@ -52,10 +52,11 @@ def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("dataset"))
     )
     last_writes = measured(writes.groupBy("dataset").agg(F.max("logged_at").alias("last_written_at")))
+    other_inputs = F.array_remove("inputs", F.col("dataset"))
     latest_inputs = (
         lookup(writes, last_writes, "dataset")
         .where(F.col("logged_at") == F.col("last_written_at"))
-        .select("dataset", "last_written_at", F.explode_outer(F.array_remove("inputs", F.col("dataset"))).alias("input"))
+        .select("dataset", "last_written_at", F.explode_outer(other_inputs).alias("input"))
         .distinct()
     )
     newer_inputs = F.count_if(F.col("input_written_at") > F.col("last_written_at"))

@@ -32,7 +32,7 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 def current_orders_table(lake: Lake) -> SnapshotTable:
     """The stored orders that deliveries are merged into."""
-    return SnapshotTable(lake.spark, lake.path(BRONZE, "current_orders"))
+    return SnapshotTable(lake.spark, lake.path(BRONZE, "current_orders"), f"{ORDERS.ddl}, change_kind string")
 
 
 def merge_deliveries(lake: Lake, lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tillhouse.sources.tables import read_table
 
 MASTERS = (CUSTOMERS, PRODUCTS)
 RELEASED, HELD = "released", "held"
+_ORPHAN = f"{ORDERS.ddl}, waiting_for string, last_arrival timestamp_ntz"
 
 
 def _waits_for(key: str) -> Column:
@@ -30,8 +31,8 @@ class OrphanQuarantine:
     """
 
     def __init__(self, lake: Lake):
-        self.held = SnapshotTable(lake.spark, lake.path(QUARANTINE, "orphan_orders"))
-        self.released = AppendTable(lake.spark, lake.path(QUARANTINE, "released_orders"))
+        self.held = SnapshotTable(lake.spark, lake.path(QUARANTINE, "orphan_orders"), _ORPHAN)
+        self.released = AppendTable(lake.spark, lake.path(QUARANTINE, "released_orders"), _ORPHAN)
 
     def hold(self, orders: DataFrame, customers: DataFrame, products: DataFrame) -> None:
         """Start the quarantine with the orphan orders, each with the id columns that it is `waiting_for`."""

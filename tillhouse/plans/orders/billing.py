@@ -37,9 +37,10 @@ def stamp_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     `customer_match` and `product_match` are found, ambiguous if the id's master rows disagree, or missing.
     Values are stamped only where found, so an order is never multiplied and never given a guess.
     """
+    prices = products.withColumnRenamed("retail_price_per_unit", "unit_price")
     masters = (
         ("customer_id", "customer_match", customers, _FROM_CUSTOMER),
-        ("product_id", "product_match", products.withColumn("unit_price", F.col("retail_price_per_unit")), _FROM_PRODUCT),
+        ("product_id", "product_match", prices, _FROM_PRODUCT),
     )
     match = F.when(F.col("agreed"), "found").when(~F.col("agreed"), "ambiguous").otherwise("missing")
     stamped = orders.drop(*_FROM_CUSTOMER, *_FROM_PRODUCT)

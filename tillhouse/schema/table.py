@@ -86,6 +86,11 @@ class TableSchema:
         """The rules that tie the table to its parents."""
         return [rule for rule in self.rules if isinstance(rule, ForeignKey)]
 
+    @property
+    def ddl(self) -> str:
+        """The columns and their types as DDL text."""
+        return ", ".join(f"`{column.name}` {column.dtype}" for column in self.columns)
+
     @property
     def struct(self) -> StructType:
         """The Spark schema for reading. Every field is nullable, since stored rows may break the rules."""

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import latest_per_key, union_all
+from tillhouse.operators.frames import latest_per_key
 from tillhouse.sources.filesystem import child_path, matching_paths, touch
+from tillhouse.sources.tables import report_table
 
 STEP = "step"
 _MARKER = "_COMPLETE"
@@ -20,26 +21,29 @@ _MARKER = "_COMPLETE"
 
 @dataclass(frozen=True)
 class _SteppedFolder:
+    """A table's folder and its columns, as DDL. With no complete step, the table is empty."""
+
     spark: SparkSession
     path: str
+    ddl: str
 
     def steps(self) -> list[int]:
         """The numbers of the complete steps, ascending."""
         markers = matching_paths(self.spark, child_path(self.path, f"{STEP}=*", _MARKER))
         return sorted(int(marker.split("/")[-2].removeprefix(f"{STEP}=")) for marker in markers)
 
-    def write(self, rows: DataFrame, step: int) -> DataFrame:
-        """Store `rows` as the given step and return them as stored."""
+    def write(self, rows: DataFrame, step: int) -> None:
+        """Store `rows` as the given step."""
         folder = self._folder(step)
         rows.write.mode("overwrite").parquet(folder)
         touch(self.spark, child_path(folder, _MARKER))
-        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read_steps(self, steps: Sequence[int]) -> DataFrame:
         """The rows of the given steps, each with its number in the column `step`."""
+        ddl = f"{self.ddl}, {STEP} int"
         if not steps:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, steps))
+            return report_table(self.spark, [], ddl)
+        return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*map(self._folder, steps))
 
     def _folder(self, step: int) -> str:
         return child_path(self.path, f"{STEP}={step}")
@@ -62,7 +66,8 @@ class SnapshotTable(_SteppedFolder):
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as the next version and return them as stored."""
-        return self.write(rows, max(self.steps(), default=0) + 1)
+        self.write(rows, max(self.steps(), default=0) + 1)
+        return self.read()
 
 
 class UpsertTable:
@@ -72,16 +77,12 @@ class UpsertTable:
     current rows are saved as a snapshot, which bounds the number of steps that a reader must merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 20):
-        self._changes = AppendTable(spark, child_path(path, "changes"))
-        self._snapshots = SnapshotTable(spark, child_path(path, "snapshots"))
+    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], compact_every: int = 20):
+        self._changes = AppendTable(spark, child_path(path, "changes"), ddl)
+        self._snapshots = SnapshotTable(spark, child_path(path, "snapshots"), ddl)
         self._keys = list(keys)
         self._compact_every = compact_every
 
-    def steps(self) -> list[int]:
-        """The numbers of the complete steps, ascending."""
-        return self._changes.steps()
-
     def upsert(self, changed_rows: DataFrame, step: int) -> None:
         """Insert or replace rows, which must be unique by key, as the given step."""
         self._changes.write(changed_rows, step)
@@ -91,10 +92,6 @@ class UpsertTable:
     def read(self, before: float = float("inf")) -> DataFrame:
         """The current rows, or the rows as they stood before the given step."""
         snapshot = [step for step in self._snapshots.steps() if step < before][-1:]
-        later = [step for step in self.steps() if max(snapshot, default=-1) < step < before]
-        if snapshot and not later:
-            return self._snapshots.read_steps(snapshot).drop(STEP)
-        layers = [self._changes.read_steps(later)]
-        if snapshot:
-            layers.append(self._snapshots.read_steps(snapshot))
-        return latest_per_key(union_all(layers), self._keys, F.col(STEP)).drop(STEP)
+        later = [step for step in self._changes.steps() if max(snapshot, default=-1) < step < before]
+        layers = self._snapshots.read_steps(snapshot).unionByName(self._changes.read_steps(later))
+        return latest_per_key(layers, self._keys, F.col(STEP)).drop(STEP)

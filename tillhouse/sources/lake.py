@@ -6,9 +6,9 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import zoneless
 from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import child_path, exists, qualified
 from tillhouse.sources.scratch import scratch_folder
@@ -36,7 +36,7 @@ def utc_now() -> datetime:
 
 def stamped(rows: DataFrame) -> DataFrame:
     """Add the current time as `generated_at`."""
-    return rows.withColumn("generated_at", F.lit(utc_now().isoformat()).cast("timestamp_ntz"))
+    return rows.withColumn("generated_at", zoneless(utc_now()))
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, table: TableSchema | Layout)
 
 
 def read_as_found(spark: SparkSession, data_dir: str, table: TableSchema) -> DataFrame:
-    """A table with whichever columns and types it really has, for jobs that judge the data."""
+    """A table with whichever columns and types it really has, for jobs that validate it."""
     return spark.read.parquet(table_path(data_dir, table.name))
 
 

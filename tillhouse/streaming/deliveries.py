@@ -16,10 +16,16 @@ from tillhouse.sources.increments import AppendTable, UpsertTable
 from tillhouse.sources.lake import BRONZE, SILVER, Lake
 from tillhouse.streaming.runtime import start_stream
 
+_ORDER_STATE = """
+    order_id string, order_status string, final_amount double,
+    first_delivered_at timestamp_ntz, last_delivered_at timestamp_ntz, records bigint
+"""
+
 
 def live_bronze_table(lake: Lake, feed: TableSchema) -> AppendTable:
     """The bronze table that a feed's streamed records are appended to."""
-    return AppendTable(lake.spark, lake.path(BRONZE, "live", feed.name))
+    ddl = f"delivery_id bigint, line_no bigint, {feed.ddl}"
+    return AppendTable(lake.spark, lake.path(BRONZE, "live", feed.name), ddl)
 
 
 def start_landing_to_bronze(lines: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -51,7 +57,7 @@ def live_bronze_deliveries(lake: Lake) -> DataFrame:
 
 def order_state_table(lake: Lake) -> UpsertTable:
     """Each order's latest status and amount, when it was first and last delivered, and how many times."""
-    return UpsertTable(lake.spark, lake.path(SILVER, "order_state"), [ORDERS.key])
+    return UpsertTable(lake.spark, lake.path(SILVER, "order_state"), _ORDER_STATE, [ORDERS.key])
 
 
 def start_latest_order_state(lines: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -18,16 +18,23 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.runtime import start_stream
 
 _SEGMENT_KEYS = ("month", "product_category", "segment")
+_SEGMENT_TOTALS = """
+    month date, product_category string, segment string, order_rows bigint, revenue_hundredths decimal(38,0)
+"""
+_WINDOW_FIGURES = """
+    window_start timestamp_ntz, window_end timestamp_ntz,
+    total_orders bigint, cancelled_orders bigint, returned_orders bigint, gmv_inr decimal(22,2)
+"""
 
 
 def accepted_orders_table(lake: Lake) -> AppendTable:
     """The streamed orders that passed the gate."""
-    return AppendTable(lake.spark, lake.path(SILVER, "accepted_orders"))
+    return AppendTable(lake.spark, lake.path(SILVER, "accepted_orders"), ORDERS.ddl)
 
 
 def quarantined_orders_table(lake: Lake) -> AppendTable:
     """The streamed orders that did not, with their `failed_checks`."""
-    return AppendTable(lake.spark, lake.path(QUARANTINE, "streamed_orders"))
+    return AppendTable(lake.spark, lake.path(QUARANTINE, "streamed_orders"), f"{ORDERS.ddl}, failed_checks string")
 
 
 def start_order_quality_gate(
@@ -59,7 +66,7 @@ def gate_decisions(lake: Lake) -> DataFrame:
 
 
 def _segment_totals_table(lake: Lake) -> UpsertTable:
-    return UpsertTable(lake.spark, lake.path(GOLD, "segment_revenue"), _SEGMENT_KEYS)
+    return UpsertTable(lake.spark, lake.path(GOLD, "segment_revenue"), _SEGMENT_TOTALS, _SEGMENT_KEYS)
 
 
 def start_segment_revenue(
@@ -81,9 +88,8 @@ def start_segment_revenue(
             hundredths(F.col("final_amount")).alias("revenue_hundredths"),
             F.lit(True).alias("is_changed"),
         )
-        if number > 0:
-            additions = additions.unionByName(table.read(before=number).withColumn("is_changed", F.lit(False)))
-        totals = additions.groupBy(*_SEGMENT_KEYS).agg(
+        so_far = table.read(before=number).withColumn("is_changed", F.lit(False))
+        totals = additions.unionByName(so_far).groupBy(*_SEGMENT_KEYS).agg(
             F.sum("order_rows").alias("order_rows"),
             exact_sum(F.col("revenue_hundredths")).alias("revenue_hundredths"),
             F.bool_or("is_changed").alias("is_changed"),
@@ -112,7 +118,7 @@ def segment_revenue(lake: Lake) -> DataFrame:
 
 def order_rates_table(lake: Lake) -> UpsertTable:
     """The latest figures of each sliding window."""
-    return UpsertTable(lake.spark, lake.path(GOLD, "order_rates"), ["window_start"])
+    return UpsertTable(lake.spark, lake.path(GOLD, "order_rates"), _WINDOW_FIGURES, ["window_start"])
 
 
 def start_order_rate_windows(

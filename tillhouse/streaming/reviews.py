@@ -10,11 +10,15 @@ from tillhouse.sources.lake import SILVER, Lake
 from tillhouse.streaming.runtime import distinct_rows, start_stream
 
 REVIEW_WITHIN_DAYS = 45
+_PAIR = """
+    feedback_id string, order_id string, review_date date, order_date date, product_id string, customer_id string,
+    days_to_review int, sentiment string
+"""
 
 
 def matched_reviews_table(lake: Lake) -> AppendTable:
     """The pairs of a review and its order that have been matched so far."""
-    return AppendTable(lake.spark, lake.path(SILVER, "matched_reviews"))
+    return AppendTable(lake.spark, lake.path(SILVER, "matched_reviews"), _PAIR)
 
 
 def _period(day: str) -> Column:

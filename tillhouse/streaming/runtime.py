@@ -11,17 +11,21 @@ from tillhouse.schema.platform import Layout
 from tillhouse.schema.table import TableSchema
 from tillhouse.sources.lake import PROGRESS, Lake
 
+FILES_PER_BATCH = 1000
+
 # State without a watermark outgrows the heap, so it lives in RocksDB, which checkpoints only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, table: TableSchema | Layout, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: TableSchema | Layout, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in `folder`, with the table's declared schema."""
     return spark.readStream.schema(table.struct).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

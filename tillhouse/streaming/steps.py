@@ -10,13 +10,17 @@ from tillhouse.sources.lake import AUDIT, Lake
 from tillhouse.streaming.runtime import distinct_rows, start_stream
 
 _STEP_KEYS = ("run_id", "agent", "step_name")
+_STEP_STATE = """
+    run_id string, agent string, step_name string, starts bigint, successes bigint, failures bigint,
+    unfinished bigint, last_status string, last_at timestamp_ntz
+"""
 # Of lines logged at the same instant, the one whose status comes later here is the last.
 _STATUS_PRECEDENCE = [STARTED, SUCCESS, FAILED]
 
 
 def step_state_table(lake: Lake) -> UpsertTable:
     """Each step's counts of starts and ends, and its latest status."""
-    return UpsertTable(lake.spark, lake.path(AUDIT, "step_state"), _STEP_KEYS)
+    return UpsertTable(lake.spark, lake.path(AUDIT, "step_state"), _STEP_STATE, _STEP_KEYS)
 
 
 def start_step_monitor(lines: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
