@@ -12,7 +12,7 @@ def _failures(table, rule, parents=None) -> int:
     """The rule's failures, on which counting and marking must agree."""
     counted = count_failures(table, [rule], parents or {}).first().rows_failed
     checked = check_rows(table, [rule], parents or {})
-    assert checked.rows.agg(F.count("*"), F.count_if(checked.fails[rule])).first() == (table.count(), counted)
+    assert checked.rows.agg(F.count("*"), F.count_if(checked.fails(rule))).first() == (table.count(), counted)
     return counted
 
 

@@ -5,13 +5,14 @@ logarithmic in the length of a chain. Every pass is stored in shared scratch spa
 short and means that a lost executor costs at most part of one pass.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, measured, skew_join
+from tillhouse.operators.joins import lookup, skew_join
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
@@ -69,7 +70,7 @@ def _shortcut(links: DataFrame, longest_path: int) -> DataFrame:
     return _shortest(shortened.where(F.col("hops") <= longest_path))
 
 
-def nearest_origins(edges: DataFrame, is_origin) -> DataFrame:
+def nearest_origins(edges: DataFrame, is_origin: Callable[[Column], Column]) -> DataFrame:
     """Each `node` that an origin leads to, the least `hops` from any origin, and the `origin` that near.
 
     `is_origin` takes a column of node names and returns a condition. Origins themselves are not
@@ -79,7 +80,7 @@ def nearest_origins(edges: DataFrame, is_origin) -> DataFrame:
     one_hop = edges.where(~is_origin(F.col("dst"))).select("src", "dst", F.lit(1).cast("bigint").alias("hops"))
     one_hop = materialize(_shortest(one_hop))
     longest_path = one_hop.count()
-    from_origin: Column = is_origin(F.col("src"))
+    from_origin = is_origin(F.col("src"))
     links = one_hop.where(~from_origin)
     reached = (
         one_hop.where(from_origin)
@@ -106,6 +107,12 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _without_loops(merged.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))).distinct()
 
 
+def _follow(leaders: DataFrame, next_leaders: DataFrame) -> DataFrame:
+    """Move each node on to whatever its leader merged into in the next pass."""
+    followed = lookup(leaders, next_leaders.toDF("leader", "next_leader"), "leader")
+    return followed.select("node", F.coalesce("next_leader", "leader").alias("leader"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with an edge to another, its `component`'s smallest node, and the component's `size`.
 
@@ -126,10 +133,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        onward = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        followed = lookup(earlier, onward, "leader")
-        labels = measured(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+    labels = materialize(reduce(_follow, merges))
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "leader").select("node", "component", "size")

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of either side.
 
-If a side is small enough for Spark to broadcast, the join is left alone. Otherwise a sample finds the hot
-keys, and only their rows are salted. Adaptive execution cannot be relied on for this: it splits neither
+A side that is within the session's broadcast limit is broadcast. Otherwise a sample finds the hot keys,
+and only their rows are salted. Adaptive execution cannot be relied on for this: it splits neither
 the right side of a left join nor a join whose other side is an aggregate.
 """
 
@@ -96,8 +96,10 @@ def skew_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a skew join is left or inner, not {how!r}")
-    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
-        return left.join(right, key, how)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), key, how)
+    if how == "inner" and fits_broadcast(left):
+        return F.broadcast(left).join(right, key, how)
     right = right.where(F.isnotnull(key))
     left_hot = hot_keys(left if keys_from is None else keys_from, key)
     return _salted_join(left, right, key, how, left_hot, hot_keys(right, key))
@@ -106,5 +108,5 @@ def skew_join(
 def lookup(rows: DataFrame, table: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
     """A left `skew_join` to a table with at most one row per key, which therefore needs no sampling."""
     if fits_broadcast(table):
-        return rows.join(table, key, "left")
+        return rows.join(F.broadcast(table), key, "left")
     return _salted_join(rows, table, key, "left", hot_keys(rows if keys_from is None else keys_from, key), [])

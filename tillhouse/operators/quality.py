@@ -6,12 +6,10 @@ or orphaned any number of times is shuffled as one row per task.
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import any_of
 from tillhouse.functions.numeric import from_hundredths, rounded_quotient, rounded_ratio
 from tillhouse.functions.text import names_where
 from tillhouse.operators.conform import without_nan
@@ -65,34 +63,41 @@ def _offending_keys(table: DataFrame, rule: Rule, parents: Mapping[str, DataFram
 
 @dataclass(frozen=True)
 class CheckedRows:
-    """A table's `rows`, each once, with its own `columns` and a flag per rule that is true where it `fails`."""
+    """A table's `rows`, each once, with its own `columns` and the names of the `rules` that the row breaks.
+
+    `failed_checks` has the rules that quarantine and `noted_checks` the others, sorted and comma-joined.
+    A flag column per rule would be a trap: once a filter combines n aliased flags, Spark derives 2^n
+    constraints from it.
+    """
 
     rows: DataFrame
     columns: Sequence[str]
-    fails: Mapping[Rule, Column]
+    rules: Sequence[Rule]
 
-    @cached_property
+    @property
     def is_bad(self) -> Column:
-        """Whether the row breaks a rule that quarantines. Never null."""
-        return any_of(fails for rule, fails in self.fails.items() if rule.quarantines)
+        """Whether the row breaks a rule that quarantines."""
+        return F.col("failed_checks") != ""
+
+    def fails(self, rule: Rule) -> Column:
+        """Whether the row breaks `rule`."""
+        return F.find_in_set(F.lit(rule.name), "failed_checks" if rule.quarantines else "noted_checks") > 0
 
     def tallies(self) -> list[Column]:
         """Aggregates over `rows`: `total_rows`, `bad_rows`, and an array with each rule's `failures`."""
         return [
             F.count("*").alias("total_rows"),
             F.count_if(self.is_bad).alias("bad_rows"),
-            F.array([F.count_if(fails) for fails in self.fails.values()]).alias("failures"),
+            F.array([F.count_if(self.fails(rule)) for rule in self.rules]).alias("failures"),
         ]
 
     def bad_rows(self, observation: Observation | None = None) -> DataFrame:
-        """The rows for quarantine, identical ones included, with their sorted `failed_checks`.
+        """The rows for quarantine, identical ones included, with their `failed_checks`.
 
         An `observation` receives the `tallies` of the whole table during the first action on the result.
         """
         rows = self.rows if observation is None else self.rows.observe(observation, *self.tallies())
-        by_name = sorted((rule for rule in self.fails if rule.quarantines), key=lambda rule: rule.name)
-        failed_checks = names_where({rule.name: self.fails[rule] for rule in by_name})
-        return rows.where(self.is_bad).select(*self.columns, failed_checks.alias("failed_checks"))
+        return rows.where(self.is_bad).select(*self.columns, "failed_checks")
 
     def valid_rows(self) -> DataFrame:
         """All other rows."""
@@ -117,11 +122,13 @@ def check_rows(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, Da
             nulls_repeat = table.where(F.isnull(rule.column)).agg(F.count("*") > 1).scalar()
             marked = marked.withColumn(marker, F.col(marker) | (F.isnull(rule.column) & nulls_repeat))
         fails[rule] = F.col(marker)
-    # The conditions become columns here. Left inline, they would be repeated inside `is_bad`, and Spark's
-    # constraint propagation takes time and memory exponential in the number of such repeats.
-    names = {rule: f"_fails_{position}" for position, rule in enumerate(fails)}
-    flagged = marked.select(*table.columns, *(fails[rule].alias(name) for rule, name in names.items()))
-    return CheckedRows(flagged, table.columns, {rule: F.col(name) for rule, name in names.items()})
+    by_name = sorted(fails, key=lambda rule: rule.name)
+    named = marked.select(
+        *table.columns,
+        names_where({rule.name: fails[rule] for rule in by_name if rule.quarantines}).alias("failed_checks"),
+        names_where({rule.name: fails[rule] for rule in by_name if not rule.quarantines}).alias("noted_checks"),
+    )
+    return CheckedRows(named, table.columns, list(fails))
 
 
 def count_failures(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions import retail
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.numeric import from_hundredths, hundredths, percent, rounded_percent, sum_hundredths
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.weighted import count_rows, sum_whole
 from tillhouse.plans.marts.facts import order_facts, segmented_order_facts
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_delivered_orders
 
 CUBE_DIMENSIONS = ("customer_region", "product_category", "age_group", "segment")
@@ -35,25 +37,51 @@ def category_profit_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_subtotals(cells: DataFrame) -> DataFrame:
+    """Each row once per subset of the dimensions, with those that have their bit set in `rolled_up` as null."""
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1)))
+    blanked = {
+        name: F.when(F.col("rolled_up").bitwiseAND(1 << bit) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+    return cells.withColumn("rolled_up", subsets).withColumns(blanked)
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and exact distinct customers by region, category, age group and segment, with all subtotals.
 
-    `rolled_up` has a bit for each dimension that a row sums over, so 15 is the grand total. Orders are
-    reduced to one row per customer and cell before the cube multiplies them by sixteen.
+    `rolled_up` has a bit for each dimension that a row sums over, so 15 is the grand total. A distinct count
+    inside Spark's `cube` would shuffle every customer sixteen times. Here customers who bought in the same set
+    of cells are counted together first, and only those few sets are expanded.
     """
     sales = segmented_order_facts(spark, data_dir, ["customer_age"]).withColumns(
         {"age_group": retail.age_group(F.col("customer_age")), "segment": retail.segment(F.col("is_prime_active"))}
     )
-    per_customer = sales.groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
-        count_rows().alias("order_rows"), sum_whole(hundredths(F.col("final_amount"))).alias("revenue")
+    per_customer = materialize(
+        sales.groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
+            count_rows().alias("order_rows"), sum_whole(hundredths(F.col("final_amount"))).alias("revenue")
+        )
+    )
+    sums = [F.sum(name).alias(name) for name in ("order_rows", "revenue")]
+    cell_totals = per_customer.groupBy(*CUBE_DIMENSIONS).agg(*sums)
+    cell_sets = (
+        per_customer.where(F.isnotnull("customer_id"))
+        .repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*CUBE_DIMENSIONS))).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("customers"), F.min("customer_id").alias("set_id"))
+        .select("set_id", "customers", F.inline("cells"))
     )
-    cube = per_customer.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("order_rows").alias("order_rows"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        from_hundredths(F.sum("revenue")).alias("revenue"),
+    return (
+        union_all([_with_subtotals(cell_totals), _with_subtotals(cell_sets).distinct()])
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(
+            F.sum("order_rows").alias("order_rows"),
+            F.zeroifnull(F.sum("customers")).alias("unique_customers"),
+            from_hundredths(F.sum("revenue")).alias("revenue"),
+        )
     )
-    return cube.select("rolled_up", *CUBE_DIMENSIONS, "order_rows", "unique_customers", "revenue")
 
 
 def _gap_free_months(monthly: DataFrame) -> DataFrame:

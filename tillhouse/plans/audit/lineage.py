@@ -24,6 +24,11 @@ def dataset_links(entries: DataFrame) -> DataFrame:
     )
 
 
+def _dataset_graph(entries: DataFrame) -> DataFrame:
+    """The links alone. Every run of a stage logs the same lists, so those are reduced before they are paired."""
+    return dataset_links(entries.select("inputs", "outputs").distinct())
+
+
 def lineage_dataset_edges(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Add the log's entries to the lineage archive, and list which dataset feeds which through which stage.
 
@@ -73,7 +78,7 @@ def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset that depends on each dataset, directly or not, and the least number of links to it."""
-    links = dataset_links(read_table(spark, data_dir, LINEAGE_LOG).where(_wrote_data()))
+    links = _dataset_graph(read_table(spark, data_dir, LINEAGE_LOG).where(_wrote_data()))
     return reachable_pairs(links).toDF("dataset", "downstream_dataset", "hops")
 
 
@@ -82,6 +87,6 @@ def unmasked_data_trace(spark: SparkSession, data_dir: str, masking_stage: str =
 
     Failed attempts count too, since they may have written data before they failed.
     """
-    links = dataset_links(read_table(spark, data_dir, LINEAGE_LOG).where(F.col("agent") != masking_stage))
+    links = _dataset_graph(read_table(spark, data_dir, LINEAGE_LOG).where(F.col("agent") != masking_stage))
     exposed = nearest_origins(links, lambda name: name.endswith(f"/{CUSTOMERS.source_file}"))
     return exposed.select(F.col("node").alias("dataset"), F.col("hops").cast("int"), "origin")

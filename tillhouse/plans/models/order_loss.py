@@ -13,6 +13,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.models.storage import store_model
 from tillhouse.schema.feeds import ORDER_STATUSES, ORDERS
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_table, report_table
 
 HASHED_FEATURES = 1 << 13
@@ -49,9 +50,9 @@ def train_loss_model(orders: DataFrame) -> LogisticRegressionModel:
         ({"is_lost": is_lost, "weight": 1} for is_lost in (False, True)),
         "is_lost boolean, weight bigint",
     )
-    examples = _with_features(union_all([profiles, priors])).withColumn("label", F.col("is_lost").cast("int"))
+    labelled = union_all([profiles, priors]).withColumn("label", F.col("is_lost").cast("int"))
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
-    return regression.fit(examples)
+    return regression.fit(_with_features(materialize(labelled)))
 
 
 def predict_loss(model: LogisticRegressionModel, orders: DataFrame) -> DataFrame:
