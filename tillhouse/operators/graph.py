@@ -5,14 +5,14 @@ logarithmic in the length of a chain. Every pass is stored in shared scratch spa
 short and means that a lost executor costs at most part of one pass.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, skew_join
+from tillhouse.operators.joins import fits_broadcast, lookup, skew_join
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
@@ -113,6 +113,20 @@ def _follow(leaders: DataFrame, next_leaders: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("next_leader", "leader").alias("leader"))
 
 
+def _final_leaders(merges: Sequence[DataFrame]) -> DataFrame:
+    """Follow the first pass's nodes through all later passes.
+
+    The passes are combined from the last backwards, so each large one is shuffled once. The small ones at the
+    end are simply chained as broadcast lookups.
+    """
+    chain = []
+    for leaders in reversed(merges):
+        chain = [leaders, *chain]
+        if len(chain) > 1 and (leaders is merges[0] or not fits_broadcast(leaders)):
+            chain = [materialize(reduce(_follow, chain))]
+    return chain[0]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with an edge to another, its `component`'s smallest node, and the component's `size`.
 
@@ -133,6 +147,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
-    labels = materialize(reduce(_follow, merges))
+    labels = _final_leaders(merges)
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "leader").select("node", "component", "size")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import is_true
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # A key is hot from this share of a side's rows, so a side has at most 1 / HOT_SHARE hot keys.
@@ -19,6 +20,7 @@ HOT_SHARE = 0.002
 SAMPLE_ROWS = 200_000
 
 _LEFT_SLICE, _RIGHT_SLICE, _MATCHED = "_left_slice", "_right_slice", "_matched"
+_CHEAP_TYPES = ("date", "double", "bigint", "string")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,19 +39,17 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key`, null included, that a sample shows to be hot. They steer layout, not results."""
     keys = rows.select(key)
     total = keys.count()
-    sampled = min(total, SAMPLE_ROWS)
-    if sampled < total:
-        keys = keys.sample(sampled / total, seed=0)
-    threshold = max(sampled * HOT_SHARE, min(_slice_count(rows), 100))
-    return [row[key] for row in keys.groupBy(key).count().where(F.col("count") > threshold).collect()]
+    # A key with fewer rows than there are slices would cost more in copies than it saves.
+    fewest_rows = max(total * HOT_SHARE, shuffle_partitions(rows.sparkSession))
+    if total <= fewest_rows:
+        return []
+    fraction = min(SAMPLE_ROWS / total, 1.0)
+    counts = keys.sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    return [row[key] for row in counts.where(F.col("_rows") > fewest_rows * fraction).collect()]
 
 
 def _is_among(key: str, values: Sequence) -> Column:
@@ -57,17 +57,21 @@ def _is_among(key: str, values: Sequence) -> Column:
     return listed | F.isnull(key) if None in values else listed
 
 
-def _salt(rows: DataFrame, scatter: tuple[str, Column], replicate: tuple[str, Column]) -> DataFrame:
-    """Give this side's hot rows one slice each, and copy the rows that meet the other side's into all.
+def _scatter(rows: DataFrame, key: str, is_hot: Column) -> Column:
+    """A slice for each hot row, and slice 0 for the others.
 
-    The slice comes from the row's partition. Unlike a hash of the row it separates identical copies,
-    and unlike a random number it is the same when a lost task runs again.
+    It comes from the row's partition, which separates identical copies, and from one other cheap column.
+    Unlike a random number, it is the same when a lost task runs again.
     """
-    slices = _slice_count(rows)
-    (own_slice, is_hot_here), (other_slice, is_hot_there) = scatter, replicate
-    scattered = rows.withColumn(own_slice, F.when(is_hot_here, F.spark_partition_id() % slices).otherwise(0))
-    last_slice = F.when(is_hot_there, slices - 1).otherwise(0)
-    return scattered.withColumn(other_slice, F.explode(F.sequence(F.lit(0), last_slice)))
+    others = [name for cheap in _CHEAP_TYPES for name, dtype in rows.dtypes if dtype == cheap and name != key]
+    chosen = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), shuffle_partitions(rows.sparkSession))
+    return F.when(is_hot, chosen).otherwise(0)
+
+
+def _replicate(rows: DataFrame, meets_hot: Column) -> Column:
+    """Every slice for a row whose key is hot on the other side, and slice 0 for the others."""
+    last = F.when(meets_hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+    return F.explode(F.sequence(F.lit(0), last))
 
 
 def _salted_join(
@@ -76,12 +80,11 @@ def _salted_join(
     if not left_hot and not right_hot:
         return left.join(right, key, how)
     hot_on_left, hot_on_right = _is_among(key, left_hot), _is_among(key, right_hot)
-    by_left, by_right = (_LEFT_SLICE, hot_on_left), (_RIGHT_SLICE, hot_on_right)
-    joined = _salt(left, scatter=by_left, replicate=by_right).join(
-        _salt(right, scatter=by_right, replicate=by_left).withColumn(_MATCHED, F.lit(True)),
-        [key, _LEFT_SLICE, _RIGHT_SLICE],
-        how,
-    )
+    salted_left = left.withColumn(_LEFT_SLICE, _scatter(left, key, hot_on_left))
+    salted_left = salted_left.withColumn(_RIGHT_SLICE, _replicate(left, hot_on_right))
+    salted_right = right.withColumns({_RIGHT_SLICE: _scatter(right, key, hot_on_right), _MATCHED: F.lit(True)})
+    salted_right = salted_right.withColumn(_LEFT_SLICE, _replicate(right, hot_on_left))
+    joined = salted_left.join(salted_right, [key, _LEFT_SLICE, _RIGHT_SLICE], how)
     # A key that is hot on the right has a match in some slice, so its unmatched copies are surplus.
     return joined.where(F.isnotnull(_MATCHED) | ~hot_on_right).drop(_LEFT_SLICE, _RIGHT_SLICE, _MATCHED)
 

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 COPIES_PER_TASK = 100_000
@@ -21,8 +22,7 @@ def repeat_rows(rows: DataFrame, times: str, index: str, chunk: int = COPIES_PER
     few = rows.where(count.between(1, chunk)).withColumn("_first", F.lit(1).cast("bigint"))
     chunk_starts = F.sequence(F.lit(1).cast("bigint"), count.cast("bigint"), F.lit(chunk).cast("bigint"))
     many = rows.where(count > chunk).withColumn("_first", F.explode(chunk_starts))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = few.unionByName(many.repartition(partitions, *many.columns))
+    chunks = few.unionByName(many.repartition(shuffle_partitions(rows.sparkSession), *many.columns))
     numbers = F.sequence(F.col("_first"), F.least(F.col("_first") + (chunk - 1), count))
     return chunks.withColumn(index, F.explode(numbers)).drop("_first")
 

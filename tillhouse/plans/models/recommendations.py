@@ -24,8 +24,8 @@ PEER_SHRINKAGE = 10
 _EVERYONE = "everyone"
 
 
-def _memberships(purchases: DataFrame) -> DataFrame:
-    """Each customer, with its number of `products`, in two audiences: everyone, and its favourite's fans.
+def _customers(purchases: DataFrame) -> DataFrame:
+    """Each customer, with its number of `products` and its two `audiences`: its favourite's fans, and everyone.
 
     The favourite is the product bought most often. Ties go to the one that customers come back for most.
     """
@@ -34,19 +34,18 @@ def _memberships(purchases: DataFrame) -> DataFrame:
         ((F.sum("times") - buyers) / (buyers + REPEAT_SHRINKAGE)).alias("repeat_rate")
     )
     favourite = F.max(F.struct("times", "repeat_rate", "product_id"))["product_id"]
+    audiences = F.array(F.concat(F.lit("fans of "), favourite), F.lit(_EVERYONE))
     return (
         lookup(purchases, measured(loyalty), "product_id")
         .groupBy("customer_id")
-        .agg(F.count("*").alias("products"), F.concat(F.lit("fans of "), favourite).alias("fans"))
-        .select("customer_id", "products", F.explode(F.array("fans", F.lit(_EVERYONE))).alias("audience"))
+        .agg(F.count("*").alias("products"), audiences.alias("audiences"))
     )
 
 
-def _charts(purchases: DataFrame, memberships: DataFrame) -> DataFrame:
+def _charts(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Each audience's products by number of `buyers`. An audience's `place`s are consecutive, best first."""
-    audiences = memberships.groupBy("customer_id").agg(F.collect_list("audience").alias("audiences"))
     counts = (
-        lookup(purchases, audiences, "customer_id")
+        lookup(purchases, customers, "customer_id")
         .select(F.explode("audiences").alias("audience"), "product_id")
         .groupBy("audience", "product_id")
         .agg(F.count("*").alias("buyers"))
@@ -54,15 +53,19 @@ def _charts(purchases: DataFrame, memberships: DataFrame) -> DataFrame:
     return number_rows(counts, [F.asc("audience"), F.desc("buyers"), F.asc("product_id")], "place")
 
 
-def _candidates(memberships: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+def _candidates(customers: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     """The scored head of each of a customer's charts.
 
     A customer with n products has its best `count` unbought ones within the first n + `count` places, so
     reading that far loses nothing.
     """
-    extents = charts.groupBy("audience").agg(F.min("place").alias("top"), F.count("*").alias("length"))
-    sizes = memberships.groupBy("audience").agg(F.count("*").alias("size"))
-    readers = lookup(memberships, measured(extents.join(sizes, "audience")), "audience")
+    memberships = customers.select("customer_id", "products", F.explode("audiences").alias("audience"))
+    extents = (
+        union_all([charts, memberships])
+        .groupBy("audience")
+        .agg(F.min("place").alias("top"), F.count("place").alias("length"), F.count("products").alias("size"))
+    )
+    readers = lookup(memberships, measured(extents), "audience")
     readers = readers.withColumn("depth", F.least(F.col("products") + count, "length"))
     places = repeat_rows(readers, "depth", "rank").withColumn("place", F.col("top") + F.col("rank") - 1)
     # A product that a single peer bought says nothing about the group's taste.
@@ -74,11 +77,11 @@ def _candidates(memberships: DataFrame, charts: DataFrame, count: int) -> DataFr
 def recommend(orders: DataFrame, count: int) -> DataFrame:
     """For every customer in `orders`, the `count` best products in `orders` that it has not bought."""
     purchases = materialize(orders.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
-    memberships = materialize(_memberships(purchases))
-    charts = materialize(_charts(purchases, memberships))
+    customers = materialize(_customers(purchases))
+    charts = materialize(_charts(purchases, customers))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        union_all([_candidates(memberships, charts, count), purchases])
+        union_all([_candidates(customers, charts, count), purchases])
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.max("times").alias("times"))
         .where(F.isnull("times"))
