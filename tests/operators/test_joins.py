@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tillhouse.operators import weighted
-from tillhouse.operators.joins import fits_broadcast, hot_keys, lookup, skew_join
+from tillhouse.operators.joins import hot_keys, lookup, skew_join
+from tillhouse.operators.sizing import fits_broadcast
 
 
 def _keyed(spark, name: str, keys: list):

@@ -35,6 +35,14 @@ def test_a_refused_reload_leaves_the_published_rows(spark, lake, data_folder):
     assert column(catalog.read(PRODUCTS.name), "product_id") == ["PRD-001"]
 
 
+def test_someone_elses_managed_table_is_not_replaced(spark, lake):
+    spark.sql("CREATE NAMESPACE theirs")
+    spark.range(3).write.saveAsTable("theirs.products_data")
+    with pytest.raises(ValueError):
+        Catalog(lake, "theirs").create(PRODUCTS)
+    assert spark.table("theirs.products_data").count() == 3
+
+
 def test_an_export_follows_its_own_policy_and_records_it(spark, lake, data_folder):
     policy = {"customer_location": "name"}
     exported = masked_customer_export(spark, data_folder(customers_data=[customer()]), lake.root, policy)

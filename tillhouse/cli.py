@@ -2,17 +2,21 @@
 
 import argparse
 import inspect
+import json
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tillhouse.plans.ingest.extracts import SOURCE_TABLES, IncrementalExtract, extract_tables
 from tillhouse.plans.jobs import JOBS
 from tillhouse.plans.refresh import STAGES, Refresh, run_refresh, stage_attempts
 from tillhouse.schema.feeds import FEEDS
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Catalog, run_sql
+from tillhouse.sources.database import Database
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.jobs import STREAM_JOBS
 
@@ -52,6 +56,19 @@ def _stream(options: argparse.Namespace) -> None:
     STREAM_JOBS[options.name].start(lake, options.data, options.every).awaitTermination()
 
 
+def _extract(options: argparse.Namespace) -> None:
+    lake = Lake.open(_session(options), options.lake)
+    connection = json.loads(options.connection.read_text()) if options.connection else {}
+    database = Database(options.url, connection, options.slices)
+    tables = [table for table in SOURCE_TABLES if table.layout.name in options.tables]
+    if not options.incremental:
+        extract_tables(lake, database, tables).show(truncate=False)
+        return
+    for table in tables:
+        run = IncrementalExtract(lake, table).run(database.read(lake.spark, table.layout, table.time_column))
+        print(f"{table.layout.name}: finished run {run}")
+
+
 def _sql(options: argparse.Namespace) -> None:
     lake = Lake.open(_session(options), options.lake)
     Catalog(lake).attach(FEEDS)
@@ -88,6 +105,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '1 minute'; by default, catch up and end")
     stream.set_defaults(run=_stream)
 
+    extract = commands.add_parser("extract", help="copy source database tables into the lake")
+    extract.add_argument("url", help="the database's JDBC URL")
+    extract.add_argument("lake", help="the lake's root")
+    extract.add_argument("tables", nargs="+", choices=[table.layout.name for table in SOURCE_TABLES])
+    extract.add_argument("--connection", type=Path, help="a JSON file of JDBC options, such as user and password")
+    extract.add_argument("--slices", type=int, default=8, help="the number of ranges to read in parallel")
+    extract.add_argument("--incremental", action="store_true", help="append only the newly inserted rows")
+    extract.set_defaults(run=_extract)
+
     sql = commands.add_parser("sql", help="answer SQL over a lake's published tables")
     sql.add_argument("lake", help="the lake's root")
     sql.add_argument("text", help="the query")

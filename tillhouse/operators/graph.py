@@ -12,7 +12,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, lookup, skew_join
+from tillhouse.operators.joins import lookup, skew_join
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 

@@ -5,15 +5,14 @@ and only their rows are salted. Adaptive execution cannot be relied on for this:
 the right side of a left join nor a join whose other side is an aggregate.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import is_true
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize
 
 # A key is hot from this share of a side's rows, so a side has at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.002
@@ -23,22 +22,6 @@ _LEFT_SLICE, _RIGHT_SLICE, _MATCHED = "_left_slice", "_right_slice", "_matched"
 _CHEAP_TYPES = ("date", "double", "bigint", "string")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """Let Spark learn the true size of a table that is probably far smaller than its estimate.
-
-    Spark sizes a filtered aggregate by its input. Storing it first can spare the other side its shuffle.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key`, null included, that a sample shows to be hot. They steer layout, not results."""
     keys = rows.select(key)

@@ -14,7 +14,8 @@ from tillhouse.functions.numeric import from_hundredths, rounded_quotient, round
 from tillhouse.functions.text import names_where
 from tillhouse.operators.conform import without_nan
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import measured
 from tillhouse.schema.rules import ForeignKey, RowRule, Rule, UniqueKey
 
 RATE_PLACES = 4

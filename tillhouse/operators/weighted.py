@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numeric import exact_sum, from_hundredths, hundredths, rounded_quotient
-from tillhouse.operators.joins import lookup, measured, skew_join
+from tillhouse.operators.joins import lookup, skew_join
+from tillhouse.operators.sizing import measured
 
 COPIES = "copies"
 

@@ -9,8 +9,9 @@ from tillhouse.functions.dates import month_label, month_start, months_apart
 from tillhouse.functions.numeric import from_hundredths, percent, sum_hundredths
 from tillhouse.functions.text import digits_of, loose_form
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import rank_descending
+from tillhouse.operators.sizing import measured
 from tillhouse.schema.feeds import CUSTOMERS, PERIOD_END
 from tillhouse.sources.tables import read_delivered_orders, read_table
 

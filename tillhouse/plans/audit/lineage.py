@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.graph import nearest_origins, reachable_pairs
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import measured
 from tillhouse.schema.feeds import CUSTOMERS
 from tillhouse.schema.platform import FAILED, LINEAGE_LOG, PARTIAL, SUCCESS
 from tillhouse.sources.lake import AUDIT, Lake

@@ -7,8 +7,7 @@ from tillhouse.operators.frames import agreed_values, latest_per_key, union_all
 from tillhouse.operators.merge import version_history
 from tillhouse.plans.marts.silver import MEMBERSHIP_COLUMNS
 from tillhouse.schema.feeds import CUSTOMERS
-from tillhouse.schema.platform import LANDING_LINES
-from tillhouse.sources.deliveries import ARRIVAL, arrival_order, delivered_rows
+from tillhouse.sources.deliveries import ARRIVAL, arrival_order, delivered_rows, read_deliveries
 from tillhouse.sources.lake import SILVER, Lake
 from tillhouse.sources.tables import read_table
 
@@ -24,7 +23,7 @@ def customer_history(spark: SparkSession, data_dir: str, lake_root: str | None =
     """
     key = CUSTOMERS.key
     master = agreed_values(read_table(spark, data_dir, CUSTOMERS), key, TRACKED_COLUMNS).where("agreed")
-    records = delivered_rows(read_table(spark, data_dir, LANDING_LINES), CUSTOMERS, keep=ARRIVAL)
+    records = delivered_rows(read_deliveries(spark, data_dir), CUSTOMERS, keep=ARRIVAL)
     records = records.where(F.isnotnull(key)).select(key, *TRACKED_COLUMNS, *ARRIVAL)
     delivered = latest_per_key(records, [key, "delivered_at"], arrival_order())
     states = union_all([master, delivered.withColumnRenamed("delivered_at", "valid_from")])

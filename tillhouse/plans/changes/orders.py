@@ -12,9 +12,8 @@ from tillhouse.functions.retail import DELIVERED, has_status
 from tillhouse.operators.frames import latest_per_key, union_all
 from tillhouse.operators.merge import split_by_change, upsert
 from tillhouse.schema.feeds import ORDERS
-from tillhouse.schema.platform import LANDING_LINES
 from tillhouse.session import concurrently
-from tillhouse.sources.deliveries import ARRIVAL, arrival_order, delivered_rows
+from tillhouse.sources.deliveries import ARRIVAL, arrival_order, delivered_rows, read_deliveries
 from tillhouse.sources.increments import SnapshotTable
 from tillhouse.sources.lake import BRONZE, GOLD, REJECTED, Lake
 from tillhouse.sources.scratch import materialize
@@ -56,7 +55,7 @@ def orders_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = No
     table = current_orders_table(lake)
     if not table.steps():
         table.publish(read_table(spark, data_dir, ORDERS))
-    return merge_deliveries(lake, read_table(spark, data_dir, LANDING_LINES))
+    return merge_deliveries(lake, read_deliveries(spark, data_dir))
 
 
 def _sales(orders: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def monthly_revenue_incremental_refresh(
 ) -> DataFrame:
     """Store monthly revenue, refresh it with the delivered changes, and show each month before and after."""
     lake, orders = Lake.open(spark, lake_root), read_table(spark, data_dir, ORDERS)
-    records = delivered_rows(read_table(spark, data_dir, LANDING_LINES), ORDERS, keep=ARRIVAL)
+    records = delivered_rows(read_deliveries(spark, data_dir), ORDERS, keep=ARRIVAL)
     before, changes = concurrently(
         spark,
         lambda: materialize(store_monthly_revenue(lake, orders)),

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import names_where
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import check_rows
+from tillhouse.operators.sizing import measured
 from tillhouse.schema.feeds import CUSTOMERS, ORDERS, PRODUCTS
-from tillhouse.schema.platform import LANDING_LINES
-from tillhouse.sources.deliveries import delivered_rows
+from tillhouse.sources.deliveries import delivered_rows, read_deliveries
 from tillhouse.sources.increments import AppendTable, SnapshotTable
 from tillhouse.sources.lake import QUARANTINE, Lake
 from tillhouse.sources.scratch import materialize
@@ -67,7 +67,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str, lake_root: str | None
     quarantine = OrphanQuarantine(Lake.open(spark, lake_root))
     if not quarantine.held.steps():
         quarantine.hold(*(read_table(spark, data_dir, feed) for feed in (ORDERS, *MASTERS)))
-    quarantine.replay(read_table(spark, data_dir, LANDING_LINES))
+    quarantine.replay(read_deliveries(spark, data_dir))
     is_released = F.col("waiting_for") == ""
     return (
         quarantine.released.read()

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.conform import mask_columns
 from tillhouse.schema.feeds import CUSTOMERS, FEEDBACK, ORDERS, PRODUCTS
-from tillhouse.schema.platform import LANDING_LINES
 from tillhouse.schema.table import TableSchema
-from tillhouse.sources.deliveries import delivered_rows
+from tillhouse.sources.deliveries import delivered_rows, read_deliveries
 from tillhouse.sources.lake import BRONZE, Lake
-from tillhouse.sources.tables import read_table
 
 
 def bronze_rows(lines: DataFrame, schema: TableSchema) -> DataFrame:
@@ -17,7 +15,7 @@ def bronze_rows(lines: DataFrame, schema: TableSchema) -> DataFrame:
 
 
 def _replace_bronze(spark: SparkSession, data_dir: str, lake_root: str | None, feed: TableSchema) -> DataFrame:
-    rows = bronze_rows(read_table(spark, data_dir, LANDING_LINES), feed)
+    rows = bronze_rows(read_deliveries(spark, data_dir), feed)
     return Lake.open(spark, lake_root).replace(BRONZE, feed.name, rows)
 
 

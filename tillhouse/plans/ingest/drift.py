@@ -11,7 +11,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.schema.feeds import FEEDS
 from tillhouse.schema.platform import LANDING_LINES
 from tillhouse.schema.table import TableSchema
-from tillhouse.sources.deliveries import delivered_cells
+from tillhouse.sources.deliveries import delivered_cells, read_deliveries
 from tillhouse.sources.tables import read_table, report_table
 
 
@@ -63,7 +63,7 @@ def _cell_verdicts(lines: DataFrame, feed: TableSchema) -> DataFrame:
 
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per declared column, the delivered cells that are missing or unreadable, and the commonest bad text."""
-    lines = read_table(spark, data_dir, LANDING_LINES)
+    lines = read_deliveries(spark, data_dir)
     every_column = report_table(
         spark,
         ({"table_name": feed.name, "column_name": name} for feed in FEEDS for name in feed.column_names),

@@ -5,6 +5,8 @@ amount of delivered orders. Rows without a group key are left out of the groups
 every figure is exact before it is rounded to two places.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.numeric import WHOLE_NUMBER, rounded_percent
 from tillhouse.functions.retail import CANCELLED, DELIVERED, RETURNED, has_status
 from tillhouse.operators.frames import side_by_side
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import rank_descending, top_rows
+from tillhouse.operators.sizing import measured
 from tillhouse.operators.weighted import count_rows, count_values, mean, sum_amounts, sum_whole, weighted
+from tillhouse.session import concurrently
 
 PRODUCT_KEY = ("product_id", "product_name", "product_category")
 
@@ -118,9 +123,12 @@ def product_performance(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         mean(score).alias("avg_review_score"), count_values(score).alias("review_count")
     )
     sales = product_sales(orders)
-    rated = sales.join(ratings, "product_id", "left")
-    ranked = rank_descending(rated, "total_revenue_inr")
-    return ranked.select(*rated.columns, F.col("dense_rank").alias("revenue_rank"))
+    ranked, ratings = concurrently(
+        orders.sparkSession, partial(rank_descending, sales, "total_revenue_inr"), partial(measured, ratings)
+    )
+    return lookup(ranked, ratings, "product_id").select(
+        *sales.columns, "avg_review_score", "review_count", F.col("dense_rank").alias("revenue_rank")
+    )
 
 
 def top_products(sales: DataFrame, count: int = 5) -> DataFrame:

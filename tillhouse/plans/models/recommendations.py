@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sampling import repeat_rows
+from tillhouse.operators.sizing import measured
 from tillhouse.sources.lake import GOLD, Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_delivered_orders

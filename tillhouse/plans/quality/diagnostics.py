@@ -8,8 +8,9 @@ from tillhouse.functions.numeric import from_hundredths, hundredths, sum_hundred
 from tillhouse.functions.retail import DELIVERED, has_status
 from tillhouse.functions.text import digits_of, loose_form, names_where
 from tillhouse.operators.frames import has_several_values, union_all
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import orphan_keys, per_check, repeated_keys, score_measures, with_verdicts
+from tillhouse.operators.sizing import measured
 from tillhouse.operators.weighted import sum_whole, weighted_join
 from tillhouse.plans.quality.validation import check_feed, read_with_parents
 from tillhouse.schema.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS

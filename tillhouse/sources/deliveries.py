@@ -7,17 +7,25 @@ shuffle, and works on streams as it does on tables.
 from collections.abc import Sequence
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import plain_header, split_fields
 from tillhouse.operators.conform import type_cells
+from tillhouse.operators.sizing import spread
+from tillhouse.schema.platform import LANDING_LINES
 from tillhouse.schema.table import TableSchema
+from tillhouse.sources.tables import read_table
 
 RECORD_ID = ("delivery_id", "line_no")
 ARRIVAL = ("delivered_at", *RECORD_ID)
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivered records, laid out for parsing, which costs far more per row than reading."""
+    return spread(read_table(spark, data_dir, LANDING_LINES))
+
+
 def arrival_order() -> Column:
     """Orders records from oldest to newest. Files come late, so time goes before the delivery id."""
     return F.struct(*ARRIVAL)

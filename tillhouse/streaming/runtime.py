@@ -1,7 +1,6 @@
 """What the streaming jobs share: file sources, triggers, state and progress."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schema.platform import Layout
 from tillhouse.schema.table import TableSchema
+from tillhouse.session import default_settings
 from tillhouse.sources.lake import PROGRESS, Lake
 
 FILES_PER_BATCH = 1000
@@ -42,18 +42,6 @@ def distinct_rows(stream: DataFrame, keep: list[str]) -> DataFrame:
     return stream.select(*keep, digest.alias("_digest")).dropDuplicates(["_digest"]).drop("_digest")
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start_stream(
     stream: DataFrame,
     lake: Lake,
@@ -69,5 +57,5 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.start(checkpointLocation=lake.path(PROGRESS, "streams", name))
