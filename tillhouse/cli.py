@@ -27,9 +27,12 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _list(options: argparse.Namespace) -> None:
     streams = {name: job.function for name, job in STREAM_JOBS.items()}
-    for command, functions in (("job", JOBS), ("stream", streams)):
-        for name, function in functions.items():
-            print(f"{command} {name}\n    {inspect.getdoc(function).splitlines()[0]}")
+    entries = (
+        f"{command} {name}\n    {inspect.getdoc(function).splitlines()[0]}\n"
+        for command, functions in (("job", JOBS), ("stream", streams))
+        for name, function in functions.items()
+    )
+    print("".join(entries), end="")
 
 
 def _refresh(options: argparse.Namespace) -> None:

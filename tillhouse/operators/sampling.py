@@ -10,6 +10,7 @@ from tillhouse.sources.scratch import materialize
 
 COPIES_PER_TASK = 100_000
 MAX_SORTED_DRAWS = 100_000
+_DRAW_BITS = 63
 _BUCKET_BITS = 12
 
 
@@ -27,36 +28,41 @@ def repeat_rows(rows: DataFrame, times: str, index: str, chunk: int = COPIES_PER
     return chunks.withColumn(index, F.explode(numbers)).drop("_first")
 
 
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Give each row a non-negative `_draw`: a hash of the seed, its values and its number among identical rows."""
+    distinct_rows = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    # The hash skips nulls, so the null flags tell (a, null) from (null, a).
+    digest = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns), "_copy")
+    return repeat_rows(distinct_rows, "_copies", "_copy").withColumn("_draw", F.shiftrightunsigned(digest, 1))
+
+
+def _lowest_draws(members: DataFrame, wanted: int, max_sorted: int, open_bits: int = _DRAW_BITS) -> DataFrame:
+    """The `wanted` lowest of draws that differ only in their last `open_bits` bits.
+
+    A histogram of the next few bits settles every bucket but the one that holds the cut-off. That one is sorted if
+    it is small, and otherwise divided again.
+    """
+    shift = max(open_bits - _BUCKET_BITS, 0)
+    bucket = F.shiftright("_draw", shift)
+    for cut_bucket, size in sorted(members.groupBy(bucket).count().collect()):
+        if size >= wanted:
+            borderline = members.where(bucket == cut_bucket)
+            if size > max_sorted and shift > 0:
+                rest = _lowest_draws(borderline, wanted, max_sorted, shift)
+            else:
+                rest = borderline.orderBy("_draw", *members.columns).limit(wanted)
+            return members.where(bucket < cut_bucket).unionByName(rest)
+        wanted -= size
+    return members
+
+
 def exact_sample(rows: DataFrame, fraction: float, seed: int, max_sorted: int = MAX_SORTED_DRAWS) -> DataFrame:
     """Draw exactly `fraction` of the rows, rounded half to even, without replacement.
 
-    Each row's draw is a hash of the seed, its values and its number among identical rows, so the sample
-    does not depend on layout. The lowest draws win. Histograms of the draws close in on the cut-off, and
-    only the at most `max_sorted` rows around it are ever sorted.
+    The sample depends on the seed and the rows, not on their order or layout, and identical rows are drawn one by
+    one. At most `max_sorted` rows are ever sorted.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"a sample fraction lies from 0 to 1, not at {fraction}")
-    columns = rows.columns
-    distinct_rows = materialize(rows.groupBy(*columns).agg(F.count("*").alias("_copies")))
-    # The hash skips nulls, so the null flags tell (a, null) from (null, a).
-    digest = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "_copy")
-    members = repeat_rows(distinct_rows, "_copies", "_copy")
-    members = members.withColumn("_draw", F.shiftrightunsigned(digest, 1))
-
-    undecided, shift, wanted = members, 63, None
-    while True:
-        shift = max(shift - _BUCKET_BITS, 0)
-        bucket = F.shiftright("_draw", shift)
-        histogram = sorted(undecided.groupBy(bucket).count().collect())
-        if not histogram:
-            return rows
-        if wanted is None:
-            wanted = round(Fraction(str(fraction)) * sum(size for _, size in histogram))
-        for cut_bucket, size in histogram:
-            if size >= wanted:
-                break
-            wanted -= size
-        undecided = members.where(bucket == cut_bucket)
-        if size <= max_sorted or shift == 0:
-            borderline = undecided.orderBy("_draw", *columns).limit(wanted)
-            return members.where(bucket < cut_bucket).unionByName(borderline).select(*columns)
+    wanted = round(Fraction(str(fraction)) * rows.count())
+    return _lowest_draws(_with_draws(rows, seed), wanted, max_sorted).select(rows.columns)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,28 +35,28 @@ def current_orders_table(lake: Lake) -> SnapshotTable:
     return SnapshotTable(lake.spark, lake.path(BRONZE, "current_orders"), f"{ORDERS.ddl}, change_kind string")
 
 
-def merge_deliveries(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Publish the next version of the current orders, and set records without an order id aside.
-
-    The version before stays the one that readers see until the new one is complete.
-    """
-    table = current_orders_table(lake)
+def stage_changes(lake: Lake, lines: DataFrame) -> DataFrame:
+    """The latest delivered version of each order. Records without an order id are stored aside."""
     records = materialize(delivered_rows(lines, ORDERS, keep=ARRIVAL))
-    changes, _ = concurrently(
-        lake.spark,
-        lambda: materialize(latest_versions(records)),
-        lambda: lake.replace(REJECTED, "orders_without_key", records.where(F.isnull(ORDERS.key))),
-    )
-    return table.publish(upsert(table.read().select(ORDERS.column_names), changes, ORDERS.key))
+    lake.replace(REJECTED, "orders_without_key", records.where(F.isnull(ORDERS.key)))
+    return materialize(latest_versions(records))
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Merge the deliveries into the stored orders, seeded from the feed on the first run. The latest wins."""
+    """Merge the deliveries into the stored orders, the latest version of each order winning.
+
+    The first run starts the table from the feed. A merge writes a new version, and the one before stays the one
+    that readers see until the new one is complete.
+    """
     lake = Lake.open(spark, lake_root)
     table = current_orders_table(lake)
-    if not table.steps():
-        table.publish(read_table(spark, data_dir, ORDERS))
-    return merge_deliveries(lake, read_deliveries(spark, data_dir))
+
+    def current_orders() -> DataFrame:
+        return table.read() if table.steps() else table.publish(read_table(spark, data_dir, ORDERS))
+
+    lines = read_deliveries(spark, data_dir)
+    target, changes = concurrently(spark, current_orders, partial(stage_changes, lake, lines))
+    return table.publish(upsert(target.select(ORDERS.column_names), changes, ORDERS.key))
 
 
 def _sales(orders: DataFrame) -> DataFrame:

@@ -37,6 +37,12 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location).close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. An existing path is refused."""
     filesystem, location = _resolve(spark, path)
