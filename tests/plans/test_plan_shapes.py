@@ -11,6 +11,7 @@ from tillhouse.plans.marts import kpis
 from tillhouse.plans.marts.facts import order_facts
 from tillhouse.plans.marts.insights import top_five_products
 from tillhouse.plans.publishing.stock_cover import sql_stock_cover
+from tillhouse.plans.quality.validation import check_feed, read_feeds
 from tillhouse.schema.feeds import CUSTOMERS, ORDERS
 from tillhouse.schema.platform import LANDING_LINES
 from tillhouse.schema.rules import RowRule
@@ -57,6 +58,14 @@ def test_all_row_rules_share_one_scan(spark, data, plan_of):
     assert plan_of(count_failures(read_table(spark, data, ORDERS), row_rules, {}), "simple").count("FileScan") == 1
 
 
+def test_checked_rows_can_be_filtered_and_joined_and_shuffle_only_what_is_used(spark, data, plan_of, no_broadcast):
+    tables = read_feeds(spark, data)
+    checked = check_feed(tables, ORDERS)
+    bad = checked.rows.where(checked.is_bad).join(tables[CUSTOMERS.name].select("customer_id"), "customer_id")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(bad.agg(*checked.tallies())))
+    assert shuffled and not any("product_name" in columns for columns in shuffled)
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, data, plan_of):
     assert "TakeOrderedAndProject" in plan_of(top_five_products(spark, data))
     assert re.search("WindowGroupLimit.*Partial", plan_of(top_products_by_region(spark, data), "simple"))

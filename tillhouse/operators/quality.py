@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numeric import from_hundredths, rounded_quotient, rounded_ratio
-from tillhouse.functions.text import names_where
 from tillhouse.operators.conform import without_nan
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
@@ -20,6 +19,7 @@ from tillhouse.schema.rules import ForeignKey, RowRule, Rule, UniqueKey
 
 RATE_PLACES = 4
 _RATE_SCALE = 10**RATE_PLACES
+_QUARANTINING, _NOTED = "_quarantining_failures", "_noted_failures"
 
 
 def applicable(rules: Iterable[Rule], table: DataFrame, parents: Mapping[str, DataFrame]) -> list[Rule]:
@@ -62,13 +62,16 @@ def _offending_keys(table: DataFrame, rule: Rule, parents: Mapping[str, DataFram
     return repeated_keys(table, rule.column)
 
 
+def _list_of(rule: Rule) -> str:
+    return _QUARANTINING if rule.quarantines else _NOTED
+
+
 @dataclass(frozen=True)
 class CheckedRows:
     """A table's `rows`, each once, with its own `columns` and the names of the `rules` that the row breaks.
 
-    `failed_checks` has the rules that quarantine and `noted_checks` the others, sorted and comma-joined.
-    A flag column per rule would be a trap: once a filter combines n aliased flags, Spark derives 2^n
-    constraints from it.
+    The names are held in two texts, for the rules that quarantine and for the others. A flag column per rule would
+    be a trap: once a filter combines n aliased flags, Spark derives 2^n constraints from it.
     """
 
     rows: DataFrame
@@ -78,11 +81,11 @@ class CheckedRows:
     @property
     def is_bad(self) -> Column:
         """Whether the row breaks a rule that quarantines."""
-        return F.col("failed_checks") != ""
+        return F.col(_QUARANTINING) != ""
 
     def fails(self, rule: Rule) -> Column:
         """Whether the row breaks `rule`."""
-        return F.find_in_set(F.lit(rule.name), "failed_checks" if rule.quarantines else "noted_checks") > 0
+        return F.find_in_set(F.lit(rule.name), _list_of(rule)) > 0
 
     def tallies(self) -> list[Column]:
         """Aggregates over `rows`: `total_rows`, `bad_rows`, and an array with each rule's `failures`."""
@@ -93,43 +96,49 @@ class CheckedRows:
         ]
 
     def bad_rows(self, observation: Observation | None = None) -> DataFrame:
-        """The rows for quarantine, identical ones included, with their `failed_checks`.
+        """The rows for quarantine, identical ones included, with their `failed_checks` sorted and comma-joined.
 
         An `observation` receives the `tallies` of the whole table during the first action on the result.
         """
         rows = self.rows if observation is None else self.rows.observe(observation, *self.tallies())
-        return rows.where(self.is_bad).select(*self.columns, "failed_checks")
+        names = F.sort_array(F.split(F.rtrim(_QUARANTINING, F.lit(",")), ","))
+        return rows.where(self.is_bad).select(*self.columns, F.array_join(names, ",").alias("failed_checks"))
 
     def valid_rows(self) -> DataFrame:
         """All other rows."""
         return self.rows.where(~self.is_bad).select(*self.columns)
 
 
+def _add_failures(rows: DataFrame, fails: Mapping[Rule, Column]) -> DataFrame:
+    """Append the names of the rules whose condition holds to the row's two lists."""
+
+    def extended(name: str) -> Column:
+        broken = (F.when(holds, f"{rule.name},") for rule, holds in fails.items() if _list_of(rule) == name)
+        return F.concat_ws("", *([name] if name in rows.columns else []), *broken)
+
+    return rows.withColumns({name: extended(name) for name in (_QUARANTINING, _NOTED)})
+
+
 def check_rows(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, DataFrame]) -> CheckedRows:
     """Mark every row with the rules that it breaks.
 
-    Only the offending keys are joined back. They are usually few, so the table itself is rarely shuffled.
+    Row rules are judged first, so a caller that needs few columns carries few through the joins. For key rules only
+    the offending keys are joined back. They are usually few, and the table is then not shuffled at all.
     """
     table = without_nan(table)
-    marked, fails = table, {}
-    for position, rule in enumerate(applicable(rules, table, parents)):
-        if isinstance(rule, RowRule):
-            fails[rule] = rule.fails()
-            continue
+    rules = applicable(rules, table, parents)
+    marked = _add_failures(table, {rule: rule.fails() for rule in rules if isinstance(rule, RowRule)})
+    by_key = {}
+    for position, rule in enumerate(rule for rule in rules if not isinstance(rule, RowRule)):
         marker = f"_offends_{position}"
         offenders = _offending_keys(table, rule, parents).select(rule.column, F.lit(True).alias(marker))
         marked = lookup(marked, measured(offenders), rule.column, keys_from=table)
+        by_key[rule] = F.col(marker)
         if isinstance(rule, UniqueKey):
             nulls_repeat = table.where(F.isnull(rule.column)).agg(F.count("*") > 1).scalar()
-            marked = marked.withColumn(marker, F.col(marker) | (F.isnull(rule.column) & nulls_repeat))
-        fails[rule] = F.col(marker)
-    by_name = sorted(fails, key=lambda rule: rule.name)
-    named = marked.select(
-        *table.columns,
-        names_where({rule.name: fails[rule] for rule in by_name if rule.quarantines}).alias("failed_checks"),
-        names_where({rule.name: fails[rule] for rule in by_name if not rule.quarantines}).alias("noted_checks"),
-    )
-    return CheckedRows(named, table.columns, list(fails))
+            by_key[rule] |= F.isnull(rule.column) & nulls_repeat
+    judged = _add_failures(marked, by_key).select(*table.columns, _QUARANTINING, _NOTED)
+    return CheckedRows(judged, table.columns, rules)
 
 
 def count_failures(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
