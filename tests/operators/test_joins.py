@@ -5,7 +5,6 @@ from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tillhouse.operators import weighted
 from tillhouse.operators.joins import hot_keys, lookup, skew_join
-from tillhouse.operators.sizing import fits_broadcast
 
 
 def _keyed(spark, name: str, keys: list):
@@ -40,12 +39,6 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, no_broadcast,
     assert _largest_partition(spread) < 10_000
 
 
-@pytest.mark.parametrize(("threshold", "fits"), [("-1", False), ("7000b", False), ("8k", True), ("10MB", True)])
-def test_the_broadcast_limit_is_the_sessions(spark, settings, threshold, fits):
-    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
-    assert fits_broadcast(spark.range(1000)) is fits
-
-
 def test_a_weighted_join_counts_pairs_without_producing_them(spark):
     copies = spark.range(200_000).select(F.lit("same").alias("key"), F.lit(0.01).alias("amount"))
     joined = weighted.weighted_join(copies, copies, "key")

@@ -43,6 +43,12 @@ def test_date_order_is_scored_but_not_quarantined(spark):
     assert check_rows(terms, [rule], {}).bad_rows().isEmpty()
 
 
+@pytest.mark.parametrize("rules", [[Range("id", 0), Range("id", 1)], [DateOrder("id", "id", "a,b")]])
+def test_rules_whose_names_cannot_be_told_apart_are_rejected(spark, rules):
+    with pytest.raises(ValueError):
+        check_rows(spark.range(1), rules, {})
+
+
 def test_rules_on_absent_columns_or_parents_are_not_counted(spark):
     rules = [NotNull("gone"), NotNull("id"), ForeignKey("id", "absent", "a→b"), DateOrder("id", "gone", "a>b")]
     assert column(count_failures(spark.range(3), rules, {}), "check_name") == ["null_check::id"]

@@ -127,6 +127,9 @@ def check_rows(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, Da
     """
     table = without_nan(table)
     rules = applicable(rules, table, parents)
+    names = [rule.name for rule in rules]
+    if len(set(names)) < len(names) or any("," in name for name in names):
+        raise ValueError(f"rule names must be distinct and free of commas: {names}")
     marked = _add_failures(table, {rule: rule.fails() for rule in rules if isinstance(rule, RowRule)})
     by_key = {}
     for position, rule in enumerate(rule for rule in rules if not isinstance(rule, RowRule)):

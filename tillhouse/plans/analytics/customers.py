@@ -77,6 +77,8 @@ def account_links(customers: DataFrame) -> DataFrame:
         F.when(F.length(digits) >= PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS))),
     )
     contacts = customers.select("customer_id", F.explode(usable).alias("contact")).dropna()
+    # Contacts are only compared, so digests will do, and no personal data reaches scratch space or a query plan.
+    contacts = contacts.withColumn("contact", F.sha2("contact", 256))
     shared = (
         contacts.groupBy("contact")
         .agg(F.min("customer_id").alias("dst"), F.count("*").alias("uses"))
