@@ -88,9 +88,8 @@ class CheckedRows:
         return F.find_in_set(F.lit(rule.name), _list_of(rule)) > 0
 
     def tallies(self) -> list[Column]:
-        """Aggregates over `rows`: `total_rows`, `bad_rows`, and an array with each rule's `failures`."""
+        """Aggregates over `rows`: the number of `bad_rows`, and an array with each rule's `failures`."""
         return [
-            F.count("*").alias("total_rows"),
             F.count_if(self.is_bad).alias("bad_rows"),
             F.array([F.count_if(self.fails(rule)) for rule in self.rules]).alias("failures"),
         ]
@@ -98,9 +97,13 @@ class CheckedRows:
     def bad_rows(self, observation: Observation | None = None) -> DataFrame:
         """The rows for quarantine, identical ones included, with their `failed_checks` sorted and comma-joined.
 
-        An `observation` receives the `tallies` of the whole table during the first action on the result.
+        An `observation` receives the table's `tallies` during the first action on the result.
         """
-        rows = self.rows if observation is None else self.rows.observe(observation, *self.tallies())
+        rows = self.rows
+        if observation is not None:
+            # Observed aggregates are interpreted, not compiled, so they get to see only the rows that count.
+            breaks_a_rule = self.is_bad | (F.col(_NOTED) != "")
+            rows = rows.where(breaks_a_rule).observe(observation, *self.tallies())
         names = F.sort_array(F.split(F.rtrim(_QUARANTINING, F.lit(",")), ","))
         return rows.where(self.is_bad).select(*self.columns, F.array_join(names, ",").alias("failed_checks"))
 

@@ -113,7 +113,8 @@ def documented_rules_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of each month's orders. Repeated keys and parents are judged across all months."""
     checked = check_feed(read_with_parents(spark, data_dir, ORDERS), ORDERS)
-    tallies = checked.rows.groupBy(month_start(F.col("order_date")).alias("month")).agg(*checked.tallies())
+    by_month = checked.rows.groupBy(month_start(F.col("order_date")).alias("month"))
+    tallies = by_month.agg(F.count("*").alias("total_rows"), *checked.tallies())
     scores = with_verdicts(per_check(tallies)).groupBy("month", "total_rows", "bad_rows").agg(*score_measures())
     month = F.coalesce(month_label(F.col("month")), F.lit("unknown")).alias("month")
     return scores.select(month, "total_rows", "failed_checks", "bad_rows", "dq_score")
