@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.hashing import row_hash
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
@@ -31,9 +32,8 @@ def repeat_rows(rows: DataFrame, times: str, index: str, chunk: int = COPIES_PER
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     """Give each row a non-negative `_draw`: a hash of the seed, its values and its number among identical rows."""
     distinct_rows = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    # The hash skips nulls, so the null flags tell (a, null) from (null, a).
-    digest = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns), "_copy")
-    return repeat_rows(distinct_rows, "_copies", "_copy").withColumn("_draw", F.shiftrightunsigned(digest, 1))
+    draw = F.shiftrightunsigned(row_hash([*rows.columns, "_copy"], seed), 1)
+    return repeat_rows(distinct_rows, "_copies", "_copy").withColumn("_draw", draw)
 
 
 def _lowest_draws(members: DataFrame, wanted: int, max_sorted: int, open_bits: int = _DRAW_BITS) -> DataFrame:

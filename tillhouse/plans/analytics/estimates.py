@@ -24,9 +24,9 @@ def _lane() -> Column:
     return (F.spark_partition_id() % MERGE_LANES).alias("lane")
 
 
-def _distinct_sketch(value: Column) -> Column:
-    """Hashing first admits every type and counts empty text, which the sketch would otherwise skip."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_BITS)
+def _sketch_input(name: str) -> Column:
+    """Hashing a column admits every type, and counts empty text, which a sketch would otherwise skip."""
+    return F.when(F.isnotnull(name), F.xxhash64(name))
 
 
 def _merged_estimate(sketches: str) -> Column:
@@ -38,11 +38,12 @@ def approx_unique_customers(spark: SparkSession, data_dir: str, lake_root: str |
 
     One small sketch per region and month is stored, and every total is a union of stored sketches.
     """
+    customers = F.hll_sketch_agg(_sketch_input("customer_id"), HLL_BITS)
     sketches = (
         read_delivered_orders(spark, data_dir)
         .dropna(subset=["customer_id", "customer_region", "order_date"])
         .groupBy("customer_region", month_start(F.col("order_date")).alias("month"))
-        .agg(F.count("*").alias("order_rows"), _distinct_sketch(F.col("customer_id")).alias("customers"))
+        .agg(F.count("*").alias("order_rows"), customers.alias("customers"))
         .withColumn("month", month_label(F.col("month")))
     )
     stored = Lake.open(spark, lake_root).replace(GOLD, "customer_sketches", sketches)
@@ -96,24 +97,27 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: the rows, its nulls, its longest text, and an estimate of its distinct values."""
-    partials, profiles = [F.count("*").alias("rows")], []
+    inputs, partials, profiles = [_lane()], [F.count("*").alias("rows")], []
+    rows = F.zeroifnull(F.sum("rows"))
     for number, (name, dtype) in enumerate(table.dtypes):
+        hashes, lengths, filled = (f"{figure}_{number}" for figure in ("hashes", "lengths", "filled"))
         length = F.length(name) if dtype == "string" else F.lit(None).cast("int")
+        inputs += [_sketch_input(name).alias(hashes), length.alias(lengths)]
         partials += [
-            F.count_if(F.isnull(name)).alias(f"nulls_{number}"),
-            F.max(length).alias(f"length_{number}"),
-            _distinct_sketch(F.col(name)).alias(f"sketch_{number}"),
+            F.count(hashes).alias(filled),
+            F.max(lengths).alias(lengths),
+            F.hll_sketch_agg(hashes, HLL_BITS).alias(hashes),
         ]
         profiles.append(
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.zeroifnull(F.sum("rows")).alias("row_count"),
-                F.zeroifnull(F.sum(f"nulls_{number}")).alias("null_count"),
-                F.max(f"length_{number}").alias("max_length"),
-                _merged_estimate(f"sketch_{number}").alias("approx_distinct"),
+                rows.alias("row_count"),
+                (rows - F.zeroifnull(F.sum(filled))).alias("null_count"),
+                F.max(lengths).alias("max_length"),
+                _merged_estimate(hashes).alias("approx_distinct"),
             )
         )
-    lanes = table.select("*", _lane()).groupBy("lane").agg(*partials)
+    lanes = table.select(inputs).groupBy("lane").agg(*partials)
     return lanes.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 

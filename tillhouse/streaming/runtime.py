@@ -3,9 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.hashing import row_hash
 from tillhouse.schema.platform import Layout
 from tillhouse.schema.table import TableSchema
 from tillhouse.session import default_settings
@@ -34,12 +34,10 @@ def read_inbox(
 def distinct_rows(stream: DataFrame, keep: list[str]) -> DataFrame:
     """The `keep` columns of each row that is not equal in all columns to an earlier one.
 
-    The state holds a SHA-256 digest per row rather than the row, whose texts may be long.
+    The state holds a 128-bit fingerprint per row rather than the row, whose texts may be long.
     """
-    # Adding zero turns -0.0 into 0.0, so the two get the same digest.
-    values = (F.col(name) + 0.0 if dtype == "double" else F.col(name) for name, dtype in stream.dtypes)
-    digest = F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))
-    return stream.select(*keep, digest.alias("_digest")).dropDuplicates(["_digest"]).drop("_digest")
+    fingerprint = {f"_half_{seed}": row_hash(stream.columns, seed) for seed in (0, 1)}
+    return stream.withColumns(fingerprint).select(*keep, *fingerprint).dropDuplicates(list(fingerprint)).select(keep)
 
 
 def start_stream(
