@@ -1,7 +1,7 @@
 """Reachability and clustering on edge tables with the columns `src` and `dst`.
 
-Each algorithm runs to its fixed point, with no limit on depth, and takes a number of passes that is
-logarithmic in the length of a chain. Every pass is stored in shared scratch space, which keeps plans
+Each algorithm runs to its fixed point, with no limit on depth, and gets through a plain chain in a number of
+passes that is logarithmic in its length. Every pass is stored in shared scratch space, which keeps plans
 short and means that a lost executor costs at most part of one pass.
 """
 
