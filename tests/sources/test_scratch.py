@@ -2,8 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tillhouse.sources.filesystem import create_temporary_folder
-from tillhouse.sources.scratch import materialize, shared_folder
+from tillhouse.sources.filesystem import create_temporary_folder, exists
+from tillhouse.sources.scratch import materialize, release, shared_folder
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
@@ -20,3 +20,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         create_temporary_folder(spark, str(tmp_path))
+
+
+def test_releasing_frees_a_scratch_table_and_nothing_else(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "own"))
+    own, scratch = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(5))
+    release(own, scratch, scratch)
+    assert own.count() == 5 and not any(exists(spark, file) for file in scratch.inputFiles())

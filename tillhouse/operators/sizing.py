@@ -34,9 +34,9 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, min_bytes: int = MIN_SPREAD_BYTES) -> DataFrame:
     """Before costly work on each row, deal out a scan that has too few files and bytes to occupy every core."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     enough_bytes = cores * byte_setting(scan.sparkSession, "spark.sql.files.maxPartitionBytes")
-    is_narrow = MIN_SPREAD_BYTES < estimated_bytes(scan) < enough_bytes and len(scan.inputFiles()) < cores
+    is_narrow = min_bytes < estimated_bytes(scan) < enough_bytes and len(scan.inputFiles()) < cores
     return scan.repartition(cores) if is_narrow else scan

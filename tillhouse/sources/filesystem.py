@@ -1,8 +1,18 @@
 """The few file operations that DataFrames lack, on whichever file system a path's URI names."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this application has made, and the only means of removing it early."""
+
+    path: str
+    remove: Callable[[], bool]
+
+
 def child_path(folder: str, *names: str) -> str:
     """A path below `folder`. Works for URIs as well as plain paths."""
     return "/".join([folder.rstrip("/"), *names])
@@ -43,10 +53,11 @@ def create_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
+def create_temporary_folder(spark: SparkSession, path: str) -> TemporaryFolder:
     """Create a folder that is removed when the application ends. An existing path is refused."""
     filesystem, location = _resolve(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return TemporaryFolder(path, lambda: filesystem.delete(location, True) and filesystem.cancelDeleteOnExit(location))

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.filesystem import child_path, create_temporary_folder
+from tillhouse.sources.filesystem import TemporaryFolder, child_path, create_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local master may go without one."""
@@ -21,20 +24,31 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return create_temporary_folder(spark, child_path(shared_folder(spark), f"tillhouse-{purpose}-{uuid.uuid4().hex}"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts until the application ends."""
-    path = child_path(shared_folder(spark), f"tillhouse-{purpose}-{uuid.uuid4().hex}")
-    create_temporary_folder(spark, path)
-    return path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once into a scratch table and continue from there.
 
     This cuts the lineage, as a checkpoint does. A table also tells the optimizer its true size and
-    lets each reader prune columns.
+    lets each reader prune columns. It lasts until it is released or the application ends.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, "step")
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    frame.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(frame.schema).parquet(folder.path)
+    _FOLDER_OF_TABLE[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Frames that `materialize` did not return are left alone."""
+    for table in tables:
+        if folder := _FOLDER_OF_TABLE.pop(table, None):
+            folder.remove()
