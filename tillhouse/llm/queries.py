@@ -4,16 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.fertility import check_fertility
+from tillhouse.llm.jaccard_join import near_duplicate_groups
 from tillhouse.llm.language_id import learn_profiles
+from tillhouse.llm.lm_scoring import fit_language_model, score_texts
 from tillhouse.llm.packing import pack, tokenize
-from tillhouse.llm.tables import read_benchmark, read_documents
-from tillhouse.llm.vocabularies import BYTE_BPE_FILE, BytePairs, vocabulary_path
+from tillhouse.llm.pii.detection import find_personal_data, fit_tagger
+from tillhouse.llm.quality_classifier import fit_classifier, score_quality
+from tillhouse.llm.substring_dedup import remove_repeats
+from tillhouse.llm.tables import read_benchmark, read_documents, read_labels, site_of_document
+from tillhouse.llm.vocabularies import BYTE_BPE_FILE, SENTENCE_PIECE_FILE, BytePairs, SentencePieces, vocabulary_path
 from tillhouse.operators.sizing import spread
 
 END_OF_DOCUMENT_ID = 0
 SHORTEST_FILLER_TOKENS = 8
-# Every task leaves one sequence partly filled, so a smaller corpus is not dealt out for packing.
-MIN_PARALLEL_PACKING_BYTES = 4 << 20
+# A smaller corpus is done sooner in one task, and packs more tightly there.
+MIN_PARALLEL_BYTES = 4 << 20
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_documents(spark, data_dir), MIN_PARALLEL_BYTES)
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -21,26 +31,81 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data as kind:start:end, with counts and a digest of what the patterns found."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    matched = F.filter("pii", lambda span: span.by_pattern)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(docs, fit_tagger(docs), keep_text=False).select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(_listed(matched), 256).alias("base_sha256"),
+        _listed(F.col("pii")).alias("spans"),
+    )
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 1,024 tokens, with a checksum of its ids."""
-    vocabulary = BytePairs(vocabulary_path(BYTE_BPE_FILE, tokenizer_dir))
-    examples = tokenize(spread(docs, MIN_PARALLEL_PACKING_BYTES), vocabulary, END_OF_DOCUMENT_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
+    """The pieces of the documents in training sequences of 1,024 tokens, each with a checksum of its `ids`."""
+    examples = tokenize(docs, BytePairs(vocabulary_path(BYTE_BPE_FILE, tokenizer_dir)), END_OF_DOCUMENT_ID)
     pieces = pack(examples, min_cut=SHORTEST_FILLER_TOKENS)
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
+    return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences with little padding."""
-    return pack_documents(read_documents(spark, data_dir))
+    """Say where each piece of every document lies in training sequences that have little padding."""
+    return pack_documents(_documents(spark, data_dir)).drop("ids")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for junk and abuse, from its text and from the record of its source."""
+    docs = _documents(spark, data_dir).select("doc_id", "source", "lang", "text")
+    classifier = fit_classifier(docs, read_labels(spark, data_dir))
+    return score_quality(docs, classifier, *site_of_document(), keep_text=False)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, holding a third of them out of training to measure the accuracy on."""
-    docs = spread(read_documents(spark, data_dir)).select("doc_id", _in_fold(1, 3).alias("held_out"), "text", "lang")
+    docs = _documents(spark, data_dir).select("doc_id", _in_fold(1, 3).alias("held_out"), "text", "lang")
     return learn_profiles(docs.where(~F.col("held_out"))).identify(docs.drop("lang"), keep_text=False)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's log probability, holding a seventh of them out of training."""
+    docs = _documents(spark, data_dir).select("doc_id", _in_fold(2, 7).alias("held_out"), "text")
+    return score_texts(docs, fit_language_model(docs.where(~F.col("held_out"))))
+
+
+def fertility_rules(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Reject documents that are short or repetitive, or that tokenise unlike the rest of their language."""
+    byte_pairs = BytePairs(vocabulary_path(BYTE_BPE_FILE, tokenizer_dir))
+    pieces = SentencePieces(vocabulary_path(SENTENCE_PIECE_FILE, tokenizer_dir))
+    docs = _documents(spark, data_dir).select("doc_id", "lang", "text")
+    return check_fertility(docs, byte_pairs, pieces, F.col("lang")).drop("lang")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their five-word shingles, directly or through others."""
+    return near_duplicate_groups(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of every document repeats 50 bytes or more of an earlier one, with a digest of what is left."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds a benchmark passage, and which."""
-    return find_contamination(spread(read_documents(spark, data_dir)), read_benchmark(spark, data_dir))
+    return find_contamination(_documents(spark, data_dir), read_benchmark(spark, data_dir))

@@ -70,17 +70,17 @@ def annotate(
 ) -> DataFrame:
     """Add the columns `ddl`, which `measure` computes from a slice of texts, with one value per text.
 
-    They replace input columns of the same name. Without `keep_text` the texts are not sent back.
+    Each takes the place of an input column of its name, if there is one. Without `keep_text` the texts are
+    not sent back.
     """
     added, added_in_arrow = StructType.fromDDL(ddl), arrow_schema(ddl)
-    docs = docs.drop(*added.names)
-    carried = [place for place, name in enumerate(docs.columns) if keep_text or name != "text"]
-    schema = StructType([*(docs.schema[place] for place in carried), *added])
+    carried = [field for field in docs.schema if keep_text or field.name != "text"]
+    schema = StructType(list({field.name.lower(): field for field in [*carried, *added]}.values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             measured = record_batch(measure(batch["text"]), added_in_arrow)
-            yield pa.record_batch([*batch.select(carried).columns, *measured.columns], names=schema.names)
+            yield pa.record_batch({name: (measured if name in added.names else batch)[name] for name in schema.names})
 
     return docs.mapInArrow(run, schema)
 

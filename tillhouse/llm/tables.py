@@ -1,7 +1,9 @@
 """The corpus tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.llm.site_priors import site_of_url
 from tillhouse.sources.tables import table_path
 
 
@@ -10,6 +12,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def site_of_document() -> tuple[Column, Column]:
+    """A document's host and path if its `source` is a URL. Otherwise the source and its language stand for them."""
+    host, path = site_of_url(F.col("source"))
+    return F.coalesce(host, "source"), F.when(host.isNull(), F.col("lang")).otherwise(path)
+
+
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judgements of some documents: `doc_id`, `quality` and `toxic`, each 0 or 1."""
     return spark.read.parquet(table_path(data_dir, "labels"))
