@@ -27,28 +27,30 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 # A language or script needs this many documents to have bands of its own.
 MIN_GROUP_DOCUMENTS = 12
-# A band reaches this many times the distance from the median to the nearer quartile, which junk is least able to move.
-BAND_WIDTHS = 8
-
-_BINS_PER_UNIT = 500
+# A band reaches this many spreads below and above the median. The spread is the distance to the nearer quartile,
+# which junk is least able to move. Texts that tokenise unusually well get more room than those that tokenise badly.
+SPREADS_BELOW, SPREADS_ABOVE = 6.5, 13
+# The measures of a shorter text are noisier, so its bands widen with the square root of the shortfall.
+STEADY_WORDS = 250
+ENTROPY_STRETCH_TOKENS = 100
+
+_BINS_PER_UNIT = 2000
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Prose seldom spreads evenly over more tokens than this, however long it is.
-_ENTROPY_CEILING_TOKENS = 256
 
 
 class _Band(NamedTuple):
-    """The least distances from the median that are always accepted, and the band for a text that has no group."""
+    """The least spread that a group is given, and the bounds for a text that has no group."""
 
-    below: float
-    above: float
-    default: tuple[float, float]
+    least_spread: float
+    low: float
+    high: float
 
 
 _BANDS = {
-    "chars_per_token": _Band(0.3, 0.6, (0.3, 8.0)),
-    "chars_per_piece": _Band(0.3, 0.6, (0.3, 8.0)),
-    "byte_fallback_share": _Band(1.0, 0.05, (0.0, 1.0)),
-    "token_entropy": _Band(0.2, 2.0, (0.4, 2.0)),
+    "chars_per_token": _Band(0.025, 0.3, 8.0),
+    "chars_per_piece": _Band(0.025, 0.3, 8.0),
+    "byte_fallback_share": _Band(0.005, 0.0, 1.0),
+    "token_entropy": _Band(0.006, 0.4, 1.0),
 }
 
 
@@ -77,9 +79,12 @@ def _scripts(words: Words) -> list[str | None]:
 
 
 def _relative_entropy(tokens: np.ndarray) -> float:
-    """The tokens' entropy as a share of what a varied text of that length could have."""
-    shares = tally(tokens)[1] / max(len(tokens), 1)
-    return abs(shares @ np.log2(shares)) / np.log2(min(max(len(tokens), 2), _ENTROPY_CEILING_TOKENS))
+    """The tokens' entropy as a share of the greatest possible. Taken stretch by stretch, it is free of the length."""
+    if len(tokens) < 2:
+        return 0.0
+    stretches = max(len(tokens) // ENTROPY_STRETCH_TOKENS, 1)
+    counts = tally((np.arange(len(tokens)) * stretches // len(tokens)) << 32 | tokens)[1]
+    return max(1 - counts @ np.log2(counts) / len(tokens) / np.log2(len(tokens) / stretches), 0.0)
 
 
 @dataclass(frozen=True)
@@ -113,7 +118,7 @@ class _Meter:
 
 
 def _learn_bands(measured: DataFrame) -> DataFrame:
-    """Each large enough `group` with its `bands`, a map from each measure to its `low` and `high` bound."""
+    """Each large enough `group` with its `bands`, a map from each measure to its `median` and `spread`."""
     bins = F.create_map(*(part for name in _BANDS for part in (F.lit(name), F.round(F.col(name) * _BINS_PER_UNIT))))
     grouped = measured.where(~F.col("base_failed")).withColumn("group", F.explode(F.array("language", "writing")))
     values = grouped.where(F.isnotnull("group")).select("group", F.explode(bins).alias("measure", "bin"))
@@ -122,12 +127,7 @@ def _learn_bands(measured: DataFrame) -> DataFrame:
     lower, median, upper = (
         F.min(F.when(F.col("reached") >= share, F.col("bin"))) / _BINS_PER_UNIT for share in (0.25, 0.5, 0.75)
     )
-
-    def reach(side: str) -> Column:
-        least = F.create_map(*(F.lit(part) for name, band in _BANDS.items() for part in (name, getattr(band, side))))
-        return F.greatest(BAND_WIDTHS * F.least(median - lower, upper - median), least[F.col("measure")])
-
-    band = F.struct((median - reach("below")).alias("low"), (median + reach("above")).alias("high"))
+    band = F.struct(median.alias("median"), F.least(median - lower, upper - median).alias("spread"))
     bands = histogram.withColumn("reached", reached).groupBy("group", "measure")
     bands = bands.agg(band.alias("band"), F.sum("count").alias("documents"))
     bands = bands.where(F.col("documents") >= MIN_GROUP_DOCUMENTS).groupBy("group")
@@ -135,8 +135,11 @@ def _learn_bands(measured: DataFrame) -> DataFrame:
 
 
 def _is_outside(measure: str) -> Column:
-    band, (low, high) = F.coalesce("language_bands", "writing_bands")[measure], _BANDS[measure].default
-    return ~F.col(measure).between(F.coalesce(band["low"], F.lit(low)), F.coalesce(band["high"], F.lit(high)))
+    learnt, fixed = F.coalesce("language_bands", "writing_bands")[measure], _BANDS[measure]
+    widening = F.sqrt(F.greatest(F.try_divide(F.lit(STEADY_WORDS), "n_words"), F.lit(1)))
+    spread = F.greatest(learnt["spread"], F.lit(fixed.least_spread)) * widening
+    is_usual = ((F.col(measure) - learnt["median"]) / spread).between(-SPREADS_BELOW, SPREADS_ABOVE)
+    return ~F.coalesce(is_usual, F.col(measure).between(fixed.low, fixed.high))
 
 
 def check_fertility(docs: DataFrame, byte_pairs: BytePairs, pieces: SentencePieces, language: Column) -> DataFrame:

@@ -16,22 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import tally
+from tillhouse.llm.arrays import bytes_of, segments, tally
+from tillhouse.llm.components import component_labels
 from tillhouse.llm.shingles import Rarity, Similarity, bitmap, intersection_size
 from tillhouse.llm.steps import annotate, stored, summarize, text_digest, whole_row
 from tillhouse.llm.tiles import CHUNK_SETS, candidate_pairs
-from tillhouse.llm.words import as_bytes
-from tillhouse.operators.graph import connected_components
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import release
 
 # The order of shingles knows this many common ones. It travels with the tasks, and affects speed only.
 COMMON_SHINGLES = 1 << 19
 PROBES = 3
-FIRST_PARTNERS, PARTNER_GROWTH = 2, 8
+FIRST_PARTNERS, PARTNER_GROWTH = 2, 16
 
 _SKETCH = "size long, rare array<long>, needed long"
-_SET = "size long, shingles binary, bitmap binary, bands array<int>, lead_length int, prefix array<long>"
+_SET = """
+    size long, shingles binary, bitmap binary, bands array<int>, lead_length int, prefix array<long>, probes array<long>
+"""
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -67,15 +69,14 @@ def _sketch(similarity: Similarity, rarity: Rarity, texts: pa.Array) -> list:
 
 
 def _suspects(sketches: DataFrame) -> DataFrame:
-    """The `text_key` of each text that may be similar to a different one. No rare shingle is a hot key."""
+    """The `text_key` of each text that has copies or may be similar to another. No rare shingle is a hot key."""
     sketches = sketches.where("size > 0").withColumn("text_key", F.xxhash64("digest"))
-    holders = Window.partitionBy("shingle")
-    is_shared = F.min("text_key").over(holders) != F.max("text_key").over(holders)
+    holders = F.count("*").over(Window.partitionBy("shingle"))
     rare = sketches.select("text_key", F.explode("rare").alias("shingle"))
-    shared = rare.select("text_key", is_shared.cast("long").alias("shared")).where("shared > 0")
-    evidence = shared.unionByName(sketches.select("text_key", "needed"), allowMissingColumns=True).groupBy("text_key")
-    surplus = F.coalesce(F.sum("shared"), F.lit(0)) - F.min("needed")
-    return evidence.agg(surplus.alias("surplus")).where("surplus >= 0").select("text_key")
+    shared = rare.select("text_key", (holders > 1).alias("shared")).where("shared")
+    evidence = union_all([shared, sketches.select("text_key", "needed")]).groupBy("text_key")
+    is_suspect = F.count("shared") >= F.min("needed")
+    return evidence.agg(is_suspect.alias("is_suspect")).where("is_suspect").select("text_key")
 
 
 def _describe(similarity: Similarity, rarity: Rarity, texts: pa.Array) -> list:
@@ -90,17 +91,18 @@ def _describe(similarity: Similarity, rarity: Rarity, texts: pa.Array) -> list:
 
 
 def _screen(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every row's `doc_id`, `digest` and `size`; and each distinct suspect text as a set with a `node` number."""
+    """Every row's `doc_id`, `digest` and `size`; and each distinct suspect text as a set.
+
+    A set has a `node` number, the number of `rows` that have its text, and their least `doc_id`.
+    """
     rarity = _rarity(docs, similarity)
     texts = docs.select("doc_id", text_digest().alias("digest"), "text")
     sketches = stored(annotate(texts, partial(_sketch, similarity, rarity), _SKETCH, keep_text=False))
     rows, suspects = stored(sketches.select("doc_id", "digest", "size")), stored(_suspects(sketches))
     release(sketches)
-    # The join keeps all columns of the shuffle that has merged the copies, so the texts are shuffled only once.
-    distinct = texts.groupBy(F.xxhash64("digest").alias("text_key"))
-    distinct = distinct.agg(F.collect_set(F.struct("digest", "text")).alias("texts"))
-    chosen = distinct.join(suspects, "text_key", "left_semi").select(F.inline("texts"))
-    sets = annotate(chosen, partial(_describe, similarity, rarity), f"{_SET}, probes array<long>", keep_text=False)
+    chosen = texts.withColumn("text_key", F.xxhash64("digest")).join(suspects, "text_key", "left_semi")
+    copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"), F.first("text").alias("text")
+    sets = annotate(chosen.groupBy("digest").agg(*copies), partial(_describe, similarity, rarity), _SET, False)
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
     release(suspects)
     return rows, sets
@@ -108,62 +110,54 @@ def _screen(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates that are similar, with the sizes of their `intersection` and `union`."""
-    names = candidates.columns
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = ([np.frombuffer(raw, np.int64) for raw in as_bytes(batch[end])] for end in ("left", "right"))
-            overlap = np.array(list(map(intersection_size, left, right)))
-            sizes = np.array([list(map(len, left)), list(map(len, right))])
-            pairs = batch.select(names).append_column("intersection", pa.array(overlap))
-            pairs = pairs.append_column("union", pa.array(sizes.sum(axis=0) - overlap))
-            yield pairs.filter(similarity.holds(overlap, *sizes))
+            (left, left_offsets), (right, right_offsets) = bytes_of(batch["left"]), bytes_of(batch["right"])
+            pairs = zip(segments(left, left_offsets), segments(right, right_offsets))
+            overlap = np.array([intersection_size(one.view(np.int64), other.view(np.int64)) for one, other in pairs])
+            sizes = np.diff([left_offsets, right_offsets]) // 8
+            links = {"src": batch["src"], "dst": batch["dst"], "intersection": overlap, "union": sum(sizes) - overlap}
+            yield pa.record_batch(links).filter(similarity.holds(overlap, *sizes))
 
     shingles = sets.select("node", "shingles")
     both = candidates.join(shingles.toDF("src", "left"), "src").join(shingles.toDF("dst", "right"), "dst")
-    own = ", ".join(f"{name} {dtype}" for name, dtype in candidates.dtypes)
-    return both.mapInArrow(intersect, f"{own}, intersection long, union long")
+    return both.mapInArrow(intersect, "src long, dst long, intersection long, union long")
 
 
 def _connect(sets: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFrame:
-    """Each set's `digest`, and a `label` that it shares with exactly the sets that it is linked to, at any remove.
+    """Each `node` that is similar to another, and a `label` that it shares with all that it can reach.
 
     Comparing all members of a large group would take quadratic time, and a spanning tree is enough. So a quick
     search first links most members, and exhaustive searches then compare only sets with different labels. They
     take ever more partners per set, until one has held none back.
     """
-    labels = sets.select("node", "digest", F.col("node").alias("label"))
-    labelled, exhaustive, partners = sets.withColumn("label", F.col("node")), False, FIRST_PARTNERS
+    labels, links, partners = None, [], FIRST_PARTNERS
     while True:
-        candidates = stored(candidate_pairs(labelled, similarity, exhaustive, partners, chunk_sets))
+        exhaustive = labels is not None
+        candidates = stored(candidate_pairs(sets, similarity, labels, exhaustive, partners, chunk_sets))
         found, has_more = candidates.agg(F.count("*"), F.bool_or("has_more")).first()
-        if found:
-            links = _verified(candidates, sets, similarity).select("src_label", "dst_label")
-            links = stored(links.toDF("src", "dst"))
-            merged = connected_components(links).select(F.col("node").alias("label"), "component")
-            moved = lookup(labels, merged, "label").withColumn("label", F.coalesce("component", "label"))
-            earlier, labels = labels, stored(moved.drop("component"))
-            labelled = sets.join(labels.drop("digest"), "node")
-            release(earlier, links)
+        if found or not exhaustive:
+            links.append(stored(_verified(candidates, sets, similarity).select("src", "dst")))
+            labels = component_labels(union_all(links))
         release(candidates)
         if exhaustive and not has_more:
+            release(*links)
             return labels
-        exhaustive, partners = True, partners * PARTNER_GROWTH
+        partners *= PARTNER_GROWTH
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFrame:
-    """Every row's `doc_id`, `digest` and `size`, with its group's number of `rows` and `first` row, if it has words."""
+def _grouped(docs: DataFrame, similarity: Similarity, chunk_sets: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's `doc_id`, `digest` and `size`; and for each suspect `digest`, its group's `rows` and `first` row."""
     rows, sets = _screen(docs, similarity)
     labels = _connect(sets, similarity, chunk_sets)
+    texts = sets.join(labels, "node", "left")
+    texts = stored(texts.select("digest", "doc_id", "rows", F.coalesce("label", "node").alias("label")))
     first = F.min(F.struct(F.isnull("doc_id").alias("is_unnumbered"), "doc_id", "digest")).alias("first")
-    texts = rows.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("rows"))
-    texts = stored(texts.join(labels.drop("node"), "digest", "left"))
-    linked = texts.where(F.isnotnull("label"))
-    groups = linked.groupBy("label").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
-    linked = lookup(linked.select("digest", "label"), groups, "label")
-    of_text = stored(linked.unionByName(texts.where(F.isnull("label"))).drop("label"))
+    groups = texts.groupBy("label").agg(first, F.sum("rows").alias("rows"))
+    group_of_text = stored(lookup(texts.select("digest", "label"), groups, "label").drop("label"))
     release(sets, labels, texts)
-    return lookup(rows, of_text, "digest")
+    return rows, group_of_text
 
 
 def near_duplicate_groups(
@@ -175,12 +169,11 @@ def near_duplicate_groups(
     `doc_id`, and its size counts rows. A text that is null or has no words is alone. Rows are linked by their
     texts, whatever their ids, and other columns are ignored. `chunk_sets` does not change the result.
     """
-    has_words = F.col("size") > 0
-    return _grouped(docs, similarity, chunk_sets).select(
+    return lookup(*_grouped(docs, similarity, chunk_sets), "digest").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.when(has_words, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(has_words, F.col("rows")).otherwise(1).alias("component_size"),
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("rows", F.lit(1)).alias("component_size"),
     )
 
 
@@ -190,8 +183,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Null ids come last. Of rows that tie, the one with the lowest digest of its text, and then of its other
     columns, stays. Every row without words stays.
     """
-    winners = _grouped(docs, similarity, CHUNK_SETS).where("rows > 1").select("digest", "first").distinct()
-    losers = stored(winners.where("digest != first.digest").select("digest"))
+    losers = _grouped(docs, similarity, CHUNK_SETS)[1].where("digest != first.digest").select("digest")
     has_words = F.coalesce("text", F.lit("")).rlike(_HAS_WORD)
     order = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
     rows = docs.where(has_words).select(whole_row(), text_digest().alias("digest"), order.alias("order"))
@@ -209,8 +201,8 @@ def similar_pairs(
     so prefer `near_duplicate_groups` unless the links themselves are wanted.
     """
     rows, sets = _screen(docs, similarity)
-    candidates = candidate_pairs(sets.withColumn("label", F.col("node")), similarity, chunk_sets=chunk_sets)
-    links, digests = _verified(candidates.select("src", "dst"), sets, similarity), sets.select("node", "digest")
+    candidates = candidate_pairs(sets, similarity, chunk_sets=chunk_sets)
+    links, digests = _verified(candidates, sets, similarity), sets.select("node", "digest")
     links = links.join(digests.toDF("src", "one"), "src").join(digests.toDF("dst", "other"), "dst")
     ends = F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right")
     return links.select(*ends, "intersection", "union"), rows.select("doc_id", "digest")

@@ -51,6 +51,8 @@ _HARMLESS_FORMS = (
     "No. ######",
     "({number})",
     "@{word}",
+    "{shout}",
+    "{shout}! {shout}",
     "{word}={number}",
     "www.{word}.{domain}",
     "https://{word}.{domain}/{word}/{number}",
@@ -73,6 +75,7 @@ class _Parts(dict):
     def __missing__(self, name: str) -> str:
         runs = {
             "word": (string.ascii_lowercase, 2, 9),
+            "shout": (string.ascii_uppercase, 3, 18),
             "number": (string.digits, 1, 3),
             "hextet": (string.hexdigits[:16], 2, 4),
             "hex": (string.hexdigits[:16], 14, 40),

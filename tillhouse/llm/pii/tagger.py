@@ -19,7 +19,7 @@ from tillhouse.llm.words import code_points
 TRAINING_WINDOW = 80
 # A window answers for CORE characters, and also reads CONTEXT more on either side.
 CORE, CONTEXT = 320, 24
-WINDOWS_AT_ONCE = 256
+WINDOWS_AT_ONCE = 512
 
 # Each ASCII character has its own embedding; all others share one.
 _NON_ASCII = 128

@@ -24,7 +24,7 @@ from tillhouse.llm.steps import arrow_schema, record_batch
 # A cell holds two chunks of about this many sets.
 CHUNK_SETS = 256
 
-_CANDIDATES = "src long, dst long, src_label long, dst_label long, has_more boolean"
+_CANDIDATES = "src long, dst long, has_more boolean"
 _MEMBER = ("node", "label", "size", "place", "leads", "chunk", "bitmap")
 
 
@@ -89,7 +89,7 @@ def _cell_candidates(similarity: Similarity, partners: int | None, *members: np.
         promise = np.where(passes, bound / (size[:, None] + size - bound), 0)
         np.put_along_axis(passes, np.argsort(-promise, axis=1, kind="stable")[:, partners:], False, axis=1)
     left, right = np.nonzero(np.triu(passes | passes.T))
-    return [node[left], node[right], label[left], label[right], np.full(len(left), has_more)]
+    return [node[left], node[right], np.full(len(left), has_more)]
 
 
 def _search_cells(
@@ -106,17 +106,19 @@ def _search_cells(
 def candidate_pairs(
     sets: DataFrame,
     similarity: Similarity,
+    labels: DataFrame | None = None,
     exhaustive: bool = True,
     partners: int | None = None,
     chunk_sets: int = CHUNK_SETS,
 ) -> DataFrame:
-    """Pairs of nodes `src` < `dst` with different labels whose signatures allow them to be similar.
+    """Pairs of nodes `src` < `dst` whose signatures allow them to be similar, and that `labels` does not yet join.
 
     An exhaustive search misses no similar pair; the other kind looks only at each set's few `probes`, in linear time.
     With `partners`, a set names only that many per cell, the most promising ones, and `has_more` tells of the rest.
     """
-    entries = _entries(sets, "prefix" if exhaustive else "probes")
+    labelled = sets.withColumn("label", F.lit(None)) if labels is None else sets.join(labels, "node", "left")
+    entries = _entries(labelled.withColumn("label", F.coalesce("label", "node")), "prefix" if exhaustive else "probes")
     members = entries.join(_contested_tiles(entries, chunk_sets), "tile").join(sets.select("node", "bitmap"), "node")
     search = partial(_search_cells, similarity, partners, arrow_schema(_CANDIDATES))
     pairs = _cells(members, exhaustive).select("members").mapInArrow(search, _CANDIDATES)
-    return pairs.groupBy("src", "dst", "src_label", "dst_label").agg(F.bool_or("has_more").alias("has_more"))
+    return pairs.groupBy("src", "dst").agg(F.bool_or("has_more").alias("has_more"))
