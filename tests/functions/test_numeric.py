@@ -2,10 +2,12 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NAN, column, evaluate, frame
 from tillhouse.functions.numeric import hundredths, money_sum, round2, rounded_percent, rounded_quotient
+from tillhouse.operators.weighted import mean, sum_amounts, weighted
 
 
 def test_round2_scales_before_it_rounds_half_to_even(spark):
@@ -40,3 +42,10 @@ def test_money_sum_is_exact_where_doubles_drift(spark):
 
 def test_money_sum_goes_beyond_64_bits(spark):
     assert spark.range(1000).agg(money_sum(F.lit(1e15))).first()[0] == 1e18
+
+
+@pytest.mark.parametrize("huge", [1e17, 1e25, float("inf")])
+def test_no_amount_is_too_large_to_count(spark, huge):
+    amounts, amount = weighted(frame(spark, "amount double", [(huge,), (64.0,), (NAN,)])), F.col("amount")
+    figures = amounts.agg(money_sum(amount), sum_amounts(amount), 2 * mean(amount)).first()
+    assert list(figures) == pytest.approx([huge + 64] * 3, rel=2e-16)

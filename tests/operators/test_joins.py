@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tillhouse.operators import weighted
-from tillhouse.operators.joins import hot_keys, lookup, skew_join
+from tillhouse.operators.joins import KeySample, hot_keys, lookup, skew_join
 
 
 def _keyed(spark, name: str, keys: list):
@@ -44,3 +44,11 @@ def test_a_weighted_join_counts_pairs_without_producing_them(spark):
     joined = weighted.weighted_join(copies, copies, "key")
     totals = joined.agg(F.count("*"), weighted.count_rows(), weighted.sum_amounts(F.col("amount"))).first()
     assert tuple(totals) == (200_000, 200_000**2, 400_000_000.0)
+
+
+def test_one_sample_serves_all_keys_and_finds_smaller_ones_among_many_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2500"})
+    number = F.when(F.col("id") % 1000 == 0, -1).otherwise(F.col("id") % 5000).alias("number")
+    rows = spark.range(3_000_000, numPartitions=2).select(number, F.lit("all").alias("text"))
+    sample = KeySample(rows, "number", "text")
+    assert (sample.hot("number"), sample.hot("text")) == ([-1], ["all"])

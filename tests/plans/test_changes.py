@@ -5,12 +5,19 @@ import pytest
 from tests.awkward import AWKWARD_TABLES
 from tests.builders import customer, delivery, frame, order, product
 from tests.comparison import assert_same_rows
-from tillhouse.plans.changes.customers import customer_history
-from tillhouse.plans.changes.orders import orders_upsert, refresh_monthly_revenue, store_monthly_revenue
+from tillhouse.plans.changes.customers import customer_history, orders_with_customer_as_of
+from tillhouse.plans.changes.orders import (
+    current_orders_table,
+    monthly_revenue_incremental_refresh,
+    orders_in_months,
+    orders_upsert,
+    refresh_monthly_revenue,
+    store_monthly_revenue,
+)
 from tillhouse.plans.changes.replay import OrphanQuarantine, quarantine_replay
 from tillhouse.schema.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.increments import SnapshotTable
-from tillhouse.sources.lake import REJECTED
+from tillhouse.sources.lake import GOLD, REJECTED
 from tillhouse.sources.tables import read_table
 
 
@@ -60,3 +67,46 @@ def test_an_orphan_is_released_once_when_its_last_id_arrives(spark, lake, data_f
         replay()
     assert replay() == replay() == [("released", datetime(2026, 6, 4), "")] * 2
     assert OrphanQuarantine(lake).held.read().isEmpty()
+
+
+@pytest.fixture
+def an_order_moves(data_folder):
+    placed = [order("stays", order_date=date(2025, 1, 5)), order("moves", order_date=date(2025, 2, 5))]
+    return data_folder(orders_data=placed, landing_lines=delivery(ORDERS, 1, 1, [order("moves")]))
+
+
+def test_an_upsert_leaves_other_months_alone_and_the_previous_version_readable(spark, lake, an_order_moves):
+    merged = orders_upsert(spark, an_order_moves, lake.root)
+    previous = current_orders_table(lake).read(before=2)
+    assert sorted(merged.select("order_id", "change_kind").collect()) == [("moves", "updated"), ("stays", "kept")]
+    assert sorted(previous.select("order_id", "month").collect()) == [("moves", "2025-02"), ("stays", "2025-01")]
+    (untouched,) = set(merged.inputFiles()) & set(previous.inputFiles())
+    assert "month=2025-01" in untouched
+
+
+def test_a_second_monthly_job_gives_the_same_and_leaves_other_months_alone(spark, lake, an_order_moves):
+    def run() -> set[str]:
+        figures = monthly_revenue_incremental_refresh(spark, an_order_moves, lake.root).collect()
+        assert sorted(figures) == [("2025-01", 190, 1, 190, 1), ("2025-02", 190, 1, 0, 0), ("2025-03", 0, 0, 190, 1)]
+        return set(lake.read(GOLD, "monthly_revenue").inputFiles())
+
+    (untouched,) = run() & run()
+    assert "month=2025-01" in untouched
+
+
+def test_the_bounds_of_touched_months_reach_the_scan(spark, an_order_moves, capsys):
+    orders_in_months(read_table(spark, an_order_moves, ORDERS), [date(2025, 2, 1), date(2025, 7, 1)]).explain("formatted")
+    assert "LessThanOrEqual(order_date,2025-02-28)" in capsys.readouterr().out
+
+
+def test_an_order_record_gets_the_customer_version_of_its_arrival(spark, data_folder):
+    lines = delivery(CUSTOMERS, 1, 5, [customer(customer_region="East"), customer("new")])
+    lines += delivery(ORDERS, 2, 4, [order(), order(customer_id="new"), order(customer_id=None)])
+    lines += delivery(ORDERS, 3, 5, [order(customer_region="West")])
+    joined = orders_with_customer_as_of(spark, data_folder(customers_data=[customer()], landing_lines=lines))
+    assert joined.orderBy("delivery_id", "line_no").select("customer_match", "version_no", "customer_region").collect() == [
+        ("found", 1, "North"),
+        ("not_yet_known", None, None),
+        ("missing", None, None),
+        ("found", 2, "East"),
+    ]

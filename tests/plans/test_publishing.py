@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import column, customer, product
 from tests.reports import read_report
 from tillhouse.plans.publishing.exports import masked_customer_export
+from tillhouse.plans.publishing.migration import migrate
 from tillhouse.plans.publishing.reload import catalog_full_reload, reload_table, reload_table_strictly
 from tillhouse.schema.feeds import CUSTOMERS, PRODUCTS
 from tillhouse.schema.platform import REVIEW_PHRASES
@@ -35,11 +37,11 @@ def test_a_refused_reload_leaves_the_published_rows(spark, lake, data_folder):
     assert column(catalog.read(PRODUCTS.name), "product_id") == ["PRD-001"]
 
 
-def test_someone_elses_managed_table_is_not_replaced(spark, lake):
+def test_someone_elses_managed_table_is_not_replaced(spark, lake, data_folder):
     spark.sql("CREATE NAMESPACE theirs")
     spark.range(3).write.saveAsTable("theirs.products_data")
     with pytest.raises(ValueError):
-        Catalog(lake, "theirs").create(PRODUCTS)
+        Catalog(lake, "theirs").load(PRODUCTS, read_table(spark, data_folder(), PRODUCTS))
     assert spark.table("theirs.products_data").count() == 3
 
 
@@ -55,3 +57,22 @@ def test_a_policy_that_cannot_be_followed_exports_nothing(spark, lake, data_fold
     with pytest.raises(ValueError):
         masked_customer_export(spark, data_folder(), lake.root, policy)
     assert not lake.has(EXPORTS, CUSTOMERS.name)
+
+
+def test_a_load_that_fails_midway_leaves_the_published_rows(spark, lake, data_folder):
+    catalog = Catalog(lake, "fragile")
+    catalog.load(PRODUCTS, read_table(spark, data_folder(products_data=[product()]), PRODUCTS))
+    grown = read_table(spark, data_folder(products_data=[product("PRD-002"), product("PRD-003")]), PRODUCTS)
+    name = F.when(F.col("product_id") == "PRD-003", F.raise_error("made up for the test")).otherwise("Lamp")
+    with pytest.raises(Exception, match="made up for the test"):
+        catalog.load(PRODUCTS, grown.withColumn("product_name", name))
+    assert column(catalog.read(PRODUCTS.name), "product_id") == column(catalog.stored(PRODUCTS), "product_id") == ["PRD-001"]
+
+
+def test_a_migration_keeps_the_rows_and_leaves_a_moved_table_alone(spark, lake, data_folder):
+    rows, orc = read_table(spark, data_folder(products_data=[product()] * 2), PRODUCTS), Catalog(lake, "moving", "orc")
+    Catalog(lake, "moving").load(PRODUCTS, rows)
+    assert [column(migrate(orc, [PRODUCTS]), "status") for _ in range(2)] == [["moved"], ["unchanged"]]
+    spark.sql("DROP TABLE moving.products_data")
+    Catalog(lake, "moving").attach([PRODUCTS])
+    assert orc.format_of(PRODUCTS.name) == "orc" and orc.read(PRODUCTS.name).collect() == rows.collect()

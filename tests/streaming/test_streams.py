@@ -7,7 +7,10 @@ import pytest
 
 from tests.builders import NAN, column, customer, delivery, member, order, product, review, source_order, step_line
 from tests.comparison import assert_same_rows
-from tillhouse.schema.feeds import CUSTOMERS, ORDERS
+from tillhouse.schema.feeds import CUSTOMERS, FEEDBACK, ORDERS
+from tillhouse.sources.filesystem import matching_paths
+from tillhouse.sources.scratch import shared_folder
+from tillhouse.sources.tables import read_table
 from tillhouse.streaming import deliveries, orders, reviews, steps
 from tillhouse.streaming.jobs import STREAM_JOBS
 from tillhouse.streaming.runtime import STATE_SETTINGS
@@ -106,3 +109,21 @@ def test_a_step_leaves_the_monitor_when_its_end_arrives(spark, lake, feed):
     state = ("local", "quality", "check", 1, 1, 1, 0, "failed", datetime(2026, 4, 1, 6, 2))
     assert steps.troubled_steps(lake).collect() == [state]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_the_gates_scratch_space_does_not_grow_with_its_batches(spark, lake, data_folder):
+    data = data_folder(customers_data=[customer()], products_data=[product()])
+    for _ in range(3):
+        data_folder(orders_data=[order()])
+    before = matching_paths(spark, f"{shared_folder(spark)}/*")
+    STREAM_JOBS["order_quality_gate"].start(lake, data, files_per_batch=1).awaitTermination()
+    assert orders.accepted_orders_table(lake).read().count() == 3
+    assert len(matching_paths(spark, f"{shared_folder(spark)}/*")) == len(before) + 2
+
+
+def test_the_reviews_of_a_hot_order_are_spread_and_matched_once_across_a_restart(spark, lake, feed, data_folder):
+    feed("review_order_match", feedback_data=[review(f"FB-{number}") for number in range(200)])
+    feed("review_order_match", orders_data=[order()])
+    assert reviews.matched_reviews_table(lake).read().count() == 200
+    sides = (read_table(spark, data_folder(), table) for table in (FEEDBACK, ORDERS))
+    assert reviews.keyed_for_matching(*sides, ["ORD-00001"])[0].select("slice").distinct().count() > 50

@@ -5,17 +5,18 @@ import inspect
 import json
 import uuid
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tillhouse.plans.ingest.extracts import SOURCE_TABLES, IncrementalExtract, extract_tables
 from tillhouse.plans.jobs import JOBS
+from tillhouse.plans.publishing.migration import migrate
 from tillhouse.plans.refresh import STAGES, Refresh, run_refresh, stage_attempts
 from tillhouse.schema.feeds import FEEDS
 from tillhouse.session import build_session
-from tillhouse.sources.catalog import Catalog, run_sql
+from tillhouse.sources.catalog import DEFAULT_FORMAT, Catalog, run_sql
 from tillhouse.sources.database import Database
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.jobs import STREAM_JOBS
@@ -36,7 +37,8 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    run = Refresh(Lake.open(_session(options), options.lake), options.sources, options.run_id, options.as_of)
+    lake = Lake.open(_session(options), options.lake)
+    run = Refresh(lake, options.sources, options.run_id, options.as_of, table_format=options.format)
     print(f"run id: {run.run_id}")
     run_refresh(run, [stage for stage in STAGES if options.stage in (None, stage.name)])
     stage_attempts(run).show(truncate=False)
@@ -44,10 +46,13 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     job = JOBS[options.name]
-    stores_something = "lake_root" in inspect.signature(job).parameters
-    if options.lake and not stores_something:
+    parameters = inspect.signature(job).parameters
+    if options.lake and "lake_root" not in parameters:
         raise SystemExit(f"{options.name} stores nothing in a lake; use --output to keep its result")
-    result = job(_session(options), options.data, *([options.lake] if stores_something else []))
+    if options.masking_stage and "masking_stage" not in parameters:
+        raise SystemExit(f"{options.name} takes no masking stage")
+    given = {"lake_root": options.lake, "masking_stage": options.masking_stage}
+    result = job(_session(options), options.data, **{name: value for name, value in given.items() if value})
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -59,25 +64,43 @@ def _stream(options: argparse.Namespace) -> None:
     STREAM_JOBS[options.name].start(lake, options.data, options.every).awaitTermination()
 
 
+def _database(url: str, options: argparse.Namespace) -> Database:
+    return Database(url, json.loads(options.connection.read_text()) if options.connection else {}, options.slices)
+
+
 def _extract(options: argparse.Namespace) -> None:
     lake = Lake.open(_session(options), options.lake)
-    connection = json.loads(options.connection.read_text()) if options.connection else {}
-    database = Database(options.url, connection, options.slices)
+    database = _database(options.url, options)
     tables = [table for table in SOURCE_TABLES if table.layout.name in options.tables]
     if not options.incremental:
         extract_tables(lake, database, tables).show(truncate=False)
         return
     for table in tables:
-        run = IncrementalExtract(lake, table).run(database.read(lake.spark, table.layout, table.time_column))
-        print(f"{table.layout.name}: finished run {run}")
+        extract = IncrementalExtract(lake, table, timedelta(hours=options.lookback))
+        print(f"{table.layout.name}: finished run {extract.run(extract.source_in(database))}")
 
 
 def _sql(options: argparse.Namespace) -> None:
-    lake = Lake.open(_session(options), options.lake)
+    lake, tables = Lake.open(_session(options), options.lake), {table.layout.name: table for table in SOURCE_TABLES}
     Catalog(lake).attach(FEEDS)
+    for name, url in options.attach:
+        if name not in tables:
+            raise SystemExit(f"{name} is not one of the source tables {list(tables)}")
+        _database(url, options).attach(lake.spark, tables[name].layout, tables[name].time_column)
     run_sql(lake.spark, options.text).show(options.rows, truncate=False)
 
 
+def _migrate(options: argparse.Namespace) -> None:
+    catalog = Catalog(Lake.open(_session(options), options.lake), table_format=options.format)
+    catalog.attach(FEEDS)
+    migrate(catalog).show(truncate=False)
+
+
+def _add_database_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--connection", type=Path, help="a JSON file of JDBC options, such as user and password")
+    command.add_argument("--slices", type=int, default=8, help="the number of ranges to read in parallel")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Governed retail analytics on Spark.")
     parser.add_argument("--local-cores", type=int, help="run on this machine, with this many cores")
@@ -91,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-id", default=uuid.uuid4().hex, help="an earlier run's id, to resume that run")
     refresh.add_argument("--stage", choices=[stage.name for stage in STAGES], help="run only this stage")
     refresh.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day taken as today")
+    refresh.add_argument("--format", default=DEFAULT_FORMAT, help="the format of the catalog tables")
     refresh.set_defaults(run=_refresh)
 
     job = commands.add_parser("job", help="run one batch job")
@@ -99,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--lake", help="where the job stores its tables; by default they are thrown away")
     job.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     job.add_argument("--rows", type=int, default=20, help="the number of rows to show")
+    job.add_argument("--masking-stage", help="for unmasked_data_trace; in a lake's own logs it is bronze")
     job.set_defaults(run=_job)
 
     stream = commands.add_parser("stream", help="start or resume one streaming job")
@@ -112,16 +137,24 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("url", help="the database's JDBC URL")
     extract.add_argument("lake", help="the lake's root")
     extract.add_argument("tables", nargs="+", choices=[table.layout.name for table in SOURCE_TABLES])
-    extract.add_argument("--connection", type=Path, help="a JSON file of JDBC options, such as user and password")
-    extract.add_argument("--slices", type=int, default=8, help="the number of ranges to read in parallel")
+    _add_database_options(extract)
     extract.add_argument("--incremental", action="store_true", help="append only the newly inserted rows")
+    extract.add_argument("--lookback", type=float, default=24, help="hours by which a row may be committed late")
     extract.set_defaults(run=_extract)
 
     sql = commands.add_parser("sql", help="answer SQL over a lake's published tables")
     sql.add_argument("lake", help="the lake's root")
     sql.add_argument("text", help="the query")
     sql.add_argument("--rows", type=int, default=20, help="the number of rows to show")
+    attach_help = "read a source database's table where it is, as db_TABLE"
+    sql.add_argument("--attach", nargs=2, action="append", default=[], metavar=("TABLE", "URL"), help=attach_help)
+    _add_database_options(sql)
     sql.set_defaults(run=_sql)
+
+    migration = commands.add_parser("migrate", help="move a lake's published tables to another format")
+    migration.add_argument("lake", help="the lake's root")
+    migration.add_argument("format", help="a file format that Spark can write, such as orc")
+    migration.set_defaults(run=_migrate)
     return parser
 
 

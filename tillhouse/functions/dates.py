@@ -21,6 +21,11 @@ def month_label(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def month_or_unknown(day: Column) -> Column:
+    """A date's month as yyyy-MM, or `unknown` for a null date."""
+    return F.coalesce(month_label(day), F.lit("unknown"))
+
+
 def months_apart(later: Column, earlier: Column) -> Column:
     """The number of calendar months from one date's month to another's."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

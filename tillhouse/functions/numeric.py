@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE_NUMBER = "decimal(38,0)"
+# Below this, a hundred billion amounts can be added and scaled to a percentage within a whole number's 38 digits.
+EXACT_BELOW = 1e20
 
 
 def nan_to_null(value: Column) -> Column:
@@ -22,8 +24,16 @@ def round2(value: Column) -> Column:
 
 
 def hundredths(amount: Column) -> Column:
-    """An amount as its nearest whole number of hundredths; null for NaN and infinities."""
-    return F.rint(amount * 100).try_cast("bigint")
+    """An amount as its nearest whole number of hundredths; null for NaN and for an `outsize` amount."""
+    scaled = F.rint(amount * 100)
+    # The cast through 64 bits is many times faster, and serves every realistic amount.
+    wide = F.when(F.abs(amount) < EXACT_BELOW, scaled.try_cast(WHOLE_NUMBER))
+    return F.when(F.abs(scaled) < 2.0**62, scaled.cast("bigint").cast(WHOLE_NUMBER)).otherwise(wide)
+
+
+def outsize(amount: Column) -> Column:
+    """An amount that is infinite or too large for exact arithmetic; otherwise null. Sums add these as doubles."""
+    return F.when(F.abs(amount) >= EXACT_BELOW, nan_to_null(amount))
 
 
 def from_hundredths(whole: Column) -> Column:
@@ -43,11 +53,11 @@ def sum_hundredths(amount: Column) -> Column:
 
 def money_sum(amount: Column) -> Column:
     """Aggregate: the exact sum of amounts as a double. Skips null and NaN; 0 if nothing is left."""
-    return from_hundredths(sum_hundredths(amount))
+    return from_hundredths(sum_hundredths(amount)) + F.zeroifnull(F.sum(outsize(amount)))
 
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
-    """The quotient of two whole numbers, rounded half to even; null for a zero denominator.
+    """The quotient of two whole numbers, rounded half to even, as a double; null for a zero denominator.
 
     A plain division would round twice and could turn a near-tie into a tie. So this counts whole halves,
     and lets any remainder count as a quarter: that lies on the same side of every tie as the true quotient.
@@ -55,7 +65,8 @@ def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     doubled, divisor = numerator.cast(WHOLE_NUMBER) * 2, F.nullifzero(denominator)
     halves = F.call_function("div", doubled, divisor)
     remainder_sign = F.signum(doubled % divisor) * F.signum(divisor)
-    return F.rint(halves / 2 + remainder_sign / 4).cast("bigint")
+    rough = numerator.cast("double") / divisor
+    return F.rint(F.when(F.abs(rough) < 2.0**50, halves / 2 + remainder_sign / 4).otherwise(rough)) + 0.0
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:

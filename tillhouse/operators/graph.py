@@ -12,10 +12,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, skew_join
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import KeySample, lookup, skew_join
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -30,17 +31,18 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     """Every `src`, each other node `dst` that it leads to, and the least number of `hops`.
 
     Once all distances up to n are known, a shortest path of up to 2n hops is one of exactly n followed
-    by a known one. Each pass therefore doubles the reach.
+    by a known one. Each pass therefore doubles the reach, and stores only the pairs that it adds.
     """
-    known = materialize(_shortest(edges.select("src", "dst", F.lit(1).alias("hops"))))
+    layers = [materialize(_shortest(edges.select("src", "dst", F.lit(1).alias("hops"))))]
     reach = 1
-    while not (farthest := known.where(F.col("hops") == reach)).isEmpty():
+    while not (farthest := layers[-1].where(F.col("hops") == reach)).isEmpty():
+        known = union_all(layers)
         first_legs = farthest.select("src", F.col("dst").alias("via"))
         second_legs = known.select(F.col("src").alias("via"), "dst", (F.col("hops") + reach).alias("hops"))
-        longer = skew_join(first_legs, second_legs, "via", "inner").drop("via")
-        known = materialize(_shortest(known.unionByName(longer)))
+        longer = _shortest(skew_join(first_legs, second_legs, "via", "inner"))
+        layers.append(materialize(longer.join(known, ["src", "dst"], "left_anti")))
         reach *= 2
-    return known
+    return union_all(layers)
 
 
 def _relax(reached: DataFrame, links: DataFrame) -> DataFrame:
@@ -89,21 +91,23 @@ def nearest_origins(edges: DataFrame, is_origin: Callable[[Column], Column]) ->
         .agg(F.min("hops").alias("hops"), F.min("src").alias("origin"))
     )
     while True:
+        superseded = reached, links
         reached, links = concurrently(
             spark,
             partial(materialize, _relax(reached, links)),
             partial(materialize, _shortcut(links, longest_path)),
         )
+        release(*superseded)
         if links.isEmpty() or reached.where("improved").isEmpty():
             return reached.drop("improved")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between leaders that remain when every node is merged into its leader."""
-    merged = edges
+    merged, sample = edges, KeySample(edges, "src", "dst")
     for end in ("src", "dst"):
         of_end = leaders.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"))
-        merged = lookup(merged, of_end, end, keys_from=edges)
+        merged = lookup(merged, of_end, end, sample)
     ends = ("src_leader", "dst_leader")
     return _without_loops(merged.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))).distinct()
 
@@ -144,7 +148,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         offers = edges.select(F.explode(ends).alias("node"), lower_end.alias("offer"))
         merges.append(materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("leader"))))
-        edges = materialize(_contract(edges, merges[-1]))
+        superseded, edges = edges, materialize(_contract(edges, merges[-1]))
+        release(superseded)
         if edges.isEmpty():
             break
 

@@ -6,6 +6,7 @@ the right side of a left join nor a join whose other side is an aggregate.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +15,46 @@ from tillhouse.functions.conditions import is_true
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import shuffle_partitions
 
-# A key is hot from this share of a side's rows, so a side has at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.002
-SAMPLE_ROWS = 200_000
+# A key is hot from this share of a side's rows, or from as many rows as this many average partitions hold.
+HOT_SHARE, HOT_PARTITIONS = 0.002, 2
+# The sample is sized so that it has this many rows of a key that is only just hot.
+SAMPLED_PER_HOT_KEY = 400
 
 _LEFT_SLICE, _RIGHT_SLICE, _MATCHED = "_left_slice", "_right_slice", "_matched"
 _CHEAP_TYPES = ("date", "double", "bigint", "string")
 
 
+class KeySample:
+    """One sample of a table that shows the hot values of all its join keys. It is taken when it is first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows, self._keys = rows, list(dict.fromkeys(keys))
+
+    def hot(self, key: str) -> list:
+        """The values of `key`, null included, that are hot. They steer layout, not results."""
+        return [row[key] for row in self._hot_rows if self._keys[row.pos] == key]
+
+    @cached_property
+    def _hot_rows(self) -> list:
+        keys, partitions = self._rows.select(self._keys), shuffle_partitions(self._rows.sparkSession)
+        total = keys.count()
+        # A key with fewer rows than there are slices would cost more in copies than it saves.
+        fewest_rows = max(total * min(HOT_SHARE, HOT_PARTITIONS / partitions), partitions)
+        if total <= fewest_rows:
+            return []
+        fraction = min(SAMPLED_PER_HOT_KEY / fewest_rows, 1.0)
+
+        def alone(chosen: str) -> Column:
+            return F.struct(*(F.when(F.lit(key == chosen), F.col(key)).alias(key) for key in self._keys))
+
+        cells = keys.sample(fraction, seed=0).select(F.posexplode(F.array(*map(alone, self._keys))))
+        counts = cells.select("pos", "col.*").groupBy("pos", *self._keys).agg(F.count("*").alias("_rows"))
+        return counts.where(F.col("_rows") > fewest_rows * fraction).collect()
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, that a sample shows to be hot. They steer layout, not results."""
-    keys = rows.select(key)
-    total = keys.count()
-    # A key with fewer rows than there are slices would cost more in copies than it saves.
-    fewest_rows = max(total * HOT_SHARE, shuffle_partitions(rows.sparkSession))
-    if total <= fewest_rows:
-        return []
-    fraction = min(SAMPLE_ROWS / total, 1.0)
-    counts = keys.sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    return [row[key] for row in counts.where(F.col("_rows") > fewest_rows * fraction).collect()]
+    """The hot values of a single key."""
+    return KeySample(rows, key).hot(key)
 
 
 def _is_among(key: str, values: Sequence) -> Column:
@@ -73,12 +95,12 @@ def _salted_join(
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "left", keys_from: DataFrame | None = None
+    left: DataFrame, right: DataFrame, key: str, how: str = "left", sample: KeySample | None = None
 ) -> DataFrame:
     """The rows of `left.join(right, key, how)` for a left or inner join, with hot keys spread out.
 
-    If `left` is costly to compute, pass the table that its keys come from as `keys_from`, and that is
-    sampled in its place. Filter before joining: Spark cannot push a filter below the salt.
+    If `left` is costly to compute or is joined on several keys, pass a `sample` of the table that its keys
+    come from. Filter before joining: Spark cannot push a filter below the salt.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a skew join is left or inner, not {how!r}")
@@ -87,12 +109,12 @@ def skew_join(
     if how == "inner" and fits_broadcast(left):
         return F.broadcast(left).join(right, key, how)
     right = right.where(F.isnotnull(key))
-    left_hot = hot_keys(left if keys_from is None else keys_from, key)
+    left_hot = (sample or KeySample(left, key)).hot(key)
     return _salted_join(left, right, key, how, left_hot, hot_keys(right, key))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, sample: KeySample | None = None) -> DataFrame:
     """A left `skew_join` to a table with at most one row per key, which therefore needs no sampling."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
-    return _salted_join(rows, table, key, "left", hot_keys(rows if keys_from is None else keys_from, key), [])
+    return _salted_join(rows, table, key, "left", (sample or KeySample(rows, key)).hot(key), [])

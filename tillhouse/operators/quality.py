@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numeric import from_hundredths, rounded_quotient, rounded_ratio
 from tillhouse.operators.conform import without_nan
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeySample, lookup
 from tillhouse.operators.sizing import measured
 from tillhouse.schema.rules import ForeignKey, RowRule, Rule, UniqueKey
 
@@ -134,11 +134,12 @@ def check_rows(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, Da
     if len(set(names)) < len(names) or any("," in name for name in names):
         raise ValueError(f"rule names must be distinct and free of commas: {names}")
     marked = _add_failures(table, {rule: rule.fails() for rule in rules if isinstance(rule, RowRule)})
-    by_key = {}
-    for position, rule in enumerate(rule for rule in rules if not isinstance(rule, RowRule)):
+    key_rules = [rule for rule in rules if not isinstance(rule, RowRule)]
+    by_key, sample = {}, KeySample(table, *(rule.column for rule in key_rules))
+    for position, rule in enumerate(key_rules):
         marker = f"_offends_{position}"
         offenders = _offending_keys(table, rule, parents).select(rule.column, F.lit(True).alias(marker))
-        marked = lookup(marked, measured(offenders), rule.column, keys_from=table)
+        marked = lookup(marked, measured(offenders), rule.column, sample)
         by_key[rule] = F.col(marker)
         if isinstance(rule, UniqueKey):
             nulls_repeat = table.where(F.isnull(rule.column)).agg(F.count("*") > 1).scalar()

@@ -9,8 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numeric import exact_sum, from_hundredths, hundredths, rounded_quotient
-from tillhouse.operators.joins import lookup, skew_join
+from tillhouse.functions.numeric import (
+    WHOLE_NUMBER,
+    exact_sum,
+    from_hundredths,
+    hundredths,
+    nan_to_null,
+    outsize,
+    rounded_quotient,
+)
+from tillhouse.operators.joins import KeySample, lookup, skew_join
 from tillhouse.operators.sizing import measured
 
 COPIES = "copies"
@@ -26,15 +34,15 @@ def weighted_join(
     table: DataFrame,
     key: str,
     columns: Sequence[str] = (),
-    keys_from: DataFrame | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """A left join that adds `columns` of `table`, where matches that agree on them add weight, not rows."""
     matches = table.where(F.isnotnull(key)).groupBy(key, *columns).agg(F.count("*").alias("matches"))
     if columns:
-        joined = skew_join(weighted(rows), measured(matches), key, keys_from=keys_from)
+        joined = skew_join(weighted(rows), measured(matches), key, sample=sample)
     else:
         # One match and no match both leave the weight as it is, so only the repeated keys matter.
-        joined = lookup(weighted(rows), measured(matches.where(F.col("matches") > 1)), key, keys_from)
+        joined = lookup(weighted(rows), measured(matches.where(F.col("matches") > 1)), key, sample)
     return joined.withColumn(COPIES, F.col(COPIES) * F.coalesce("matches", F.lit(1))).drop("matches")
 
 
@@ -51,15 +59,16 @@ def count_values(value: Column) -> Column:
 
 def sum_whole(value: Column) -> Column:
     """Aggregate: the exact sum of whole numbers; 0 if there are none."""
-    return exact_sum(value * F.col(COPIES))
+    return exact_sum(value.cast(WHOLE_NUMBER) * F.col(COPIES))
 
 
 def sum_amounts(amount: Column) -> Column:
     """Aggregate: the exact sum of two-place amounts; 0 if there are none."""
-    return from_hundredths(sum_whole(hundredths(amount)))
+    return from_hundredths(sum_whole(hundredths(amount))) + F.zeroifnull(F.sum(outsize(amount) * F.col(COPIES)))
 
 
 def mean(value: Column) -> Column:
     """Aggregate: the exact mean of two-place values, rounded half to even to two places."""
-    whole = hundredths(value.cast("double"))
-    return from_hundredths(rounded_quotient(sum_whole(whole), count_values(whole)))
+    amount = nan_to_null(value.cast("double"))
+    exact = from_hundredths(rounded_quotient(sum_whole(hundredths(amount)), count_values(amount)))
+    return exact + F.zeroifnull(F.try_divide(F.sum(outsize(amount) * F.col(COPIES)), count_values(amount)))

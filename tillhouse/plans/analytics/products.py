@@ -7,7 +7,7 @@ from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.numeric import WHOLE_NUMBER, from_hundredths, percent, sum_hundredths
 from tillhouse.functions.retail import CANCELLED, LOW_SCORE, RETURNED, has_status, has_valid_score
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeySample, lookup
 from tillhouse.schema.feeds import FEEDBACK, ORDERS
 from tillhouse.schema.platform import PRODUCT_REVIEWS
 from tillhouse.sources.scratch import materialize
@@ -64,7 +64,7 @@ def _reviews_per_order(feedback: DataFrame) -> DataFrame:
 def _reviews_per_ordered_product(feedback: DataFrame, orders: DataFrame) -> DataFrame:
     """Each reviewed order's review figures, once for every distinct product that its id was used for."""
     ordered = orders.select("order_id", "product_id").dropna()
-    reviewed = lookup(ordered.distinct(), _reviews_per_order(feedback), "order_id", keys_from=ordered)
+    reviewed = lookup(ordered.distinct(), _reviews_per_order(feedback), "order_id", KeySample(ordered, "order_id"))
     return reviewed.where(F.isnotnull("reviews")).drop("order_id")
 
 

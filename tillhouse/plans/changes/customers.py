@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import agreed_values, latest_per_key, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import version_history
 from tillhouse.plans.marts.silver import MEMBERSHIP_COLUMNS
-from tillhouse.schema.feeds import CUSTOMERS
-from tillhouse.sources.deliveries import ARRIVAL, arrival_order, delivered_rows, read_deliveries
+from tillhouse.schema.feeds import CUSTOMERS, ORDERS
+from tillhouse.sources.deliveries import ARRIVAL, RECORD_ID, arrival_order, delivered_rows, read_deliveries
 from tillhouse.sources.lake import SILVER, Lake
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_table
 
+HISTORY = "customer_history"
 TRACKED_COLUMNS = ("customer_location", "customer_region", *MEMBERSHIP_COLUMNS)
 
 
@@ -28,4 +31,21 @@ def customer_history(spark: SparkSession, data_dir: str, lake_root: str | None =
     delivered = latest_per_key(records, [key, "delivered_at"], arrival_order())
     states = union_all([master, delivered.withColumnRenamed("delivered_at", "valid_from")])
     history = version_history(states, key, TRACKED_COLUMNS)
-    return Lake.open(spark, lake_root).replace(SILVER, "customer_history", history)
+    return Lake.open(spark, lake_root).replace(SILVER, HISTORY, history)
+
+
+def orders_with_customer_as_of(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Give each delivered order record the version of its customer that was valid when the record arrived.
+
+    A customer's versions travel as one row, so no record is paired with each of them. There is at most one per
+    moment of delivery.
+    """
+    versioned = ("version_no", "valid_from", "valid_to", *TRACKED_COLUMNS)
+    history = customer_history(spark, data_dir, lake_root).groupBy(CUSTOMERS.key)
+    history = history.agg(F.sort_array(F.collect_list(F.struct(*versioned))).alias("versions"))
+    own = (*RECORD_ID, "delivered_at", "order_id", "customer_id", "order_date", "order_status", "final_amount")
+    records = materialize(delivered_rows(read_deliveries(spark, data_dir), ORDERS, keep=ARRIVAL).select(*own))
+    opened = F.filter("versions", lambda one: one.valid_from.isNull() | (one.valid_from <= F.col("delivered_at")))
+    matched = lookup(records, history, CUSTOMERS.key).withColumn("version", F.try_element_at(opened, F.lit(-1)))
+    match = F.when(F.isnotnull("version"), "found").when(F.isnotnull("versions"), "not_yet_known").otherwise("missing")
+    return matched.select(*own, match.alias("customer_match"), "version.*")

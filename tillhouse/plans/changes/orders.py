@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_label, month_start
+from tillhouse.functions.dates import month_label, month_or_unknown, month_start
 from tillhouse.functions.numeric import money_sum
 from tillhouse.functions.retail import DELIVERED, has_status
 from tillhouse.operators.frames import latest_per_key, union_all
-from tillhouse.operators.merge import split_by_change, upsert
+from tillhouse.operators.merge import KEPT, split_by_change, upsert
 from tillhouse.schema.feeds import ORDERS
 from tillhouse.session import concurrently
 from tillhouse.sources.deliveries import ARRIVAL, arrival_order, delivered_rows, read_deliveries
-from tillhouse.sources.increments import SnapshotTable
+from tillhouse.sources.increments import STEP, MonthlySnapshotTable, SnapshotTable
 from tillhouse.sources.lake import BRONZE, GOLD, REJECTED, Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_table, report_table
@@ -30,9 +31,13 @@ def latest_versions(records: DataFrame) -> DataFrame:
     return latest_per_key(keyed, [ORDERS.key], arrival_order()).drop(*ARRIVAL)
 
 
-def current_orders_table(lake: Lake) -> SnapshotTable:
-    """The stored orders that deliveries are merged into."""
-    return SnapshotTable(lake.spark, lake.path(BRONZE, "current_orders"), f"{ORDERS.ddl}, change_kind string")
+def current_orders_table(lake: Lake) -> MonthlySnapshotTable:
+    """The stored orders that deliveries are merged into, by the month of the order."""
+    return MonthlySnapshotTable(lake.spark, lake.path(BRONZE, "current_orders"), f"{ORDERS.ddl}, change_kind string")
+
+
+def _with_month(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("month", month_or_unknown(F.col("order_date")))
 
 
 def stage_changes(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -45,18 +50,25 @@ def stage_changes(lake: Lake, lines: DataFrame) -> DataFrame:
 def orders_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Merge the deliveries into the stored orders, the latest version of each order winning.
 
-    The first run starts the table from the feed. A merge writes a new version, and the one before stays the one
-    that readers see until the new one is complete.
+    The first run starts the table from the feed. A merge rewrites only the months that an order leaves or enters,
+    and the version before stays the one that readers see until the new one is complete.
     """
     lake = Lake.open(spark, lake_root)
     table = current_orders_table(lake)
 
     def current_orders() -> DataFrame:
-        return table.read() if table.steps() else table.publish(read_table(spark, data_dir, ORDERS))
+        if not table.steps():
+            table.replace_months(_with_month(read_table(spark, data_dir, ORDERS)).hint("rebalance", "month"))
+        return table.read()
 
     lines = read_deliveries(spark, data_dir)
     target, changes = concurrently(spark, current_orders, partial(stage_changes, lake, lines))
-    return table.publish(upsert(target.select(ORDERS.column_names), changes, ORDERS.key))
+    replaced = split_by_change(target.select(ORDERS.key, "month"), changes, ORDERS.key)[1]
+    months = [row.month for row in union_all([replaced, _with_month(changes)]).select("month").distinct().collect()]
+    merged = upsert(target.where(F.col("month").isin(months)).select(ORDERS.column_names), changes, ORDERS.key)
+    step = table.replace_months(_with_month(merged).hint("rebalance", "month"), emptied=months)
+    change_kind = F.when(F.col(STEP) == step, F.col("change_kind")).otherwise(KEPT)
+    return table.read().select(*ORDERS.column_names, change_kind.alias("change_kind"))
 
 
 def _sales(orders: DataFrame) -> DataFrame:
@@ -84,28 +96,46 @@ def touched_months(replaced: DataFrame, changes: DataFrame) -> Sequence[date]:
     return [row.month for row in months.collect()]
 
 
+def orders_in_months(orders: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The orders of the months with these first days, chosen by plain date ranges, which reach the scan."""
+    day = F.col("order_date")
+    ranges = [(day >= first) & (day <= F.last_day(F.lit(first))) for first in months] or [F.lit(False)]
+    while len(ranges) > 1:
+        ranges = [reduce(or_, ranges[place : place + 2]) for place in range(0, len(ranges), 2)]
+    return orders.where(ranges[0])
+
+
 def refresh_monthly_revenue(lake: Lake, orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Rewrite only the months that `changes` touch, and return the whole table.
 
     Those months are recomputed rather than adjusted, so refreshing twice does no harm. One that loses its
     last order is rewritten with zeros.
     """
-    kept, replaced = split_by_change(orders.select(changes.columns), changes, ORDERS.key)
-    months = touched_months(replaced, changes)
+    orders = orders.select(changes.columns).where(has_status(DELIVERED))
+    months = touched_months(split_by_change(orders, changes, ORDERS.key)[1], changes)
+    kept = split_by_change(orders_in_months(orders, months), changes, ORDERS.key)[0]
     placeholders = report_table(lake.spark, ({"month": month} for month in months), "month date")
-    sales = _sales(kept.unionByName(changes)).where(F.col("month").isin(months))
+    sales = _sales(kept.unionByName(changes))
     return lake.replace_partitions(GOLD, MONTHLY_REVENUE, _monthly_totals(union_all([sales, placeholders])), "month")
 
 
 def monthly_revenue_incremental_refresh(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Store monthly revenue, refresh it with the delivered changes, and show each month before and after."""
+    """Refresh stored monthly revenue with the delivered changes, and show each month before and after.
+
+    Only the first run builds the table. It also keeps the opening figures, which later runs show as before.
+    """
     lake, orders = Lake.open(spark, lake_root), read_table(spark, data_dir, ORDERS)
     records = delivered_rows(read_deliveries(spark, data_dir), ORDERS, keep=ARRIVAL)
+    opening = SnapshotTable(spark, lake.path(GOLD, "opening_revenue"), "month string, revenue double, orders bigint")
+
+    def opening_figures() -> DataFrame:
+        return opening.read() if opening.steps() else opening.publish(store_monthly_revenue(lake, orders))
+
     before, changes = concurrently(
         spark,
-        lambda: materialize(store_monthly_revenue(lake, orders)),
+        opening_figures,
         lambda: materialize(latest_versions(records.select(*ARRIVAL, *_REVENUE_COLUMNS))),
     )
     after = refresh_monthly_revenue(lake, orders, changes).where(F.col("order_rows") > 0)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import names_where
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeySample, lookup
 from tillhouse.operators.quality import check_rows
 from tillhouse.operators.sizing import measured
 from tillhouse.schema.feeds import CUSTOMERS, ORDERS, PRODUCTS
@@ -46,11 +46,11 @@ class OrphanQuarantine:
     def replay(self, lines: DataFrame) -> None:
         """Release each held order whose missing ids have all been delivered, as of the last of them."""
         version, held = self.held.steps()[-1], self.held.read()
-        rechecked, arrived_at = held, {}
+        rechecked, arrived_at, sample = held, {}, KeySample(held, *(master.key for master in MASTERS))
         for master in MASTERS:
             records = delivered_rows(lines, master, keep=["delivered_at"])
             arrivals = records.groupBy(master.key).agg(F.min("delivered_at").alias(f"{master.key}_arrived"))
-            rechecked = lookup(rechecked, measured(arrivals), master.key, keys_from=held)
+            rechecked = lookup(rechecked, measured(arrivals), master.key, sample)
             arrived_at[master.key] = F.when(_waits_for(master.key), F.col(f"{master.key}_arrived"))
         progress = {
             "last_arrival": F.greatest("last_arrival", *arrived_at.values()),

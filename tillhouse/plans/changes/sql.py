@@ -1,7 +1,12 @@
 """What the jobs that apply deliveries return, in DuckDB SQL."""
 
-from tillhouse.plans.sql_parts import delivered_rows, money, without_nan
-from tillhouse.schema.feeds import CUSTOMERS, ORDERS, PRODUCTS
+from tillhouse.plans.marts import sql as marts
+from tillhouse.plans.marts.gold import GOLD_TABLES
+from tillhouse.plans.marts.silver import SILVER_TABLES
+from tillhouse.plans.quality.sql import judged_rows
+from tillhouse.plans.sql_parts import delivered_rows, masked_customers, masked_feed, money, stacked, without_nan
+from tillhouse.schema.feeds import CUSTOMERS, FEEDBACK, FEEDS, ORDERS, PRODUCTS
+from tillhouse.schema.table import TableSchema
 
 _NEWEST_FIRST = "delivered_at DESC, delivery_id DESC, line_no DESC"
 
@@ -70,3 +75,74 @@ SELECT order_id, customer_id, product_id, if(waiting_for = '', 'released', 'held
     waiting_for
 FROM rechecked
 """
+
+ORDERS_WITH_CUSTOMER_AS_OF = f"""
+WITH history AS MATERIALIZED ({CUSTOMER_HISTORY})
+SELECT delivery_id, line_no, delivered_at, order_id, o.customer_id, order_date, order_status, final_amount,
+    CASE WHEN version_no IS NOT NULL THEN 'found'
+         WHEN o.customer_id IN (SELECT customer_id FROM history) THEN 'not_yet_known' ELSE 'missing' END
+        AS customer_match,
+    version_no, valid_from, valid_to, {_TRACKED}
+FROM (SELECT * EXCLUDE (customer_location, customer_region) FROM {delivered_rows(ORDERS)}) o
+LEFT JOIN history h ON o.customer_id = h.customer_id
+    AND coalesce(valid_from, '-infinity') <= delivered_at AND delivered_at < coalesce(valid_to, 'infinity')
+"""
+
+
+def _quarantined(feed: TableSchema) -> str:
+    rows = f"(SELECT * EXCLUDE (failed, reasons) FROM {judged_rows(feed)} WHERE len(reasons) > 0)"
+    return masked_customers(rows) if feed is CUSTOMERS else rows
+
+
+_DATASETS = {
+    **{("bronze", feed.name): masked_feed(feed) for feed in FEEDS},
+    **{("silver", name): f"({getattr(marts, f'SILVER_{name.upper()}')})" for name in SILVER_TABLES},
+    **{("quarantine", feed.name): _quarantined(feed) for feed in FEEDS},
+    **{("gold", name): f"({getattr(marts, f'GOLD_{name.upper()}')})" for name in GOLD_TABLES},
+}
+
+_IS_LISTED = "customer_id IN (SELECT customer_id FROM erasure_requests)"
+_HAS_LISTED_ORDER = f"order_id IN (SELECT order_id FROM orders_data WHERE {_IS_LISTED})"
+_ERASED = {
+    **dict.fromkeys([CUSTOMERS.name, ORDERS.name, "customers_clean", "orders_enriched", "customer_history"], _IS_LISTED),
+    FEEDBACK.name: _HAS_LISTED_ORDER,
+    "feedback_enriched": f"{_IS_LISTED} OR {_HAS_LISTED_ORDER}",
+}
+
+CUSTOMER_ERASURE = stacked(
+    f"""SELECT '{zone}' AS zone, '{name}' AS dataset, count(*) AS rows_before,
+            count(*) FILTER (is_erased) AS rows_removed, rows_before - rows_removed AS rows_after
+        FROM (SELECT {_ERASED[name]} AS is_erased FROM {rows})"""
+    for (zone, name), rows in {**_DATASETS, ("history", "customer_history"): f"({CUSTOMER_HISTORY})"}.items()
+    if name in _ERASED
+)
+
+
+def _lake_before(moment: str, run_no: int) -> str:
+    """Every row of every dataset as text, once the deliveries before a moment have been merged into the feeds."""
+    merged = ", ".join(
+        f"""{feed.name} AS MATERIALIZED (
+            WITH changes AS MATERIALIZED (
+                SELECT * EXCLUDE (delivery_id, line_no, delivered_at) FROM {delivered_rows(feed)}
+                WHERE {feed.key} IS NOT NULL AND delivered_at < TIMESTAMP '{moment}'
+                QUALIFY row_number() OVER (PARTITION BY {feed.key} ORDER BY {_NEWEST_FIRST}) = 1)
+            FROM {without_nan(feed)} ANTI JOIN changes USING ({feed.key}) UNION ALL FROM changes)"""
+        for feed in FEEDS
+    )
+    contents = stacked(
+        f"SELECT {run_no} AS state, '{zone}' AS zone, '{name}' AS dataset, whole::VARCHAR AS content FROM {rows} whole"
+        for (zone, name), rows in _DATASETS.items()
+    )
+    return f"WITH {merged} FROM ({contents})"
+
+
+MEDALLION_INCREMENTAL_REFRESH = f"""
+WITH states AS ({stacked(map(_lake_before, ["-infinity", "2026-06-06", "infinity"], range(3)))}),
+runs AS (FROM (VALUES (1), (2)) numbers(run_no), (VALUES {", ".join(map(str, _DATASETS))}) datasets(zone, dataset))
+SELECT run_no, zone, dataset, sum(now)::BIGINT AS row_count, sum(greatest(now - earlier, 0))::BIGINT AS rows_added,
+    sum(greatest(earlier - now, 0))::BIGINT AS rows_removed
+FROM (SELECT run_no, zone, dataset, count(*) FILTER (state = run_no) AS now,
+          count(*) FILTER (state = run_no - 1) AS earlier
+      FROM runs LEFT JOIN states USING (zone, dataset) GROUP BY run_no, zone, dataset, content)
+GROUP BY ALL
+"""

@@ -1,12 +1,15 @@
 """Bronze tables from the nightly deliveries: typed and masked, with no row dropped or judged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.conform import mask_columns
-from tillhouse.schema.feeds import CUSTOMERS, FEEDBACK, ORDERS, PRODUCTS
+from tillhouse.schema.feeds import CUSTOMERS, FEEDBACK, FEEDS, ORDERS, PRODUCTS
 from tillhouse.schema.table import TableSchema
 from tillhouse.sources.deliveries import delivered_rows, read_deliveries
 from tillhouse.sources.lake import BRONZE, Lake
+from tillhouse.sources.tables import read_table
 
 
 def bronze_rows(lines: DataFrame, schema: TableSchema) -> DataFrame:
@@ -14,6 +17,16 @@ def bronze_rows(lines: DataFrame, schema: TableSchema) -> DataFrame:
     return mask_columns(delivered_rows(lines, schema), schema.pii_policy)
 
 
+def masked_table(spark: SparkSession, data_dir: str, feed: TableSchema) -> DataFrame:
+    """A feed's table in a data folder, with personal data masked."""
+    return mask_columns(read_table(spark, data_dir, feed), feed.pii_policy)
+
+
+def replace_bronze_from_tables(lake: Lake, data_dir: str) -> dict[str, DataFrame]:
+    """Replace the four bronze tables with a data folder's feeds, and return them as stored, by name."""
+    return lake.replace_all(BRONZE, {feed.name: partial(masked_table, lake.spark, data_dir, feed) for feed in FEEDS})
+
+
 def _replace_bronze(spark: SparkSession, data_dir: str, lake_root: str | None, feed: TableSchema) -> DataFrame:
     rows = bronze_rows(read_deliveries(spark, data_dir), feed)
     return Lake.open(spark, lake_root).replace(BRONZE, feed.name, rows)

@@ -2,15 +2,16 @@
 
 from tillhouse.plans.analytics import customers, estimates, members, products, revenue
 from tillhouse.plans.audit import lineage, runs
+from tillhouse.plans.changes import compaction, erasure, incremental
 from tillhouse.plans.changes import customers as customer_changes
 from tillhouse.plans.changes import orders as order_changes
 from tillhouse.plans.changes import replay as orphan_replay
 from tillhouse.plans.ingest import bronze, drift, extracts, governance, landing
-from tillhouse.plans.marts import gold, insights, silver
+from tillhouse.plans.marts import gold, insights, risk, silver
 from tillhouse.plans.models import forecast, order_loss, recommendations, segments, sentiment
 from tillhouse.plans.orders import billing, membership, numbering, reviews
 from tillhouse.plans.publishing import exports, reload, stock_cover
-from tillhouse.plans.quality import diagnostics, validation
+from tillhouse.plans.quality import diagnostics, validation, value_drift
 
 _ALL = (
     bronze.bronze_orders,
@@ -36,6 +37,7 @@ _ALL = (
     insights.prime_split_and_penetration,
     insights.order_status_distribution,
     insights.recent_monthly_revenue,
+    risk.business_risk_report,
     silver.silver_orders_enriched,
     silver.silver_customers_clean,
     silver.silver_products_clean,
@@ -50,6 +52,7 @@ _ALL = (
     validation.quality_report,
     validation.quarantine_bad_rows,
     validation.valid_orders,
+    value_drift.delivery_value_drift,
     exports.masked_customer_export,
     reload.catalog_full_reload,
     reload.catalog_reload_refusal,
@@ -63,6 +66,10 @@ _ALL = (
     reviews.review_invitation_sample,
     reviews.score_reviews_by_phrase,
     customer_changes.customer_history,
+    customer_changes.orders_with_customer_as_of,
+    compaction.bronze_compaction,
+    erasure.customer_erasure,
+    incremental.medallion_incremental_refresh,
     order_changes.orders_upsert,
     order_changes.monthly_revenue_incremental_refresh,
     orphan_replay.quarantine_replay,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import DELIVERED, has_status, is_member_on
+from tillhouse.operators.joins import KeySample
 from tillhouse.operators.weighted import weighted_join
 from tillhouse.plans.marts.silver import MEMBERSHIP_COLUMNS
 from tillhouse.schema.feeds import CUSTOMERS, FEEDBACK, ORDERS, PRODUCTS
@@ -27,8 +28,9 @@ def order_facts(
     orders, customers, products = (read_table(spark, data_dir, feed) for feed in (ORDERS, CUSTOMERS, PRODUCTS))
     if status is not None:
         orders = orders.where(has_status(status))
-    with_products = weighted_join(orders, products, "product_id", product_columns)
-    return weighted_join(with_products, customers, "customer_id", customer_columns, keys_from=orders)
+    sample = KeySample(orders, "product_id", "customer_id")
+    with_products = weighted_join(orders, products, "product_id", product_columns, sample)
+    return weighted_join(with_products, customers, "customer_id", customer_columns, sample)
 
 
 def segmented_order_facts(spark: SparkSession, data_dir: str, customer_columns: Sequence[str] = ()) -> DataFrame:

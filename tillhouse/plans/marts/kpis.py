@@ -22,6 +22,8 @@ from tillhouse.operators.weighted import count_rows, count_values, mean, sum_amo
 from tillhouse.session import concurrently
 
 PRODUCT_KEY = ("product_id", "product_name", "product_category")
+# A greater total, which only an outsize amount can cause, has no share and counts toward none.
+_LARGEST_SHARED = 1e30
 
 
 def _groups(rows: DataFrame, *keys: str) -> GroupedData:
@@ -58,7 +60,8 @@ def _share(whole: Column) -> Column:
 
 
 def _with_revenue_share(summary: DataFrame) -> DataFrame:
-    revenue = F.rint(F.col("total_revenue_inr") * 100).cast(WHOLE_NUMBER)
+    revenue = F.rint(F.col("total_revenue_inr") * 100)
+    revenue = F.when(F.abs(revenue) < _LARGEST_SHARED, revenue.try_cast(WHOLE_NUMBER))
     return summary.withColumn("revenue_share_pct", _share(revenue))
 
 

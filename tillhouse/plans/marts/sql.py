@@ -1,5 +1,6 @@
 """What the silver, gold and report jobs return, in DuckDB SQL."""
 
+from tillhouse.plans.quality.sql import FAILED_CHECK_DIGEST, QUALITY_REPORT
 from tillhouse.plans.sql_parts import (
     AGE_GROUP,
     MARGIN,
@@ -149,3 +150,14 @@ UNION ALL SELECT 'review_score_dist', review_score::VARCHAR, "count" FROM ({GOLD
 UNION ALL SELECT 'monthly_revenue_trend', month, revenue FROM ({RECENT_MONTHLY_REVENUE})
 UNION ALL SELECT 'top_5_products', position::VARCHAR, final_amount FROM ({TOP_FIVE_PRODUCTS})
 """
+
+BUSINESS_RISK_REPORT = f"""
+SELECT quality_state, unnest([1, 2, 3, 4, 5]) AS position, NULL::VARCHAR AS table_name,
+    unnest(['overall_score', 'cancellation_rate_pct', 'return_rate_pct', 'low_reviews_count', 'avg_review_score'])
+        AS item,
+    unnest([score, cancellation_rate_pct, return_rate_pct, low_reviews_count, avg_review_score]) AS value
+FROM ({GOLD_REVENUE_SUMMARY}),
+    (SELECT 'present' AS quality_state, max(overall_score) AS score FROM ({QUALITY_REPORT})
+     UNION ALL SELECT 'absent', NULL)
+UNION ALL SELECT 'present', position + 5, table_name, check_name, rows_failed FROM ({FAILED_CHECK_DIGEST})
+"""

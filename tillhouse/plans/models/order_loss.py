@@ -17,7 +17,8 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_table, report_table
 
 HASHED_FEATURES = 1 << 13
-LONGEST_PROMISE_DAYS = 10
+# Promised delivery times fall into bins that widen with them. Up to ten days, each has a bin of its own.
+PROMISE_BINS_PER_DOUBLING = 6
 
 
 def _traits() -> dict[str, Column]:
@@ -27,7 +28,7 @@ def _traits() -> dict[str, Column]:
         "category": F.col("product_category"),
         "payment": F.col("payment_method"),
         "city": F.col("customer_location"),
-        "promise": F.when(promised_days >= 0, F.least(promised_days, F.lit(LONGEST_PROMISE_DAYS))),
+        "promise": F.round(F.log2(promised_days + 1) * PROMISE_BINS_PER_DOUBLING),
         "member_discount": F.col("discount_pct") >= retail.MEMBER_DISCOUNT_BAND[0],
     }
     return {name: trait.cast("string") for name, trait in traits.items()}

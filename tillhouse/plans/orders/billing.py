@@ -7,7 +7,7 @@ from tillhouse.functions import retail
 from tillhouse.functions.conditions import any_of
 from tillhouse.functions.text import names_where
 from tillhouse.operators.frames import agreed_values
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeySample, lookup
 from tillhouse.schema.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import read_table
 
@@ -44,8 +44,9 @@ def stamp_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     )
     match = F.when(F.col("agreed"), "found").when(~F.col("agreed"), "ambiguous").otherwise("missing")
     stamped = orders.drop(*_FROM_CUSTOMER, *_FROM_PRODUCT)
+    sample = KeySample(orders, "customer_id", "product_id")
     for key, match_column, master, columns in masters:
-        stamped = lookup(stamped, agreed_values(master, key, columns), key, keys_from=orders)
+        stamped = lookup(stamped, agreed_values(master, key, columns), key, sample)
         stamped = stamped.withColumn(match_column, match).drop("agreed")
     return stamped
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_label, month_start
+from tillhouse.functions.dates import month_or_unknown, month_start
 from tillhouse.functions.numeric import from_hundredths, hundredths, sum_hundredths
 from tillhouse.functions.retail import DELIVERED, has_status
 from tillhouse.functions.text import digits_of, loose_form, names_where
 from tillhouse.operators.frames import has_several_values, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeySample, lookup
 from tillhouse.operators.quality import orphan_keys, per_check, repeated_keys, score_measures, with_verdicts
 from tillhouse.operators.sizing import measured
 from tillhouse.operators.weighted import sum_whole, weighted_join
@@ -116,7 +116,7 @@ def quality_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     by_month = checked.rows.groupBy(month_start(F.col("order_date")).alias("month"))
     tallies = by_month.agg(F.count("*").alias("total_rows"), *checked.tallies())
     scores = with_verdicts(per_check(tallies)).groupBy("month", "total_rows", "bad_rows").agg(*score_measures())
-    month = F.coalesce(month_label(F.col("month")), F.lit("unknown")).alias("month")
+    month = month_or_unknown(F.col("month")).alias("month")
     return scores.select(month, "total_rows", "failed_checks", "bad_rows", "dq_score")
 
 
@@ -125,8 +125,9 @@ def revenue_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     tables = read_with_parents(spark, data_dir, ORDERS)
     checked = check_feed(tables, ORDERS)
     sales = checked.rows.where(has_status(DELIVERED))
+    sample = KeySample(tables[ORDERS.name], PRODUCTS.key, CUSTOMERS.key)
     for master in (PRODUCTS, CUSTOMERS):
-        sales = weighted_join(sales, tables[master.name], master.key, keys_from=tables[ORDERS.name])
+        sales = weighted_join(sales, tables[master.name], master.key, sample=sample)
     amount = F.col("final_amount")
     bronze, silver = sum_hundredths(amount), sum_whole(hundredths(amount))
     quarantined = sum_hundredths(F.when(checked.is_bad, amount))

@@ -1,6 +1,15 @@
 """What the quality jobs return, in DuckDB SQL. The rules on values are restated here, not imported."""
 
-from tillhouse.plans.sql_parts import half_even, hundredths, money, nan_to_null, stacked, total, without_nan
+from tillhouse.plans.sql_parts import (
+    delivered_rows,
+    half_even,
+    hundredths,
+    money,
+    nan_to_null,
+    stacked,
+    total,
+    without_nan,
+)
 from tillhouse.schema.feeds import FEEDS, ORDERS
 from tillhouse.schema.table import TableSchema
 
@@ -178,3 +187,28 @@ DOCUMENTED_RULES_AUDIT = stacked(
             (SELECT count(*) FROM {table}) AS total_rows"""
     for rule, table, fault in _CONVENTIONS
 )
+
+
+def _column_drift(feed: TableSchema, column: str) -> str:
+    """Lay the whole baseline beside each delivery, value by value."""
+    so_far = "OVER (PARTITION BY delivery_id ORDER BY value)"
+    own, usual = (f"sum({side}) {so_far}" if column in _RANGES else side for side in ("own", "usual"))
+    return f"""
+        SELECT '{feed.name}' AS table_name, delivery_id, '{column}' AS column_name,
+            sum(usual)::BIGINT AS baseline_values, sum(own)::BIGINT AS delivered_values,
+            {"max(gap)" if column in _RANGES else "sum(gap) / 2"}::DOUBLE / nullif(sum(usual) * sum(own), 0) AS distance
+        FROM (SELECT *, abs({own} * sum(usual) OVER whole - {usual} * sum(own) OVER whole) AS gap
+              FROM (SELECT delivery_id, value, count(value) FILTER (is_new) AS own, count(value) - own AS usual
+                    FROM (SELECT delivery_id, {column} AS value, true AS is_new FROM delivered
+                          UNION ALL SELECT delivery_id, {column}, false
+                          FROM (SELECT DISTINCT delivery_id FROM delivered), {without_nan(feed)})
+                    GROUP BY 1, 2)
+              WINDOW whole AS (PARTITION BY delivery_id))
+        GROUP BY delivery_id"""
+
+
+DELIVERY_VALUE_DRIFT = stacked(
+    f"""WITH delivered AS MATERIALIZED {delivered_rows(feed)}
+        FROM ({stacked(_column_drift(feed, name) for name in feed.column_names if name in _ALLOWED | _RANGES)})"""
+    for feed in FEEDS
+)

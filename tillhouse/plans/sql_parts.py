@@ -77,6 +77,11 @@ def masked_customers(customers: str, salt: str = "") -> str:
     ) FROM {customers})"""
 
 
+def masked_feed(feed: TableSchema) -> str:
+    """A feed as bronze holds it, as a subquery."""
+    return masked_customers(feed.name) if feed is CUSTOMERS else without_nan(feed)
+
+
 def csv_fields(line: str) -> str:
     """The unquoted fields of a CSV record, as a list."""
     return f"""[CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END

@@ -44,6 +44,8 @@ PRODUCT_REVIEWS = Layout(
 
 REVIEW_PHRASES = Layout("review_phrases", "phrase string, score bigint")
 
+ERASURE_REQUESTS = Layout("erasure_requests", "request_id bigint, customer_id string, requested_at timestamp_ntz")
+
 LINEAGE_LOG = Layout(
     "lineage_log",
     "run_id string, agent string, logged_at timestamp_ntz, inputs array<string>, outputs array<string>, "

@@ -36,12 +36,14 @@ def records_of(lines: DataFrame, schema: TableSchema) -> DataFrame:
     return lines.where(F.col("source_file") == schema.source_file)
 
 
-def delivered_cells(lines: DataFrame, schema: TableSchema, keep: Sequence[str] = RECORD_ID) -> DataFrame:
-    """The `keep` columns, then the unquoted text of each declared cell; null where there is no field."""
+def bound_cells(records: DataFrame, schema: TableSchema, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, then the unquoted text of each declared cell; null where there is no field.
+
+    Each `record_text` binds to its `header_line`. Names match exactly, and the first of a repeated name counts.
+    """
     header, drifted_header = F.col("header_line"), F.col("drifted_header")
-    records = records_of(lines, schema).withColumn(
-        "drifted_header", F.when(header != ",".join(schema.column_names), plain_header(header))
-    )
+    has_drifted = header != ",".join(schema.column_names)
+    records = records.withColumn("drifted_header", F.when(has_drifted, plain_header(header)))
 
     def bind(fields: Column) -> Column:
         def cell(declared_place: int, name: str) -> Column:
@@ -54,6 +56,11 @@ def delivered_cells(lines: DataFrame, schema: TableSchema, keep: Sequence[str] =
     return records.select(*keep, F.inline(F.transform(F.array(split_fields(F.col("record_text"))), bind)))
 
 
+def delivered_cells(lines: DataFrame, schema: TableSchema, keep: Sequence[str] = RECORD_ID) -> DataFrame:
+    """The `bound_cells` of one feed's records."""
+    return bound_cells(records_of(lines, schema), schema, keep)
+
+
 def delivered_rows(lines: DataFrame, schema: TableSchema, keep: Sequence[str] = RECORD_ID) -> DataFrame:
     """One feed's records as typed, unmasked rows. Missing and unreadable cells are null."""
     return type_cells(delivered_cells(lines, schema, keep), schema)

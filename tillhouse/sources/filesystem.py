@@ -5,9 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The marker of a folder that has been written in full.
+COMPLETE = "_COMPLETE"
 
-class TemporaryFolder(NamedTuple):
-    """A folder that this application has made, and the only means of removing it early."""
+
+class OwnFolder(NamedTuple):
+    """A folder that this application has made. The library has no other means of removing anything."""
 
     path: str
     remove: Callable[[], bool]
@@ -41,6 +44,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of a file, or of each file in a folder that Spark would read, by URI."""
+    filesystem, location = _resolve(spark, path)
+    sizes = {status.getPath().toString(): status.getLen() for status in filesystem.listStatus(location)}
+    return {uri: size for uri, size in sizes.items() if not uri.rpartition("/")[2].startswith(("_", "."))}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     filesystem, location = _resolve(spark, path)
@@ -53,11 +63,18 @@ def create_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> TemporaryFolder:
-    """Create a folder that is removed when the application ends. An existing path is refused."""
+def create_own_folder(spark: SparkSession, path: str) -> OwnFolder:
+    """Create a folder that the caller may remove again. An existing path is refused."""
     filesystem, location = _resolve(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
+    return OwnFolder(path, lambda: filesystem.delete(location, True) and filesystem.cancelDeleteOnExit(location))
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> OwnFolder:
+    """Create an own folder that is removed when the application ends, if not before."""
+    folder = create_own_folder(spark, path)
+    filesystem, location = _resolve(spark, path)
     filesystem.deleteOnExit(location)
-    return TemporaryFolder(path, lambda: filesystem.delete(location, True) and filesystem.cancelDeleteOnExit(location))
+    return folder

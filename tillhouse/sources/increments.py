@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import latest_per_key
-from tillhouse.sources.filesystem import child_path, matching_paths, touch
+from tillhouse.sources.filesystem import COMPLETE, child_path, create_folder, matching_paths, touch
 from tillhouse.sources.tables import report_table
 
 STEP = "step"
-_MARKER = "_COMPLETE"
+
+
+def _step_above(path: str) -> int:
+    return int(path.split("/")[-2].removeprefix(f"{STEP}="))
 
 
 @dataclass(frozen=True)
@@ -29,14 +32,14 @@ class _SteppedFolder:
 
     def steps(self) -> list[int]:
         """The numbers of the complete steps, ascending."""
-        markers = matching_paths(self.spark, child_path(self.path, f"{STEP}=*", _MARKER))
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{STEP}=")) for marker in markers)
+        markers = matching_paths(self.spark, child_path(self.path, f"{STEP}=*", COMPLETE))
+        return sorted(map(_step_above, markers))
 
     def write(self, rows: DataFrame, step: int) -> None:
         """Store `rows` as the given step."""
         folder = self._folder(step)
         rows.write.mode("overwrite").parquet(folder)
-        touch(self.spark, child_path(folder, _MARKER))
+        touch(self.spark, child_path(folder, COMPLETE))
 
     def read_steps(self, steps: Sequence[int]) -> DataFrame:
         """The rows of the given steps, each with its number in the column `step`."""
@@ -70,6 +73,29 @@ class SnapshotTable(_SteppedFolder):
         return self.read()
 
 
+class MonthlySnapshotTable(_SteppedFolder):
+    """Each step replaces some months, and leaves the files of the others alone. Earlier versions stay readable."""
+
+    def read(self, before: float = float("inf")) -> DataFrame:
+        """The current rows, or those before the given step, each with the `step` that wrote it and its `month`."""
+        complete = {step for step in self.steps() if step < before}
+        folders = matching_paths(self.spark, child_path(self.path, f"{STEP}=*", "month=*"))
+        in_order = sorted((folder for folder in folders if _step_above(folder) in complete), key=_step_above)
+        latest, ddl = {folder.split("/")[-1]: folder for folder in in_order}, f"{self.ddl}, {STEP} int, month string"
+        if not latest:
+            return report_table(self.spark, [], ddl)
+        return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*latest.values())
+
+    def replace_months(self, rows: DataFrame, emptied: Sequence[str] = ()) -> int:
+        """Store a step with each `month` of `rows`, and return its number. `emptied` months may have no rows."""
+        step = max(self.steps(), default=0) + 1
+        rows.write.parquet(self._folder(step), mode="overwrite", partitionBy="month")
+        for month in emptied:
+            create_folder(self.spark, child_path(self._folder(step), f"month={month}"))
+        touch(self.spark, child_path(self._folder(step), COMPLETE))
+        return step
+
+
 class UpsertTable:
     """One row per key, where each step stores only the rows that changed and the latest step wins.
 

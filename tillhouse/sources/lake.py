@@ -12,7 +12,7 @@ from tillhouse.functions.dates import zoneless
 from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import child_path, exists, qualified
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.tables import report_table, table_path
 
 LANDING = "landing"
 BRONZE = "bronze"
@@ -98,3 +98,8 @@ class Lake:
         options = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
         documents.write.mode("overwrite").options(**options).json(path)
         return self.spark.read.options(**options).schema(documents.schema).json(path)
+
+    def read_report(self, name: str, ddl: str) -> DataFrame:
+        """The given fields of a stored report. One that has not been written has no rows."""
+        path = self.path(REPORTS, f"{name}.json")
+        return self.spark.read.schema(ddl).json(path) if exists(self.spark, path) else report_table(self.spark, [], ddl)

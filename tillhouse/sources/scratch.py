@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.filesystem import TemporaryFolder, child_path, create_temporary_folder
+from tillhouse.sources.filesystem import OwnFolder, child_path, create_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch tables to release")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return create_temporary_folder(spark, child_path(shared_folder(spark), f"tillhouse-{purpose}-{uuid.uuid4().hex}"))
 
 
@@ -44,6 +48,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.mode("append").parquet(folder.path)
     table = spark.read.schema(frame.schema).parquet(folder.path)
     _FOLDER_OF_TABLE[table] = folder
+    _SCOPE.get([]).append(table)
     return table
 
 
@@ -52,3 +57,14 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _FOLDER_OF_TABLE.pop(table, None):
             folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the block ends, every table that was materialized in it."""
+    token = _SCOPE.set([])
+    try:
+        yield
+    finally:
+        release(*_SCOPE.get())
+        _SCOPE.reset(token)

@@ -40,6 +40,6 @@ STREAM_JOBS = {
     "order_quality_gate": StreamJob(orders.start_order_quality_gate, (ORDERS,), (CUSTOMERS, PRODUCTS)),
     "segment_revenue": StreamJob(orders.start_segment_revenue, (ORDERS,), (CUSTOMERS,)),
     "order_rate_windows": StreamJob(orders.start_order_rate_windows, (SOURCE_ORDERS,)),
-    "review_order_match": StreamJob(reviews.start_review_order_match, (FEEDBACK, ORDERS)),
+    "review_order_match": StreamJob(reviews.start_review_order_match, (FEEDBACK, ORDERS), (FEEDBACK,)),
     "step_monitor": StreamJob(steps.start_step_monitor, (STEP_LOG,)),
 }

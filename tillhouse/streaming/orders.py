@@ -42,12 +42,19 @@ def start_order_quality_gate(
 ) -> StreamingQuery:
     """Route each arriving order to the accepted table or to quarantine.
 
-    Key uniqueness is left to the batch checks: a later copy would condemn a row already accepted.
+    Key uniqueness is left to the batch checks: a later copy would condemn a row already accepted. The masters' keys
+    are prepared once. A batch's own keys are stored, so Spark knows their size and can broadcast them to a plain
+    scan of the masters' keys, which are then never shuffled.
     """
     rules = [rule for rule in ORDERS.checks if rule.quarantines and not isinstance(rule, UniqueKey)]
+    masters = ((CUSTOMERS, customers), (PRODUCTS, products))
+    master_keys = {master.name: materialize(rows.select(master.key).distinct()) for master, rows in masters}
+
+    def known_to(batch: DataFrame, keys: DataFrame) -> DataFrame:
+        return materialize(keys.join(materialize(batch.select(keys.columns).distinct()), keys.columns, "left_semi"))
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        checked = check_rows(batch, rules, {CUSTOMERS.name: customers, PRODUCTS.name: products})
+        checked = check_rows(batch, rules, {name: known_to(batch, keys) for name, keys in master_keys.items()})
         concurrently(
             batch.sparkSession,
             lambda: accepted_orders_table(lake).write(checked.valid_rows(), number),

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.retail import sentiment
-from tillhouse.sources.increments import AppendTable
-from tillhouse.sources.lake import SILVER, Lake
+from tillhouse.operators.joins import hot_keys
+from tillhouse.sources.increments import AppendTable, SnapshotTable
+from tillhouse.sources.lake import PROGRESS, SILVER, Lake
+from tillhouse.sources.tables import report_table
 from tillhouse.streaming.runtime import distinct_rows, start_stream
 
 REVIEW_WITHIN_DAYS = 45
+# Part of the stored state's keys, so it must not change while a stream's checkpoint is in use.
+HOT_ID_SLICES = 64
 _PAIR = """
     feedback_id string, order_id string, review_date date, order_date date, product_id string, customer_id string,
     days_to_review int, sentiment string
@@ -25,14 +29,22 @@ def _period(day: str) -> Column:
     return F.floor(F.unix_date(day) / REVIEW_WITHIN_DAYS)
 
 
-def start_review_order_match(
-    feedback: DataFrame, orders: DataFrame, lake: Lake, every: str | None = None
-) -> StreamingQuery:
-    """Pair each review with its order if written within 45 days of it, whichever of the two arrives first.
+def _hot_order_ids(lake: Lake, reviews: DataFrame) -> list[str]:
+    """The ids that were hot when the stream was first started. They are stored, since its state is keyed by them."""
+    stored = SnapshotTable(lake.spark, lake.path(PROGRESS, "hot_order_ids"), "order_id string")
+    if not stored.steps():
+        found = ({"order_id": order_id} for order_id in hot_keys(reviews, "order_id"))
+        stored.publish(report_table(lake.spark, found, stored.ddl))
+    return [row.order_id for row in stored.read().dropna().collect()]
+
 
-    Re-sent rows count once. The join key includes the order's 45-day period, which is the review's own or
-    the one before, so an id that is reused over time is spread over many state keys.
+def keyed_for_matching(feedback: DataFrame, orders: DataFrame, hot_ids: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides without re-sent rows, and with the `period` and `slice` on which they are joined beside the id.
+
+    The order's 45-day period is the review's own or the one before, so an id that is reused over time is spread over
+    many state keys. The reviews of a hot id are also dealt into slices by their contents, and its orders copied to each.
     """
+    slices = F.when(F.col("order_id").isin(hot_ids), HOT_ID_SLICES).otherwise(1)
     reviews = distinct_rows(
         feedback.dropna(subset=["order_id", "review_date"]),
         keep=["feedback_id", "order_id", "review_date", "review_score"],
@@ -41,7 +53,21 @@ def start_review_order_match(
         orders.dropna(subset=["order_id", "order_date"]),
         keep=["order_id", "order_date", "product_id", "customer_id"],
     ).withColumn("period", _period("order_date"))
-    pairs = reviews.join(placed, ["order_id", "period"]).select(
+    return (
+        reviews.withColumn("slice", F.pmod(F.xxhash64("feedback_id", "review_date"), slices).cast("int")),
+        placed.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))),
+    )
+
+
+def start_review_order_match(
+    feedback: DataFrame, orders: DataFrame, reviews_so_far: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
+    """Pair each review with its order if written within 45 days of it, whichever of the two arrives first.
+
+    Re-sent rows count once. `reviews_so_far` only shows, at the first start, which order ids are hot.
+    """
+    reviews, placed = keyed_for_matching(feedback, orders, _hot_order_ids(lake, reviews_so_far))
+    pairs = reviews.join(placed, ["order_id", "period", "slice"]).select(
         "feedback_id",
         "order_id",
         "review_date",

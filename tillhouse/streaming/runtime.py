@@ -10,6 +10,7 @@ from tillhouse.schema.platform import Layout
 from tillhouse.schema.table import TableSchema
 from tillhouse.session import default_settings
 from tillhouse.sources.lake import PROGRESS, Lake
+from tillhouse.sources.scratch import scratch_scope
 
 FILES_PER_BATCH = 1000
 
@@ -51,9 +52,14 @@ def start_stream(
     """Start or resume a job. It looks for input `every` interval, or without one catches up and ends.
 
     After a failure Spark hands `write_batch` the same rows under the same number again, so it must replace
-    whatever it stored under that number.
+    whatever it stored under that number. The scratch tables of a batch are freed when it ends.
     """
+
+    def write_and_free(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            write_batch(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_and_free).trigger(**trigger)
     with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.start(checkpointLocation=lake.path(PROGRESS, "streams", name))
