@@ -20,7 +20,7 @@ from tillhouse.llm.arrays import segment_sums, segments, tally
 from tillhouse.llm.steps import annotate, row_and, stored
 from tillhouse.llm.vocabularies import BytePairs, SentencePieces
 from tillhouse.llm.words import Words, as_bytes, split_words
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeySample, lookup
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -166,9 +166,9 @@ def check_fertility(docs: DataFrame, byte_pairs: BytePairs, pieces: SentencePiec
     }
     measured = stored(measured.withColumns(working_columns))
 
-    bands, banded = _learn_bands(measured), measured
+    bands, banded, sample = _learn_bands(measured), measured, KeySample(measured, "language", "writing")
     for group in ("language", "writing"):
-        banded = lookup(banded, bands.toDF(group, f"{group}_bands"), group, keys_from=measured)
+        banded = lookup(banded, bands.toDF(group, f"{group}_bands"), group, sample)
     outside = F.array_compact(F.array(*(F.when(_is_outside(name), name) for name in _BANDS)))
     judged = banded.withColumn("outside_bands", outside)
     judged = judged.withColumn("kept", ~F.col("base_failed") & (F.size("outside_bands") == 0))
