@@ -29,14 +29,15 @@ _TINY = 1e-12
 class Level:
     """The frequent n-grams of one length.
 
-    Per n-gram: its `counts`, the number of its `suffixes` in the level before, and the `probabilities` of its last
-    symbol after the others. Per n-gram of the level before, as a context: whether it is `retained`, and its
-    `backoffs`, the factor on the suffix's probability of any symbol that is not listed after it.
+    Per n-gram: its `counts`, the number of its `suffixes` in the level before, and the observed `shares` and
+    smoothed `probabilities` of its last symbol after the others. Per n-gram of the level before, as a context: whether
+    it is `retained`, and its `backoffs`, the factor on the suffix's probability of any symbol not listed after it.
     """
 
     keys: pd.Index
     counts: np.ndarray
     suffixes: np.ndarray
+    shares: np.ndarray
     probabilities: np.ndarray
     retained: np.ndarray
     backoffs: np.ndarray
@@ -55,8 +56,8 @@ class SuffixTree:
         counts = np.concatenate([[texts, tokens - texts - counts.sum()], counts])
         probabilities = (counts + 1) / (tokens + distinct + 1)
         probabilities[RARE] = max(1 - np.delete(probabilities, RARE).sum(), _TINY)
-        size = len(counts)
-        level = Level(pd.RangeIndex(size), counts, np.zeros(size, np.int64), probabilities, np.ones(1, bool), np.ones(1))
+        keys, shares = pd.RangeIndex(len(counts)), counts / max(tokens, 1)
+        level = Level(keys, counts, np.zeros_like(counts), shares, probabilities, np.ones(1, bool), np.ones(1))
         return cls(words, (level,))
 
     @property
@@ -83,7 +84,11 @@ class SuffixTree:
         return keys[keys >= 0]
 
     def grown(self, keys: np.ndarray, counts: np.ndarray) -> "SuffixTree":
-        """The tree with one more level. A context passes if its likelihood gain beats the BIC penalty."""
+        """The tree with one more level.
+
+        A context passes the test if its own shares explain what follows it better than its suffix's do, by more
+        than the Bayesian information criterion charges for them.
+        """
         last = self.levels[-1]
         contexts, symbols = np.divmod(keys, self.size)
         suffixes = last.keys.get_indexer(last.suffixes[contexts] * self.size + symbols)
@@ -95,13 +100,14 @@ class SuffixTree:
 
         rest, inherited_rest = last.counts - per_context(counts), np.maximum(1 - per_context(inherited), _TINY)
         backoffs = (rest / inherited_rest + SMOOTHING_DRAWS) / (last.counts + SMOOTHING_DRAWS)
-        occurrences = np.maximum(last.counts, 1)
-        divergence = per_context(counts * np.log(counts / seen / inherited))
-        divergence = divergence + rest * np.log(np.maximum(rest, 1) / occurrences / inherited_rest)
+        occurrences, expected = np.maximum(last.counts, 1), seen * last.shares[suffixes]
+        divergence = rest * np.log(np.maximum(rest, 1) / np.maximum(occurrences - per_context(expected), _TINY))
+        divergence += per_context(counts * np.log(counts / expected))
         successors = per_context(None)
         retained = (successors > 0) & (divergence > (successors + 1) / 2 * np.log(occurrences))
 
-        levels = [*self.levels, Level(pd.Index(keys), counts, suffixes, probabilities, retained, backoffs)]
+        level = Level(pd.Index(keys), counts, suffixes, counts / seen, probabilities, retained, backoffs)
+        levels = [*self.levels, level]
         for place in range(len(levels) - 2, 0, -1):
             needed = levels[place].retained.copy()
             needed[levels[place].suffixes[levels[place + 1].retained]] = True
