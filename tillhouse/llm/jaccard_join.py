@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bytes_of, segments, tally
 from tillhouse.llm.components import component_labels
 from tillhouse.llm.shingles import Rarity, Similarity, bitmap, intersection_size
-from tillhouse.llm.steps import annotate, stored, summarize, text_digest, whole_row
+from tillhouse.llm.steps import annotate, hashed, stored, summarize, text_digest, whole_row
 from tillhouse.llm.tiles import CHUNK_SETS, candidate_pairs
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
@@ -100,7 +100,7 @@ def _screen(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     sketches = stored(annotate(texts, partial(_sketch, similarity, rarity), _SKETCH, keep_text=False))
     rows, suspects = stored(sketches.select("doc_id", "digest", "size")), stored(_suspects(sketches))
     release(sketches)
-    chosen = texts.withColumn("text_key", F.xxhash64("digest")).join(suspects, "text_key", "left_semi")
+    chosen = texts.withColumn("text_key", F.xxhash64("digest")).join(hashed(suspects), "text_key", "left_semi")
     copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"), F.first("text").alias("text")
     sets = annotate(chosen.groupBy("digest").agg(*copies), partial(_describe, similarity, rarity), _SET, False)
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
@@ -121,7 +121,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
             yield pa.record_batch(links).filter(similarity.holds(overlap, *sizes))
 
     shingles = sets.select("node", "shingles")
-    both = candidates.join(shingles.toDF("src", "left"), "src").join(shingles.toDF("dst", "right"), "dst")
+    both = hashed(candidates).join(shingles.toDF("src", "left"), "src").join(shingles.toDF("dst", "right"), "dst")
     return both.mapInArrow(intersect, "src long, dst long, intersection long, union long")
 
 
@@ -135,7 +135,7 @@ def _connect(sets: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFr
     labels, links, partners = None, [], FIRST_PARTNERS
     while True:
         exhaustive = labels is not None
-        candidates = stored(candidate_pairs(sets, similarity, labels, exhaustive, partners, chunk_sets))
+        candidates = candidate_pairs(sets, similarity, labels, exhaustive, partners, chunk_sets)
         found, has_more = candidates.agg(F.count("*"), F.bool_or("has_more")).first()
         if found or not exhaustive:
             links.append(stored(_verified(candidates, sets, similarity).select("src", "dst")))

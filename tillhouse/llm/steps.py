@@ -26,6 +26,11 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def hashed(narrow: DataFrame) -> DataFrame:
+    """The narrow side of a join to texts or arrays. It grows with the corpus, and hashing it spares sorting them."""
+    return narrow.hint("shuffle_hash")
+
+
 def text_digest() -> Column:
     """128 bits that stand for the whole of `text`. A null text is the empty one."""
     return F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32)

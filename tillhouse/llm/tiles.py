@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import segments
 from tillhouse.llm.shingles import Similarity, overlap_bounds
-from tillhouse.llm.steps import arrow_schema, record_batch
+from tillhouse.llm.steps import arrow_schema, hashed, record_batch, stored
+from tillhouse.sources.scratch import release
 
 # A cell holds two chunks of about this many sets.
 CHUNK_SETS = 256
@@ -28,10 +29,18 @@ _CANDIDATES = "src long, dst long, has_more boolean"
 _MEMBER = ("node", "label", "size", "place", "leads", "chunk", "bitmap")
 
 
-def _entries(sets: DataFrame, shingles: str) -> DataFrame:
+def _listings(sets: DataFrame, labels: DataFrame | None, shingles: str) -> DataFrame:
+    """Each set's listed shingles, as `key` and `place`, that sets with another label list too. Few are left."""
+    labelled = sets.withColumn("label", F.lit(None)) if labels is None else sets.join(hashed(labels), "node", "left")
+    label, each = F.coalesce("label", "node").alias("label"), F.posexplode(shingles).alias("place", "key")
+    listed = labelled.select("node", label, "size", "bands", "lead_length", each)
+    keys = listed.groupBy("key").agg((F.min("label") != F.max("label")).alias("is_contested"))
+    return stored(listed.join(hashed(stored(keys.where("is_contested"))), "key", "left_semi"))
+
+
+def _entries(listings: DataFrame) -> DataFrame:
     """A set enters a tile for each listed shingle and band. It `leads` where it may be the smaller of a pair."""
-    listed = sets.select("node", "label", "size", "bands", "lead_length", F.posexplode(shingles).alias("place", "key"))
-    banded = listed.withColumn("band", F.explode("bands"))
+    banded = listings.withColumn("band", F.explode("bands"))
     leads = (F.col("band") == F.array_max("bands")) & (F.col("place") < F.col("lead_length"))
     tile = F.xxhash64("key", "band").alias("tile")
     return banded.select(tile, "band", "node", "label", "size", "place", leads.alias("leads"))
@@ -116,9 +125,11 @@ def candidate_pairs(
     An exhaustive search misses no similar pair; the other kind looks only at each set's few `probes`, in linear time.
     With `partners`, a set names only that many per cell, the most promising ones, and `has_more` tells of the rest.
     """
-    labelled = sets.withColumn("label", F.lit(None)) if labels is None else sets.join(labels, "node", "left")
-    entries = _entries(labelled.withColumn("label", F.coalesce("label", "node")), "prefix" if exhaustive else "probes")
-    members = entries.join(_contested_tiles(entries, chunk_sets), "tile").join(sets.select("node", "bitmap"), "node")
+    listings = _listings(sets, labels, "prefix" if exhaustive else "probes")
+    entries = _entries(listings)
+    members = sets.select("node", "bitmap").join(entries.join(_contested_tiles(entries, chunk_sets), "tile"), "node")
     search = partial(_search_cells, similarity, partners, arrow_schema(_CANDIDATES))
     pairs = _cells(members, exhaustive).select("members").mapInArrow(search, _CANDIDATES)
-    return pairs.groupBy("src", "dst").agg(F.bool_or("has_more").alias("has_more"))
+    pairs = stored(pairs.groupBy("src", "dst").agg(F.bool_or("has_more").alias("has_more")))
+    release(listings)
+    return pairs
