@@ -29,7 +29,8 @@ def _counts(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_counts_match_brute_force(spark, vocabularies):
-    rows = [*ODD_ROWS, (1, "a b c\n \na b c\n \nA b c #|\na b c \n"), (2, "go " * 60), (3, prose(1, 49)), (4, prose(1, 50))]
+    rows = [*ODD_ROWS, (1, "a b c\n \na b c\n \nA b c #|\na b c \n")]
+    rows += [(2, "go " * 60), (3, prose(1, 49)), (4, prose(1, 50))]
     checked = check_fertility(documents(spark, rows, "kept", "language", "group"), *vocabularies, F.lit(None))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     checked = checked.select("doc_id", *counts, "kept", "language").collect()
@@ -50,7 +51,8 @@ def test_each_text_is_held_to_the_bands_of_its_language_or_else_its_script(spark
     rejected = check_fertility(docs, *vocabularies, F.col("lang")).where("NOT kept")
     reasons = dict(rejected.select("doc_id", "outside_bands").collect())
     assert sorted(reasons) == [101, 102, 103, 104]
-    assert "token_entropy" in reasons[101] and "byte_fallback_share" in reasons[102] and "chars_per_piece" in reasons[103]
+    assert "token_entropy" in reasons[101] and "byte_fallback_share" in reasons[102]
+    assert "chars_per_piece" in reasons[103]
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabularies):

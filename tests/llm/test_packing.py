@@ -46,7 +46,8 @@ def _sequences(pieces: list, limits: Limits) -> list[list]:
 
 def test_cutting_texts_into_words_changes_no_id(vocabulary, encode):
     random = Random(0)
-    parts = [*"  \n\t\r\x1c\x85\xa0'.é7ß漢²", "\N{EM SPACE}", "\N{THUMBS UP SIGN}", "<|endoftext|>", "the", "s", "ll", "ing"]
+    parts = [*"  \n\t\r\x1c\x85\xa0'.é7ß漢²", "\N{EM SPACE}", "\N{THUMBS UP SIGN}"]
+    parts += ["<|endoftext|>", "the", "s", "ll", "ing"]
     texts = [text for _, text in ODD_ROWS] + ["".join(random.choices(parts, k=30)) for _ in range(2000)]
     assert [ids.tolist() for ids in segments(*vocabulary.encode_texts(pa.array(texts)))] == list(map(encode, texts))
 

@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.brute_force import without_repeats
 from tillhouse.llm import queries, sql
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.pii.patterns import pattern_spans
 from tillhouse.llm.tables import read_benchmark, read_documents, read_labels
 
@@ -58,3 +59,18 @@ def test_personal_data_lists_every_pattern_match(spark, data, docs):
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(matched)
         assert [span for span in row.spans.split(",") if span in matched] == matched
         assert not row.spans or any(map(str.isdigit, docs[row.doc_id].text))
+
+
+def test_contexts_make_held_out_documents_more_likely(spark, data):
+    held_out = queries.language_model_scores(spark, data).where("held_out").collect()
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
+def test_clean_documents_are_kept_and_junk_is_not(spark, data):
+    judged = queries.document_quality(spark, data).join(read_labels(spark, data), "doc_id").where("toxic = 0").collect()
+    assert sum(row.kept == row.quality for row in judged) > 0.95 * len(judged)
+
+
+def test_packing_runs_from_the_command_line(spark, data, docs, tmp_path):
+    main(["packed_sequences", data, str(tmp_path / "pieces")])
+    assert {row.doc_id for row in spark.read.parquet(str(tmp_path / "pieces")).collect()} == docs.keys()

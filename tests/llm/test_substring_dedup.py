@@ -30,7 +30,8 @@ ROWS = [
 
 
 def _result(docs, **options) -> list[tuple]:
-    return [(*row[:3], list(map(tuple, row.spans)), bytes(row.kept)) for row in remove_repeats(docs, **options).collect()]
+    rows = remove_repeats(docs, **options).collect()
+    return [(*row[:3], list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
 
 
 @trials(deadline=None, database=None, max_examples=300)

@@ -7,8 +7,8 @@ An event has a `conv_id`; the `turn` and the `message_id` of the message that it
 - `delta`, which appends its text, as streamed output does; and
 - `delete`, which removes the message until it is replaced again.
 
-A turn is rendered as `### role:`, a line break, the text and `</turn>` with a line break. In roles and texts, a backslash
-is doubled and one is put inside each control string, as in `##\#` and `<\/turn>`, so no content can forge a turn.
+A turn is rendered as `### role:`, a line break, the text and `</turn>` with a line break. In roles and texts, a
+backslash is doubled and one is put inside each control string, as in `##\#` and `<\/turn>`, so nothing forges a turn.
 """
 
 from pyspark.sql import Column, DataFrame, Window

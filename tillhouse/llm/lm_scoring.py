@@ -98,7 +98,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
     counted = lookup(rows.select("row_no", F.explode("rare").alias("word")), model.vocabulary, "word")
-    rare = counted.groupBy("row_no").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+    rare_logs = F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")
+    rare = counted.groupBy("row_no").agg(F.count("n").alias("n_rare"), rare_logs)
     logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0))
     base_score = logs - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)
     scores = {

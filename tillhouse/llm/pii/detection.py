@@ -1,5 +1,6 @@
 """Personal data in a corpus: what the fixed patterns find, and what the tagger adds to it."""
 
+from bisect import bisect_left
 from functools import partial
 
 import pyarrow as pa
@@ -25,13 +26,21 @@ def fit_tagger(docs: DataFrame, sample_size: int = 2000, examples: int = 16_000)
     return train_tagger(labelled_examples(sample_excerpts(docs, sample_size), examples))
 
 
-def _is_new(span: Span, known: list[Span]) -> bool:
-    """A tagged span adds nothing if a pattern's span contains it, or is of its kind and overlaps it."""
+def _in_order(span: tuple) -> tuple[int, int]:
+    return KINDS.index(span[0]), span[1]
+
+
+def _is_new(span: Span, matched: list[Span]) -> bool:
+    """A tagged span adds nothing if a pattern's span contains it, or is of its kind and overlaps it.
+
+    Of each kind, only the last match that starts before the span ends can do so.
+    """
+    places = {bisect_left(matched, (kind, span.end), key=_in_order) for kind in range(len(KINDS))} - {0}
     return span.end - span.start >= SHORTEST_SPAN and not any(
         other.start < span.end and span.start < other.end
         if other.kind == span.kind
         else other.start <= span.start and span.end <= other.end
-        for other in known
+        for other in (matched[place - 1] for place in places)
     )
 
 
@@ -39,9 +48,8 @@ def _all_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple]]:
     found = []
     for text, tagged in zip(texts, tagger.tag(texts)):
         matched = pattern_spans(text)
-        added = [span for span in set(tagged).difference(matched) if _is_new(span, matched)]
-        spans = [(*span, True) for span in matched] + [(*span, False) for span in added]
-        found.append(sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])))
+        spans = [(*span, True) for span in matched] + [(*span, False) for span in tagged if _is_new(span, matched)]
+        found.append(sorted(spans, key=_in_order))
     return found
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.pii.patterns import Span, pattern_spans
 from tillhouse.llm.pii.tagger import TRAINING_WINDOW, Example
+from tillhouse.llm.sampling import bounded_sample
 
 EXCERPT_CHARS = 400
 
@@ -120,5 +121,5 @@ def sample_excerpts(docs: DataFrame, count: int) -> list[str]:
     """At most `count` short excerpts. The texts, and the places in them, follow from a hash of each text."""
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    excerpts = docs.where(F.col("text") != "").select(draw.alias("draw"), F.substring("text", start, EXCERPT_CHARS))
-    return [excerpt for _, excerpt in excerpts.orderBy("draw").limit(count).collect()]
+    excerpts = docs.select(draw.alias("draw"), F.substring("text", start, EXCERPT_CHARS).alias("excerpt"))
+    return [row.excerpt for row in bounded_sample(excerpts, count).collect() if row.excerpt]

@@ -34,7 +34,7 @@ def _is_address(match: str) -> bool:
 _PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", lambda match: "@" in match),
     "ip": (r"[0-9]+(?:(?:\.[0-9]+){3})?", _is_address),
-    "card": (r"[0-9](?:[ -]?[0-9])+", lambda match: 13 <= len(_digits(match)) <= 19 and passes_luhn(_digits(match))),
+    "card": (r"[0-9](?:[ -]?[0-9])++", lambda match: 13 <= len(_digits(match)) <= 19 and passes_luhn(_digits(match))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(_digits(match)) <= 15),
 }
 

@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.sampling import bounded_sample
 from tillhouse.llm.site_priors import SitePriors
 from tillhouse.llm.steps import annotate, row_and, stored, summarize, whole_row
 from tillhouse.llm.text_classifier import CUE_BUCKETS, Cues, Regression, describe, fit_regression
 from tillhouse.operators.sizing import spread
-from tillhouse.sources.scratch import release
 
 FLAWS = ("junk", "toxic")
 TRAINING_DOCUMENTS = 20_000
@@ -47,14 +47,12 @@ def _training_texts(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame
     """At most `count` distinct texts, each with a `draw` and a share from 0 to 1, or null, for each flaw."""
     shares = labels.groupBy("doc_id").agg((1 - F.avg("quality")).alias("junk"), F.avg("toxic").alias("toxic"))
     shares = shares.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = F.broadcast(shares.orderBy(F.xxhash64("doc_id")).limit(count))
-    judged = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy(F.xxhash64("text").alias("draw"))
+    chosen = bounded_sample(stored(shares.withColumn("draw", F.xxhash64("doc_id"))), count).drop("draw")
+    judged = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy(F.xxhash64("text").alias("draw"))
     judged = stored(judged.agg(F.first("text").alias("text"), *(F.avg(flaw).alias(flaw) for flaw in FLAWS)))
     # An id may stand on any number of rows, so the bound is applied again.
     last = judged.select("draw").orderBy("draw").limit(count).agg(F.max("draw")).first()[0]
-    bounded = stored(spread(judged).where(F.col("draw") <= F.lit(last)))
-    release(judged)
-    return bounded
+    return spread(judged).where(F.col("draw") <= F.lit(last))
 
 
 def _count_cues(batch: pa.RecordBatch) -> list:
@@ -98,7 +96,6 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_size: int = TRAINI
     cues = _learn_cues(training)
     ddl = "draw long, " + ", ".join(f"{flaw} double, {flaw}_features array<double>" for flaw in FLAWS)
     table = summarize(training, partial(_training_features, cues), ddl).toArrow().sort_by("draw")
-    release(training)
     regressions = {}
     for flaw in FLAWS:
         judged = table.filter(table[flaw].is_valid())

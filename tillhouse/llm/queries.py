@@ -109,3 +109,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds a benchmark passage, and which."""
     return find_contamination(_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        personal_data,
+        packed_sequences,
+        document_quality,
+        document_languages,
+        language_model_scores,
+        fertility_rules,
+        near_duplicate_components,
+        repeated_passages,
+        benchmark_contamination,
+    )
+}
