@@ -95,7 +95,8 @@ def test_a_second_monthly_job_gives_the_same_and_leaves_other_months_alone(spark
 
 
 def test_the_bounds_of_touched_months_reach_the_scan(spark, an_order_moves, capsys):
-    orders_in_months(read_table(spark, an_order_moves, ORDERS), [date(2025, 2, 1), date(2025, 7, 1)]).explain("formatted")
+    orders = read_table(spark, an_order_moves, ORDERS)
+    orders_in_months(orders, [date(2025, 2, 1), date(2025, 7, 1)]).explain("formatted")
     assert "LessThanOrEqual(order_date,2025-02-28)" in capsys.readouterr().out
 
 
@@ -104,7 +105,8 @@ def test_an_order_record_gets_the_customer_version_of_its_arrival(spark, data_fo
     lines += delivery(ORDERS, 2, 4, [order(), order(customer_id="new"), order(customer_id=None)])
     lines += delivery(ORDERS, 3, 5, [order(customer_region="West")])
     joined = orders_with_customer_as_of(spark, data_folder(customers_data=[customer()], landing_lines=lines))
-    assert joined.orderBy("delivery_id", "line_no").select("customer_match", "version_no", "customer_region").collect() == [
+    in_order = joined.orderBy("delivery_id", "line_no")
+    assert in_order.select("customer_match", "version_no", "customer_region").collect() == [
         ("found", 1, "North"),
         ("not_yet_known", None, None),
         ("missing", None, None),

@@ -66,7 +66,8 @@ def test_a_load_that_fails_midway_leaves_the_published_rows(spark, lake, data_fo
     name = F.when(F.col("product_id") == "PRD-003", F.raise_error("made up for the test")).otherwise("Lamp")
     with pytest.raises(Exception, match="made up for the test"):
         catalog.load(PRODUCTS, grown.withColumn("product_name", name))
-    assert column(catalog.read(PRODUCTS.name), "product_id") == column(catalog.stored(PRODUCTS), "product_id") == ["PRD-001"]
+    for published in (catalog.read(PRODUCTS.name), catalog.stored(PRODUCTS)):
+        assert column(published, "product_id") == ["PRD-001"]
 
 
 def test_a_migration_keeps_the_rows_and_leaves_a_moved_table_alone(spark, lake, data_folder):

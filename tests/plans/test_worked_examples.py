@@ -102,7 +102,10 @@ EXAMPLES = {
     "order_amount_audit": (
         "*",
         "order_id < 'ORD-00004'",
-        [("ORD-00002", 18.0, 200.0, 14.0, 186.0, "total_discount"), ("ORD-00003", 18.0, 200.0, 10.0, 190.0, "final_amount")],
+        [
+            ("ORD-00002", 18.0, 200.0, 14.0, 186.0, "total_discount"),
+            ("ORD-00003", 18.0, 200.0, 10.0, 190.0, "final_amount"),
+        ],
     ),
     "schema_drift_report": (
         "records missing_columns extra_columns reordered conforms",
@@ -117,7 +120,11 @@ EXAMPLES = {
     "delivery_value_drift": (
         "column_name baseline_values delivered_values distance",
         "true",
-        [("product_category", 3, 3, 1 / 3), ("cost_price_per_unit", 3, 0, None), ("retail_price_per_unit", 3, 3, 2 / 3)],
+        [
+            ("product_category", 3, 3, 1 / 3),
+            ("cost_price_per_unit", 3, 0, None),
+            ("retail_price_per_unit", 3, 3, 2 / 3),
+        ],
     ),
     "source_lake_reconciliation": (
         "*",

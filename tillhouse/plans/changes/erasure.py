@@ -40,7 +40,8 @@ def _table(lake: Lake, zone: str, name: str, reported_zone: str | None = None) -
 
 def _copies_of(lake: Lake, feed: TableSchema, silver_name: str) -> list[_Dataset]:
     bad_rows = partial(read_quarantine, lake, feed), partial(write_quarantine, lake, feed, is_masked=True)
-    return [_table(lake, BRONZE, feed.name), _Dataset(QUARANTINE, feed.name, *bad_rows), _table(lake, SILVER, silver_name)]
+    quarantine = _Dataset(QUARANTINE, feed.name, *bad_rows)
+    return [_table(lake, BRONZE, feed.name), quarantine, _table(lake, SILVER, silver_name)]
 
 
 def _unlisted(rows: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:

@@ -104,7 +104,8 @@ _DATASETS = {
 _IS_LISTED = "customer_id IN (SELECT customer_id FROM erasure_requests)"
 _HAS_LISTED_ORDER = f"order_id IN (SELECT order_id FROM orders_data WHERE {_IS_LISTED})"
 _ERASED = {
-    **dict.fromkeys([CUSTOMERS.name, ORDERS.name, "customers_clean", "orders_enriched", "customer_history"], _IS_LISTED),
+    **dict.fromkeys([CUSTOMERS.name, ORDERS.name, "customers_clean", "orders_enriched"], _IS_LISTED),
+    "customer_history": _IS_LISTED,
     FEEDBACK.name: _HAS_LISTED_ORDER,
     "feedback_enriched": f"{_IS_LISTED} OR {_HAS_LISTED_ORDER}",
 }

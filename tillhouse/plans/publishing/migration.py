@@ -54,6 +54,7 @@ def profile_tables(catalog: Catalog, feeds: Sequence[TableSchema] = FEEDS) -> li
         rows = catalog.read(name)
         cells = null_cells(rows.columns).alias("null_cells"), text_bytes(rows).alias("text_bytes")
         figures = rows.agg(F.count("*").alias("row_count"), *cells).first().asDict()
-        return dict(figures, table_name=name, table_format=catalog.format_of(name), distinct_rows=rows.distinct().count())
+        figures["distinct_rows"] = rows.distinct().count()
+        return {"table_name": name, "table_format": catalog.format_of(name), **figures}
 
     return concurrently(catalog.lake.spark, *(partial(profile, feed.name) for feed in feeds))

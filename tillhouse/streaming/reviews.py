@@ -42,7 +42,7 @@ def keyed_for_matching(feedback: DataFrame, orders: DataFrame, hot_ids: list[str
     """Both sides without re-sent rows, and with the `period` and `slice` on which they are joined beside the id.
 
     The order's 45-day period is the review's own or the one before, so an id that is reused over time is spread over
-    many state keys. The reviews of a hot id are also dealt into slices by their contents, and its orders copied to each.
+    many state keys. The reviews of a hot id are also dealt into slices by a hash, and its orders copied to each.
     """
     slices = F.when(F.col("order_id").isin(hot_ids), HOT_ID_SLICES).otherwise(1)
     reviews = distinct_rows(
