@@ -9,8 +9,8 @@ from tillhouse.operators.frames import union_all
 from tillhouse.schema.feeds import CATEGORIES
 from tillhouse.sources.tables import read_delivered_orders, report_table
 
-# A slope fitted to few days is mostly noise, so every slope is shrunk toward level: by half at this many days.
-HALF_TRUSTED_DAYS = 56
+# Every slope is shrunk toward level by how uncertain it is: by half if it measures this many standard errors.
+HALF_TRUSTED_ERRORS = 2.0
 
 
 def daily_revenue(delivered: DataFrame, starts_by: date, last_day: date) -> DataFrame:
@@ -41,19 +41,20 @@ def daily_revenue(delivered: DataFrame, starts_by: date, last_day: date) -> Data
     )
 
 
-def with_forecast(series: DataFrame, last_training_day: date, half_trusted_days: int = HALF_TRUSTED_DAYS) -> DataFrame:
+def with_forecast(series: DataFrame, last_training_day: date, half_trusted: float = HALF_TRUSTED_ERRORS) -> DataFrame:
     """Add `forecast`, fitted on the days up to `last_training_day` alone.
 
-    Each category has its own ridge-regression trend. The weekday factors are shared by all categories, with
+    Each category has its own shrunken linear trend. The weekday factors are shared by all categories, with
     equal weight for each, since a single category has too few days per weekday to estimate them well.
     """
     category, weekday = Window.partitionBy("product_category"), Window.partitionBy(F.dayofweek("day"))
     is_training = F.col("day") <= last_training_day
     known, time = F.when(is_training, F.col("revenue")), F.datediff("day", F.lit(last_training_day))
     level = F.avg(known).over(category)
-    # The precision of a slope grows with the cube of the number of days.
-    precision = (F.count(known).over(category) / half_trusted_days) ** 3
-    slope = F.regr_slope(known, time).over(category) * precision / (precision + 1)
+    explained = F.regr_r2(known, time).over(category)
+    evidence = explained * (F.count(known).over(category) - 2)
+    trust = F.try_divide(evidence, evidence + half_trusted**2 * (1 - explained))
+    slope = F.regr_slope(known, time).over(category) * trust
     trend = level + F.zeroifnull(slope) * (time - F.avg(F.when(is_training, time)).over(category))
     fitted = series.withColumns({"level": level, "trend": F.greatest(trend, F.lit(0.0))})
     seen = F.sum(F.try_divide(known, "level")).over(weekday)
