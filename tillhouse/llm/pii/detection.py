@@ -1,5 +1,6 @@
 """Personal data in a corpus: what the fixed patterns find, and what the tagger adds to it."""
 
+import re
 from bisect import bisect_left
 from functools import partial
 
@@ -12,8 +13,9 @@ from tillhouse.llm.pii.tagger import Tagger, train_tagger
 from tillhouse.llm.steps import annotate
 from tillhouse.llm.words import as_strings
 
-# No kind of personal data is shorter than an address such as 1.1.1.1.
+# No kind of personal data is shorter than an address such as 1.1.1.1, or lacks both a digit and an at sign.
 SHORTEST_SPAN = 7
+_TELLTALE = re.compile(r"[0-9@]|\(at\)")
 
 _SPANS = "pii array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
@@ -30,13 +32,17 @@ def _in_order(span: tuple) -> tuple[int, int]:
     return KINDS.index(span[0]), span[1]
 
 
+def _is_plausible(span: Span, text: str) -> bool:
+    return span.end - span.start >= SHORTEST_SPAN and bool(_TELLTALE.search(text, span.start, span.end))
+
+
 def _is_new(span: Span, matched: list[Span]) -> bool:
     """A tagged span adds nothing if a pattern's span contains it, or is of its kind and overlaps it.
 
     Of each kind, only the last match that starts before the span ends can do so.
     """
     places = {bisect_left(matched, (kind, span.end), key=_in_order) for kind in range(len(KINDS))} - {0}
-    return span.end - span.start >= SHORTEST_SPAN and not any(
+    return not any(
         other.start < span.end and span.start < other.end
         if other.kind == span.kind
         else other.start <= span.start and span.end <= other.end
@@ -48,7 +54,8 @@ def _all_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple]]:
     found = []
     for text, tagged in zip(texts, tagger.tag(texts)):
         matched = pattern_spans(text)
-        spans = [(*span, True) for span in matched] + [(*span, False) for span in tagged if _is_new(span, matched)]
+        added = [span for span in tagged if _is_plausible(span, text) and _is_new(span, matched)]
+        spans = [(*span, True) for span in matched] + [(*span, False) for span in added]
         found.append(sorted(spans, key=_in_order))
     return found
 

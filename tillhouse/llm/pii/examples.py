@@ -4,6 +4,7 @@ Excerpts of the corpus are labelled by the fixed patterns. Made-up values are th
 also in forms that the patterns miss, and harmless look-alikes such as dates, prices and version numbers.
 """
 
+import re
 import string
 from collections.abc import Sequence
 from random import Random
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.pii.patterns import Span, pattern_spans
-from tillhouse.llm.pii.tagger import TRAINING_WINDOW, Example
+from tillhouse.llm.pii.tagger import PADDING, TRAINING_WINDOW, Example
 from tillhouse.llm.sampling import bounded_sample
 
 EXCERPT_CHARS = 400
@@ -52,6 +53,8 @@ _HARMLESS_FORMS = (
     "No. ######",
     "({number})",
     "@{word}",
+    "{marks}",
+    "{word}{marks} {marks}",
     "{shout}",
     "{shout}! {shout}",
     "{word}={number}",
@@ -77,6 +80,7 @@ class _Parts(dict):
         runs = {
             "word": (string.ascii_lowercase, 2, 9),
             "shout": (string.ascii_uppercase, 3, 18),
+            "marks": (string.punctuation + "\t\r" + "é" * 20, 1, 4),
             "number": (string.digits, 1, 3),
             "hextet": (string.hexdigits[:16], 2, 4),
             "hex": (string.hexdigits[:16], 14, 40),
@@ -102,10 +106,14 @@ def _window_of(excerpt: str, spans: Sequence[Span], random: Random) -> Example:
 def _with_value(carrier: str, random: Random) -> Example:
     """A window in which a made-up value stands between two words of the carrier."""
     kind = random.choice([*_PERSONAL_FORMS, None, None])
-    value = _filled(random.choice(_PERSONAL_FORMS.get(kind, _HARMLESS_FORMS)), random) + random.choice(_ENDINGS)
-    place = carrier.rfind(" ", 0, random.randint(0, max(TRAINING_WINDOW - len(value), 0))) + 1
-    spans = [Span(kind, place + value.index("["), place + value.index("]") - 1)] if kind else []
-    return (carrier[:place] + value.replace("[", "").replace("]", "") + carrier[place:])[:TRAINING_WINDOW], spans
+    form = random.choice(_PERSONAL_FORMS[kind]) if kind else f"[{random.choice(_HARMLESS_FORMS)}]"
+    lead, value, tail = (_filled(part, random) for part in re.split(r"[][]", form + random.choice(_ENDINGS)))
+    place = carrier.rfind(" ", 0, random.randint(0, max(TRAINING_WINDOW - len(lead + value + tail), 0))) + 1
+    # Now and then the window shows the padding that precedes a text.
+    padding = random.randint(0, place) if random.random() < 0.2 else 0
+    before = PADDING * padding + carrier[padding:place] + lead
+    spans = [Span(kind, len(before), len(before + value))] if kind else []
+    return (before + value + tail + carrier[place:])[:TRAINING_WINDOW], spans
 
 
 def labelled_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list[Example]:

@@ -17,17 +17,19 @@ from tillhouse.llm.pii.patterns import KINDS, Span
 from tillhouse.llm.words import code_points
 
 TRAINING_WINDOW = 80
+PADDING = "\n"
 # A window answers for CORE characters, and also reads CONTEXT more on either side.
 CORE, CONTEXT = 320, 24
 WINDOWS_AT_ONCE = 512
 
 # Each ASCII character has its own embedding; all others share one.
 _NON_ASCII = 128
-_PADDING = ord("\n")
 _TAGS = 1 + 2 * len(KINDS)
 # Bounded transitions, and a loss on the emissions alone, let most characters be settled without their neighbours.
 _MAX_TRANSITION = 1.5
-_LEARNING_RATE, _MOMENTUM_DECAY, _VARIANCE_DECAY = 0.04, 0.9, 0.99
+_LEARNING_RATE, _MOMENTUM_DECAY, _VARIANCE_DECAY = 0.03, 0.9, 0.99
+# Every so many steps, windows are joined to the length that tagging uses, over which a cell's state could drift.
+_LONG_STEP_EVERY = 8
 
 Example = tuple[str, Sequence[Span]]
 
@@ -57,9 +59,9 @@ class Tagger:
         if not lengths.any():
             return found
         # Texts are laid out with so much padding between them that no window sees two.
-        counts, padding = -(-lengths // CORE), chr(_PADDING)
-        padded = [padding * CONTEXT + text.ljust(count * CORE, padding) for text, count in zip(texts, counts)]
-        characters = _characters("".join(padded) + padding * CONTEXT)
+        counts = -(-lengths // CORE)
+        padded = [PADDING * CONTEXT + text.ljust(count * CORE, PADDING) for text, count in zip(texts, counts)]
+        characters = _characters("".join(padded) + PADDING * CONTEXT)
         origins = offsets_of(counts * CORE + CONTEXT)[:-1] + CONTEXT
         skipped = places(counts) * CORE
         starts, cores = np.repeat(origins, counts) + skipped, np.repeat(lengths, counts) - skipped
@@ -83,7 +85,7 @@ class Tagger:
 
 def _training_windows(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
     """The characters and the tags of the examples, each of which fills a whole number of windows."""
-    padded = [text + chr(_PADDING) * (-len(text) % TRAINING_WINDOW) for text, _ in examples]
+    padded = [text + PADDING * (-len(text) % TRAINING_WINDOW) for text, _ in examples]
     characters = _characters("".join(padded))
     tags = np.zeros(len(characters), np.uint8)
     for origin, (_, spans) in zip(offsets_of([len(text) for text in padded]), examples):
@@ -103,7 +105,7 @@ def loss_gradients(weights: Weights, characters: np.ndarray, tags: np.ndarray) -
 
 
 def train_tagger(
-    examples: Sequence[Example], steps: int = 600, batch: int = 48, hidden: int = 8, width: int = 7, seed: int = 0
+    examples: Sequence[Example], steps: int = 900, batch: int = 48, hidden: int = 12, width: int = 7, seed: int = 0
 ) -> Tagger:
     """Fit a tagger to texts with labelled spans, by Adam with a falling learning rate."""
     random = np.random.default_rng(seed)
@@ -111,8 +113,9 @@ def train_tagger(
     weights = initial_weights(_NON_ASCII + 1, width, hidden, _TAGS, random)
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
     for step in range(1, steps + 1):
-        chosen = random.integers(len(characters), size=batch)
-        slopes = loss_gradients(weights, characters[chosen].T, tags[chosen].T)
+        joined = 1 if step % _LONG_STEP_EVERY else CORE // TRAINING_WINDOW
+        chosen = random.integers(len(characters), size=(-(-batch // joined), joined))
+        slopes = loss_gradients(weights, *(own[chosen].reshape(len(chosen), -1).T for own in (characters, tags)))
         rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
         rate *= (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM_DECAY**step)
         norm = max(sum(float(np.vdot(slope, slope)) for slope in slopes) ** 0.5, 1e-9)
