@@ -13,7 +13,7 @@ from tests.builders import frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tillhouse.llm import packing
 from tillhouse.llm.arrays import segments
-from tillhouse.llm.packing import Limits, assemble, pack, tokenize
+from tillhouse.llm.packing import Limits, assemble, pack, pack_texts
 from tillhouse.llm.vocabularies import BYTE_BPE_FILE, BytePairs, vocabulary_path
 
 
@@ -55,7 +55,7 @@ def test_cutting_texts_into_words_changes_no_id(vocabulary, encode):
 def test_every_id_lies_in_one_piece_and_little_is_padding(spark, vocabulary, encode, monkeypatch):
     monkeypatch.setattr(packing, "POOL_EXAMPLES", 50)
     rows = list(enumerate([text for _, text in ODD_ROWS] + [prose(seed, 150 + seed) for seed in range(300)]))
-    pieces = pack(tokenize(documents(spark, rows, "ids", "prompt"), vocabulary, 0), min_cut=8).collect()
+    pieces = pack_texts(documents(spark, rows, "ids", "prompt"), vocabulary, 0, min_cut=8).collect()
     rebuilt = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert (piece.start, piece.length) == (len(rebuilt[piece.doc_id]), len(_ids(piece.ids)))
@@ -75,19 +75,19 @@ def test_complementary_examples_share_a_sequence_and_none_is_cut(spark):
 
 def test_repeated_and_unnumbered_rows_are_all_packed_within_the_segment_limit(spark, vocabulary):
     limits = Limits(segments=3)
-    pieces = pack(tokenize(documents(spark, [(None, None), (1, "")] * 6).coalesce(1), vocabulary, 0), limits).collect()
+    pieces = pack_texts(documents(spark, [(None, None), (1, "")] * 6).coalesce(1), vocabulary, 0, limits).collect()
     assert [len(sequence) for sequence in _sequences(pieces, limits)] == [3] * 4
 
 
 def test_an_assembled_sequence_has_the_prompt_the_answer_and_padding(spark, vocabulary, encode):
     examples = frame(spark, "doc_id long, question string, text string", [(1, "Who goes there?", " A friend.")])
-    (sequence,) = assemble(pack(tokenize(examples, vocabulary, 7, prompt="question")), 12, pad_id=9).collect()
+    (sequence,) = assemble(pack_texts(examples, vocabulary, 7, prompt="question"), 12, pad_id=9).collect()
     assert _ids(sequence.ids) == [*encode("Who goes there? A friend."), 7, 9, 9, 9, 9]
     assert sequence.segments == [(0, 8, 4, 1)]
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
-    assert pack(tokenize(documents(spark, []), vocabulary, 0)).collect() == []
+    assert pack_texts(documents(spark, []), vocabulary, 0).collect() == []
 
 
 def test_a_vocabulary_with_another_split_is_refused():

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bytes_of, segments, tally
 from tillhouse.llm.components import component_labels
 from tillhouse.llm.shingles import Rarity, Similarity, bitmap, intersection_size
-from tillhouse.llm.steps import annotate, hashed, stored, summarize, text_digest, whole_row
+from tillhouse.llm.steps import annotate, hashed, map_batches, stored, summarize, text_digest, whole_row
 from tillhouse.llm.tiles import CHUNK_SETS, candidate_pairs
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
@@ -122,7 +122,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
     shingles = sets.select("node", "shingles")
     both = hashed(candidates).join(shingles.toDF("src", "left"), "src").join(shingles.toDF("dst", "right"), "dst")
-    return both.mapInArrow(intersect, "src long, dst long, intersection long, union long")
+    return map_batches(both, intersect, "src long, dst long, intersection long, union long")
 
 
 def _connect(sets: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFrame:

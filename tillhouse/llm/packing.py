@@ -8,7 +8,7 @@ Each task packs its own examples in pools of bounded size, so token ids are neve
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binary_column
-from tillhouse.llm.steps import arrow_schema, record_batch, summarize
+from tillhouse.llm.arrays import segments
+from tillhouse.llm.steps import arrow_schema, map_batches, record_batch, text_slices
 from tillhouse.llm.vocabularies import BytePairs
 from tillhouse.llm.words import as_bytes
 
 POOL_EXAMPLES = 4096
-POOL_TOKENS = 4_000_000
+POOL_TOKENS = 2_000_000
 ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, loss_tokens long"
@@ -130,42 +130,10 @@ def _pack_pools(examples: Iterable[_Piece], limits: Limits, min_cut: int | None)
     yield _pack_pool(waiting, limits, min_cut)
 
 
-def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
-    for batch in batches:
-        rows = zip(batch["doc_id"].to_pylist(), as_bytes(batch["ids"]), batch["prompt_tokens"].to_pylist())
-        yield from (_Piece(doc_id, ids, prompt or 0, 0, len(ids) // ID_BYTES) for doc_id, ids, prompt in rows if ids)
-
-
-def tokenize(docs: DataFrame, vocabulary: BytePairs, end_id: int, prompt: str | None = None) -> DataFrame:
-    """One example per row: `doc_id`, `ids` as little-endian unsigned 32-bit numbers, and `prompt_tokens`.
-
-    The ids are those of the `prompt` column, if one is named, then those of `text`, then `end_id`.
-    The prompt's tokens bear no loss. A null text or prompt is empty.
-    """
-
-    def encode(batch: pa.RecordBatch) -> list:
-        prompts, prompt_offsets = vocabulary.encode_texts(batch["prompt"])
-        ids, offsets = vocabulary.encode_texts(batch["text"])
-        prompt_tokens = np.diff(prompt_offsets)
-        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        ids, offsets = np.insert(ids, np.repeat(offsets[:-1], prompt_tokens), prompts), offsets + prompt_offsets
-        return [batch["doc_id"], binary_column(ids.astype("<u4"), offsets * ID_BYTES), prompt_tokens]
-
-    rows = docs.select("doc_id", "text", (F.col(prompt) if prompt else F.lit("")).alias("prompt"))
-    return summarize(rows, encode, "doc_id long, ids binary, prompt_tokens long")
-
-
-def pack(examples: DataFrame, limits: Limits = Limits(), min_cut: int | None = None) -> DataFrame:
-    """Place the examples that `tokenize` gives, and return one row per piece.
-
-    A piece has its example's `doc_id` and `doc_tokens`; its `start` there; its `length`, `loss_tokens` and
-    `ids`; and its `sequence_id` and gapless `offset` in that sequence. Sequence ids are unique, not dense.
-
-    An example is cut only if it alone exceeds a limit, which suits instruction data. With `min_cut`, one is
-    also cut to fill a gap of at least that many tokens in which nothing fits whole, which leaves almost no
-    padding. Every id lies in exactly one piece. A repeated row is packed each time, a null `doc_id` stays
-    null, an example without ids has no piece, and other columns are ignored.
-    """
+def _packed(
+    rows: DataFrame, examples_of: Callable[[pa.RecordBatch], Iterable[tuple]], limits: Limits, min_cut: int | None
+) -> DataFrame:
+    """Pack the examples, each a document id, its ids and its prompt's length, that `examples_of` makes of the rows."""
     if min(limits) < 1:
         raise ValueError(f"every limit must be positive: {limits}")
     ddl = f"{_PIECES}, ids binary"
@@ -173,22 +141,71 @@ def pack(examples: DataFrame, limits: Limits = Limits(), min_cut: int | None = N
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        for sequences in _pack_pools(_examples(batches), limits, min_cut):
-            rows = []
+        examples = (
+            _Piece(doc_id, ids, prompt_tokens or 0, 0, len(ids) // ID_BYTES)
+            for batch in batches
+            for doc_id, ids, prompt_tokens in examples_of(batch)
+            if ids
+        )
+        for sequences in _pack_pools(examples, limits, min_cut):
+            placed = []
             for sequence in sequences:
                 offset = 0
                 for piece in sequence:
                     length, _, loss_tokens = piece.demand()
                     ids, total = piece.ids[piece.start * ID_BYTES : piece.end * ID_BYTES], len(piece.ids) // ID_BYTES
-                    rows.append((piece.doc_id, piece.start, length, total, sequence_id, offset, loss_tokens, ids))
+                    placed.append((piece.doc_id, piece.start, length, total, sequence_id, offset, loss_tokens, ids))
                     offset += length
                 sequence_id += 1
-            if rows:
-                yield record_batch(list(zip(*rows)), schema)
+            if placed:
+                yield record_batch(list(zip(*placed)), schema)
 
     # In a fixed order, a task that runs again after a lost executor builds the very same sequences.
-    columns = ("doc_id", "prompt_tokens", "ids")
-    return examples.select(*columns).sortWithinPartitions(*columns).mapInArrow(place, ddl)
+    return map_batches(rows.sortWithinPartitions(*rows.columns), place, ddl)
+
+
+def pack(examples: DataFrame, limits: Limits = Limits(), min_cut: int | None = None) -> DataFrame:
+    """Place tokenised examples, and return one row per piece.
+
+    An example has a `doc_id`, its `ids` as little-endian unsigned 32-bit numbers, and the number of `prompt_tokens` at
+    its start, which bear no loss. A piece has its example's `doc_id` and `doc_tokens`; its `start` there; its `length`,
+    `loss_tokens` and `ids`; and its `sequence_id` and gapless `offset`. Sequence ids are unique, not dense.
+
+    An example is cut only if it alone exceeds a limit, which suits instruction data. With `min_cut`, one is
+    also cut to fill a gap of at least that many tokens in which nothing fits whole, which leaves almost no
+    padding. Every id lies in exactly one piece. A repeated row is packed each time, a null `doc_id` stays
+    null, an example without ids has no piece, and other columns are ignored.
+    """
+
+    def examples_of(batch: pa.RecordBatch) -> Iterable[tuple]:
+        return zip(batch["doc_id"].to_pylist(), as_bytes(batch["ids"]), batch["prompt_tokens"].to_pylist())
+
+    return _packed(examples.select("doc_id", "prompt_tokens", "ids"), examples_of, limits, min_cut)
+
+
+def pack_texts(
+    docs: DataFrame,
+    vocabulary: BytePairs,
+    end_id: int,
+    limits: Limits = Limits(),
+    min_cut: int | None = None,
+    prompt: str | None = None,
+) -> DataFrame:
+    """Tokenise each row into an example and `pack` those, in one Python worker per task.
+
+    The ids are those of the `prompt` column, if one is named, then those of `text`, then `end_id`. A null text or
+    prompt is empty.
+    """
+    end = end_id.to_bytes(ID_BYTES, "little")
+
+    def examples_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for part in text_slices([batch]):
+            prompts, texts = (segments(*vocabulary.encode_texts(part[name])) for name in ("prompt", "text"))
+            for doc_id, lead, ids in zip(part["doc_id"].to_pylist(), prompts, texts):
+                yield doc_id, np.concatenate([lead, ids], dtype="<u4").tobytes() + end, len(lead)
+
+    rows = docs.select("doc_id", "text", (F.col(prompt) if prompt else F.lit("")).alias("prompt"))
+    return _packed(rows, examples_of, limits, min_cut)
 
 
 def assemble(pieces: DataFrame, length: int = Limits().tokens, pad_id: int = 0) -> DataFrame:

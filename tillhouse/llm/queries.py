@@ -8,7 +8,7 @@ from tillhouse.llm.fertility import check_fertility
 from tillhouse.llm.jaccard_join import near_duplicate_groups
 from tillhouse.llm.language_id import learn_profiles
 from tillhouse.llm.lm_scoring import fit_language_model, score_texts
-from tillhouse.llm.packing import pack, tokenize
+from tillhouse.llm.packing import pack_texts
 from tillhouse.llm.pii.detection import find_personal_data, fit_tagger
 from tillhouse.llm.quality_classifier import fit_classifier, score_quality
 from tillhouse.llm.substring_dedup import remove_repeats
@@ -53,8 +53,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the documents in training sequences of 1,024 tokens, each with a checksum of its `ids`."""
-    examples = tokenize(docs, BytePairs(vocabulary_path(BYTE_BPE_FILE, tokenizer_dir)), END_OF_DOCUMENT_ID)
-    pieces = pack(examples, min_cut=SHORTEST_FILLER_TOKENS)
+    vocabulary = BytePairs(vocabulary_path(BYTE_BPE_FILE, tokenizer_dir))
+    pieces = pack_texts(docs, vocabulary, END_OF_DOCUMENT_ID, min_cut=SHORTEST_FILLER_TOKENS)
     return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])
 
 

@@ -16,7 +16,10 @@ from tillhouse.sources.scratch import materialize
 
 # A task works on about this much text at a time, plus one whole text, which bounds its memory.
 SLICE_BYTES = 2 << 20
+# Spark's own limit of 64 MB per batch costs every task several times that, half of it outside the JVM's heap.
+BATCH_BYTES = 8 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -61,6 +64,21 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
+def map_batches(
+    frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for wide rows. It sets the session's batch limit, if that is unset, since the result is lazy."""
+    if frame.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        frame.sparkSession.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        # The worker lives on for other tasks, whose needs would otherwise add to what Arrow's pool has kept.
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(run, schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into non-empty slices with about `max_bytes` of `text`."""
     for batch in batches:
@@ -87,7 +105,7 @@ def annotate(
             measured = record_batch(measure(batch["text"]), added_in_arrow)
             yield pa.record_batch({name: (measured if name in added.names else batch)[name] for name in schema.names})
 
-    return docs.mapInArrow(run, schema)
+    return map_batches(docs, run, schema)
 
 
 def summarize(
@@ -100,4 +118,4 @@ def summarize(
         for batch in text_slices(batches, max_bytes):
             yield record_batch(summary(batch), schema)
 
-    return docs.mapInArrow(run, ddl)
+    return map_batches(docs, run, ddl)

@@ -7,25 +7,28 @@ import json
 import os
 import re
 from abc import ABC, abstractmethod
-from array import array
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import binary_column, bytes_of
-from tillhouse.llm.words import Words, as_bytes
+from tillhouse.llm.words import Words, as_strings
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 800_000
 
 # Beyond the Latin blocks, two regex engines may disagree about what a letter is.
 _BEYOND_LATIN = r"[^\x00-\u024f]"
+# Only a run of white space needs the split pattern's look-ahead, which slows down every match.
+_WHITE_SPACE_RUN = r"\s\s"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -39,23 +42,30 @@ class Vocabulary(ABC):
     def __init__(self, path: str | Path):
         self._file = Path(path).read_bytes()
         self._encode = None
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     @abstractmethod
     def _load_encoder(self) -> Callable[[str], list[int]]:
         """A function that encodes one word."""
 
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Encode those words that are not known yet, and give the place of each among the known ones."""
+        self._encode = self._encode or self._load_encoder()
+        words, ids = self._known_words[:REMEMBERED_WORDS], self._known_ids[:REMEMBERED_WORDS]
+        places = np.full(len(distinct) + 1, -1)
+        places[pc.index_in(words, distinct).fill_null(-1).to_numpy()] = np.arange(len(words))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(words) + np.arange(len(new))
+        encoded = pa.array(map(self._encode, as_strings(distinct.take(new))), pa.list_(pa.uint32()))
+        packed = binary_column(encoded.values.to_numpy(), encoded.offsets.to_numpy() * 4)
+        self._known_words = pa.concat_arrays([words, distinct.take(new)])
+        self._known_ids = pa.concat_arrays([ids, packed])
+        return places[:-1]
+
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, each encoded on its own, and each text's offset among them."""
-        encode = self._encode = self._encode or self._load_encoder()
-        known, distinct = self._remembered, as_bytes(words.dictionary)
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        packed = [
-            known.get(word) or known.setdefault(word, array("I", encode(word.decode(errors="replace"))).tobytes())
-            for word in distinct
-        ]
-        data, word_offsets = bytes_of(pa.array(packed, pa.large_binary()).take(words.codes))
+        places = self._learn(words.dictionary.cast(pa.binary()))
+        data, word_offsets = bytes_of(self._known_ids.take(places).take(words.codes))
         return data.view(np.uint32), word_offsets[words.offsets] // 4
 
 
@@ -92,29 +102,30 @@ class BytePairs(Vocabulary):
             raise ValueError(f"{path} is not a byte-level BPE vocabulary with the standard split")
 
     def _load_encoder(self) -> Callable[[str], list[int]]:
-        """Plain Latin words go to `tiktoken`, which applies the same merges five times as fast."""
-        tokenizer = Tokenizer.from_buffer(self._file)
-        to_bytes = _byte_of_symbol()
-        tokens = tokenizer.get_vocab(with_added_tokens=False)
+        """Plain Latin words go to `tiktoken`, which applies the same merges five times as fast in less memory."""
+        file, setup, to_bytes = self._file, json.loads(self._file), _byte_of_symbol()
+        tokenizer, tokens = cache(lambda: Tokenizer.from_buffer(file)), setup["model"]["vocab"]
         fast = tiktoken.Encoding(
             "byte pairs",
-            pat_str=r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""",
+            pat_str=r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+""",
             mergeable_ranks={token.translate(to_bytes).encode("latin-1"): rank for token, rank in tokens.items()},
             special_tokens={},
         ).encode_ordinary
-        specials = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-        is_unusual = re.compile("|".join([_BEYOND_LATIN, *specials])).search
-        return lambda word: tokenizer.encode(word, add_special_tokens=False).ids if is_unusual(word) else fast(word)
+        specials = (re.escape(token["content"]) for token in setup["added_tokens"])
+        is_unusual = re.compile("|".join([_BEYOND_LATIN, _WHITE_SPACE_RUN, *specials])).search
+        return lambda word: tokenizer().encode(word, add_special_tokens=False).ids if is_unusual(word) else fast(word)
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids that the tokenizer gives for the whole texts, and each text's offset among them.
 
-        No token spans the point where white space follows a visible character, so texts are cut there.
+        No token spans the point where white space follows a visible character, or where a full stop or a comma
+        follows a letter, so texts are cut there.
         """
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         before, after = data[:-1], data[1:]
         is_cut[1:-1] = (before > ord(" ")) & (before <= ord("~")) & ((after == ord(" ")) | (after == ord("\n")))
+        is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_column(data, cuts).dictionary_encode()
