@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import segment_sums, segments, tally
-from tillhouse.llm.steps import annotate, row_and, stored
+from tillhouse.llm.steps import annotate, row_and, row_without_text, stored
 from tillhouse.llm.vocabularies import BytePairs, SentencePieces
 from tillhouse.llm.words import Words, as_bytes, split_words
 from tillhouse.operators.joins import KeySample, lookup
@@ -155,8 +155,7 @@ def check_fertility(docs: DataFrame, byte_pairs: BytePairs, pieces: SentencePiec
     bands to the script, and a text of a rare script gets wide fixed ones. Repeated rows each count.
     """
     ddl = ", ".join([*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in _BANDS), "script string"])
-    row = F.struct("*").withField("text", F.lit(0)).alias("row")
-    rows = docs.select(row, "text", language.cast("string").alias("language"))
+    rows = docs.select(row_without_text(), "text", language.cast("string").alias("language"))
     measured = annotate(rows, _Meter(byte_pairs, pieces, pieces.byte_fallbacks()), ddl, keep_text=False)
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     working_columns = {

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import list_column, offsets_of, segment_sums, tally
-from tillhouse.llm.steps import annotate, row_and, stored, summarize
+from tillhouse.llm.steps import annotate, row_and, row_without_text, stored, summarize
 from tillhouse.llm.suffix_tree import END, RARE, SuffixTree
 from tillhouse.llm.words import split_words
 from tillhouse.operators.joins import lookup
@@ -93,7 +93,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that by the tree. A null text is empty: just an end. Each row is scored by itself, whatever its id. A model that
     has learnt nothing scores 0.
     """
-    rows = docs.select(F.struct("*").withField("text", F.lit(0)).alias("row"), "text")
+    rows = docs.select(row_without_text(), "text")
     rows = annotate(rows, partial(_score_frequent, model.tree), _PARTIAL, keep_text=False)
     rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()))
 

@@ -44,6 +44,11 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_without_text() -> Column:
+    """A `whole_row` that is cheap to store. Its `text` is blanked, not dropped, as it may be the only column."""
+    return F.struct("*").withField("text", F.lit(0)).alias("row")
+
+
 def row_and(frame: DataFrame, *names: str) -> DataFrame:
     """Unpack `whole_row`, followed by the named columns, which replace the row's columns of the same name."""
     own = [name for name in frame.schema["row"].dataType.names if name.lower() not in names]

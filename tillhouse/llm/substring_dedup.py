@@ -33,6 +33,7 @@ from tillhouse.sources.scratch import release
 BLOCK_BYTES = 4 << 20
 # The text, in bytes, whose fragments one task sorts.
 SHARD_BYTES = 16 << 20
+SHARDS_OF_A_SMALL_CORPUS = 8
 # The windows of a key with more fragments than this are dealt out one by one.
 HOT_FRAGMENTS = 8192
 
@@ -181,7 +182,8 @@ def _repeats_of_first_copies(texts: DataFrame, length: int, hot_fragments: int)
     blocks = summarize(distinct, _pack_block, layout, BLOCK_BYTES)
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
     total_bytes = blocks.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0
-    shards = max(math.ceil(total_bytes / SHARD_BYTES), min(shuffle_partitions(texts.sparkSession), 8))
+    fewest_shards = min(shuffle_partitions(texts.sparkSession), SHARDS_OF_A_SMALL_CORPUS)
+    shards = max(math.ceil(total_bytes / SHARD_BYTES), fewest_shards)
 
     def by_block(frame: DataFrame):
         return frame.repartition(shards, "block").groupBy("block")
