@@ -81,6 +81,12 @@ def test_a_batch_done_twice_is_added_to_revenue_once(lake, feed, crash_after_wri
     assert_same_rows(orders.segment_revenue(lake).collect(), expected)
 
 
+def test_running_revenue_keeps_an_amount_too_large_to_add_exactly(lake, feed):
+    feed("segment_revenue", orders_data=[order(final_amount=1e25)])
+    feed("segment_revenue", orders_data=[order(final_amount=1e19)])
+    assert_same_rows(orders.segment_revenue(lake).collect(), [("2025-03", "Electronics", "Non-Prime", 2, 1.000001e25)])
+
+
 def test_a_row_that_is_a_year_late_still_updates_its_four_windows(lake, feed):
     six = datetime(2025, 3, 10, 6)
     feed("order_rate_windows", source_orders=[source_order(created_at=at) for at in (six, datetime(2026, 3, 10), None)])

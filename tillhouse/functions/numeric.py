@@ -51,9 +51,14 @@ def sum_hundredths(amount: Column) -> Column:
     return exact_sum(hundredths(amount))
 
 
+def sum_outsize(amount: Column) -> Column:
+    """Aggregate: the sum, as a double, of the amounts that `sum_hundredths` leaves out; 0 if there are none."""
+    return F.zeroifnull(F.sum(outsize(amount)))
+
+
 def money_sum(amount: Column) -> Column:
     """Aggregate: the exact sum of amounts as a double. Skips null and NaN; 0 if nothing is left."""
-    return from_hundredths(sum_hundredths(amount)) + F.zeroifnull(F.sum(outsize(amount)))
+    return from_hundredths(sum_hundredths(amount)) + sum_outsize(amount)
 
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:

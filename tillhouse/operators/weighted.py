@@ -62,9 +62,14 @@ def sum_whole(value: Column) -> Column:
     return exact_sum(value.cast(WHOLE_NUMBER) * F.col(COPIES))
 
 
+def sum_doubles(value: Column) -> Column:
+    """Aggregate: the plain sum of values that are too large to add exactly; 0 if there are none."""
+    return F.zeroifnull(F.sum(value * F.col(COPIES)))
+
+
 def sum_amounts(amount: Column) -> Column:
     """Aggregate: the exact sum of two-place amounts; 0 if there are none."""
-    return from_hundredths(sum_whole(hundredths(amount))) + F.zeroifnull(F.sum(outsize(amount) * F.col(COPIES)))
+    return from_hundredths(sum_whole(hundredths(amount))) + sum_doubles(outsize(amount))
 
 
 def mean(value: Column) -> Column:

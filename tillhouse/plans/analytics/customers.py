@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_start, months_apart
-from tillhouse.functions.numeric import from_hundredths, percent, sum_hundredths
+from tillhouse.functions.numeric import from_hundredths, percent, sum_hundredths, sum_outsize
 from tillhouse.functions.text import digits_of, loose_form
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup
@@ -20,16 +20,17 @@ PHONE_DIGITS = 10
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month of first purchase, how many of its customers buy in each later month, and for how much."""
+    amount, revenue = F.col("final_amount"), from_hundredths(F.sum("exact")) + F.sum("outsize")
     active_months = (
         read_delivered_orders(spark, data_dir)
         .dropna(subset=["customer_id", "order_date"])
         .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
-        .agg(sum_hundredths(F.col("final_amount")).alias("revenue"))
+        .agg(sum_hundredths(amount).alias("exact"), sum_outsize(amount).alias("outsize"))
     )
     cohorts = (
         active_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", months_apart(F.col("month"), F.col("cohort")).alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), from_hundredths(F.sum("revenue")).alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), revenue.alias("revenue"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort")))
     )
     return cohorts.select(
@@ -51,7 +52,7 @@ def customer_value_ranking(spark: SparkSession, data_dir: str, as_of: date = PER
         .agg(
             F.count("*").alias("order_rows"),
             F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
-            sum_hundredths(F.col("final_amount")).alias("revenue"),
+            (sum_hundredths(F.col("final_amount")) + 100 * sum_outsize(F.col("final_amount"))).alias("revenue"),
         )
     )
     return rank_descending(customers, "revenue").select(

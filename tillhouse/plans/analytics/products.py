@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_start
-from tillhouse.functions.numeric import WHOLE_NUMBER, from_hundredths, percent, sum_hundredths
+from tillhouse.functions.numeric import WHOLE_NUMBER, money_sum, percent
 from tillhouse.functions.retail import CANCELLED, LOW_SCORE, RETURNED, has_status, has_valid_score
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import KeySample, lookup
@@ -31,7 +31,7 @@ def top_products_by_region(spark: SparkSession, data_dir: str, ranks: int = 3) -
         .dropna(subset=["customer_region", "order_date", "product_id"])
         .withColumn("month", month_start(F.col("order_date")))
     )
-    revenue = sum_hundredths(F.col("final_amount"))
+    revenue = money_sum(F.col("final_amount"))
     rank = F.dense_rank().over(Window.partitionBy(cell).orderBy(F.desc("revenue")))
     leaders = (
         sales.groupBy(*cell, "product_id")
@@ -43,7 +43,7 @@ def top_products_by_region(spark: SparkSession, data_dir: str, ranks: int = 3) -
         "customer_region",
         month_label(F.col("month")).alias("month"),
         "product_id",
-        from_hundredths(F.col("revenue")).alias("revenue"),
+        "revenue",
         "revenue_rank",
         percent(F.col("revenue"), F.col("cell_revenue")).alias("revenue_share_pct"),
     )

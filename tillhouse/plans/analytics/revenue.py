@@ -1,13 +1,23 @@
 """Revenue from more angles than gold has: profit, subtotals and growth."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions import retail
 from tillhouse.functions.dates import month_label, month_start
-from tillhouse.functions.numeric import from_hundredths, hundredths, percent, rounded_percent, sum_hundredths
+from tillhouse.functions.numeric import (
+    from_hundredths,
+    hundredths,
+    nan_to_null,
+    outsize,
+    percent,
+    round2,
+    rounded_percent,
+    sum_hundredths,
+    sum_outsize,
+)
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.weighted import count_rows, sum_whole
+from tillhouse.operators.weighted import count_rows, sum_doubles, sum_whole
 from tillhouse.plans.marts.facts import order_facts, segmented_order_facts
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_delivered_orders
@@ -18,10 +28,15 @@ CUBE_DIMENSIONS = ("customer_region", "product_category", "age_group", "segment"
 def category_profit_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost and gross profit per category and quarter, over the orders whose cost is known."""
     sales = order_facts(spark, data_dir, product_columns=["cost_price_per_unit"])
-    amount = hundredths(F.col("final_amount"))
-    order_cost = hundredths(F.col("cost_price_per_unit")) * F.col("order_qty")
-    is_costed = amount.isNotNull() & order_cost.isNotNull()
-    revenue, cost = sum_whole(F.when(is_costed, amount)), sum_whole(F.when(is_costed, order_cost))
+    amount, unit_cost = (nan_to_null(F.col(name)) for name in ("final_amount", "cost_price_per_unit"))
+    is_costed = amount.isNotNull() & unit_cost.isNotNull() & F.isnotnull("order_qty")
+    outsize_cost = outsize(unit_cost * F.col("order_qty"))
+    revenue = sum_whole(F.when(is_costed, hundredths(amount)))
+    cost = sum_whole(F.when(is_costed & outsize_cost.isNull(), hundredths(unit_cost) * F.col("order_qty")))
+    more_revenue, more_cost = (sum_doubles(F.when(is_costed, rest)) for rest in (outsize(amount), outsize_cost))
+    all_revenue = from_hundredths(revenue) + more_revenue
+    profit = from_hundredths(revenue - cost) + (more_revenue - more_cost)
+    exact_pct = F.when((more_revenue == 0) & (more_cost == 0), rounded_percent(revenue - cost, revenue))
     year, quarter = F.year("order_date").alias("order_year"), F.quarter("order_date").alias("order_quarter")
     return (
         sales.dropna(subset=["order_date", "product_category"])
@@ -29,10 +44,10 @@ def category_profit_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             count_rows(is_costed).alias("costed_rows"),
             count_rows(~is_costed).alias("uncosted_rows"),
-            from_hundredths(revenue).alias("revenue"),
-            from_hundredths(cost).alias("cost"),
-            from_hundredths(revenue - cost).alias("gross_profit"),
-            rounded_percent(revenue - cost, revenue).alias("profit_pct"),
+            all_revenue.alias("revenue"),
+            (from_hundredths(cost) + more_cost).alias("cost"),
+            profit.alias("gross_profit"),
+            exact_pct.otherwise(round2(percent(profit, all_revenue))).alias("profit_pct"),
         )
     )
 
@@ -59,10 +74,12 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_customer = materialize(
         sales.groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
-            count_rows().alias("order_rows"), sum_whole(hundredths(F.col("final_amount"))).alias("revenue")
+            count_rows().alias("order_rows"),
+            sum_whole(hundredths(F.col("final_amount"))).alias("revenue"),
+            sum_doubles(outsize(F.col("final_amount"))).alias("outsize"),
         )
     )
-    sums = [F.sum(name).alias(name) for name in ("order_rows", "revenue")]
+    sums = [F.sum(name).alias(name) for name in ("order_rows", "revenue", "outsize")]
     cell_totals = per_customer.groupBy(*CUBE_DIMENSIONS).agg(*sums)
     cell_sets = (
         per_customer.where(F.isnotnull("customer_id"))
@@ -79,15 +96,16 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("order_rows").alias("order_rows"),
             F.zeroifnull(F.sum("customers")).alias("unique_customers"),
-            from_hundredths(F.sum("revenue")).alias("revenue"),
+            (from_hundredths(F.sum("revenue")) + F.sum("outsize")).alias("revenue"),
         )
     )
 
 
 def _gap_free_months(monthly: DataFrame) -> DataFrame:
     """Give every category a row for each month from the earliest to the latest of any category."""
+    sums, found = ("exact", "outsize"), F.try_element_at("by_month", "month")
     series = monthly.groupBy("product_category").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "revenue"))).alias("by_month"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct(*sums)))).alias("by_month"),
         F.min("month").alias("first"),
         F.max("month").alias("last"),
     )
@@ -98,7 +116,7 @@ def _gap_free_months(monthly: DataFrame) -> DataFrame:
     return (
         series.withColumn("months", months)
         .withColumn("month", F.explode("months"))
-        .select("product_category", "month", F.zeroifnull(F.try_element_at("by_month", "month")).alias("revenue"))
+        .select("product_category", "month", *(F.zeroifnull(found[name]).alias(name) for name in sums))
     )
 
 
@@ -108,21 +126,24 @@ def category_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         read_delivered_orders(spark, data_dir)
         .dropna(subset=["product_category", "order_date"])
         .groupBy("product_category", month_start(F.col("order_date")).alias("month"))
-        .agg(sum_hundredths(F.col("final_amount")).alias("revenue"))
+        .agg(sum_hundredths(F.col("final_amount")).alias("exact"), sum_outsize(F.col("final_amount")).alias("outsize"))
     )
     in_time = Window.partitionBy("product_category").orderBy("month")
     in_year = Window.partitionBy("product_category", F.year("month")).orderBy("month")
 
     def growth(months_back: int) -> Column:
-        earlier = F.lag("revenue", months_back).over(in_time)
-        return percent(F.col("revenue") - earlier, earlier)
+        exact, rest = (F.lag(name, months_back).over(in_time) for name in ("exact", "outsize"))
+        return percent(F.col("exact") - exact + 100 * (F.col("outsize") - rest), exact + 100 * rest)
+
+    def total(months: WindowSpec) -> Column:
+        return from_hundredths(F.sum("exact").over(months)) + F.sum("outsize").over(months)
 
     return _gap_free_months(monthly).select(
         "product_category",
         month_label(F.col("month")).alias("month"),
-        from_hundredths(F.col("revenue")).alias("revenue"),
+        (from_hundredths(F.col("exact")) + F.col("outsize")).alias("revenue"),
         growth(1).alias("month_growth_pct"),
         growth(12).alias("year_growth_pct"),
-        from_hundredths(F.sum("revenue").over(in_time.rowsBetween(-2, 0))).alias("trailing_3m_revenue"),
-        from_hundredths(F.sum("revenue").over(in_year)).alias("year_to_date_revenue"),
+        total(in_time.rowsBetween(-2, 0)).alias("trailing_3m_revenue"),
+        total(in_year).alias("year_to_date_revenue"),
     )

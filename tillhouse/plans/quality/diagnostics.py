@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_or_unknown, month_start
-from tillhouse.functions.numeric import from_hundredths, hundredths, sum_hundredths
+from tillhouse.functions.numeric import from_hundredths, hundredths, money_sum, outsize, sum_hundredths
 from tillhouse.functions.retail import DELIVERED, has_status
 from tillhouse.functions.text import digits_of, loose_form, names_where
 from tillhouse.operators.frames import has_several_values, union_all
 from tillhouse.operators.joins import KeySample, lookup
 from tillhouse.operators.quality import orphan_keys, per_check, repeated_keys, score_measures, with_verdicts
 from tillhouse.operators.sizing import measured
-from tillhouse.operators.weighted import sum_whole, weighted_join
+from tillhouse.operators.weighted import COPIES, sum_amounts, sum_whole, weighted_join
 from tillhouse.plans.quality.validation import check_feed, read_with_parents
 from tillhouse.schema.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from tillhouse.schema.rules import ForeignKey
@@ -129,12 +129,12 @@ def revenue_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     for master in (PRODUCTS, CUSTOMERS):
         sales = weighted_join(sales, tables[master.name], master.key, sample=sample)
     amount = F.col("final_amount")
-    bronze, silver = sum_hundredths(amount), sum_whole(hundredths(amount))
-    quarantined = sum_hundredths(F.when(checked.is_bad, amount))
+    fanout = from_hundredths(sum_whole(hundredths(amount)) - sum_hundredths(amount))
+    outsize_fanout = F.zeroifnull(F.sum(outsize(amount) * F.nullifzero(F.col(COPIES) - 1)))
     return sales.groupBy("product_category").agg(
-        from_hundredths(bronze).alias("bronze_revenue"),
-        from_hundredths(quarantined).alias("quarantined_revenue"),
-        from_hundredths(bronze - quarantined).alias("clean_revenue"),
-        from_hundredths(silver).alias("silver_revenue"),
-        from_hundredths(silver - bronze).alias("fanout_revenue"),
+        money_sum(amount).alias("bronze_revenue"),
+        money_sum(F.when(checked.is_bad, amount)).alias("quarantined_revenue"),
+        money_sum(F.when(checked.is_bad, None).otherwise(amount)).alias("clean_revenue"),
+        sum_amounts(amount).alias("silver_revenue"),
+        (fanout + outsize_fanout).alias("fanout_revenue"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import retail
 from tillhouse.functions.dates import month_label, month_start
-from tillhouse.functions.numeric import exact_sum, from_hundredths, hundredths
+from tillhouse.functions.numeric import exact_sum, from_hundredths, hundredths, outsize
 from tillhouse.operators.quality import check_rows
 from tillhouse.plans.orders.membership import membership_calendar, with_membership
 from tillhouse.schema.feeds import CUSTOMERS, ORDERS, PRODUCTS
@@ -19,7 +19,8 @@ from tillhouse.streaming.runtime import start_stream
 
 _SEGMENT_KEYS = ("month", "product_category", "segment")
 _SEGMENT_TOTALS = """
-    month date, product_category string, segment string, order_rows bigint, revenue_hundredths decimal(38,0)
+    month date, product_category string, segment string,
+    order_rows bigint, revenue_hundredths decimal(38,0), outsize_revenue double
 """
 _WINDOW_FIGURES = """
     window_start timestamp_ntz, window_end timestamp_ntz,
@@ -93,12 +94,14 @@ def start_segment_revenue(
             retail.segment(F.col("is_prime_active")).alias("segment"),
             F.lit(1).alias("order_rows"),
             hundredths(F.col("final_amount")).alias("revenue_hundredths"),
+            outsize(F.col("final_amount")).alias("outsize_revenue"),
             F.lit(True).alias("is_changed"),
         )
         so_far = table.read(before=number).withColumn("is_changed", F.lit(False))
         totals = additions.unionByName(so_far).groupBy(*_SEGMENT_KEYS).agg(
             F.sum("order_rows").alias("order_rows"),
             exact_sum(F.col("revenue_hundredths")).alias("revenue_hundredths"),
+            F.sum("outsize_revenue").alias("outsize_revenue"),
             F.bool_or("is_changed").alias("is_changed"),
         )
         table.upsert(totals.where("is_changed").drop("is_changed"), number)
@@ -118,7 +121,7 @@ def segment_revenue(lake: Lake) -> DataFrame:
             "product_category",
             "segment",
             "order_rows",
-            from_hundredths(F.col("revenue_hundredths")).alias("revenue"),
+            (from_hundredths(F.col("revenue_hundredths")) + F.zeroifnull("outsize_revenue")).alias("revenue"),
         )
     )
 
