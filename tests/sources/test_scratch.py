@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tillhouse.sources.filesystem import create_temporary_folder, exists
-from tillhouse.sources.scratch import materialize, release, shared_folder
+from tillhouse.sources.scratch import materialize, release, scratch_scope, shared_folder
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
@@ -27,3 +27,13 @@ def test_releasing_frees_a_scratch_table_and_nothing_else(spark, tmp_path):
     own, scratch = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(5))
     release(own, scratch, scratch)
     assert own.count() == 5 and not any(exists(spark, file) for file in scratch.inputFiles())
+
+
+def test_a_kept_table_lasts_until_the_enclosing_scope_ends(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            step = materialize(spark.range(3))
+            result = keep(materialize(step))
+            files = step.inputFiles()[0], result.inputFiles()[0]
+        assert [exists(spark, file) for file in files] == [False, True]
+    assert not exists(spark, files[1])

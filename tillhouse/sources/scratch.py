@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -60,11 +60,21 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release, when the block ends, every table that was materialized in it."""
-    token = _SCOPE.set([])
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release, when the block ends, every table that was materialized in it.
+
+    It yields a function that keeps such a table, by handing it on to the enclosing scope.
+    """
+    enclosing, own = _SCOPE.get([]), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        own.remove(table)
+        enclosing.append(table)
+        return table
+
+    token = _SCOPE.set(own)
     try:
-        yield
+        yield keep
     finally:
-        release(*_SCOPE.get())
+        release(*own)
         _SCOPE.reset(token)
