@@ -15,7 +15,7 @@ from tillhouse.llm.queries import MIN_PARALLEL_BYTES, pack_documents
 from tillhouse.llm.steps import stored
 from tillhouse.llm.tables import read_benchmark, read_documents, read_labels, site_of_document
 from tillhouse.operators.sizing import spread
-from tillhouse.sources.scratch import release
+from tillhouse.sources.scratch import release, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet, and read by the next stage."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet, and read by the next stage. The scratch tables that led to it are freed.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        earlier, docs = docs, stored(stage(spark, spread(docs, MIN_PARALLEL_BYTES), sf_dir))
+        with scratch_scope() as keep:
+            earlier, docs = docs, keep(stored(stage(spark, spread(docs, MIN_PARALLEL_BYTES), sf_dir)))
         release(earlier)
     return docs

@@ -1,9 +1,12 @@
 """The documents here, with their junk and personal data, are made up for the tests."""
 
+from pathlib import Path
+
 import corpus_pipeline
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, edited, prose
+from tillhouse.sources.scratch import shared_folder
 
 ITEM = prose(1, 30, "south")
 CLEAN = [(seed, prose(seed, 100 + 5 * seed)) for seed in range(40)]
@@ -35,7 +38,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, monkeyp
         return stored
 
     monkeypatch.setattr(corpus_pipeline, "stored", recording)
+    scratch_before = set(Path(shared_folder(spark)).iterdir())
     pieces = corpus_pipeline.run(spark, folder).collect()
+    assert len(set(Path(shared_folder(spark)).iterdir()) - scratch_before) == 1
     redacted = (None, personal[1].replace("ada@post.example", "<EMAIL>"))
     for output, others in zip(outputs, ([*copies, leak, personal], [leak, personal], [personal], [redacted])):
         assert_same_rows(output, [(*row, None, "site", len(row[1]), "theirs") for row in CLEAN + others])

@@ -19,6 +19,7 @@ from tillhouse.llm.steps import annotate, row_and, row_without_text, stored, sum
 from tillhouse.llm.suffix_tree import END, RARE, SuffixTree
 from tillhouse.llm.words import split_words
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import scratch_scope
 
 # Counting takes larger slices than other work, since each sends its distinct n-grams to the shuffle.
 COUNTING_BYTES = 8 << 20
@@ -68,8 +69,9 @@ def fit_language_model(docs: DataFrame, depth: int = 3, min_share: float = 2e-6,
     frequent = vocabulary.where(is_frequent & ~is_end).toArrow().sort_by("word")
     tree = SuffixTree.root(frequent["word"].combine_chunks(), frequent["n"].to_numpy(), texts, tokens, distinct)
     for _ in range(depth):
-        grams = stored(_totals(docs, partial(_count_candidates, tree), "key long").where(is_frequent))
-        if not (grams := grams.toArrow().sort_by("key")).num_rows:
+        with scratch_scope():
+            grams = stored(_totals(docs, partial(_count_candidates, tree), "key long").where(is_frequent)).toArrow()
+        if not (grams := grams.sort_by("key")).num_rows:
             break
         tree = tree.grown(grams["key"].to_numpy(), grams["n"].to_numpy())
     return LanguageModel(tree, vocabulary, tokens, distinct)
