@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
-from tests.builders import customer, order, product
+from tests.builders import customer, order, product, source_order
 from tests.comparison import assert_same_rows
 from tillhouse.plans.analytics.customers import customer_cohort_retention, customer_value_ranking
 from tillhouse.plans.analytics.products import top_products_by_region
 from tillhouse.plans.analytics.revenue import category_profit_by_quarter, category_revenue_growth, revenue_cube
+from tillhouse.plans.ingest.extracts import source_lake_reconciliation
 from tillhouse.plans.quality.diagnostics import revenue_layer_reconciliation
 
 EXACT, OUTSIZE, BOTH = 5e19, 2e20, 2.5e20
@@ -45,3 +46,8 @@ def test_the_grand_total_counts_an_outsize_amount(spark, shop):
 def test_an_outsize_orphan_is_quarantined_and_multiplied_like_any_other(spark, shop, data_folder):
     layers = revenue_layer_reconciliation(spark, data_folder(products_data=[product()])).collect()
     assert_same_rows(layers, [("Electronics", BOTH, OUTSIZE, EXACT, 2 * BOTH, BOTH)])
+
+
+def test_an_outsize_amount_differs_from_a_missing_one(spark, data_folder):
+    data = data_folder(orders_data=[order(final_amount=OUTSIZE)], source_orders=[source_order(final_amount=None)])
+    assert source_lake_reconciliation(spark, data).collect() == [("ORD-00001", "differs", 1, "final_amount")]
