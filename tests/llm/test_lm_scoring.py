@@ -4,11 +4,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.brute_force import words_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tillhouse.llm.lm_scoring import fit_language_model, score_texts
-from tillhouse.llm.suffix_tree import END, FIRST_WORD, RARE
+from tillhouse.llm.suffix_tree import END, RARE
 
 
 def _phrases(seed: int) -> str:
@@ -21,8 +22,23 @@ def model(spark):
     return fit_language_model(documents(spark, [(seed, _phrases(seed)) for seed in range(200)]))
 
 
-def _next_symbols(tree, history: list[int]) -> np.ndarray:
-    return np.array([tree.probabilities(np.array([END, *history, symbol]))[-1] for symbol in range(tree.size)])
+def _listed(model) -> dict:
+    """The tree's rows by their n-grams, in which the empty word is the end and a question mark any rare word."""
+    names = {row.symbol: row.word for row in model.vocabulary.collect()} | {END: "", RARE: "?"}
+    listed, grams, size = {}, {0: ()}, model.tree.size
+    for rows in (level.collect() for level in model.tree.levels):
+        grams = {row.number: (*grams[row.key // size], names[row.key % size]) for row in rows}
+        listed |= {grams[row.number]: row for row in rows}
+    return listed
+
+
+def _probability(tree: dict, history, word: str) -> float:
+    context = ("", *history)[-3:]
+    found = tree[word,].probability
+    for suffix in (context[-length:] for length in range(1, len(context) + 1)):
+        if suffix in tree and tree[suffix].backoff is not None:
+            found = tree[*suffix, word].probability if (*suffix, word) in tree else found * tree[suffix].backoff
+    return found
 
 
 def test_word_counts_match_brute_force(spark):
@@ -39,21 +55,44 @@ def test_word_counts_match_brute_force(spark):
 
 
 def test_every_state_has_a_proper_distribution(model):
-    random = Random(0)
-    symbols = {word: FIRST_WORD + place for place, word in enumerate(model.tree.words.to_pylist())}
-    seen = [[symbols[word] for word in _phrases(seed).split()[:seed]] for seed in range(12)]
-    for history in seen + [random.choices(range(RARE, model.tree.size), k=4) for _ in range(12)]:
-        probabilities = _next_symbols(model.tree, history)
+    random, tree = Random(0), _listed(model)
+    symbols = sorted(gram[0] for gram in tree if len(gram) == 1)
+    seen = [_phrases(seed).split()[:seed] for seed in range(12)]
+    for history in seen + [random.choices(symbols[1:], k=4) for _ in range(12)]:
+        probabilities = np.array([_probability(tree, history, symbol) for symbol in symbols])
         assert probabilities.sum() == pytest.approx(1) and probabilities.min() > 0
 
 
 def test_only_contexts_that_tell_more_than_their_suffix_are_retained(model):
-    tree, names = model.tree, ["", "?", *model.tree.words.to_pylist()]
-    pairs = tree.levels[1].keys[tree.levels[2].retained]
-    assert [(names[key // tree.size], names[key % tree.size]) for key in pairs] == [("a", "x"), ("c", "x")]
-    assert not tree.levels[3].retained.any()
-    assert _next_symbols(tree, [names.index(word) for word in "fax"])[names.index("b")] > 0.99
-    assert _next_symbols(tree, [names.index(word) for word in "afx"])[names.index("b")] == pytest.approx(0.5, abs=0.05)
+    tree = _listed(model)
+    retained = sorted(gram for gram, row in tree.items() if row.backoff is not None)
+    assert [gram for gram in retained if len(gram) == 2] == [("a", "x"), ("c", "x")]
+    assert len(model.tree.levels) == 4 and not any(len(gram) == 3 for gram in retained)
+    assert _probability(tree, "fax", "b") > 0.99
+    assert _probability(tree, "afx", "b") == pytest.approx(0.5, abs=0.05)
+
+
+def test_a_phrase_seen_eight_times_is_learnt_among_millions_of_tokens(spark):
+    filler = spark.range(42).select(F.repeat(F.lit("a "), 100_000).alias("text"))
+    phrases = documents(spark, [(1, "open sesame")] * 8 + [(2, "hocus pocus")] * 7)
+    model = fit_language_model(filler.union(phrases.select("text")))
+    scored = score_texts(documents(spark, enumerate(["open sesame", "sesame open"])), model)
+    natural, turned = scored.orderBy("doc_id").collect()
+    assert natural.train_tokens > 4_200_000 and natural.score > turned.score + 5
+    assert ("hocus",) not in _listed(model)
+
+
+def test_scores_follow_the_longest_retained_suffix_across_shards(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr("tillhouse.llm.key_shards.KEYS_PER_SHARD", 3000)
+    texts = [f"{_phrases(seed)} {('p y z q', 'r y z s')[seed % 2]}" for seed in range(200)]
+    model = fit_language_model(documents(spark, enumerate(texts)))
+    tree, texts = _listed(model), [*texts[:20], None, "p y z s unseen a x d", "x x"]
+    assert tree["p", "y", "z"].backoff is not None
+    scored = score_texts(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    for row, text in zip(scored, texts, strict=True):
+        words = [word if (word,) in tree else "?" for word in [*words_of(text, lower=True), ""]]
+        ratios = [_probability(tree, words[:place], word) / tree[word,].probability for place, word in enumerate(words)]
+        assert row.score - row.base_score == pytest.approx(np.log10(ratios).sum())
 
 
 def test_held_out_text_scores_above_its_words_in_another_order(spark, model):

@@ -1,36 +1,44 @@
 """Score texts by how likely a probabilistic suffix tree (`suffix_tree`) finds them.
 
-All counts are exact and cover every training text. The vocabulary grows with the corpus and stays a Spark table.
-The tree lists only n-grams with a least share of all tokens, which bounds its size, so it travels with the tasks.
+All counts are exact and cover every training text. The vocabulary and the tree grow with the corpus and stay Spark
+tables. Texts are stored as slices of symbols, which look up their n-grams one level at a time (`key_shards`).
 A rare word is predicted in two steps: the tree says how likely some rare word is, and the vocabulary which one.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.llm.arrays import list_column, offsets_of, segment_sums, tally
-from tillhouse.llm.steps import annotate, row_and, row_without_text, stored, summarize
-from tillhouse.llm.suffix_tree import END, RARE, SuffixTree
+from tillhouse.llm.arrays import list_column, offsets_of, segment_sums
+from tillhouse.llm.key_shards import count_keys, look_up_keys, packed, shard_count, unpacked, with_answers
+from tillhouse.llm.steps import arrow_schema, map_batches, record_batch, row_and, row_without_text, stored, text_slices
+from tillhouse.llm.suffix_tree import END, FIRST_WORD, RARE, SuffixTree, next_level, root_level, weighted_levels
 from tillhouse.llm.words import split_words
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import release, scratch_scope
 
 # Counting takes larger slices than other work, since each sends its distinct n-grams to the shuffle.
 COUNTING_BYTES = 8 << 20
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END_WORD = ""
-_PARTIAL = "n_tokens long, n_frequent long, frequent_logs double, gain double, rare array<string>"
+_WORDS = "word array<string>, n array<long>, n_tokens array<long>, codes binary"
+# Per text, its sums so far. Per place, its symbol and the number of the n-gram before it, if that is longer than one.
+_SLICE = """
+    slice long, n_tokens array<long>, n_known array<long>, logs array<double>, gain array<double>,
+    symbols binary, contexts binary
+"""
 
 
 class LanguageModel(NamedTuple):
-    """The tree; the `vocabulary` with each `word` and its count `n`; and the totals of that table."""
+    """The tree; the `vocabulary` with each `word`, its count `n` and its `symbol`; and the totals of that table."""
 
     tree: SuffixTree
     vocabulary: DataFrame
@@ -38,55 +46,113 @@ class LanguageModel(NamedTuple):
     distinct: int
 
 
-def _count_words(batch: pa.RecordBatch) -> list:
-    words = split_words(batch["text"], lower=True)
-    with_end = pa.concat_arrays([words.dictionary, pa.array([_END_WORD], words.dictionary.type)])
-    return [with_end, np.append(np.bincount(words.codes), batch.num_rows)]
+def _split(docs: DataFrame) -> DataFrame:
+    """One stored row per `slice` of documents, with each `row` and its `n_tokens`, and each `word` and its count `n`.
+
+    `codes` has the texts as one stream of places among those words, with an end before and after each.
+    """
+    in_arrow = arrow_schema(_WORDS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, COUNTING_BYTES):
+            words = split_words(batch["text"], lower=True)
+            with_end = pa.concat_arrays([words.dictionary, pa.array([_END_WORD], words.dictionary.type)])
+            codes = np.insert(words.codes, words.offsets, len(words.dictionary))
+            columns = batch["row"], with_end, np.bincount(codes[1:]), np.diff(words.offsets) + 1
+            rows, *lists = (list_column(values, np.array([0, len(values)])) for values in columns)
+            yield record_batch([*lists, [packed(codes)]], in_arrow).append_column("row", rows)
+
+    schema = StructType.fromDDL(_WORDS).add("row", ArrayType(docs.schema["row"].dataType))
+    return stored(map_batches(docs, run, schema).withColumn("slice", F.monotonically_increasing_id()))
+
+
+def _token_count(split: DataFrame) -> int:
+    return split.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()[0] or 0
+
+
+def _vocabulary(split: DataFrame, shards: int, min_count: int) -> DataFrame:
+    """Add up the slices' counts. Each shard numbers its own frequent words, and the shards' numbers interleave."""
+    counts = split.select(F.inline(F.arrays_zip("word", "n"))).withColumn("shard", F.pmod(F.xxhash64("word"), shards))
+    totals = counts.repartition("word").groupBy("word", "shard").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("n"), "word")).cast("long") - 1
+    symbol = F.when(F.col("word") == _END_WORD, END).when(F.col("n") < min_count, RARE)
+    return totals.select("word", "n", symbol.otherwise(FIRST_WORD + rank * shards + F.col("shard")).alias("symbol"))
+
 
+def _per_text(row: dict, values: np.ndarray) -> np.ndarray:
+    """The sum over each text's places. The end that opens the stream is not predicted."""
+    return segment_sums(values[1:], offsets_of(row["n_tokens"]))
 
-def _count_candidates(tree: SuffixTree, batch: pa.RecordBatch) -> tuple:
-    return tally(tree.next_candidates(tree.symbols_of(split_words(batch["text"], lower=True))[0]))
 
+def _as_symbols(split: DataFrame, vocabulary: DataFrame, rare_weight: float) -> DataFrame:
+    """The slices at the root of the tree. A word is joined once per slice, however often it occurs there."""
 
-def _totals(docs: DataFrame, count, key: str) -> DataFrame:
-    """Add up the slices' counts. They are already combined, so Spark is spared its own pass before the shuffle."""
-    counts = summarize(docs.select("text"), count, f"{key}, n long", COUNTING_BYTES)
-    return counts.repartition(counts.columns[0]).groupBy(counts.columns[0]).agg(F.sum("n").alias("n"))
+    def translate(row: dict, words: pa.Table) -> dict:
+        words, codes = words.sort_by("code"), unpacked(row["codes"])
+        counts, symbols, weights = (words[name].to_numpy() for name in ("n", "symbol", "weight"))
+        per_word = {"n_known": counts > 0, "logs": np.log10(counts + 1), "gain": weights}
+        sums = {name: _per_text(row, values[codes]) for name, values in per_word.items()}
+        return row | sums | {"symbols": packed(symbols[codes]), "contexts": None}
 
+    words = split.select(F.col("slice").alias("sender"), F.posexplode("word").alias("code", "word"))
+    words = words.join(vocabulary, "word", "left").drop("word").fillna({"n": 0, "symbol": RARE, "weight": rare_weight})
+    return stored(with_answers(split.select("slice", "n_tokens", "codes"), words, translate, _SLICE))
 
-def fit_language_model(docs: DataFrame, depth: int = 3, min_share: float = 2e-6, min_count: int = 8) -> LanguageModel:
+
+def _candidates(size: int, row: dict) -> np.ndarray:
+    """The key of the next level's n-gram that ends at each place, or -1 unless its prefix and suffix are frequent."""
+    symbols = unpacked(row["symbols"])
+    contexts = np.append(-1, symbols[:-1]) if row["contexts"] is None else unpacked(row["contexts"])
+    if contexts.max() >= np.iinfo(np.int64).max // size:
+        raise OverflowError("the n-grams have outgrown their 64-bit keys")
+    return np.where(contexts >= 0, contexts * size + symbols, -1)
+
+
+def _descend(slices: DataFrame, level: DataFrame, size: int, shards: int, is_last: bool = False) -> DataFrame:
+    """Replace the slices by ones that have gained the weights of a level, and have its n-grams as their contexts."""
+
+    def advance(row: dict, grams: np.ndarray, weights: np.ndarray) -> dict:
+        row = row | {"gain": _per_text(row, weights) + row["gain"]}
+        if is_last:
+            return row | {"symbols": None, "contexts": None}
+        symbols = unpacked(row["symbols"])
+        contexts = np.append(-1, np.where(symbols == END, -1, grams)[:-1])
+        is_open = (contexts >= 0) & (grams >= 0)
+        # Symbols at the other places are never needed again, and pack better when they are all alike.
+        return row | {"symbols": packed(symbols * is_open), "contexts": packed(np.where(is_open, contexts, -1))}
+
+    advanced = stored(look_up_keys(slices, partial(_candidates, size), level, shards, advance))
+    release(slices)
+    return advanced
+
+
+def fit_language_model(docs: DataFrame, depth: int = 3, min_count: int = 8) -> LanguageModel:
     """Learn from every text, with contexts of up to `depth` words. A null text is empty, and repeats count.
 
-    An n-gram is frequent if it occurs `min_count` times and makes up `min_share` of all tokens. No level of the
-    tree can therefore have more than 1 / `min_share` entries.
+    A word or n-gram is frequent if it occurs `min_count` times, whatever the size of the corpus.
     """
-    vocabulary = stored(_totals(docs, _count_words, "word string"))
-    is_end = F.col("word") == _END_WORD
-    totals = vocabulary.agg(F.sum(F.when(is_end, F.col("n"))), F.sum("n"), F.count("*")).first()
-    texts, tokens, distinct = (total or 0 for total in totals)
-    is_frequent = F.col("n") >= max(min_count, math.ceil(tokens * min_share))
-
-    frequent = vocabulary.where(is_frequent & ~is_end).toArrow().sort_by("word")
-    tree = SuffixTree.root(frequent["word"].combine_chunks(), frequent["n"].to_numpy(), texts, tokens, distinct)
-    for _ in range(depth):
-        with scratch_scope():
-            grams = stored(_totals(docs, partial(_count_candidates, tree), "key long").where(is_frequent)).toArrow()
-        if not (grams := grams.sort_by("key")).num_rows:
-            break
-        tree = tree.grown(grams["key"].to_numpy(), grams["n"].to_numpy())
+    with scratch_scope() as keep:
+        split = _split(docs.select(F.lit(0).alias("row"), "text"))
+        tokens = _token_count(split)
+        shards = shard_count(tokens)
+        vocabulary = keep(stored(_vocabulary(split, shards, min_count)))
+        distinct, size = vocabulary.agg(F.count("*"), F.greatest(F.max("symbol"), F.lit(RARE)) + 1).first()
+        slices = _as_symbols(split, vocabulary.withColumn("weight", F.lit(0.0)), 0.0)
+        release(split)
+
+        levels = [stored(root_level(vocabulary, tokens, distinct))]
+        for length in range(1, depth + 1):
+            counts = stored(count_keys(slices, partial(_candidates, size), shards, min_count))
+            if counts.isEmpty():
+                break
+            levels.append(stored(next_level(levels[-1], counts, size)))
+            if length < depth:
+                slices = _descend(slices, counts.withColumn("weight", F.lit(0.0)), size, shards)
+        release(slices)
+        tree = SuffixTree(size, tuple(keep(stored(level)) for level in weighted_levels(levels)))
     return LanguageModel(tree, vocabulary, tokens, distinct)
 
 
-def _score_frequent(tree: SuffixTree, texts: pa.Array) -> list:
-    words = split_words(texts, lower=True)
-    stream, offsets = tree.symbols_of(words)
-    counts = np.where(stream == RARE, 0, tree.levels[0].counts[stream])[1:]
-    is_rare = stream[stream != END] == RARE
-    rare = list_column(words.dictionary.take(words.codes[is_rare]), offsets_of(is_rare)[words.offsets])
-    sums = segment_sums(counts > 0, offsets), segment_sums(np.log10(counts + 1), offsets)
-    return [np.diff(offsets), *sums, tree.gains(stream, offsets), rare]
-
-
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row without its `text`, but with these columns, which replace those of the same names.
 
@@ -95,19 +161,22 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that by the tree. A null text is empty: just an end. Each row is scored by itself, whatever its id. A model that
     has learnt nothing scores 0.
     """
-    rows = docs.select(row_without_text(), "text")
-    rows = annotate(rows, partial(_score_frequent, model.tree), _PARTIAL, keep_text=False)
-    rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()))
-
-    counted = lookup(rows.select("row_no", F.explode("rare").alias("word")), model.vocabulary, "word")
-    rare_logs = F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")
-    rare = counted.groupBy("row_no").agg(F.count("n").alias("n_rare"), rare_logs)
-    logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0))
-    base_score = logs - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)
+    root, *levels = model.tree.levels
+    split = _split(docs.select(row_without_text(), "text"))
+    shards = shard_count(max(_token_count(split), model.tokens))
+    rows = stored(split.select("slice", F.posexplode("row").alias("place", "row")))
+    vocabulary = lookup(model.vocabulary, root.select(F.col("key").alias("symbol"), "weight"), "symbol")
+    slices = _as_symbols(split, vocabulary, root.where(F.col("key") == RARE).first().weight)
+    release(split)
+    for level in levels:
+        slices = _descend(slices, level, model.tree.size, shards, level is levels[-1])
+
+    sums = F.posexplode(F.arrays_zip("n_tokens", "n_known", "logs", "gain")).alias("place", "sums")
+    sums = slices.select("slice", sums).select("slice", "place", "sums.*")
+    base_score = F.col("logs") - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)
     scores = {
-        "n_known": F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)),
         "train_tokens": F.lit(model.tokens).cast("long"),
         "base_score": base_score,
         "score": base_score + F.col("gain"),
     }
-    return row_and(rows.drop("rare").join(rare, "row_no", "left").withColumns(scores), "n_tokens", *scores).drop("text")
+    return row_and(rows.join(sums, ["slice", "place"]).withColumns(scores), "n_tokens", "n_known", *scores).drop("text")

@@ -4,19 +4,18 @@ Its symbols are the frequent words, one symbol for all rare ones, and the end of
 first word. A context is retained only if what follows it diverges from what follows its suffix by more than chance,
 or if it is the suffix of a retained one. Each symbol is predicted from the longest retained suffix of its history.
 
-The tree is held level by level. Level n lists the frequent n-grams, each as the number of its first n - 1 symbols
-in the level before, times the number of symbols, plus its last symbol.
+The tree is held as one Spark table per level. Level n lists the frequent n-grams. Each has a `number`, and a `key`:
+the number of its first n - 1 symbols in the level before, times the tree's size, plus its last symbol.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import segment_sums
-from tillhouse.llm.words import Words
+from tillhouse.llm.steps import stored
+from tillhouse.operators.joins import lookup
 
 END, RARE, FIRST_WORD = 0, 1, 2
 # A context's counts are mixed with this many draws from its suffix's distribution.
@@ -25,107 +24,74 @@ SMOOTHING_DRAWS = 20.0
 _TINY = 1e-12
 
 
-@dataclass(frozen=True)
-class Level:
-    """The frequent n-grams of one length.
+class SuffixTree(NamedTuple):
+    """A `size` that is above every symbol, and the `weighted_levels` from the single symbols on."""
 
-    Per n-gram: its `counts`, the number of its `suffixes` in the level before, and the observed `shares` and
-    smoothed `probabilities` of its last symbol after the others. Per n-gram of the level before, as a context: whether
-    it is `retained`, and its `backoffs`, the factor on the suffix's probability of any symbol not listed after it.
+    size: int
+    levels: tuple[DataFrame, ...]
+
+
+def root_level(vocabulary: DataFrame, tokens: int, distinct: int) -> DataFrame:
+    """The level without contexts: add-one probabilities, with one extra word for all that were never seen."""
+    unseen = vocabulary.sparkSession.range(0, 1, 1, 1).select(F.lit(RARE), F.lit(0))
+    symbols = vocabulary.select(F.col("symbol").alias("key"), "n").union(unseen).groupBy("key")
+    symbols = symbols.agg(F.sum("n").alias("n"), (F.sum(F.col("n") + 1) / (tokens + distinct + 1)).alias("probability"))
+    share = F.col("n") / max(tokens, 1)
+    return symbols.withColumns({"number": F.col("key"), "suffix": F.lit(0).cast("long"), "share": share})
+
+
+def next_level(last: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    """The counted n-grams, with the numbers of their `context` and `suffix` in the last level.
+
+    Each has the observed `share` and the smoothed `probability` of its last symbol after the others.
     """
+    contexts = last.select("number", "n", "suffix").toDF("context", "seen", "context_suffix")
+    suffixes = last.select("key", "number", "share", "probability")
+    grams = lookup(counts.withColumn("context", F.expr(f"key div {size}")), contexts, "context")
+    grams = grams.withColumn("suffix_key", F.col("context_suffix") * size + F.col("key") % size)
+    grams = lookup(grams, suffixes.toDF("suffix_key", "suffix", "suffix_share", "inherited"), "suffix_key")
+    probability = (F.col("n") + SMOOTHING_DRAWS * F.col("inherited")) / (F.col("seen") + SMOOTHING_DRAWS)
+    return grams.drop("suffix_key").withColumns({"share": F.col("n") / F.col("seen"), "probability": probability})
 
-    keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    shares: np.ndarray
-    probabilities: np.ndarray
-    retained: np.ndarray
-    backoffs: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The frequent `words`, and the levels from the single symbols on."""
-
-    words: pa.Array
-    levels: tuple[Level, ...]
-
-    @classmethod
-    def root(cls, words: pa.Array, counts: np.ndarray, texts: int, tokens: int, distinct: int) -> "SuffixTree":
-        """The tree without contexts: add-one probabilities, with one extra word for all that were never seen."""
-        counts = np.concatenate([[texts, tokens - texts - counts.sum()], counts])
-        probabilities = (counts + 1) / (tokens + distinct + 1)
-        probabilities[RARE] = max(1 - np.delete(probabilities, RARE).sum(), _TINY)
-        keys, shares = pd.RangeIndex(len(counts)), counts / max(tokens, 1)
-        level = Level(keys, counts, np.zeros_like(counts), shares, probabilities, np.ones(1, bool), np.ones(1))
-        return cls(words, (level,))
-
-    @property
-    def size(self) -> int:
-        """The number of symbols."""
-        return len(self.words) + FIRST_WORD
-
-    def symbols_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The texts as one stream with an end before and after each, and the offsets of what is predicted in it."""
-        known = pc.index_in(words.dictionary, self.words).fill_null(RARE - FIRST_WORD).to_numpy().astype(np.int64)
-        stream = np.insert(known[words.codes] + FIRST_WORD, words.offsets, END)
-        return stream, words.offsets + np.arange(len(words.offsets))
-
-    def _extensions(self, stream: np.ndarray, grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Given the n-gram that ends at each place, or -1, the context before each place, and the key with it."""
-        contexts = np.concatenate([[-1], grams[:-1] if length == 1 else np.where(stream == END, -1, grams)[:-1]])
-        return contexts, np.where((contexts >= 0) & (grams >= 0), contexts * self.size + stream, -1)
-
-    def next_candidates(self, stream: np.ndarray) -> np.ndarray:
-        """The key of every occurrence that the next level could list, since both its prefix and suffix are frequent."""
-        keys = self._extensions(stream, stream, 1)[1]
-        for length, level in enumerate(self.levels[1:], 2):
-            keys = self._extensions(stream, level.keys.get_indexer(keys), length)[1]
-        return keys[keys >= 0]
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray) -> "SuffixTree":
-        """The tree with one more level.
-
-        A context passes the test if its own shares explain what follows it better than its suffix's do, by more
-        than the Bayesian information criterion charges for them.
-        """
-        last = self.levels[-1]
-        contexts, symbols = np.divmod(keys, self.size)
-        suffixes = last.keys.get_indexer(last.suffixes[contexts] * self.size + symbols)
-        inherited, seen = last.probabilities[suffixes], last.counts[contexts]
-        probabilities = (counts + SMOOTHING_DRAWS * inherited) / (seen + SMOOTHING_DRAWS)
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(last.counts))
-
-        rest, inherited_rest = last.counts - per_context(counts), np.maximum(1 - per_context(inherited), _TINY)
-        backoffs = (rest / inherited_rest + SMOOTHING_DRAWS) / (last.counts + SMOOTHING_DRAWS)
-        occurrences, expected = np.maximum(last.counts, 1), seen * last.shares[suffixes]
-        divergence = rest * np.log(np.maximum(rest, 1) / np.maximum(occurrences - per_context(expected), _TINY))
-        divergence += per_context(counts * np.log(counts / expected))
-        successors = per_context(None)
-        retained = (successors > 0) & (divergence > (successors + 1) / 2 * np.log(occurrences))
-
-        level = Level(pd.Index(keys), counts, suffixes, counts / seen, probabilities, retained, backoffs)
-        levels = [*self.levels, level]
-        for place in range(len(levels) - 2, 0, -1):
-            needed = levels[place].retained.copy()
-            needed[levels[place].suffixes[levels[place + 1].retained]] = True
-            levels[place] = replace(levels[place], retained=needed)
-        return SuffixTree(self.words, tuple(levels))
-
-    def probabilities(self, stream: np.ndarray) -> np.ndarray:
-        """The probability of each symbol of the stream after the longest retained suffix of its history."""
-        grams, found = stream, self.levels[0].probabilities[stream]
-        for length, level in enumerate(self.levels[1:], 1):
-            contexts, keys = self._extensions(stream, grams, length)
-            grams = level.keys.get_indexer(keys)
-            active = np.flatnonzero((contexts >= 0) & level.retained[contexts])
-            backed_off = found[active] * level.backoffs[contexts[active]]
-            found[active] = np.where(grams[active] >= 0, level.probabilities[grams[active]], backed_off)
-        return found
-
-    def gains(self, stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each text, the log10 of how much more likely the contexts make it than the root alone."""
-        ratios = self.probabilities(stream) / self.levels[0].probabilities[stream]
-        return segment_sums(np.log10(ratios[1:]), offsets)
+
+def _retained_contexts(level: DataFrame, longer: DataFrame | None) -> DataFrame:
+    """Each `context` of a level that passes the test or is the suffix of a `longer` retained one, with its `backoff`.
+
+    A context passes if its own shares explain what follows it better than its suffix's do, by more than the
+    Bayesian information criterion charges for them.
+    """
+    n, seen = F.col("n"), F.col("seen")
+    rest, expected = seen - F.sum(n), seen * F.col("suffix_share")
+    backoff = (rest / F.greatest(1 - F.sum("inherited"), F.lit(_TINY)) + SMOOTHING_DRAWS) / (seen + SMOOTHING_DRAWS)
+    divergence = rest * F.log(F.greatest(rest, F.lit(1)) / F.greatest(seen - F.sum(expected), F.lit(_TINY)))
+    divergence += F.sum(n * F.log(n / expected))
+    passes = divergence > (F.count("*") + 1) / 2 * F.log(seen)
+    contexts = level.groupBy("context", "context_suffix", "seen").agg(backoff.alias("backoff"), passes.alias("passes"))
+    if longer is None:
+        return contexts.where("passes")
+    needed = longer.select(F.col("context_suffix").alias("context"), F.lit(True).alias("is_needed")).distinct()
+    return contexts.join(needed, "context", "left").where(F.col("passes") | F.col("is_needed"))
+
+
+def weighted_levels(levels: Sequence[DataFrame]) -> list[DataFrame]:
+    """Each n-gram's `key`, `number`, `probability`, `backoff` and `weight`, level by level.
+
+    Only a retained context has a `backoff`: the factor on its suffix's probability of any symbol not listed after it.
+    The `weight` is the log10 of that factor, plus what the n-gram gains by being listed after a retained context.
+    Suffixes of retained contexts are retained, so the weights of all n-grams in a text add up to the log10 of how
+    much more likely the longest retained suffixes make it than the root alone.
+    """
+    weighted, longer, missing = [], None, F.lit(None).cast("double")
+    for length, level in reversed(list(enumerate(levels))):
+        if longer is None:
+            grams = level.withColumn("backoff", missing)
+        else:
+            grams = level.join(longer.select(F.col("context").alias("number"), "backoff"), "number", "left")
+        gain = missing
+        if length:
+            longer = stored(_retained_contexts(level, longer))
+            grams = lookup(grams, longer.select("context", F.col("backoff").alias("context_backoff")), "context")
+            gain = F.col("probability") / (F.col("inherited") * F.col("context_backoff"))
+        weight = F.log10(F.coalesce(gain, F.lit(1)) * F.coalesce("backoff", F.lit(1)))
+        weighted.insert(0, grams.select("key", "number", "probability", "backoff", weight.alias("weight")))
+    return weighted
