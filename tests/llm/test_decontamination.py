@@ -32,7 +32,7 @@ def _by_sliding(doc_id: int | None, text: str | None) -> tuple:
     for item_id, item in ITEMS:
         theirs = re.findall(r"[^\W_]+", (item or "").lower())
         width = min(len(theirs), 13)
-        allowed = Overlap().tolerance(width) if set(ours) & set(theirs) else -1
+        allowed = max(Overlap().tolerance(width), 0) if set(ours) & set(theirs) else -1
         for start in range(len(ours) - width + 1 if allowed >= 0 else 0):
             for place in range(len(theirs) - width + 1):
                 if sum(map(str.__ne__, ours[start : start + width], theirs[place:])) <= allowed:
@@ -51,7 +51,16 @@ def test_leaks_match_a_comparison_of_all_windows(spark, benchmark, seeds_per_blo
     found = find_contamination(documents(spark, ROWS, "key", "seed"), benchmark, seeds_per_block=seeds_per_block)
     found = found.collect()
     assert_same_rows(found, [_by_sliding(*row) for row in ROWS])
-    assert {row.doc_id for row in found if row.contaminated} == {1, 2, 5, None, *range(9, 24), *range(100, 178)}
+    assert {row.doc_id for row in found if row.contaminated} == {1, 2, 5, 6, None, *range(9, 24), *range(100, 178)}
+
+
+def test_items_shorter_than_the_masks_are_matched_exactly(spark):
+    items = frame(spark, "item_id long, text string", [(1, TINY), (2, "Zebra"), (3, "?!")]).coalesce(1)
+    texts = [TINY, f"{prose(4, CHUNK_TOKENS - 3)} {TINY} {prose(5)} zebra", edited(TINY, 3), TINY.rsplit(" ", 1)[0], ""]
+    docs = documents(spark, enumerate(texts))
+    expected = [(0, True, 7, [1]), (1, True, 8, [1, 2]), *((doc_id, False, 0, []) for doc_id in (2, 3, 4))]
+    assert_same_rows(find_contamination(docs, items).collect(), expected)
+    assert {row.doc_id for row in decontaminate(docs, items).collect()} == {2, 3, 4}
 
 
 def test_clean_rows_stay_unchanged_even_if_they_share_an_id_with_a_leak(spark, benchmark):

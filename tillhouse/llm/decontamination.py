@@ -10,6 +10,7 @@ punctuation and spacing do not hide a passage.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -35,7 +36,7 @@ class Overlap:
     """What counts as a leak: `window` consecutive tokens of an item, of which `substitutions` may differ.
 
     A shorter item must be there whole, with as many substitutions as the masks are sure to find at its length.
-    One that is shorter than every mask is too little evidence, and is not searched for.
+    One that is shorter than every mask must be there exactly, so an item of one word marks every text with that word.
     """
 
     window: int = 13
@@ -64,11 +65,12 @@ def _row_key() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("key")
 
 
-def _seeds(texts: DataFrame, key: Column, overlap: Overlap) -> DataFrame:
+def _seeds(texts: DataFrame, key: Column, overlap: Overlap, short_lengths: Sequence[int]) -> DataFrame:
     """Every `seed` of the texts, with its text's `key` and `n_tokens`, and its token `position` there.
 
     Texts are first cut into overlapping chunks, so that no row is long and every window lies whole in some chunk.
     The seed is at `place` in `chunk`, and a window that holds it starts at most `before` tokens earlier.
+    Each of the `short_lengths` adds a mask without zeros. A seed's `span` is the length of its mask.
     """
     reach = overlap.window - 1
     words = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
@@ -80,18 +82,21 @@ def _seeds(texts: DataFrame, key: Column, overlap: Overlap) -> DataFrame:
     chunk, place = F.col("chunk"), F.col("place")
     last_place = F.greatest(F.size(chunk) - 1, F.lit(0))
     places = chunked.select("*", F.explode(F.sequence(F.lit(0), last_place)).alias("place"))
+    masks = [*overlap.masks, *("1" * length for length in short_lengths)]
     hashes = [
         F.when(
             place + len(mask) <= F.size(chunk),
-            F.xxhash64(F.lit(number), *(F.get(chunk, place + step) for step, bit in enumerate(mask) if bit == "1")),
+            F.xxhash64(F.lit(mask), *(F.get(chunk, place + step) for step, bit in enumerate(mask) if bit == "1")),
         )
-        for number, mask in enumerate(overlap.masks)
+        for mask in masks
     ]
+    cells = [cell for seed, mask in zip(hashes, masks) for cell in (seed, F.lit(len(mask)))]
     before = F.least(place, F.lit(overlap.window - min(map(len, overlap.masks))))
-    return places.select("*", F.stack(F.lit(len(hashes)), *hashes).alias("seed")).select(
+    return places.select("*", F.stack(F.lit(len(hashes)), *cells).alias("seed", "span")).select(
         "key",
         "n_tokens",
         "seed",
+        "span",
         (F.col("chunk_no") * CHUNK_TOKENS + place).alias("position"),
         before.alias("before"),
         "chunk",
@@ -105,7 +110,9 @@ def _around(overlap: Overlap) -> Column:
 
 def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each distinct seed with its surroundings. A passage that many items share is listed once, not once each."""
-    seeds = _seeds(benchmark, F.col("item_id"), overlap).where(F.isnotnull("seed"))
+    shortest_mask, span = min(map(len, overlap.masks)), F.col("span")
+    seeds = _seeds(benchmark, F.col("item_id"), overlap, range(1, shortest_mask))
+    seeds = seeds.where(F.isnotnull("seed") & ((span >= shortest_mask) | (span == F.col("n_tokens"))))
     return seeds.groupBy(
         "seed",
         F.col("before").alias("item_before"),
@@ -124,7 +131,7 @@ def _verified_windows(hits: DataFrame, overlap: Overlap) -> DataFrame:
     aligned = hits.select("key", "item_id", width, (F.col("position") - lead).alias("origin"), agrees.alias("agrees"))
     shifts = F.when(F.size("agrees") >= width, F.sequence(F.lit(0), F.size("agrees") - width))
     substitutions = F.size(F.array_remove(F.slice("agrees", F.col("shift") + 1, width), True))
-    allowed = F.get(F.lit([overlap.tolerance(length) for length in range(overlap.window + 1)]), width)
+    allowed = F.get(F.lit([max(overlap.tolerance(length), 0) for length in range(overlap.window + 1)]), width)
     start = F.col("origin") + F.col("shift")
     return (
         aligned.select("*", F.explode(shifts).alias("shift"))
@@ -149,7 +156,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, seeds_per_bl
     index = stored(_benchmark_seeds(benchmark, overlap))
     blocks = max(math.ceil(index.count() / seeds_per_block), 1)
     block_of_seed = F.pmod(F.xxhash64("seed", "item_around"), F.lit(blocks))
-    seeds = _seeds(docs, _row_key(), overlap)
+    short = index.select("width").where(F.col("width") < min(map(len, overlap.masks))).distinct()
+    seeds = _seeds(docs, _row_key(), overlap, sorted(row.width for row in short.collect()))
     found = [
         stored(_verified_windows(seeds.join(F.broadcast(index.where(block_of_seed == block)), "seed"), overlap))
         for block in range(blocks)
