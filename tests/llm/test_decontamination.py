@@ -63,6 +63,13 @@ def test_items_shorter_than_the_masks_are_matched_exactly(spark):
     assert {row.doc_id for row in decontaminate(docs, items).collect()} == {2, 3, 4}
 
 
+def test_every_item_that_shares_a_leaked_passage_is_listed(spark):
+    items = [(1, LONG), (2, LONG), (3, f"{LONG} {prose(7)}"), (4, prose(7)), (None, LONG), (None, EXACT)]
+    items = frame(spark, "item_id long, text string", items).coalesce(1)
+    found = find_contamination(documents(spark, [(1, LONG), (2, EXACT)]), items)
+    assert_same_rows(found.collect(), [(1, True, 40, [1, 2, 3]), (2, True, 13, [])])
+
+
 def test_clean_rows_stay_unchanged_even_if_they_share_an_id_with_a_leak(spark, benchmark):
     clean = decontaminate(documents(spark, [*ODD_ROWS, (904, EXACT), (None, LONG)], "key", "row"), benchmark)
     assert_same_rows(clean.collect(), [(*row, "theirs", "theirs") for row in ODD_ROWS])

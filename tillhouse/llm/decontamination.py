@@ -109,16 +109,20 @@ def _around(overlap: Overlap) -> Column:
 
 
 def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each distinct seed with its surroundings. A passage that many items share is listed once, not once each."""
+    """Each distinct seed with its surroundings. A passage that many items share is listed once, not once each.
+
+    `item_ids` has all those items, and `owners` is a hash that stands for that list during the search.
+    """
     shortest_mask, span = min(map(len, overlap.masks)), F.col("span")
     seeds = _seeds(benchmark, F.col("item_id"), overlap, range(1, shortest_mask))
     seeds = seeds.where(F.isnotnull("seed") & ((span >= shortest_mask) | (span == F.col("n_tokens"))))
-    return seeds.groupBy(
+    passages = seeds.groupBy(
         "seed",
         F.col("before").alias("item_before"),
         _around(overlap).alias("item_around"),
         F.least("n_tokens", F.lit(overlap.window)).alias("width"),
-    ).agg(F.min("key").alias("item_id"))
+    ).agg(F.sort_array(F.collect_set("key")).alias("item_ids"))
+    return passages.withColumn("owners", F.xxhash64("item_ids"))
 
 
 def _verified_windows(hits: DataFrame, overlap: Overlap) -> DataFrame:
@@ -128,7 +132,7 @@ def _verified_windows(hits: DataFrame, overlap: Overlap) -> DataFrame:
     theirs = F.slice("item_around", F.col("item_before") - lead + 1, lead + width)
     # Comparisons past the end of either side are null, and are left out.
     agrees = F.array_compact(F.zip_with(ours, theirs, lambda our, their: our == their))
-    aligned = hits.select("key", "item_id", width, (F.col("position") - lead).alias("origin"), agrees.alias("agrees"))
+    aligned = hits.select("key", "owners", width, (F.col("position") - lead).alias("origin"), agrees.alias("agrees"))
     shifts = F.when(F.size("agrees") >= width, F.sequence(F.lit(0), F.size("agrees") - width))
     substitutions = F.size(F.array_remove(F.slice("agrees", F.col("shift") + 1, width), True))
     allowed = F.get(F.lit([max(overlap.tolerance(length), 0) for length in range(overlap.window + 1)]), width)
@@ -136,7 +140,7 @@ def _verified_windows(hits: DataFrame, overlap: Overlap) -> DataFrame:
     return (
         aligned.select("*", F.explode(shifts).alias("shift"))
         .where(substitutions <= allowed)
-        .select("key", "item_id", start.alias("start"), (start + width).alias("end"))
+        .select("key", "owners", start.alias("start"), (start + width).alias("end"))
     )
 
 
@@ -151,9 +155,9 @@ def _covered_tokens(windows: Column) -> Column:
     return F.aggregate(windows, F.struct(F.lit(0).alias("total"), F.lit(0).alias("end")), extend)["total"]
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, seeds_per_block: int) -> DataFrame:
-    """The `key` of each contaminated row, with `leaked_tokens` and `item_ids`."""
-    index = stored(_benchmark_seeds(benchmark, overlap))
+def _leaks(docs: DataFrame, passages: DataFrame, overlap: Overlap, seeds_per_block: int) -> DataFrame:
+    """The `key` of each contaminated row, with `leaked_tokens` and the distinct `owners` of its passages."""
+    index = passages.drop("item_ids")
     blocks = max(math.ceil(index.count() / seeds_per_block), 1)
     block_of_seed = F.pmod(F.xxhash64("seed", "item_around"), F.lit(blocks))
     short = index.select("width").where(F.col("width") < min(map(len, overlap.masks))).distinct()
@@ -167,24 +171,35 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, seeds_per_bl
     leaks = stored(
         leaks.agg(
             _covered_tokens(windows).cast("long").alias("leaked_tokens"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("owners").alias("owners"),
         )
     )
-    release(index, *found)
+    release(*found)
     return leaks
 
 
+def _with_items(leaks: DataFrame, passages: DataFrame) -> DataFrame:
+    """The leaks with the `item_ids` of all their owners."""
+    owned = leaks.withColumn("owners", F.explode("owners"))
+    owned = lookup(owned, passages.select("owners", "item_ids").distinct(), "owners")
+    items = owned.withColumn("item_id", F.explode_outer("item_ids")).groupBy("key", "leaked_tokens")
+    return items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), seeds_per_block: int = SEEDS_PER_BLOCK
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `contaminated`, `leaked_tokens` and the `item_ids` that leaked.
 
-    `benchmark` has `item_id` and `text`. A passage that several items share is credited to the smallest id.
+    `benchmark` has `item_id` and `text`. A passage that several items share is credited to all of them.
     Null and empty texts are clean and match nothing, so an empty benchmark leaves everything clean. An item with
     a null id contaminates without being listed. Rows are judged by their own text, whatever their `doc_id`, and
     other columns are ignored.
     """
-    leaks = _leaks(docs, benchmark, overlap, seeds_per_block)
+    passages = stored(_benchmark_seeds(benchmark, overlap))
+    found = _leaks(docs, passages, overlap, seeds_per_block)
+    leaks = stored(_with_items(found, passages))
+    release(passages, found)
     return lookup(stored(docs.select("doc_id", _row_key())), leaks, "key").select(
         "doc_id",
         F.isnotnull("leaked_tokens").alias("contaminated"),
@@ -195,5 +210,7 @@ def find_contamination(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows of `docs`, unchanged, that `find_contamination` finds clean."""
-    leaks = _leaks(docs, benchmark, overlap, SEEDS_PER_BLOCK)
+    passages = stored(_benchmark_seeds(benchmark, overlap))
+    leaks = _leaks(docs, passages, overlap, SEEDS_PER_BLOCK)
+    release(passages)
     return docs.select(whole_row(), _row_key()).join(leaks, "key", "left_anti").select("row.*")
