@@ -106,5 +106,12 @@ def test_redaction_marks_overlapping_spans_once_and_changes_nothing_else(spark,
     assert_same_rows(redact(documents(spark, rows, "pii"), tagger).collect(), [(*row, "theirs") for row in expected])
 
 
+def test_a_secret_of_letters_only_is_listed_and_redacted(spark, tagger):
+    # The token is made up for the test.
+    docs = documents(spark, [(1, "ther token: qZxKvTbWmRpLsDfGhJcN whing")])
+    assert find_personal_data(docs, tagger).first().pii == [("secret", 12, 32, False)]
+    assert redact(docs, tagger).first().text == "ther token: <SECRET> whing"
+
+
 def test_an_empty_table_gives_no_rows(spark, tagger):
     assert find_personal_data(documents(spark, []), tagger).collect() == []

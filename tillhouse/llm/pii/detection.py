@@ -13,7 +13,7 @@ from tillhouse.llm.pii.tagger import Tagger, train_tagger
 from tillhouse.llm.steps import annotate
 from tillhouse.llm.words import as_strings
 
-# No kind of personal data is shorter than an address such as 1.1.1.1, or lacks both a digit and an at sign.
+# No kind of personal data is shorter than an address such as 1.1.1.1. Only a secret can lack both digit and at sign.
 SHORTEST_SPAN = 7
 _TELLTALE = re.compile(r"[0-9@]|\(at\)")
 
@@ -33,7 +33,8 @@ def _in_order(span: tuple) -> tuple[int, int]:
 
 
 def _is_plausible(span: Span, text: str) -> bool:
-    return span.end - span.start >= SHORTEST_SPAN and bool(_TELLTALE.search(text, span.start, span.end))
+    fits_its_kind = span.kind == "secret" or bool(_TELLTALE.search(text, span.start, span.end))
+    return span.end - span.start >= SHORTEST_SPAN and fits_its_kind
 
 
 def _is_new(span: Span, matched: list[Span]) -> bool:
