@@ -9,7 +9,7 @@ from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import duplicate_groups, links_between, shingles_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose
-from tillhouse.llm import jaccard_join
+from tillhouse.llm import components, jaccard_join
 from tillhouse.llm.components import component_labels
 from tillhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tillhouse.llm.shingles import Similarity, bitmap, overlap_bounds
@@ -94,5 +94,18 @@ def test_components_are_the_same_in_one_task_and_distributed(spark):
     assert [sorted(component_labels(links, limit).collect()) for limit in (100, 1)] == [expected] * 2
 
 
+def test_even_a_few_links_are_contracted_per_partition_and_then_merged(spark, monkeypatch):
+    chain, contracted, merge = spark.range(0, 4, 1, 2), [], components.connected_components
+
+    def recording(links):
+        contracted.extend(links.where("src != dst").collect())
+        return merge(links)
+
+    monkeypatch.setattr(components, "connected_components", recording)
+    labels = component_labels(chain.selectExpr("id AS src", "id + 1 AS dst"))
+    assert sorted(labels.collect()) == [(node, 0) for node in range(5)]
+    assert sorted(contracted) == [(1, 0), (2, 0), (3, 2), (4, 2)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

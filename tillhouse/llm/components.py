@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm.steps import stored
 from tillhouse.operators.graph import connected_components
+from tillhouse.sources.scratch import scratch_scope
 
-# So many links take one task under a second and about 100 MB, where the distributed algorithm needs dozens of shuffles.
+# A task merges about so many links at a time, which takes under a second and about 100 MB.
 LINKS_PER_TASK = 1_000_000
 
 
-def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Hook each root onto its smallest neighbour and flatten the trees, until no link joins two of them."""
     ends = np.hstack([np.empty((2, 0), np.int64), *([batch["src"], batch["dst"]] for batch in batches)])
     nodes, ends = np.unique(ends, return_inverse=True)
@@ -22,14 +23,25 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(roots, ends[1], ends[0])
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    yield pa.record_batch({"node": nodes, "label": nodes[roots]})
+    return pa.record_batch({"src": nodes, "dst": nodes[roots]})
 
 
 def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each `node` of stored links from `src` to a different `dst`, with its component's smallest one as its `label`.
 
-    The result is the same whether or not the links, which are counted first, fit into one task.
+    Each task first replaces its links by one from every node to its root among them. The distributed algorithm
+    then merges those trees.
     """
-    if links.count() <= links_per_task:
-        return stored(links.coalesce(1).mapInArrow(_solve, "node long, label long"))
-    return stored(connected_components(links).select("node", "component").toDF("node", "label"))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_per_task:
+                yield _solve(held)
+                held = []
+        yield _solve(held)
+
+    with scratch_scope() as keep:
+        components = connected_components(links.mapInArrow(contract, "src long, dst long"))
+        return keep(stored(components.select("node", "component").toDF("node", "label")))
