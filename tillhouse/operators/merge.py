@@ -5,16 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_sets import KeySet, split_by_keys
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
 def split_by_change(target: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The target's rows that `changes`, which has one row per key, leaves alone, and those that it replaces."""
-    marked = lookup(target, changes.select(key, F.lit(True).alias("_is_changed")), key)
-    kept, replaced = marked.where(F.isnull("_is_changed")), marked.where("_is_changed")
-    return kept.select(target.columns), replaced.select(target.columns)
+    return split_by_keys(target, [KeySet(changes, key, among=[target])])
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:

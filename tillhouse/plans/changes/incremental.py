@@ -2,23 +2,21 @@
 
 Each run writes a new version of bronze, silver, quarantine and gold beside the last one, and counts only once all of
 it is there. Readers never see half a run, and a stopped run is simply made again. Only the silver rows that depend
-on a changed key are joined anew; quarantine and gold depend on whole tables, and are recomputed.
+on a changed key are joined anew and compared; quarantine and gold depend on whole tables, and are recomputed.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import any_of
 from tillhouse.functions.dates import zoneless
 from tillhouse.operators.comparison import row_changes
 from tillhouse.operators.conform import mask_columns
 from tillhouse.operators.frames import latest_per_key
-from tillhouse.operators.joins import KeySample, lookup
-from tillhouse.operators.merge import split_by_change
+from tillhouse.operators.key_sets import KeySet, narrowed_to, split_by_keys
 from tillhouse.plans.audit.run_log import Attempt, Measures, RunLog
 from tillhouse.plans.ingest.bronze import replace_bronze_from_tables
 from tillhouse.plans.marts import silver
@@ -39,8 +37,15 @@ VERSIONS = "versions"
 _DELIVERY = ["source_file", "delivery_id", "delivered_at"]
 _APPLIED = "applied_deliveries"
 _REPORT = "run_no int, zone string, dataset string, row_count bigint, rows_added bigint, rows_removed bigint"
+# For the datasets whose other rows are carried over as they are, the feeds whose changed keys make a row stale.
+_DEPENDS_ON = {
+    **{(BRONZE, feed.name): [feed] for feed in FEEDS},
+    (SILVER, silver.ORDERS_ENRICHED): [ORDERS, CUSTOMERS, PRODUCTS],
+    (SILVER, silver.FEEDBACK_ENRICHED): [FEEDBACK, ORDERS],
+}
 
 Tables = Mapping[str, DataFrame]
+ChangedKeys = Mapping[str, KeySet]
 
 
 def current_lake(lake: Lake) -> Lake | None:
@@ -66,42 +71,62 @@ def _changes(new: Lake, lines: DataFrame, feed: TableSchema) -> DataFrame:
     return materialize(latest_per_key(records.where(F.isnotnull(feed.key)), [feed.key], arrival_order()).drop(*ARRIVAL))
 
 
-def _merged(rows: DataFrame, changes: DataFrame, feed: TableSchema) -> DataFrame:
-    return split_by_change(rows, changes, feed.key)[0].unionByName(changes)
+def _changed_keys(old: Lake, changes: Tables) -> ChangedKeys:
+    """Each feed's changed keys, fit to be looked for in the old version and in the new one."""
+    zones = {zone: stored_zone(old, zone) for zone in (BRONZE, SILVER)}
+    tables = [*(zones[zone][name] for zone, name in _DEPENDS_ON), *changes.values()]
 
+    def key_set(feed: TableSchema) -> tuple[str, KeySet]:
+        return feed.name, KeySet(changes[feed.name], feed.key, [rows for rows in tables if feed.key in rows.columns])
 
-def _with_staleness(rows: DataFrame, changes: Tables, feeds: Sequence[TableSchema], stale: bool) -> DataFrame:
-    """The rows that have a changed key of any of the feeds, or those that have none."""
-    marked, sample = rows, KeySample(rows, *(feed.key for feed in feeds))
-    for feed in feeds:
-        marked = lookup(marked, changes[feed.name].select(feed.key, F.lit(True).alias(feed.name)), feed.key, sample)
-    return marked.where(any_of(F.col(feed.name) for feed in feeds) == stale).select(rows.columns)
+    return dict(concurrently(old.spark, *(partial(key_set, feed) for feed in FEEDS)))
 
 
-def _carry_into_silver(new: Lake, old: Tables, changes: Tables, as_of: date) -> Tables:
+def _kept_and_stale(zone: str, name: str, rows: DataFrame, changed: ChangedKeys) -> tuple[DataFrame, DataFrame]:
+    return split_by_keys(rows, [changed[feed.name] for feed in _DEPENDS_ON[zone, name]])
+
+
+def _merge_into_bronze(new: Lake, old: Tables, changes: Tables, changed: ChangedKeys) -> Tables:
+    def merged(name: str) -> DataFrame:
+        return _kept_and_stale(BRONZE, name, old[name], changed)[0].unionByName(changes[name])
+
+    return new.replace_all(BRONZE, {name: partial(merged, name) for name in old})
+
+
+def _carry_into_silver(new: Lake, old: Tables, changed: ChangedKeys, as_of: date) -> Tables:
     products, customers, orders, feedback = stored_zone(new, BRONZE).values()
 
-    def patched(name: str, rows: DataFrame, feeds: Sequence[TableSchema], enrich: Callable) -> DataFrame:
-        kept = _with_staleness(old[name], changes, feeds, stale=False)
-        return kept.unionByName(enrich(materialize(_with_staleness(rows, changes, feeds, stale=True))))
+    def patched(name: str, rows: DataFrame, enrich: Callable) -> DataFrame:
+        kept = _kept_and_stale(SILVER, name, old[name], changed)[0]
+        return kept.unionByName(enrich(_kept_and_stale(SILVER, name, rows, changed)[1]))
+
+    def with_orders(reviews: DataFrame) -> DataFrame:
+        reviews = materialize(reviews)
+        return silver.feedback_enriched(reviews, narrowed_to(orders, reviews, ORDERS.key))
 
     with_masters = partial(silver.orders_enriched, customers=customers, products=products)
-    with_orders = partial(silver.feedback_enriched, orders=orders)
     builders = {
-        silver.ORDERS_ENRICHED: partial(
-            patched, silver.ORDERS_ENRICHED, orders, [ORDERS, CUSTOMERS, PRODUCTS], with_masters
-        ),
+        silver.ORDERS_ENRICHED: partial(patched, silver.ORDERS_ENRICHED, orders, with_masters),
         silver.CUSTOMERS_CLEAN: partial(silver.customers_clean, customers, as_of),
         silver.PRODUCTS_CLEAN: partial(silver.products_clean, products),
-        silver.FEEDBACK_ENRICHED: partial(patched, silver.FEEDBACK_ENRICHED, feedback, [FEEDBACK, ORDERS], with_orders),
+        silver.FEEDBACK_ENRICHED: partial(patched, silver.FEEDBACK_ENRICHED, feedback, with_orders),
     }
     return new.replace_all(SILVER, builders)
 
 
-def _differences(zone: str, before: Tables, after: Tables) -> list[dict]:
+def _differences(zone: str, before: Tables, after: Tables, changed: ChangedKeys | None = None) -> list[dict]:
     """Why a row is in quarantine and when a summary was made are no part of their contents."""
-    before, after = ({name: own[name].drop("failed_checks", "generated_at") for name in own} for own in (before, after))
-    return [{"zone": zone, "dataset": name, **change._asdict()} for name, change in row_changes(before, after).items()]
+
+    def contents(name: str, rows: DataFrame) -> DataFrame:
+        if changed and (zone, name) in _DEPENDS_ON:
+            rows = _kept_and_stale(zone, name, rows, changed)[1]
+        return rows.drop("failed_checks", "generated_at")
+
+    found = row_changes(*({name: contents(name, rows) for name, rows in own.items()} for own in (before, after)))
+    for name, rows in after.items():
+        if (zone, name) in _DEPENDS_ON:
+            found[name] = found[name]._replace(row_count=rows.count())
+    return [{"zone": zone, "dataset": name, **change._asdict()} for name, change in found.items()]
 
 
 def _apply(old: Lake, new: Lake, log: RunLog, lines: DataFrame, as_of: date) -> list[dict]:
@@ -110,21 +135,18 @@ def _apply(old: Lake, new: Lake, log: RunLog, lines: DataFrame, as_of: date) ->
     def stage(name: str, reads: str, writes: str, work: Callable[[Tables], Tables]) -> None:
         def measured_work() -> Measures:
             before = stored_zone(old, writes)
-            report.extend(differences := _differences(writes, before, work(before)))
+            report.extend(differences := _differences(writes, before, work(before), changed))
             totals[writes] = sum(dataset["row_count"] for dataset in differences)
             return Measures(totals[reads], totals[writes])
 
         source = LANDING_LINES.name if reads == LANDING else new.path(reads)
         log.record(Attempt(name, 1, [source, old.path(writes)], [new.path(writes)]), measured_work)
 
-    def merge(before: Tables) -> Tables:
-        merges = {feed.name: partial(_merged, before[feed.name], changes[feed.name], feed) for feed in FEEDS}
-        return new.replace_all(BRONZE, merges)
-
     latest = concurrently(new.spark, *(partial(_changes, new, lines, feed) for feed in FEEDS))
     changes = {feed.name: own for feed, own in zip(FEEDS, latest)}
-    stage("bronze", LANDING, BRONZE, merge)
-    stage("silver", BRONZE, SILVER, lambda before: _carry_into_silver(new, before, changes, as_of))
+    changed = _changed_keys(old, changes)
+    stage("bronze", LANDING, BRONZE, lambda before: _merge_into_bronze(new, before, changes, changed))
+    stage("silver", BRONZE, SILVER, lambda before: _carry_into_silver(new, before, changed, as_of))
     stage("quality", BRONZE, QUARANTINE, lambda _: quarantine_all(new, stored_zone(new, BRONZE), is_masked=True))
     stage("gold", SILVER, GOLD, lambda _: build_gold(new))
     return report
