@@ -4,15 +4,16 @@ import re
 
 import pytest
 
+from tests.builders import customer, order, review
 from tillhouse.operators.quality import count_failures
 from tillhouse.plans.analytics.products import top_products_by_region
 from tillhouse.plans.ingest.bronze import bronze_rows
-from tillhouse.plans.marts import kpis
+from tillhouse.plans.marts import kpis, silver
 from tillhouse.plans.marts.facts import order_facts
 from tillhouse.plans.marts.insights import top_five_products
 from tillhouse.plans.publishing.stock_cover import sql_stock_cover
 from tillhouse.plans.quality.validation import check_feed, read_feeds
-from tillhouse.schema.feeds import CUSTOMERS, ORDERS
+from tillhouse.schema.feeds import CUSTOMERS, FEEDS, ORDERS
 from tillhouse.schema.platform import LANDING_LINES
 from tillhouse.schema.rules import RowRule
 from tillhouse.sources.tables import read_table
@@ -73,3 +74,14 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, data, plan_of):
 
 def test_sql_over_published_tables_pushes_its_dates_down(spark, data, plan_of):
     assert "GreaterThanOrEqual(order_date,2026-03-02)" in plan_of(sql_stock_cover(spark, data))
+
+
+def test_silver_sorts_its_wide_rows_only_for_masters_too_large_to_hash(
+    spark, data_folder, plan_of, no_broadcast, monkeypatch
+):
+    data = data_folder(customers_data=[customer()], orders_data=[order()] * 20, feedback_data=[review()])
+    products, customers, orders, feedback = (read_table(spark, data, feed) for feed in FEEDS)
+    assert "SortMergeJoin" not in plan_of(silver.orders_enriched(orders, customers, products))
+    assert "SortMergeJoin" not in plan_of(silver.feedback_enriched(feedback, orders))
+    monkeypatch.setattr("tillhouse.operators.joins.MAX_HASHED_BYTES", 1)
+    assert "SortMergeJoin" in plan_of(silver.feedback_enriched(feedback, orders))
