@@ -1,6 +1,6 @@
 """Remove the customers who asked for it from the lake, with their orders and the reviews of those orders."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import RowCountMismatch
-from tillhouse.operators.joins import KeySample, lookup
+from tillhouse.operators.key_sets import KeySet, split_by_keys
 from tillhouse.plans.changes.customers import HISTORY, customer_history
 from tillhouse.plans.ingest.bronze import replace_bronze_from_tables
 from tillhouse.plans.marts.silver import CUSTOMERS_CLEAN, FEEDBACK_ENRICHED, ORDERS_ENRICHED, build_silver
@@ -20,7 +20,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import exists, touch
 from tillhouse.sources.lake import BRONZE, PROGRESS, QUARANTINE, SILVER, Lake
 from tillhouse.sources.rewrite import Rewrite
-from tillhouse.sources.scratch import materialize, release
+from tillhouse.sources.scratch import materialize, release, scratch_scope
 from tillhouse.sources.tables import read_table, report_table
 
 _REPORT = "zone string, dataset string, rows_before bigint, rows_removed bigint, rows_after bigint"
@@ -44,32 +44,34 @@ def _copies_of(lake: Lake, feed: TableSchema, silver_name: str) -> list[_Dataset
     return [_table(lake, BRONZE, feed.name), quarantine, _table(lake, SILVER, silver_name)]
 
 
-def _unlisted(rows: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
-    """The rows that have none of the listed values in any of the lists' columns."""
-    keys = [key for key in lists if key in rows.columns]
-    kept, sample = rows, KeySample(rows, *keys)
-    for key in keys:
-        kept = lookup(kept, lists[key].withColumn("_listed", F.lit(True)), key, sample)
-        kept = kept.where(F.isnull("_listed")).select(rows.columns)
-    return kept
+def _rewrite(lake: Lake, dataset: _Dataset) -> Rewrite:
+    return Rewrite(lake, f"{dataset.zone}-{dataset.name}", dataset.write)
 
 
-def _erase_from(lake: Lake, lists: dict[str, DataFrame], dataset: _Dataset) -> dict:
+def _erase_from(lake: Lake, lists: Sequence[KeySet], dataset: _Dataset) -> dict:
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return split_by_keys(rows, [listed for listed in lists if listed.key in rows.columns])
+
     def verify(rows: DataFrame) -> int:
-        if (count := rows.count()) != _unlisted(rows, lists).count():
+        if split(rows)[1].count():
             raise RowCountMismatch(f"{dataset.zone} {dataset.name} still has rows that were to be erased")
-        return count
+        return rows.count()
 
-    rewrite = Rewrite(lake, f"{dataset.zone}-{dataset.name}", dataset.write)
-    rewrite.finish()
     rows = dataset.read()
     before = rows.count()
-    rewrite.run(_unlisted(rows, lists), verify)
+    _rewrite(lake, dataset).run(split(rows)[0], verify)
     after = verify(dataset.read())
     counts = {"rows_before": before, "rows_removed": before - after, "rows_after": after}
     return {"zone": dataset.zone, "dataset": dataset.name, **counts}
 
 
+def _order_ids(orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """The ids of the listed customers' orders, in scratch space."""
+    with scratch_scope() as keep:
+        theirs = split_by_keys(orders, [KeySet(customer_ids, "customer_id", [orders])])[1]
+        return keep(materialize(theirs.select("order_id").dropna().distinct()))
+
+
 def erase_customers(lake: Lake, requests: DataFrame) -> DataFrame:
     """Erase every `customer_id` of `requests` from bronze, silver, quarantine and history, and store a report.
 
@@ -78,13 +80,16 @@ def erase_customers(lake: Lake, requests: DataFrame) -> DataFrame:
     """
 
     def erase(datasets: list[_Dataset], **lists: DataFrame) -> list[dict]:
-        return concurrently(lake.spark, *(partial(_erase_from, lake, lists, dataset) for dataset in datasets))
+        concurrently(lake.spark, *(_rewrite(lake, dataset).finish for dataset in datasets))
+        tables = concurrently(lake.spark, *(dataset.read for dataset in datasets))
+        with scratch_scope():
+            sets = [KeySet(ids, key, [rows for rows in tables if key in rows.columns]) for key, ids in lists.items()]
+            return concurrently(lake.spark, *(partial(_erase_from, lake, sets, dataset) for dataset in datasets))
 
     orders = _copies_of(lake, ORDERS, ORDERS_ENRICHED)
-    Rewrite(lake, f"{BRONZE}-{ORDERS.name}", orders[0].write).finish()
+    _rewrite(lake, orders[0]).finish()
     customer_ids = materialize(requests.select("customer_id").dropna().distinct())
-    order_ids = orders[0].read().join(customer_ids, "customer_id", "left_semi").select("order_id")
-    order_ids = materialize(order_ids.dropna().distinct())
+    order_ids = _order_ids(orders[0].read(), customer_ids)
 
     outcomes = erase(_copies_of(lake, FEEDBACK, FEEDBACK_ENRICHED), customer_id=customer_ids, order_id=order_ids)
     customers = [*_copies_of(lake, CUSTOMERS, CUSTOMERS_CLEAN), _table(lake, SILVER, HISTORY, "history")]

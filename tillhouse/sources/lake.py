@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import zoneless
@@ -39,6 +39,11 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("generated_at", zoneless(utc_now()))
 
 
+def compressed(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet. Unless the session names a codec it takes Zstandard, whose files are much smaller."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 @dataclass(frozen=True)
 class Lake:
     """Reads and writes datasets by zone and name. A Parquet zone can serve as any job's data folder."""
@@ -70,7 +75,7 @@ class Lake:
 
     def replace(self, zone: str, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a Parquet table and return it as stored."""
-        rows.write.parquet(self.table_path(zone, name), mode="overwrite", partitionBy=partition_by)
+        compressed(rows).parquet(self.table_path(zone, name), mode="overwrite", partitionBy=partition_by)
         return self.read(zone, name, rows.schema)
 
     def replace_all(self, zone: str, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:

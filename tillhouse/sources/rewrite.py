@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.filesystem import COMPLETE, child_path, create_own_folder, exists, touch
-from tillhouse.sources.lake import PROGRESS, Lake
+from tillhouse.sources.lake import PROGRESS, Lake, compressed
 
 _APPLIED = "_APPLIED"
 
@@ -38,7 +38,7 @@ class Rewrite:
         """Stage `rows`, let `verify` raise if they are wrong, and write them."""
         spark, staging = self.lake.spark, self._staging
         own = None if exists(spark, staging) else create_own_folder(spark, staging)
-        rows.write.mode("overwrite").parquet(staging)
+        compressed(rows).mode("overwrite").parquet(staging)
         verify(spark.read.schema(rows.schema).parquet(staging))
         touch(spark, child_path(staging, COMPLETE))
         self.finish()
