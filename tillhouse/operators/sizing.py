@@ -1,13 +1,21 @@
 """Choices that depend on how large a table is. They change how a job runs, never what it returns."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # Below this, a shuffle costs more than the idle cores could save.
 MIN_SPREAD_BYTES = 256 * 1024
+# The compressed bytes that a small task reads from files, and from a shuffle.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+}
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -40,3 +48,24 @@ def spread(scan: DataFrame, min_bytes: int = MIN_SPREAD_BYTES) -> DataFrame:
     enough_bytes = cores * byte_setting(scan.sparkSession, "spark.sql.files.maxPartitionBytes")
     is_narrow = min_bytes < estimated_bytes(scan) < enough_bytes and len(scan.inputFiles()) < cores
     return scan.repartition(cores) if is_narrow else scan
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Within the block, shuffle into at least so many partitions, and give each task little to read.
+
+    Spark sizes tasks by compressed bytes. Narrow rows of ids take many times that once they are sorted or hashed.
+    """
+    wanted = {name: min(byte_setting(spark, name), most) for name, most in SMALL_TASK_BYTES.items()}
+    wanted["spark.sql.shuffle.partitions"] = max(shuffle_partitions(spark), partitions)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

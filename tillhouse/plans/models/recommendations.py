@@ -14,14 +14,17 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sampling import repeat_rows
-from tillhouse.operators.sizing import measured
+from tillhouse.operators.sizing import measured, small_tasks
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.lake import GOLD, Lake
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import read_delivered_orders
 
 # Added to the denominators of a product's repeat rate and of a share among peers, to shrink thin evidence.
 REPEAT_SHRINKAGE = 5
 PEER_SHRINKAGE = 10
+# There is a shuffle partition for every so many orders, which keeps a task's memory the same at any size.
+ORDERS_PER_PARTITION = 125_000
 _EVERYONE = "everyone"
 
 
@@ -75,14 +78,15 @@ def _candidates(customers: DataFrame, charts: DataFrame, count: int) -> DataFram
     return lookup(places, charts.drop("audience"), "place").select("customer_id", "product_id", score.alias("score"))
 
 
-def recommend(orders: DataFrame, count: int) -> DataFrame:
-    """For every customer in `orders`, the `count` best products in `orders` that it has not bought."""
+def _best_unbought(orders: DataFrame, count: int) -> DataFrame:
     purchases = materialize(orders.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
     customers = materialize(_customers(purchases))
     charts = materialize(_charts(purchases, customers))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         union_all([_candidates(customers, charts, count), purchases])
+        # Otherwise a task would hold all the candidates that it makes, which are many times the rows that it reads.
+        .repartition(shuffle_partitions(orders.sparkSession), "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.max("times").alias("times"))
         .where(F.isnull("times"))
@@ -91,6 +95,12 @@ def recommend(orders: DataFrame, count: int) -> DataFrame:
     )
 
 
+def recommend(orders: DataFrame, count: int) -> DataFrame:
+    """For every customer in `orders`, the `count` best products in `orders` that it has not bought."""
+    with small_tasks(orders.sparkSession, orders.count() // ORDERS_PER_PARTITION), scratch_scope() as keep:
+        return keep(materialize(_best_unbought(orders, count)))
+
+
 def product_recommendations(
     spark: SparkSession,
     data_dir: str,
