@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ReportedFailure
-from tillhouse.operators.comparison import null_cells, require_same_rows, text_bytes
+from tillhouse.operators.comparison import null_cells, require_same_rows, surplus_copies, text_bytes
 from tillhouse.schema.feeds import FEEDS
 from tillhouse.schema.platform import FAILED
 from tillhouse.schema.table import TableSchema
@@ -54,7 +54,7 @@ def profile_tables(catalog: Catalog, feeds: Sequence[TableSchema] = FEEDS) -> li
         rows = catalog.read(name)
         cells = null_cells(rows.columns).alias("null_cells"), text_bytes(rows).alias("text_bytes")
         figures = rows.agg(F.count("*").alias("row_count"), *cells).first().asDict()
-        figures["distinct_rows"] = rows.distinct().count()
+        figures["distinct_rows"] = figures["row_count"] - surplus_copies(rows)
         return {"table_name": name, "table_format": catalog.format_of(name), **figures}
 
     return concurrently(catalog.lake.spark, *(partial(profile, feed.name) for feed in feeds))
