@@ -14,6 +14,8 @@ from tillhouse.streaming.runtime import distinct_rows, start_stream
 REVIEW_WITHIN_DAYS = 45
 # Part of the stored state's keys, so it must not change while a stream's checkpoint is in use.
 HOT_ID_SLICES = 64
+# A stream keeps the length of period that it was first started with.
+PERIOD_DAYS = 16 * REVIEW_WITHIN_DAYS
 _PAIR = """
     feedback_id string, order_id string, review_date date, order_date date, product_id string, customer_id string,
     days_to_review int, sentiment string
@@ -25,34 +27,42 @@ def matched_reviews_table(lake: Lake) -> AppendTable:
     return AppendTable(lake.spark, lake.path(SILVER, "matched_reviews"), _PAIR)
 
 
-def _period(day: str) -> Column:
-    return F.floor(F.unix_date(day) / REVIEW_WITHIN_DAYS)
-
-
-def _hot_order_ids(lake: Lake, reviews: DataFrame) -> list[str]:
-    """The ids that were hot when the stream was first started. They are stored, since its state is keyed by them."""
-    stored = SnapshotTable(lake.spark, lake.path(PROGRESS, "hot_order_ids"), "order_id string")
-    if not stored.steps():
+def _state_layout(lake: Lake, reviews: DataFrame) -> tuple[list[str], int]:
+    """The hot ids and the days of a period at the stream's first start. They are stored, since they key its state."""
+    hot_ids = SnapshotTable(lake.spark, lake.path(PROGRESS, "hot_order_ids"), "order_id string")
+    period = SnapshotTable(lake.spark, lake.path(PROGRESS, "review_period"), "days int")
+    if not hot_ids.steps():
+        period.publish(report_table(lake.spark, [{"days": PERIOD_DAYS}], period.ddl))
         found = ({"order_id": order_id} for order_id in hot_keys(reviews, "order_id"))
-        stored.publish(report_table(lake.spark, found, stored.ddl))
-    return [row.order_id for row in stored.read().dropna().collect()]
+        hot_ids.publish(report_table(lake.spark, found, hot_ids.ddl))
+    # State that was saved without a length has the shortest periods.
+    days = period.read().first().days if period.steps() else REVIEW_WITHIN_DAYS
+    return [row.order_id for row in hot_ids.read().dropna().collect()], days
 
 
-def keyed_for_matching(feedback: DataFrame, orders: DataFrame, hot_ids: list[str]) -> tuple[DataFrame, DataFrame]:
+def keyed_for_matching(
+    feedback: DataFrame, orders: DataFrame, hot_ids: list[str], period_days: int = PERIOD_DAYS
+) -> tuple[DataFrame, DataFrame]:
     """Both sides without re-sent rows, and with the `period` and `slice` on which they are joined beside the id.
 
-    The order's 45-day period is the review's own or the one before, so an id that is reused over time is spread over
-    many state keys. The reviews of a hot id are also dealt into slices by a hash, and its orders copied to each.
+    Periods spread an id that is reused over time over many state keys. A review is kept twice only if its order may
+    lie in the period before. A hot id has short periods; its reviews are also dealt into slices by a hash, and its
+    orders copied to each.
     """
+
+    def period(day: str, days_before: int = 0) -> Column:
+        length = F.when(F.col("order_id").isin(hot_ids), REVIEW_WITHIN_DAYS).otherwise(period_days)
+        return F.floor((F.unix_date(day) - days_before) / length)
+
     slices = F.when(F.col("order_id").isin(hot_ids), HOT_ID_SLICES).otherwise(1)
     reviews = distinct_rows(
         feedback.dropna(subset=["order_id", "review_date"]),
         keep=["feedback_id", "order_id", "review_date", "review_score"],
-    ).withColumn("period", F.explode(F.array(_period("review_date"), _period("review_date") - 1)))
+    ).withColumn("period", F.explode(F.sequence(period("review_date", REVIEW_WITHIN_DAYS), period("review_date"))))
     placed = distinct_rows(
         orders.dropna(subset=["order_id", "order_date"]),
         keep=["order_id", "order_date", "product_id", "customer_id"],
-    ).withColumn("period", _period("order_date"))
+    ).withColumn("period", period("order_date"))
     return (
         reviews.withColumn("slice", F.pmod(F.xxhash64("feedback_id", "review_date"), slices).cast("int")),
         placed.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))),
@@ -66,7 +76,7 @@ def start_review_order_match(
 
     Re-sent rows count once. `reviews_so_far` only shows, at the first start, which order ids are hot.
     """
-    reviews, placed = keyed_for_matching(feedback, orders, _hot_order_ids(lake, reviews_so_far))
+    reviews, placed = keyed_for_matching(feedback, orders, *_state_layout(lake, reviews_so_far))
     pairs = reviews.join(placed, ["order_id", "period", "slice"]).select(
         "feedback_id",
         "order_id",
