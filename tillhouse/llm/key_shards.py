@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import run_offsets, scrambled, segment_sums, segments, tally
+from tillhouse.llm.arrays import MULTIPLIER, run_offsets, segment_sums, segments, tally
 from tillhouse.llm.steps import arrow_schema, map_batches, record_batch
 
 # There are as many shards as it takes to give each about this many keys at most, which bounds a task's memory.
@@ -26,14 +26,21 @@ _ANSWER = "sender long, shard long, is_found binary, steps binary, weights binar
 KeysOf = Callable[[dict], np.ndarray]
 
 
-def packed(values: np.ndarray, dtype: type = np.int64) -> bytes:
-    """Eight-byte numbers, compressed. Bytes of the same rank are put together, as the high ones hardly vary."""
-    return zstandard.compress(np.ascontiguousarray(values, dtype).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def packed(values: np.ndarray) -> bytes:
+    """Integers, compressed. Bytes of the same rank are put together, and the ranks that no value needs are left out."""
+    values = np.ascontiguousarray(values, np.int64).view(np.uint64)
+    width = max(math.ceil(int(values.max(initial=0)).bit_length() / 8), 1)
+    return bytes([width]) + zstandard.compress(values.view(np.uint8).reshape(-1, 8).T[:width].copy(), 1)
 
 
-def unpacked(data: bytes, dtype: type = np.int64) -> np.ndarray:
+def unpacked(data: bytes) -> np.ndarray:
     """The inverse of `packed`."""
-    return np.stack(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1), axis=1).ravel().view(dtype)
+    *lower, highest = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    values = highest.astype(np.uint32 if data[0] <= 4 else np.int64)
+    for rank in reversed(lower):
+        values <<= 8
+        values |= rank
+    return values.astype(np.int64, copy=False)
 
 
 def shard_count(keys: int) -> int:
@@ -42,28 +49,40 @@ def shard_count(keys: int) -> int:
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return scrambled(keys.view(np.uint64)) % shards
+    return ((keys.view(np.uint64) * MULTIPLIER) >> np.uint64(32)).view(np.int64) * shards >> 32
 
 
-def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shard, value and count of each distinct key, in the order of shards and then of values."""
-    distinct, counts = tally(keys[keys >= 0])
-    homes = _shard_of(distinct, shards)
-    order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-    return homes[order], distinct[order], counts[order]
+def _dealt(distinct: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's shard, and the order that groups the keys by shard and otherwise keeps them as they are."""
+    homes = _shard_of(distinct, shards).astype(np.min_scalar_type(shards))
+    return homes, np.argsort(homes, kind="stable")
 
 
-def _parcels(slices: DataFrame, keys_of: KeysOf, shards: int) -> DataFrame:
+def _sorted_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that are not negative in ascending order, and where each one stood."""
+    places, place_bits = np.flatnonzero(keys >= 0), len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        places = places[np.argsort(keys[places])]
+        return keys[places], places
+    # Sorting numbers that hold both is several times faster than sorting one by the other.
+    both = keys[places] << place_bits | places
+    both.sort()
+    return both >> place_bits, both & ((1 << place_bits) - 1)
+
+
+def _parcels(slices: DataFrame, keys_of: KeysOf, shards: int, with_counts: bool = True) -> DataFrame:
     """For each slice and shard, the `steps` from one distinct key to the next, and their `counts`."""
     schema = arrow_schema(_PARCEL)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            homes, keys, counts = _dealt(keys_of(row), shards)
-            cuts = run_offsets(homes)
-            steps = [packed(np.diff(part, prepend=0)) for part in segments(keys, cuts)]
-            counts = [packed(part) for part in segments(counts, cuts)]
-            yield record_batch([homes[cuts[:-1]], [row["slice"]] * len(steps), steps, counts], schema)
+            keys = keys_of(row)
+            keys, counts = tally(keys[keys >= 0])
+            homes, order = _dealt(keys, shards)
+            cuts = run_offsets(homes[order])
+            steps = [packed(np.diff(part, prepend=0)) for part in segments(keys[order], cuts)]
+            counts = [packed(part) for part in segments(counts[order], cuts)] if with_counts else [None] * len(steps)
+            yield record_batch([homes[order[cuts[:-1]]], [row["slice"]] * len(steps), steps, counts], schema)
 
     return map_batches(slices, send, _PARCEL)
 
@@ -116,24 +135,26 @@ def look_up_keys(
         for row in rows:
             places = index.get_indexer(unpacked(row["steps"]).cumsum())
             found = places[places >= 0]
-            row["is_found"], row["weights"] = packed(places >= 0), packed(weights[found], np.float64)
+            row["is_found"], row["weights"] = np.packbits(places >= 0).tobytes(), weights[found].tobytes()
             row["steps"] = packed(np.diff(numbers[found], prepend=0))
         return pa.Table.from_pylist(rows, schema)
 
     def receive(row: dict, answers: pa.Table) -> dict:
         keys = keys_of(row)
-        asked = _dealt(keys, shards)[1]
+        ordered, places = _sorted_with_places(keys)
+        runs = run_offsets(ordered)
+        homes, order = _dealt(ordered[runs[:-1]], shards)
         # One more entry at the end serves the places without a key.
-        numbers, weights, done = np.full(len(asked) + 1, -1), np.zeros(len(asked) + 1), 0
-        for part in answers.sort_by("shard").to_pylist():
-            is_found = unpacked(part["is_found"])
-            found = done + np.flatnonzero(is_found)
-            numbers[found], weights[found] = unpacked(part["steps"]).cumsum(), unpacked(part["weights"], np.float64)
-            done += len(is_found)
-        places = pd.Index(asked).get_indexer(keys)
-        return update(row, numbers[places], weights[places])
+        numbers, weights = np.full(len(order) + 1, -1), np.zeros(len(order) + 1)
+        parcels = segments(order, run_offsets(homes[order]))
+        for asked, part in zip(parcels, answers.sort_by("shard").to_pylist(), strict=True):
+            found = asked[np.flatnonzero(np.unpackbits(np.frombuffer(part["is_found"], np.uint8)))]
+            numbers[found], weights[found] = unpacked(part["steps"]).cumsum(), np.frombuffer(part["weights"])
+        entries = np.full(len(keys), -1, np.int32)
+        entries[places] = np.repeat(np.arange(len(order), dtype=np.int32), np.diff(runs))
+        return update(row, numbers[entries], weights[entries])
 
     entries = table.select("key", "number", "weight")
     entries = map_batches(entries, with_shards, "key long, number long, weight double, home long").groupBy("home")
-    parcels = _parcels(slices, keys_of, shards).drop("counts").groupBy("shard")
+    parcels = _parcels(slices, keys_of, shards, with_counts=False).groupBy("shard")
     return with_answers(slices, parcels.cogroup(entries).applyInArrow(answer, _ANSWER), receive, slices.schema.toDDL())

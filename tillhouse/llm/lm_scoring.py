@@ -12,14 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.llm.arrays import list_column, offsets_of, segment_sums
 from tillhouse.llm.key_shards import count_keys, look_up_keys, packed, shard_count, unpacked, with_answers
-from tillhouse.llm.steps import arrow_schema, map_batches, record_batch, row_and, row_without_text, stored, text_slices
+from tillhouse.llm.steps import arrow_schema, map_batches, row_and, row_without_text, stored, text_slices
 from tillhouse.llm.suffix_tree import END, FIRST_WORD, RARE, SuffixTree, next_level, root_level, weighted_levels
+from tillhouse.llm.word_shards import WORD_LIST, count_words, look_up_words, word_list
 from tillhouse.llm.words import split_words
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import release, scratch_scope
@@ -29,8 +31,8 @@ COUNTING_BYTES = 8 << 20
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END_WORD = ""
-_WORDS = "word array<string>, n array<long>, n_tokens array<long>, codes binary"
-# Per text, its sums so far. Per place, its symbol and the number of the n-gram before it, if that is longer than one.
+_WORDS = f"{WORD_LIST}, n_tokens array<long>, codes binary"
+# Per text, its sums so far. Per place, its symbol and, if the n-gram before it is longer than one, its number plus one.
 _SLICE = """
     slice long, n_tokens array<long>, n_known array<long>, logs array<double>, gain array<double>,
     symbols binary, contexts binary
@@ -47,7 +49,7 @@ class LanguageModel(NamedTuple):
 
 
 def _split(docs: DataFrame) -> DataFrame:
-    """One stored row per `slice` of documents, with each `row` and its `n_tokens`, and each `word` and its count `n`.
+    """One stored row per `slice` of documents, with each `row` and its `n_tokens`, and the `WORD_LIST` of them all.
 
     `codes` has the texts as one stream of places among those words, with an end before and after each.
     """
@@ -58,9 +60,10 @@ def _split(docs: DataFrame) -> DataFrame:
             words = split_words(batch["text"], lower=True)
             with_end = pa.concat_arrays([words.dictionary, pa.array([_END_WORD], words.dictionary.type)])
             codes = np.insert(words.codes, words.offsets, len(words.dictionary))
-            columns = batch["row"], with_end, np.bincount(codes[1:]), np.diff(words.offsets) + 1
-            rows, *lists = (list_column(values, np.array([0, len(values)])) for values in columns)
-            yield record_batch([*lists, [packed(codes)]], in_arrow).append_column("row", rows)
+            listed, places = word_list(with_end, np.bincount(codes[1:]))
+            columns = listed | {"n_tokens": np.diff(words.offsets) + 1, "codes": packed(places[codes])}
+            rows = list_column(batch["row"], np.array([0, len(batch)]))
+            yield pa.RecordBatch.from_pylist([columns], in_arrow).append_column("row", rows)
 
     schema = StructType.fromDDL(_WORDS).add("row", ArrayType(docs.schema["row"].dataType))
     return stored(map_batches(docs, run, schema).withColumn("slice", F.monotonically_increasing_id()))
@@ -72,11 +75,15 @@ def _token_count(split: DataFrame) -> int:
 
 def _vocabulary(split: DataFrame, shards: int, min_count: int) -> DataFrame:
     """Add up the slices' counts. Each shard numbers its own frequent words, and the shards' numbers interleave."""
-    counts = split.select(F.inline(F.arrays_zip("word", "n"))).withColumn("shard", F.pmod(F.xxhash64("word"), shards))
-    totals = counts.repartition("word").groupBy("word", "shard").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("n"), "word")).cast("long") - 1
-    symbol = F.when(F.col("word") == _END_WORD, END).when(F.col("n") < min_count, RARE)
-    return totals.select("word", "n", symbol.otherwise(FIRST_WORD + rank * shards + F.col("shard")).alias("symbol"))
+
+    def number(words: pa.Table, shard: int) -> pa.Table:
+        frequent, symbols = np.flatnonzero(words["n"].to_numpy() >= min_count), np.full(len(words), RARE)
+        ranked = frequent[pc.sort_indices(words.take(frequent), [("n", "descending"), ("word", "ascending")])]
+        symbols[ranked] = FIRST_WORD + np.arange(len(ranked)) * shards + shard
+        symbols[pc.equal(words["word"], _END_WORD).to_numpy()] = END
+        return words.append_column("symbol", pa.array(symbols))
+
+    return count_words(split, shards, number, "symbol long")
 
 
 def _per_text(row: dict, values: np.ndarray) -> np.ndarray:
@@ -84,25 +91,31 @@ def _per_text(row: dict, values: np.ndarray) -> np.ndarray:
     return segment_sums(values[1:], offsets_of(row["n_tokens"]))
 
 
-def _as_symbols(split: DataFrame, vocabulary: DataFrame, rare_weight: float) -> DataFrame:
-    """The slices at the root of the tree. A word is joined once per slice, however often it occurs there."""
+def _as_symbols(split: DataFrame, vocabulary: DataFrame, shards: int, rare_weight: float) -> DataFrame:
+    """The slices at the root of the tree. A word is looked up once per slice, however often it occurs there."""
+
+    def reply(words: pa.Table) -> dict:
+        counts, symbols = words["n"].fill_null(0).to_numpy(), words["symbol"].fill_null(RARE).to_numpy()
+        weights = words["weight"].to_numpy()[symbols != RARE]
+        return {"n": packed(counts), "symbol": packed(symbols), "weight": weights.tobytes()}
 
-    def translate(row: dict, words: pa.Table) -> dict:
-        words, codes = words.sort_by("code"), unpacked(row["codes"])
-        counts, symbols, weights = (words[name].to_numpy() for name in ("n", "symbol", "weight"))
+    def translate(row: dict, replies: pa.Table) -> dict:
+        replies, codes = replies.sort_by("shard").to_pydict(), unpacked(row["codes"])
+        counts, symbols = (np.concatenate([unpacked(part) for part in replies[name]]) for name in ("n", "symbol"))
+        weights = np.full(len(symbols), rare_weight)
+        weights[symbols != RARE] = np.frombuffer(b"".join(replies["weight"]))
         per_word = {"n_known": counts > 0, "logs": np.log10(counts + 1), "gain": weights}
         sums = {name: _per_text(row, values[codes]) for name, values in per_word.items()}
         return row | sums | {"symbols": packed(symbols[codes]), "contexts": None}
 
-    words = split.select(F.col("slice").alias("sender"), F.posexplode("word").alias("code", "word"))
-    words = words.join(vocabulary, "word", "left").drop("word").fillna({"n": 0, "symbol": RARE, "weight": rare_weight})
-    return stored(with_answers(split.select("slice", "n_tokens", "codes"), words, translate, _SLICE))
+    replies = look_up_words(split, vocabulary, shards, reply, "n binary, symbol binary, weight binary")
+    return stored(with_answers(split.select("slice", "n_tokens", "codes"), replies, translate, _SLICE))
 
 
 def _candidates(size: int, row: dict) -> np.ndarray:
     """The key of the next level's n-gram that ends at each place, or -1 unless its prefix and suffix are frequent."""
     symbols = unpacked(row["symbols"])
-    contexts = np.append(-1, symbols[:-1]) if row["contexts"] is None else unpacked(row["contexts"])
+    contexts = np.append(-1, symbols[:-1]) if row["contexts"] is None else unpacked(row["contexts"]) - 1
     if contexts.max() >= np.iinfo(np.int64).max // size:
         raise OverflowError("the n-grams have outgrown their 64-bit keys")
     return np.where(contexts >= 0, contexts * size + symbols, -1)
@@ -119,7 +132,7 @@ def _descend(slices: DataFrame, level: DataFrame, size: int, shards: int, is_las
         contexts = np.append(-1, np.where(symbols == END, -1, grams)[:-1])
         is_open = (contexts >= 0) & (grams >= 0)
         # Symbols at the other places are never needed again, and pack better when they are all alike.
-        return row | {"symbols": packed(symbols * is_open), "contexts": packed(np.where(is_open, contexts, -1))}
+        return row | {"symbols": packed(symbols * is_open), "contexts": packed((contexts + 1) * is_open)}
 
     advanced = stored(look_up_keys(slices, partial(_candidates, size), level, shards, advance))
     release(slices)
@@ -137,7 +150,8 @@ def fit_language_model(docs: DataFrame, depth: int = 3, min_count: int = 8) -> L
         shards = shard_count(tokens)
         vocabulary = keep(stored(_vocabulary(split, shards, min_count)))
         distinct, size = vocabulary.agg(F.count("*"), F.greatest(F.max("symbol"), F.lit(RARE)) + 1).first()
-        slices = _as_symbols(split, vocabulary.withColumn("weight", F.lit(0.0)), 0.0)
+        frequent = vocabulary.where(F.col("symbol") != RARE)
+        slices = _as_symbols(split, frequent.withColumn("weight", F.lit(0.0)), shards, 0.0)
         release(split)
 
         levels = [stored(root_level(vocabulary, tokens, distinct))]
@@ -165,8 +179,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     split = _split(docs.select(row_without_text(), "text"))
     shards = shard_count(max(_token_count(split), model.tokens))
     rows = stored(split.select("slice", F.posexplode("row").alias("place", "row")))
-    vocabulary = lookup(model.vocabulary, root.select(F.col("key").alias("symbol"), "weight"), "symbol")
-    slices = _as_symbols(split, vocabulary, root.where(F.col("key") == RARE).first().weight)
+    is_rare, weights = F.col("symbol") == RARE, root.select(F.col("key").alias("symbol"), "weight")
+    frequent = lookup(model.vocabulary.where(~is_rare), weights, "symbol")
+    vocabulary = frequent.unionByName(model.vocabulary.where(is_rare), allowMissingColumns=True)
+    slices = _as_symbols(split, vocabulary, shards, weights.where(is_rare).first().weight)
     release(split)
     for level in levels:
         slices = _descend(slices, level, model.tree.size, shards, level is levels[-1])
