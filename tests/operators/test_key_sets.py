@@ -5,6 +5,7 @@ from tests.builders import column, frame
 from tillhouse.operators import key_sets
 from tillhouse.operators.key_sets import narrowed_to
 from tillhouse.operators.merge import split_by_change
+from tillhouse.operators.sizing import estimated_bytes
 
 
 def test_changed_rows_are_told_apart_exactly_without_shuffling_them(spark, no_broadcast, capsys):
@@ -25,3 +26,12 @@ def test_a_list_of_any_length_is_followed(spark, no_broadcast, monkeypatch, list
     rows, changes = (frame(spark, "key string", zip([*keys, None])) for keys in ("abc", listed))
     kept, replaced = split_by_change(rows, changes, "key")
     assert sorted(column(replaced, "key")) == listed and kept.count() == 4 - len(listed)
+
+
+def test_a_list_right_at_the_broadcast_limit_does_not_shuffle_the_rows(spark, settings, capsys):
+    rows, changes = spark.range(5000).toDF("key"), spark.range(1000).toDF("key")
+    settings({"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(changes))})
+    kept, replaced = split_by_change(rows, changes, "key")
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert (kept.count(), replaced.count()) == (4000, 1000)

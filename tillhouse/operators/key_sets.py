medallion_incremental_refresh: find the affected rows once and reuse them

Symptom: A small delivery made the refresh read whole bronze and silver tables over and over.
Evidence: On sf0.01 it read 2,044,973 rows in 474 stages. Each stage searched the old and the new version for the changed keys again, every row was revalidated, and a key list right at the broadcast limit had whole tables sampled and shuffled.
Fix: Store the affected orders and reviews once per run, and enrich and compare from those. Validate only delivered and quarantined rows, for which quarantine CSV now reads back NUL characters too. Size a key list as it is joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4931 -> 4703 s, shuffle 9.99 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 26.18 -> 19.98 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 382 -> 281 MB; at 6 GB of input CPU 26647 -> 20645 s, shuffle 94.05 -> 89.36 GB, spill 3.86 -> 1.46 GB, read 162.14 -> 122.25 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 839 -> 1107 MB; with hot keys, at 1 GB of input CPU 5764 -> 4250 s, shuffle 10.00 -> 9.23 GB, spill 0.00 -> 0.00 GB, read 25.69 -> 19.55 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 382 -> 281 MB.

@@ -60,11 +60,13 @@ class KeySet:
     def __init__(self, listed: DataFrame, key: str, among: Sequence[DataFrame], level: int = 0):
         self.key, self._listed = key, listed.select(key).where(F.isnotnull(key))
         self._filter = self._strays = None
-        self._count = None if fits_broadcast(self._listed) else self._listed.count()
+        # The list is sized with a flag, as `mark` joins it. One that fits only without would have the rows shuffled.
+        flagged = self._listed.withColumn("_is_listed", F.lit(True))
+        self._count = None if fits_broadcast(flagged) else self._listed.count()
         if self._count and self._count <= MAX_FILTERED_KEYS:
             self._filter = BloomFilter(self._listed, key, self._count, seed=level)
             passing = self._filter.passing(union_all(table.select(key) for table in among))
-            both = union_all([passing, self._listed.withColumn("_is_listed", F.lit(True))])
+            both = union_all([passing, flagged])
             strays = materialize(both.groupBy(key).agg(F.count("_is_listed").alias("_times")).where("_times = 0"))
             self._strays = KeySet(strays, key, [self._listed], level + 1)
 
@@ -80,10 +82,15 @@ class KeySet:
         return marked.withColumn(name, F.isnotnull(self.key) & F.col(name) & ~F.col(is_stray)).drop(is_stray)
 
 
+def mark_by_keys(rows: DataFrame, key_sets: Sequence[KeySet], name: str) -> DataFrame:
+    """Add the column `name`: whether the row has a member of any of the sets."""
+    marked, flags = rows, [f"_in_set_{number}" for number in range(len(key_sets))]
+    for key_set, flag in zip(key_sets, flags):
+        marked = key_set.mark(marked, flag)
+    return marked.select(*rows.columns, any_of(map(F.col, flags)).alias(name))
+
+
 def split_by_keys(rows: DataFrame, key_sets: Sequence[KeySet]) -> tuple[DataFrame, DataFrame]:
     """The rows that have a member of none of the sets, and the others."""
-    marked, names = rows, [f"_in_set_{number}" for number in range(len(key_sets))]
-    for key_set, name in zip(key_sets, names):
-        marked = key_set.mark(marked, name)
-    is_listed = any_of(map(F.col, names))
+    marked, is_listed = mark_by_keys(rows, key_sets, "_in_a_set"), F.col("_in_a_set")
     return marked.where(~is_listed).select(rows.columns), marked.where(is_listed).select(rows.columns)

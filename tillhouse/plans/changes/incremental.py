@@ -2,7 +2,8 @@
 
 Each run writes a new version of bronze, silver, quarantine and gold beside the last one, and counts only once all of
 it is there. Readers never see half a run, and a stopped run is simply made again. Only the silver rows that depend
-on a changed key are joined anew and compared; quarantine and gold depend on whole tables, and are recomputed.
+on a changed key are joined anew and compared, and only delivered and quarantined rows are validated. Gold depends on
+whole tables, and is recomputed.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import zoneless
-from tillhouse.operators.comparison import row_changes
+from tillhouse.operators.comparison import Change, row_changes
 from tillhouse.operators.conform import mask_columns
 from tillhouse.operators.frames import latest_per_key
-from tillhouse.operators.key_sets import KeySet, narrowed_to, split_by_keys
+from tillhouse.operators.key_sets import KeySet, mark_by_keys, narrowed_to, split_by_keys
+from tillhouse.operators.sizing import measured
 from tillhouse.plans.audit.run_log import Attempt, Measures, RunLog
 from tillhouse.plans.ingest.bronze import replace_bronze_from_tables
 from tillhouse.plans.marts import silver
@@ -27,7 +29,7 @@ from tillhouse.schema.platform import LANDING_LINES
 from tillhouse.schema.table import TableSchema
 from tillhouse.session import concurrently
 from tillhouse.sources.deliveries import ARRIVAL, arrival_order, delivered_rows, read_deliveries
-from tillhouse.sources.lake import BRONZE, GOLD, LANDING, PROGRESS, QUARANTINE, REJECTED, SILVER, Lake
+from tillhouse.sources.lake import BRONZE, GOLD, LANDING, PROGRESS, QUARANTINE, REJECTED, SILVER, Lake, compressed
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import report_table
 from tillhouse.sources.versions import latest_version, new_version
@@ -36,6 +38,7 @@ VERSIONS = "versions"
 
 _DELIVERY = ["source_file", "delivery_id", "delivered_at"]
 _APPLIED = "applied_deliveries"
+_REPLACED = "_is_replaced"
 _REPORT = "run_no int, zone string, dataset string, row_count bigint, rows_added bigint, rows_removed bigint"
 # For the datasets whose other rows are carried over as they are, the feeds whose changed keys make a row stale.
 _DEPENDS_ON = {
@@ -72,9 +75,8 @@ def _changes(new: Lake, lines: DataFrame, feed: TableSchema) -> DataFrame:
 
 
 def _changed_keys(old: Lake, changes: Tables) -> ChangedKeys:
-    """Each feed's changed keys, fit to be looked for in the old version and in the new one."""
-    zones = {zone: stored_zone(old, zone) for zone in (BRONZE, SILVER)}
-    tables = [*(zones[zone][name] for zone, name in _DEPENDS_ON), *changes.values()]
+    """Each feed's changed keys, fit to be looked for in the old version, whose other zones have only bronze's keys."""
+    tables = stored_zone(old, BRONZE).values()
 
     def key_set(feed: TableSchema) -> tuple[str, KeySet]:
         return feed.name, KeySet(changes[feed.name], feed.key, [rows for rows in tables if feed.key in rows.columns])
@@ -86,56 +88,108 @@ def _kept_and_stale(zone: str, name: str, rows: DataFrame, changed: ChangedKeys)
     return split_by_keys(rows, [changed[feed.name] for feed in _DEPENDS_ON[zone, name]])
 
 
-def _merge_into_bronze(new: Lake, old: Tables, changes: Tables, changed: ChangedKeys) -> Tables:
-    def merged(name: str) -> DataFrame:
-        return _kept_and_stale(BRONZE, name, old[name], changed)[0].unionByName(changes[name])
+def _affected_rows(old: Lake, changed: ChangedKeys) -> Tables:
+    """The old orders and reviews that are replaced or whose parent is, stored so that they are searched for once."""
+    bronze = stored_zone(old, BRONZE)
 
-    return new.replace_all(BRONZE, {name: partial(merged, name) for name in old})
+    def affected(feed: TableSchema) -> tuple[str, DataFrame]:
+        rows = changed[feed.name].mark(bronze[feed.name], _REPLACED)
+        rows = mark_by_keys(rows, [changed[rule.parent] for rule in feed.foreign_keys], "_has_new_parent")
+        rows = rows.where(F.col(_REPLACED) | F.col("_has_new_parent"))
+        return feed.name, materialize(rows.select(*feed.column_names, _REPLACED))
 
+    return dict(concurrently(old.spark, *(partial(affected, feed) for feed in (ORDERS, FEEDBACK))))
 
-def _carry_into_silver(new: Lake, old: Tables, changed: ChangedKeys, as_of: date) -> Tables:
-    products, customers, orders, feedback = stored_zone(new, BRONZE).values()
 
-    def patched(name: str, rows: DataFrame, enrich: Callable) -> DataFrame:
-        kept = _kept_and_stale(SILVER, name, old[name], changed)[0]
-        return kept.unionByName(enrich(_kept_and_stale(SILVER, name, rows, changed)[1]))
+def _differences(before: Tables, after: Tables) -> dict[str, Change]:
+    """Why a row is in quarantine and when a summary was made are no part of their contents."""
+
+    def contents(tables: Tables) -> Tables:
+        return {name: rows.drop("failed_checks", "generated_at") for name, rows in tables.items()}
+
+    return row_changes(contents(before), contents(after))
+
+
+def _with_row_counts(found: Mapping[str, Change], stored: Tables) -> dict[str, Change]:
+    """The changes found among some of the tables' rows, with the counts of the whole `stored` tables."""
+    return {**found, **{name: found[name]._replace(row_count=rows.count()) for name, rows in stored.items()}}
+
+
+def _merge_into_bronze(
+    old: Lake, new: Lake, changes: Tables, changed: ChangedKeys, affected: Tables
+) -> dict[str, Change]:
+    kept, stale = {}, {}
+    for name, rows in stored_zone(old, BRONZE).items():
+        kept[name], stale[name] = _kept_and_stale(BRONZE, name, rows, changed)
+    stale |= {name: rows.where(_REPLACED).drop(_REPLACED) for name, rows in affected.items()}
+    after = new.replace_all(BRONZE, {name: partial(rows.unionByName, changes[name]) for name, rows in kept.items()})
+    return _with_row_counts(_differences(stale, changes), after)
+
+
+def _carry_into_silver(
+    old: Lake, new: Lake, changes: Tables, changed: ChangedKeys, affected: Tables, as_of: date
+) -> dict[str, Change]:
+    before, kept, stale = stored_zone(old, SILVER), {}, {}
+    for name in (silver.ORDERS_ENRICHED, silver.FEEDBACK_ENRICHED):
+        kept[name], stale[name] = _kept_and_stale(SILVER, name, before[name], changed)
+    products, customers, orders, _ = stored_zone(new, BRONZE).values()
 
-    def with_orders(reviews: DataFrame) -> DataFrame:
-        reviews = materialize(reviews)
-        return silver.feedback_enriched(reviews, narrowed_to(orders, reviews, ORDERS.key))
+    def to_enrich(feed: TableSchema) -> DataFrame:
+        return affected[feed.name].where(~F.col(_REPLACED)).drop(_REPLACED).unionByName(changes[feed.name])
+
+    def with_orders() -> DataFrame:
+        reviews = materialize(to_enrich(FEEDBACK))
+        attached = orders.select([name for name in orders.columns if name in before[silver.FEEDBACK_ENRICHED].columns])
+        return silver.feedback_enriched(reviews, measured(narrowed_to(attached, reviews, ORDERS.key)))
+
+    def with_kept_rows(name: str) -> tuple[str, DataFrame]:
+        compressed(kept[name]).parquet(new.table_path(SILVER, name), mode="append")
+        return name, new.read(SILVER, name, kept[name].schema)
 
-    with_masters = partial(silver.orders_enriched, customers=customers, products=products)
     builders = {
-        silver.ORDERS_ENRICHED: partial(patched, silver.ORDERS_ENRICHED, orders, with_masters),
+        silver.ORDERS_ENRICHED: partial(silver.orders_enriched, to_enrich(ORDERS), customers, products),
         silver.CUSTOMERS_CLEAN: partial(silver.customers_clean, customers, as_of),
         silver.PRODUCTS_CLEAN: partial(silver.products_clean, products),
-        silver.FEEDBACK_ENRICHED: partial(patched, silver.FEEDBACK_ENRICHED, feedback, with_orders),
+        silver.FEEDBACK_ENRICHED: with_orders,
     }
-    return new.replace_all(SILVER, builders)
+    # The new rows are compared before the kept ones join them, which spares searching the whole tables for them.
+    found = _differences({**before, **stale}, new.replace_all(SILVER, builders))
+    return _with_row_counts(found, dict(concurrently(new.spark, *(partial(with_kept_rows, name) for name in kept))))
 
 
-def _differences(zone: str, before: Tables, after: Tables, changed: ChangedKeys | None = None) -> list[dict]:
-    """Why a row is in quarantine and when a summary was made are no part of their contents."""
+def _update_quarantine(old: Lake, new: Lake, changes: Tables, changed: ChangedKeys) -> dict[str, Change]:
+    """A merge neither repeats a key nor removes one, so a valid row that is not replaced stays valid."""
+    before = stored_zone(old, QUARANTINE)
+
+    def in_doubt(name: str) -> tuple[str, DataFrame]:
+        still_there = split_by_keys(before[name].drop("failed_checks"), [changed[name]])[0]
+        return name, materialize(still_there.unionByName(changes[name]))
+
+    suspects = dict(concurrently(new.spark, *(partial(in_doubt, name) for name in before)))
+    return _differences(before, quarantine_all(new, stored_zone(new, BRONZE), is_masked=True, suspects=suspects))
 
-    def contents(name: str, rows: DataFrame) -> DataFrame:
-        if changed and (zone, name) in _DEPENDS_ON:
-            rows = _kept_and_stale(zone, name, rows, changed)[1]
-        return rows.drop("failed_checks", "generated_at")
 
-    found = row_changes(*({name: contents(name, rows) for name, rows in own.items()} for own in (before, after)))
-    for name, rows in after.items():
-        if (zone, name) in _DEPENDS_ON:
-            found[name] = found[name]._replace(row_count=rows.count())
+def _rebuild_gold(old: Lake, new: Lake) -> dict[str, Change]:
+    after = build_gold(new)
+    return _differences({name: old.read(GOLD, name, rows.schema) for name, rows in after.items()}, after)
+
+
+def _reported(zone: str, found: Mapping[str, Change]) -> list[dict]:
     return [{"zone": zone, "dataset": name, **change._asdict()} for name, change in found.items()]
 
 
-def _apply(old: Lake, new: Lake, log: RunLog, lines: DataFrame, as_of: date) -> list[dict]:
-    report, totals = [], {LANDING: lines.count()}
+def _unchanged(lake: Lake, zone: str) -> list[dict]:
+    tables = stored_zone(lake, zone)
+    counts = concurrently(lake.spark, *(rows.count for rows in tables.values()))
+    return _reported(zone, dict(zip(tables, map(Change, counts))))
+
+
+def _apply(old: Lake, new: Lake, log: RunLog, lines: DataFrame, line_count: int, as_of: date) -> list[dict]:
+    report, totals = [], {LANDING: line_count}
 
-    def stage(name: str, reads: str, writes: str, work: Callable[[Tables], Tables]) -> None:
+    def stage(name: str, reads: str, writes: str, work: Callable[[], Mapping[str, Change]]) -> None:
         def measured_work() -> Measures:
-            before = stored_zone(old, writes)
-            report.extend(differences := _differences(writes, before, work(before), changed))
+            report.extend(differences := _reported(writes, work()))
             totals[writes] = sum(dataset["row_count"] for dataset in differences)
             return Measures(totals[reads], totals[writes])
 
@@ -145,10 +199,11 @@ def _apply(old: Lake, new: Lake, log: RunLog, lines: DataFrame, as_of: date) ->
     latest = concurrently(new.spark, *(partial(_changes, new, lines, feed) for feed in FEEDS))
     changes = {feed.name: own for feed, own in zip(FEEDS, latest)}
     changed = _changed_keys(old, changes)
-    stage("bronze", LANDING, BRONZE, lambda before: _merge_into_bronze(new, before, changes, changed))
-    stage("silver", BRONZE, SILVER, lambda before: _carry_into_silver(new, before, changed, as_of))
-    stage("quality", BRONZE, QUARANTINE, lambda _: quarantine_all(new, stored_zone(new, BRONZE), is_masked=True))
-    stage("gold", SILVER, GOLD, lambda _: build_gold(new))
+    affected = _affected_rows(old, changed)
+    stage("bronze", LANDING, BRONZE, partial(_merge_into_bronze, old, new, changes, changed, affected))
+    stage("silver", BRONZE, SILVER, partial(_carry_into_silver, old, new, changes, changed, affected, as_of))
+    stage("quality", BRONZE, QUARANTINE, partial(_update_quarantine, old, new, changes, changed))
+    stage("gold", SILVER, GOLD, partial(_rebuild_gold, old, new))
     return report
 
 
@@ -160,13 +215,15 @@ def apply_deliveries(lake: Lake, lines: DataFrame, as_of: date = PERIOD_END) ->
     applied = old.read(PROGRESS, _APPLIED)
     lines = lines.where(F.col("source_file").isin([feed.source_file for feed in FEEDS]))
     lines = lines.join(applied, _DELIVERY, "left_anti")
-    if lines.isEmpty():
-        zones = {zone: stored_zone(old, zone) for zone in (BRONZE, SILVER, QUARANTINE, GOLD)}
-        return [dataset for zone, tables in zones.items() for dataset in _differences(zone, tables, tables)]
-    with scratch_scope(), new_version(lake.spark, lake.path(VERSIONS)) as root:
-        new = Lake(lake.spark, root)
-        new.replace(PROGRESS, _APPLIED, applied.unionByName(lines.select(_DELIVERY).distinct()))
-        return _apply(old, new, RunLog(lake, root.rpartition("/")[2]), lines, as_of)
+    with scratch_scope():
+        deliveries = materialize(lines.groupBy(_DELIVERY).count())
+        line_count = deliveries.agg(F.sum("count")).first()[0]
+        if not line_count:
+            return [dataset for zone in (BRONZE, SILVER, QUARANTINE, GOLD) for dataset in _unchanged(old, zone)]
+        with new_version(lake.spark, lake.path(VERSIONS)) as root:
+            new = Lake(lake.spark, root)
+            new.replace(PROGRESS, _APPLIED, applied.unionByName(deliveries.select(_DELIVERY)))
+            return _apply(old, new, RunLog(lake, root.rpartition("/")[2]), lines, line_count, as_of)
 
 
 def start_from_tables(lake: Lake, data_dir: str, as_of: date = PERIOD_END) -> None:
