@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NAN, column, frame
+from tests.reads import rows_read
 from tillhouse.operators.quality import check_rows, count_failures, score_measures, with_verdicts
 from tillhouse.schema.rules import DateOrder, ForeignKey, NotNull, Range, UniqueKey
+from tillhouse.sources.lake import BRONZE
 
 
 def _failures(table, rule, parents=None) -> int:
@@ -21,6 +23,17 @@ def test_every_row_of_a_repeated_key_fails(spark, keys, failing):
     assert _failures(frame(spark, "id string", zip(keys)), UniqueKey("id")) == failing
 
 
+def test_repeated_null_keys_need_no_pass_of_their_own(spark, lake, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    size = 50_000
+    table = lake.replace(BRONZE, "keys", spark.range(size).select(F.when(F.col("id") > 1, F.col("id")).alias("id")))
+
+    def check():
+        assert column(check_rows(table, [UniqueKey("id")], {}).bad_rows(), "id") == [None, None]
+
+    assert rows_read(spark, tmp_path, check) < 2 * size + 10
+
+
 def test_repeated_and_null_parents_neither_multiply_nor_match(spark):
     child, parent = (frame(spark, "id string", zip(ids)) for ids in (["a", "z", None], ["a", "a", None]))
     assert _failures(child, ForeignKey("id", "parent", "child→parent"), {"parent": parent}) == 1

@@ -1,6 +1,14 @@
-from tests.builders import column, customer, order, review
-from tillhouse.plans.changes.erasure import customer_erasure
-from tillhouse.sources.lake import SILVER
+import pytest
+
+from tests.builders import column, customer, frame, order, product, review
+from tests.comparison import assert_matches_sql
+from tests.reads import rows_read
+from tillhouse.errors import RowCountMismatch
+from tillhouse.operators import key_sets
+from tillhouse.plans.changes.erasure import customer_erasure, erase_customers
+from tillhouse.plans.changes.sql import CUSTOMER_ERASURE
+from tillhouse.schema.feeds import ORDERS
+from tillhouse.sources.lake import BRONZE, SILVER
 from tillhouse.sources.rewrite import Rewrite
 
 
@@ -23,3 +31,40 @@ def test_a_long_erasure_list_does_not_shuffle_the_tables(spark, lake, data_folde
     assert plans.count("== Physical Plan ==") == 10 and "Exchange hashpartitioning" not in plans
     assert sorted(column(lake.read(SILVER, "orders_enriched"), "order_id")) == ["ORD-00001", "nobody's"]
     assert column(lake.read(SILVER, "feedback_enriched"), "feedback_id") == ["FB-00001"]
+
+
+def test_an_erasure_reads_each_dataset_four_times(spark, lake, data_folder, tmp_path):
+    size = 2000
+    orders = [*(order(f"ORD-{number}") for number in range(size)), order("theirs", customer_id="leaves")]
+    data = data_folder(products_data=[product()], customers_data=[customer(), customer("leaves")], orders_data=orders)
+    customer_erasure(spark, data, lake.root)
+    requests = frame(spark, "customer_id string", [("leaves",)])
+    # Bronze orders are read once more, to find the listed customers' order ids.
+    assert rows_read(spark, tmp_path, lambda: erase_customers(lake, requests)) // size == 4 * len([BRONZE, SILVER]) + 1
+    assert lake.read(BRONZE, ORDERS.name).count() == size
+
+
+def test_null_repeated_and_absent_rows_are_counted_under_a_joined_list(spark, data_folder, no_broadcast, monkeypatch):
+    monkeypatch.setattr(key_sets, "MAX_FILTERED_KEYS", 0)
+    data = data_folder(
+        customers_data=[customer("leaves")] * 2,
+        orders_data=[order(), order(None, customer_id="leaves"), order("nobody's", customer_id=None)] * 2,
+        erasure_requests=[{"request_id": 1, "customer_id": "leaves"}, {"request_id": 2, "customer_id": None}],
+    )
+    assert_matches_sql(customer_erasure(spark, data), CUSTOMER_ERASURE, data)
+
+
+def test_a_copy_that_lacks_rows_does_not_replace_the_dataset(spark, lake, data_folder, monkeypatch):
+    run = Rewrite.run
+
+    def lose_the_staged_rows(rewrite, rows, verify):
+        run(rewrite, rows, lambda staged: verify(staged.limit(0)))
+
+    monkeypatch.setattr(Rewrite, "run", lose_the_staged_rows)
+    data = data_folder(
+        orders_data=[order(), order("theirs", customer_id="leaves")],
+        erasure_requests=[{"request_id": 1, "customer_id": "leaves"}],
+    )
+    with pytest.raises(RowCountMismatch):
+        customer_erasure(spark, data, lake.root)
+    assert lake.read(BRONZE, ORDERS.name).count() == 2

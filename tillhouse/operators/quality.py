@@ -138,11 +138,11 @@ def check_rows(table: DataFrame, rules: Iterable[Rule], parents: Mapping[str, Da
     by_key, sample = {}, KeySample(table, *(rule.column for rule in key_rules))
     for position, rule in enumerate(key_rules):
         marker = f"_offends_{position}"
-        offenders = _offending_keys(table, rule, parents).select(rule.column, F.lit(True).alias(marker))
-        marked = lookup(marked, measured(offenders), rule.column, sample)
+        offenders = measured(_offending_keys(table, rule, parents).select(rule.column, F.lit(True).alias(marker)))
+        marked = lookup(marked, offenders, rule.column, sample)
         by_key[rule] = F.col(marker)
         if isinstance(rule, UniqueKey):
-            nulls_repeat = table.where(F.isnull(rule.column)).agg(F.count("*") > 1).scalar()
+            nulls_repeat = offenders.where(F.isnull(rule.column)).agg(F.count("*") > 0).scalar()
             by_key[rule] |= F.isnull(rule.column) & nulls_repeat
     judged = _add_failures(marked, by_key).select(*table.columns, _QUARANTINING, _NOTED)
     return CheckedRows(judged, table.columns, rules)

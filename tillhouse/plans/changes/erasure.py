@@ -4,11 +4,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import RowCountMismatch
-from tillhouse.operators.key_sets import KeySet, split_by_keys
+from tillhouse.operators.key_sets import KeySet, mark_by_keys, split_by_keys
 from tillhouse.plans.changes.customers import HISTORY, customer_history
 from tillhouse.plans.ingest.bronze import replace_bronze_from_tables
 from tillhouse.plans.marts.silver import CUSTOMERS_CLEAN, FEEDBACK_ENRICHED, ORDERS_ENRICHED, build_silver
@@ -23,6 +23,7 @@ from tillhouse.sources.rewrite import Rewrite
 from tillhouse.sources.scratch import materialize, release, scratch_scope
 from tillhouse.sources.tables import read_table, report_table
 
+_LISTED = "_to_erase"
 _REPORT = "zone string, dataset string, rows_before bigint, rows_removed bigint, rows_after bigint"
 
 
@@ -48,19 +49,24 @@ def _rewrite(lake: Lake, dataset: _Dataset) -> Rewrite:
     return Rewrite(lake, f"{dataset.zone}-{dataset.name}", dataset.write)
 
 
-def _erase_from(lake: Lake, lists: Sequence[KeySet], dataset: _Dataset) -> dict:
-    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return split_by_keys(rows, [listed for listed in lists if listed.key in rows.columns])
+def _erase_from(lake: Lake, lists: Sequence[KeySet], dataset: _Dataset, stored: DataFrame) -> dict:
+    """The stored rows are counted while they are filtered, and the remaining ones while they are searched again."""
+    seen, tallies = Observation(), (F.count("*").alias("rows"), F.count_if(_LISTED).alias("listed"))
 
-    def verify(rows: DataFrame) -> int:
-        if split(rows)[1].count():
-            raise RowCountMismatch(f"{dataset.zone} {dataset.name} still has rows that were to be erased")
-        return rows.count()
+    def marked(rows: DataFrame) -> DataFrame:
+        return mark_by_keys(rows, [listed for listed in lists if listed.key in rows.columns], _LISTED)
 
-    rows = dataset.read()
-    before = rows.count()
-    _rewrite(lake, dataset).run(split(rows)[0], verify)
-    after = verify(dataset.read())
+    def verify(staged: DataFrame) -> None:
+        if staged.count() != seen.get["rows"] - seen.get["listed"]:
+            raise RowCountMismatch(f"the copy of {dataset.zone} {dataset.name} does not have the rows to be kept")
+
+    # Observed after the joins, in the stage that writes: there a task counts only once, even if it is run again.
+    kept = marked(stored).observe(seen, *tallies).where(~F.col(_LISTED)).drop(_LISTED)
+    _rewrite(lake, dataset).run(kept, verify)
+    after, still_listed = marked(dataset.read()).agg(*tallies).first()
+    if still_listed:
+        raise RowCountMismatch(f"{dataset.zone} {dataset.name} still has rows that were to be erased")
+    before = seen.get["rows"]
     counts = {"rows_before": before, "rows_removed": before - after, "rows_after": after}
     return {"zone": dataset.zone, "dataset": dataset.name, **counts}
 
@@ -84,7 +90,8 @@ def erase_customers(lake: Lake, requests: DataFrame) -> DataFrame:
         tables = concurrently(lake.spark, *(dataset.read for dataset in datasets))
         with scratch_scope():
             sets = [KeySet(ids, key, [rows for rows in tables if key in rows.columns]) for key, ids in lists.items()]
-            return concurrently(lake.spark, *(partial(_erase_from, lake, sets, dataset) for dataset in datasets))
+            erasures = (partial(_erase_from, lake, sets, dataset, rows) for dataset, rows in zip(datasets, tables))
+            return concurrently(lake.spark, *erasures)
 
     orders = _copies_of(lake, ORDERS, ORDERS_ENRICHED)
     _rewrite(lake, orders[0]).finish()

@@ -31,16 +31,20 @@ class Rewrite:
         """Complete a rewrite that was staged and verified, if there is one."""
         spark, staging = self.lake.spark, self._staging
         if exists(spark, child_path(staging, COMPLETE)) and not exists(spark, child_path(staging, _APPLIED)):
-            self.write(spark.read.parquet(staging))
-            touch(spark, child_path(staging, _APPLIED))
+            self._apply(spark.read.parquet(staging))
 
     def run(self, rows: DataFrame, verify: Callable[[DataFrame], None]) -> None:
         """Stage `rows`, let `verify` raise if they are wrong, and write them."""
         spark, staging = self.lake.spark, self._staging
         own = None if exists(spark, staging) else create_own_folder(spark, staging)
         compressed(rows).mode("overwrite").parquet(staging)
-        verify(spark.read.schema(rows.schema).parquet(staging))
+        staged = spark.read.schema(rows.schema).parquet(staging)
+        verify(staged)
         touch(spark, child_path(staging, COMPLETE))
-        self.finish()
+        self._apply(staged)
         if own:
             own.remove()
+
+    def _apply(self, staged: DataFrame) -> None:
+        self.write(staged)
+        touch(self.lake.spark, child_path(self._staging, _APPLIED))
