@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import column, customer, product
+from tests.builders import column, customer, frame, product
+from tests.reads import rows_read
 from tests.reports import read_report
 from tillhouse.plans.publishing.exports import masked_customer_export
-from tillhouse.plans.publishing.migration import migrate
+from tillhouse.plans.publishing.migration import migrate, profile_tables
 from tillhouse.plans.publishing.reload import catalog_full_reload, reload_table, reload_table_strictly
 from tillhouse.schema.feeds import CUSTOMERS, PRODUCTS
 from tillhouse.schema.platform import REVIEW_PHRASES
@@ -77,3 +78,30 @@ def test_a_migration_keeps_the_rows_and_leaves_a_moved_table_alone(spark, lake,
     spark.sql("DROP TABLE moving.products_data")
     Catalog(lake, "moving").attach([PRODUCTS])
     assert orc.format_of(PRODUCTS.name) == "orc" and orc.read(PRODUCTS.name).collect() == rows.collect()
+
+
+def test_a_moved_table_is_profiled_in_one_pass(spark, lake, data_folder, no_broadcast, tmp_path):
+    products = [product(f"PRD-{number % 90}", product_name=None) for number in range(100)]
+    catalog, counts = Catalog(lake, "profiled"), {}
+    catalog.load(PRODUCTS, read_table(spark, data_folder(products_data=products), PRODUCTS))
+    (before,) = profile_tables(catalog, [PRODUCTS], counts)
+    assert (before["row_count"], before["distinct_rows"], before["null_cells"]) == (100, 90, 100)
+    migrate(Catalog(lake, "profiled", "orc"), [PRODUCTS])
+
+    def profile_again():
+        assert profile_tables(catalog, [PRODUCTS], counts) == [before | {"table_format": "orc"}]
+
+    assert rows_read(spark, tmp_path, profile_again) == len(products)
+
+
+def test_distinct_rows_are_recounted_when_only_the_values_have_changed(spark, lake):
+    catalog, counts = Catalog(lake, "recounted"), {}
+
+    def profile(*rows: tuple) -> tuple:
+        catalog.load(PRODUCTS, frame(spark, PRODUCTS.ddl, rows))
+        (found,) = profile_tables(catalog, [PRODUCTS], counts)
+        return tuple(found[name] for name in ("row_count", "null_cells", "text_bytes", "distinct_rows"))
+
+    assert profile(("a", None), ("a", None)) == (2, 8, 2, 1)
+    assert profile(("a", None), (None, "a")) == (2, 8, 2, 2)
+    assert profile() == (0, 0, 0, 0)

catalog_format_migration: count distinct rows again only if the rows changed

Symptom: Each of the three profiles read every table three times and shuffled a hash of every row.
Evidence: On 0.07 GB it read 54,269,612 rows in 186 stages and shuffled 127 MB. Nearly all of that shuffle was the search for repeated rows, made three times over the same rows.
Fix: The pass that measures a table also takes the fingerprint by which copies are verified. Profiles that share their distinct counts search for repeated rows only when that fingerprint is new. Every profile still reads every table in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1394 -> 1189 s, shuffle 1.32 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 7.80 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6795 -> 4794 s, shuffle 7.67 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 59.31 -> 48.96 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1402 -> 1287 s, shuffle 1.30 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 7.65 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ReportedFailure
-from tillhouse.operators.comparison import null_cells, require_same_rows, surplus_copies, text_bytes
+from tillhouse.operators.comparison import fingerprint, null_cells, require_same_rows, surplus_copies, text_bytes
 from tillhouse.schema.feeds import FEEDS
 from tillhouse.schema.platform import FAILED
 from tillhouse.schema.table import TableSchema
@@ -47,14 +47,31 @@ def migrate(catalog: Catalog, feeds: Sequence[TableSchema] = FEEDS) -> DataFrame
     return report
 
 
-def profile_tables(catalog: Catalog, feeds: Sequence[TableSchema] = FEEDS) -> list[dict]:
-    """Each published table's format, and figures that change if a copy loses rows, nulls or text."""
+def profile_tables(
+    catalog: Catalog, feeds: Sequence[TableSchema] = FEEDS, distinct_counts: dict[tuple, int] | None = None
+) -> list[dict]:
+    """Each published table's format, and figures that change if a copy loses rows, nulls or text.
+
+    Every table is read in full. Counting its distinct rows takes two more passes and a shuffle, so calls that
+    share a dict of `distinct_counts` repeat that only for a table whose rows turn out to have changed.
+    """
+    distinct_counts = {} if distinct_counts is None else distinct_counts
 
     def profile(name: str) -> dict:
         rows = catalog.read(name)
-        cells = null_cells(rows.columns).alias("null_cells"), text_bytes(rows).alias("text_bytes")
-        figures = rows.agg(F.count("*").alias("row_count"), *cells).first().asDict()
-        figures["distinct_rows"] = figures["row_count"] - surplus_copies(rows)
-        return {"table_name": name, "table_format": catalog.format_of(name), **figures}
+        nulls, text, count, *hashes = rows.agg(
+            null_cells(rows.columns), text_bytes(rows), *fingerprint(rows.columns)
+        ).first()
+        contents = (name, count, *hashes)
+        if contents not in distinct_counts:
+            distinct_counts[contents] = count - surplus_copies(rows)
+        return {
+            "table_name": name,
+            "table_format": catalog.format_of(name),
+            "row_count": count,
+            "distinct_rows": distinct_counts[contents],
+            "null_cells": nulls,
+            "text_bytes": text,
+        }
 
     return concurrently(catalog.lake.spark, *(partial(profile, feed.name) for feed in feeds))
